@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 # Variances below this are floating-point noise on a constant.
 NEGLIGIBLE_VARIANCE = 1e-12
 
+# Spark orders NaN above infinity, so two comparisons do, and both reach the Parquet scan.
+_IS_FINITE = "`{0}` > double('-inf') AND `{0}` < double('inf')"
 _DECIMAL = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 
 def is_finite(column: str) -> Column:
-    """True unless the value is NaN or infinite, and null for null.
-
-    Spark orders NaN above infinity, so two comparisons do, and both reach the Parquet scan.
-    """
-    return (F.col(column) > -math.inf) & (F.col(column) < math.inf)
+    """True unless the value is NaN or infinite, and null for null."""
+    return F.expr(_IS_FINITE.format(column))
 
 
 def finite(column: str) -> Column:
     """The value, with NaN and the infinities turned into null so that aggregates skip them."""
-    return F.when(is_finite(column), F.col(column))
+    return F.expr(f"if({_IS_FINITE.format(column)}, `{column}`, NULL)")
 
 
 def finite_columns(columns: Iterable[str]) -> dict[str, Column]:
@@ -43,7 +42,7 @@ def denoised(mean: Column | str) -> Column:
 
 def circle_angle(column: str, period: float) -> Column:
     """The value as an angle in radians, on a circle whose full turn is ``period``."""
-    return F.col(column).cast("double") / period * (2 * math.pi)
+    return finite(column).cast("double") / period * (2 * math.pi)
 
 
 def mean_direction(degrees: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazecast.operators.hourly import hourly_series
 from hazecast.schemas import PM25, TARGET
 from hazecast.session import materialize_with
-from hazecast.sources import storage
+from hazecast.sources import storage, versions
 from hazecast.sources.csv_tree import list_files
 from hazecast.sources.hourly_csv import read_hourly_csv, write_hourly_csv
 from hazecast.sources.reading_files import (
@@ -23,16 +23,18 @@ from hazecast.sources.reading_files import (
 logger = logging.getLogger(__name__)
 
 SERIES_OUTPUT = "hourly_series"
+REJECTED_OUTPUT = "rejected_files"
 
 
 @dataclass(frozen=True)
 class Ingestion:
-    """The series, how many rows and files went into it, and each rejected file with its reason."""
+    """The series, the rows and files that went into it, and each rejected file with its reason."""
 
     series: DataFrame
     n_rows: int
     n_files: int
     rejected: DataFrame
+    saved_in: str | None = None
 
 
 def ingest_uploads(
@@ -62,8 +64,15 @@ def ingest_uploads(
     readings, counted = materialize_with(strict_readings(uploads, parameter), rows=F.count("*"))
     logger.info("Kept %d rows of %d accepted files", counted["rows"], uploads.n_accepted)
     series = hourly_series(readings, parameter=None).select("datetime", TARGET)
+    saved_in = None
     if save:
-        saved = write_hourly_csv(series, storage.child(output_dir, SERIES_OUTPUT))
-        logger.info("Saved the hourly series in %s", saved)
-        series = read_hourly_csv(spark, saved)
-    return Ingestion(series, counted["rows"], uploads.n_accepted, rejected)
+        saved_in = write_hourly_csv(series, storage.child(output_dir, SERIES_OUTPUT))
+        save_rejections(rejected, output_dir)
+        series = read_hourly_csv(spark, saved_in)
+    return Ingestion(series, counted["rows"], uploads.n_accepted, rejected, saved_in)
+
+
+def save_rejections(rejected: DataFrame, output_dir: str) -> None:
+    """Replace the CSV report in ``output_dir`` that names each rejected file and its reason."""
+    writer = rejected.hint("rebalance").write.options(header=True, escape='"')
+    versions.publish(rejected.sparkSession, storage.child(output_dir, REJECTED_OUTPUT), writer.csv)

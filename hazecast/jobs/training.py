@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.jobs.ingest import Ingestion, ingest_uploads
+from hazecast.jobs.ingest import Ingestion, ingest_uploads, save_rejections
 from hazecast.models.forecaster import Forecaster, ForestSettings, train_on_table
 from hazecast.operators.training_table import HOLDOUT, in_split, training_table
 from hazecast.schemas import CALENDAR_FIELDS, MEASURES, TARGET
@@ -52,6 +52,7 @@ def train_from_files(
     table = training_table(ingestion.series, weather)
     forecaster, _ = train_on_table(table, target, settings=settings)
     forecaster.save(spark, output_uri)
+    save_rejections(ingestion.rejected, output_uri)
     logger.info("Stored the model at %s", output_uri)
     return TrainingRun(ingestion, table, forecaster, output_uri)
 

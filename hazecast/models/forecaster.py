@@ -39,7 +39,7 @@ class ForestSettings:
     seed: int = 42
     max_depth: int = 6
     min_leaf_rows: int = 1
-    bins: int = 64
+    bins: int = 48
 
     def regressor(self) -> RandomForestRegressor:
         return RandomForestRegressor(

@@ -1,12 +1,13 @@
 """``pyspark.ml`` stages for the feature operators, so that a saved model builds its own features."""
 
+import json
 import math
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +16,32 @@ from hazecast.operators.features import add_cyclical_features, add_label, row_ti
 from hazecast.operators.lags import LAGS, WINDOWS, add_lag_features
 from hazecast.operators.scaling import fit_statistics, standardize, statistics_by_measure
 from hazecast.schemas import require_columns
+from hazecast.sources import storage
 
 
 def _param(name: str, doc: str, converter=None) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
+class _StageWriter(MLWriter):
+    """Writes the metadata that MLlib's default writer does, but without a Spark job per stage."""
+
+    def __init__(self, stage: Params):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        stage, spark = self.stage, self.sparkSession
+        metadata = {
+            "class": f"{type(stage).__module__}.{type(stage).__name__}",
+            "sparkVersion": spark.version,
+            "uid": stage.uid,
+            "paramMap": {param.name: value for param, value in stage.extractParamMap().items()},
+            "defaultParamMap": {},
+        }
+        storage.create_text(spark, storage.child(path, "metadata", "part-0"), json.dumps(metadata))
+
+
 class _Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """A stage whose whole state is in its parameters, which are given as keywords."""
 
@@ -31,6 +52,9 @@ class _Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
         self._setDefault(**self._defaults)
         self._set(**params)
 
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
 
 class SelectColumns(_Stage, Transformer):
     """Keep ``inputCols``, in that order, and refuse input that lacks one."""
@@ -94,7 +118,7 @@ class FeatureGrid(_Stage, Estimator):
     """
 
     points = _param("points", "number of grid points per feature", TypeConverters.toInt)
-    _defaults = {"points": 64}
+    _defaults = {"points": 48}
 
     def _fit(self, rows: DataFrame) -> "FeatureGridModel":
         columns = self.getInputCols()

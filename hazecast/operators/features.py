@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.numbers import circle_angle, is_finite
+from hazecast.functions.numbers import circle_angle
 from hazecast.operators.lags import LAGS, WINDOWS, add_lag_features, lag_feature_names
 from hazecast.operators.scaling import fit_statistics, standardize_by_series
 from hazecast.operators.training_table import TRAIN, in_split, measures_in
@@ -27,10 +27,7 @@ def add_cyclical_features(
     if len(columns) != len(periods):
         raise ValueError(f"got {len(columns)} cyclical column(s) but {len(periods)} period(s)")
     require_columns(rows, columns)
-    angles = [
-        F.when(is_finite(column), circle_angle(column, period))
-        for column, period in zip(columns, periods)
-    ]
+    angles = map(circle_angle, columns, periods)
     encoded = [wave(angle) for angle in angles for wave in (F.sin, F.cos)]
     return rows.withColumns(dict(zip(cyclical_names(columns), encoded)))
 

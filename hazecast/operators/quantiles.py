@@ -8,14 +8,15 @@ wanted rank is looked at again. That usually takes two scans and never sorts a g
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators.lookup import Lookup, total_bytes
 from hazecast.session import materialize_with, task_rows
 
-_BINS_PER_E_FOLD = 8
-_BINS_PER_REFINEMENT = 4096
+# Logarithmic bins need no knowledge of the range, and fewer than 12,000 cover all doubles.
+_LOG_BIN = "floor(signum(_value) * log1p(abs(_value)) * 8)"
+_LINEAR_BIN = "floor((_value - _low) / (_high - _low) * 4096)"
 
 
 def exact_quantile(
@@ -28,45 +29,40 @@ def exact_quantile(
     """
     if not 0 <= share <= 1:
         raise ValueError(f"a quantile lies between 0 and 1, got {share}")
+    rank = f"((n_values - 1) * double('{float(share)!r}'))"
     values = rows.select(*keys, F.col(column).cast("double").alias("_value"))
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-
-    # Logarithmic bins need no knowledge of the range, and cover all doubles in under 12,000.
-    log_bin = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
-    bins = _histogram(values, keys, log_bin).withColumns(
+    bins = _histogram(values, keys, _LOG_BIN).withColumns(
         {"n_values": F.sum("_count").over(Window.partitionBy(*keys)), "_below": F.lit(0)}
     )
 
+    carried = [*keys, "n_values", "_below"]
     settled = []
     while True:
-        located = _locate_rank(bins, keys, share)
+        located = _locate_rank(bins, keys, rank)
         located, measured = materialize_with(
             located,
             size=total_bytes(located),
-            widest=F.max(F.when(~F.col("_settled"), F.col("_count"))),
+            widest=F.expr("max(if(_settled, 0, _count))"),
         )
         settled.append(located.where("_settled"))
-        if measured["widest"] is None:
+        if not measured["widest"]:
             break
-        brackets = located.where("not _settled").select(*keys, "n_values", "_below", low, high)
+        brackets = located.where("NOT _settled").select(*carried, "_low", "_high")
         candidates = (
             Lookup(brackets, tuple(keys), measured["size"])
             .attach(values)
-            .where(value.between(low, high))
+            .where("_value BETWEEN _low AND _high")
         )
-        carried = [*keys, "n_values", "_below"]
         if measured["widest"] <= task_rows(rows.sparkSession):
-            settled.append(_locate_rank(_histogram(candidates, carried, value), keys, share))
+            settled.append(_locate_rank(_histogram(candidates, carried, "_value"), keys, rank))
             break
-        linear_bin = F.floor((value - low) / (high - low) * _BINS_PER_REFINEMENT)
-        bins = _histogram(candidates, carried, linear_bin)
+        bins = _histogram(candidates, carried, _LINEAR_BIN)
 
-    rank = (F.col("n_values") - 1) * float(share)
     return reduce(DataFrame.unionByName, settled).select(
         *keys,
         "n_values",
-        (high + (rank - F.floor(rank)) * (F.col("_next") - high)).alias(name),
-        (F.col("n_values") - F.col("_below") - F.col("_count")).alias("n_above"),
+        F.expr(f"_high + ({rank} - floor({rank})) * (_next - _high)").alias(name),
+        F.expr("n_values - _below - _count").alias("n_above"),
     )
 
 
@@ -77,36 +73,33 @@ def overall_quantile(rows: DataFrame, column: str, share: float) -> float | None
     return found[0]["quantile"] if found else None
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], bin_of_value: Column) -> DataFrame:
-    return (
-        values.groupBy(*keys, bin_of_value.alias("_bin"))
-        .agg(
-            F.count("*").alias("_count"),
-            F.min("_value").alias("_low"),
-            F.max("_value").alias("_high"),
-        )
-        .drop("_bin")
+def _histogram(values: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
+    return values.groupBy(*keys, F.expr(f"{bin_of_value} AS _bin")).agg(
+        F.expr("count(*) AS _count"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
     )
 
 
-def _locate_rank(bins: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+def _locate_rank(bins: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
     """Keep each group's bin that holds the lower of the two ranks to interpolate between.
 
     The group is settled if the value at that rank must be the bin's greatest. ``_next`` is then
     the value one rank higher.
     """
     ascending = Window.partitionBy(*keys).orderBy("_low")
-    count, below = F.col("_count"), F.col("_below")
-    rank = F.floor((F.col("n_values") - 1) * float(share))
-    ends_bin = rank == below + count - 1
-    so_far = F.sum(count).over(ascending.rowsBetween(Window.unboundedPreceding, 0))
+    ends_bin = f"floor({rank}) = _below + _so_far - 1"
     return (
-        bins.withColumns({"_below": below + so_far - count, "_next": F.lead("_low").over(ascending)})
-        .where((below <= rank) & (rank < below + count))
-        .withColumns(
-            {
-                "_settled": ends_bin | (F.col("_low") == F.col("_high")),
-                "_next": F.coalesce(F.when(ends_bin, F.col("_next")), "_high"),
-            }
+        bins.withColumns(
+            {"_so_far": F.sum("_count").over(ascending), "_next": F.lead("_low").over(ascending)}
+        )
+        .where(f"floor({rank}) - _below BETWEEN _so_far - _count AND _so_far - 1")
+        .select(
+            *keys,
+            "n_values",
+            "_count",
+            "_low",
+            "_high",
+            F.expr("_below + _so_far - _count AS _below"),
+            F.expr(f"{ends_bin} OR _low = _high AS _settled"),
+            F.expr(f"if({ends_bin}, coalesce(_next, _high), _high) AS _next"),
         )
     )
