@@ -9,19 +9,32 @@ from pyspark.sql import functions as F
 # Variances below this are floating-point noise on a constant.
 NEGLIGIBLE_VARIANCE = 1e-12
 
-# Spark orders NaN above infinity, so two comparisons do, and both reach the Parquet scan.
-_IS_FINITE = "`{0}` > double('-inf') AND `{0}` < double('inf')"
 _DECIMAL = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 
+def double_sql(value: float) -> str:
+    """A SQL literal that is exactly ``value``; a bare number would be read as a decimal."""
+    return f"double('{float(value)!r}')"
+
+
+def finite_sql(column: str) -> str:
+    """:func:`finite` as SQL. A formula per feature is far quicker to build as text."""
+    return f"if({_is_finite_sql(column)}, `{column}`, NULL)"
+
+
+def _is_finite_sql(column: str) -> str:
+    # Spark orders NaN above infinity, so two comparisons do, and both reach the Parquet scan.
+    return f"`{column}` > double('-inf') AND `{column}` < double('inf')"
+
+
 def is_finite(column: str) -> Column:
     """True unless the value is NaN or infinite, and null for null."""
-    return F.expr(_IS_FINITE.format(column))
+    return F.expr(_is_finite_sql(column))
 
 
 def finite(column: str) -> Column:
     """The value, with NaN and the infinities turned into null so that aggregates skip them."""
-    return F.expr(f"if({_IS_FINITE.format(column)}, `{column}`, NULL)")
+    return F.expr(finite_sql(column))
 
 
 def finite_columns(columns: Iterable[str]) -> dict[str, Column]:
@@ -42,7 +55,7 @@ def denoised(mean: Column | str) -> Column:
 
 def circle_angle(column: str, period: float) -> Column:
     """The value as an angle in radians, on a circle whose full turn is ``period``."""
-    return finite(column).cast("double") / period * (2 * math.pi)
+    return F.expr(f"double({finite_sql(column)}) / {double_sql(period)} * (2 * pi())")
 
 
 def mean_direction(degrees: str) -> Column:

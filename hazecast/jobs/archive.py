@@ -11,9 +11,8 @@ from hazecast.sources.csv_tree import list_files
 from hazecast.sources.reading_files import (
     UPLOAD_SCHEMA,
     file_statuses,
-    log_rejections,
     open_uploads,
-    rejected_files,
+    report_rejections,
     typed_readings,
 )
 
@@ -37,7 +36,7 @@ class Archive:
     def build(cls, spark: SparkSession, folder: str, location: str) -> "Archive":
         """Archive the uploads under ``folder``. The three outputs replace earlier ones together."""
         uploads = open_uploads(spark, folder)
-        rejected = rejected_files(file_statuses(list_files(spark, folder), uploads.verdicts()))
+        rejected = report_rejections(file_statuses(list_files(spark, folder), uploads.verdicts()))
         month = F.coalesce(utc_month("datetime"), F.lit(UNKNOWN_MONTH))
         rows = materialize(typed_readings(uploads).withColumns({"month": month, "verdict": upload_verdict()}))
         loaded = F.col("verdict") == LOADED
@@ -55,9 +54,7 @@ class Archive:
             rejected.hint("rebalance").write.parquet(storage.child(target, "rejected"))
 
         versions.publish(spark, location, write)
-        archive = cls(spark, location)
-        log_rejections(archive.rejected)
-        return archive
+        return cls(spark, location)
 
     def summary(self) -> DataFrame:
         """Rows, source files and the sum of the values, per month and verdict."""

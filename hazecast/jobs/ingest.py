@@ -14,9 +14,8 @@ from hazecast.sources.csv_tree import list_files
 from hazecast.sources.hourly_csv import read_hourly_csv, write_hourly_csv
 from hazecast.sources.reading_files import (
     file_statuses,
-    log_rejections,
     open_uploads,
-    rejected_files,
+    report_rejections,
     strict_readings,
 )
 
@@ -52,8 +51,7 @@ def ingest_uploads(
     if save:
         output_dir = storage.qualify(spark, output_dir, "output folder")
     uploads = open_uploads(spark, folder, need_parameter=bool(parameter))
-    rejected = rejected_files(file_statuses(list_files(spark, folder), uploads.verdicts()))
-    log_rejections(rejected)
+    rejected = report_rejections(file_statuses(list_files(spark, folder), uploads.verdicts()))
     if uploads.n_accepted == 0:
         raise ValueError(f"no usable CSV file under {folder}")
     missing = sorted({"sensors_id", "datetime", "value"} - uploads.columns_found)

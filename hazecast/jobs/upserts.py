@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast import schemas
-from hazecast.functions.clock import is_late
+from hazecast.functions.clock import floor_hour, is_late
 from hazecast.functions.numbers import finite, finite_columns
-from hazecast.operators.hourly import sensor_hour_totals
 from hazecast.operators.trimming import having, usable_readings
 from hazecast.sources import storage
 from hazecast.sources.stored_table import StoredTable, by_period
 
-_MEASUREMENT = ("sensors_id", "parameter", "datetime")
+# Spark sorts on a prefix of the first key, and the time tells far more rows apart than the others.
+_MEASUREMENT = ("datetime", "sensors_id", "parameter")
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
@@ -64,7 +64,7 @@ class LatestForecasts:
         ranking = ("issued_at", *schemas.MEASURES)
         self.table.merge(
             forecasts.withColumns(finite_columns(schemas.MEASURES)),
-            lambda rows: keep_greatest(rows, ["location_id", "datetime"], ranking),
+            lambda rows: keep_greatest(rows, ["datetime", "location_id"], ranking),
         )
 
 
@@ -103,14 +103,13 @@ class SensorHours:
         return self.table.read().withColumn("action", action)
 
     def _add(self, readings: DataFrame, late: bool, batch: int) -> None:
-        count, mean = F.col("n_readings"), F.col("value_sum") / F.col("n_readings")
-        added = sensor_hour_totals(usable_readings(readings, self.parameter)).select(
+        added = usable_readings(readings, self.parameter).select(
             "sensors_id",
-            "datetime",
-            count,
-            (count * int(late)).alias("n_late"),
-            F.when(F.lit(not late), mean).alias("mean_before"),
-            mean.alias("pm25_hourly"),
+            floor_hour("datetime").alias("datetime"),
+            F.lit(1).alias("n_readings"),
+            F.lit(int(late)).alias("n_late"),
+            F.when(F.lit(not late), F.col("value")).alias("mean_before"),
+            F.col("value").alias("pm25_hourly"),
         )
         self.table.merge(added, _pool_means, batch)
 

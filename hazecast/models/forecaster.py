@@ -1,7 +1,7 @@
 """The random-forest forecaster: feature building and MLlib's forest as one storable model."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,28 +26,56 @@ from hazecast.schemas import TARGET, require_columns
 from hazecast.session import materialize
 from hazecast.sources import storage, versions
 
-# Every task of a fit ships a full set of split histograms, so tasks should be few and large.
-_FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A forest of bootstrapped squared-error trees that try every feature at every split."""
+    """A forest of bootstrapped squared-error trees that try every feature at every split.
+
+    Past pollution carries most of the signal, so it gets ``history_bins`` possible values to split
+    between. Each other feature gets ``other_bins``. Every task of a fit ships a histogram of all
+    bins per tree node, so a fit uses fewer tasks than there are cores rather than give one less
+    than ``task_rows``.
+    """
 
     trees: int = 100
     seed: int = 42
     max_depth: int = 6
     min_leaf_rows: int = 1
-    bins: int = 48
+    history_bins: int = 48
+    other_bins: int = 14
+    task_rows: int = 4_000
+
+    def grid(self, features: Sequence[str], history: Collection[str]) -> FeatureGrid:
+        """The stage that turns ``features`` into the forest's input."""
+        points = [self.history_bins if name in history else self.other_bins for name in features]
+        return FeatureGrid(inputCols=features, points=points)
+
+    def fit(
+        self, rows: DataFrame, n_rows: int, identity: Sequence[str]
+    ) -> RandomForestRegressionModel:
+        """Fit on the ``features`` and ``label`` of all ``n_rows`` rows.
+
+        MLlib draws its bootstrap samples partition by partition. The rows are therefore laid out
+        by their ``identity`` columns alone, which makes a seeded fit repeatable.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, math.ceil(n_rows / self.task_rows)), n_rows // _MOST_ROWS_PER_TASK)
+        laid_out = (
+            rows.select(*identity, "label", "features")
+            .repartition(tasks, *identity)
+            .sortWithinPartitions(*identity)
+        )
+        return self._regressor().fit(materialize(laid_out.select("label", "features")))
 
-    def regressor(self) -> RandomForestRegressor:
+    def _regressor(self) -> RandomForestRegressor:
         return RandomForestRegressor(
             numTrees=self.trees,
             seed=self.seed,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.bins,
+            maxBins=max(self.history_bins, self.other_bins),
             bootstrap=True,
             subsamplingRate=1.0,
             impurity="variance",
@@ -98,7 +126,7 @@ class Forecaster:
 
     @property
     def mean_label(self) -> float:
-        return self.grid.getOrDefault("meanLabel")
+        return self.grid.mean_label
 
     def predict(
         self, rows: DataFrame, series: Sequence[str] | None = None, position: str | None = None
@@ -149,18 +177,20 @@ def fit_forecaster(
     Those look only backwards and learn nothing, so one table of them serves any number of fits.
     """
     require_columns(train, [target, *spec.history_names, *spec.cyclical, *spec.scaled])
-    rows = arrange_for_fitting(train.where(is_finite(target)), [*series, "datetime", *row_tie_breaks(train)])
-    fitted = Pipeline(
-        stages=[
-            CopyLabel(inputCols=[target]),
-            CyclicalFeatures(inputCols=spec.cyclical, periods=spec.periods),
-            MedianScaler(inputCols=spec.scaled),
-            FeatureGrid(inputCols=spec.names, points=settings.bins),
-            settings.regressor(),
-        ]
-    ).fit(rows)
-    history = LagFeatures(inputCols=spec.history, lags=spec.lags, windows=spec.windows, seriesCols=series)
-    return Forecaster(history, *fitted.stages)
+    rows = train.where(is_finite(target))
+    stages = [
+        CopyLabel(inputCols=[target]),
+        CyclicalFeatures(inputCols=spec.cyclical, periods=spec.periods),
+        MedianScaler(inputCols=spec.scaled),
+        settings.grid(spec.names, spec.history_names),
+    ]
+    features = Pipeline(stages=stages).fit(rows)
+    identity = [*series, "datetime", *row_tie_breaks(rows)]
+    forest = settings.fit(features.transform(rows), features.stages[-1].n_rows, identity)
+    history = LagFeatures(
+        inputCols=spec.history, lags=spec.lags, windows=spec.windows, seriesCols=series
+    )
+    return Forecaster(history, *features.stages, forest)
 
 
 def train_on_table(
@@ -172,16 +202,3 @@ def train_on_table(
     """Fit on a single series' training table, and return the model and the raw holdout rows."""
     train = spec.add_history(table.where(in_split(TRAIN)), position="position")
     return fit_forecaster(train, (), target, spec, settings), table.where(in_split(HOLDOUT))
-
-
-def arrange_for_fitting(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Spread the training rows evenly, in an order that depends only on their ``identity``.
-
-    MLlib draws its bootstrap samples partition by partition, so this makes a seeded fit repeatable.
-    """
-    count = rows.count()
-    if count == 0:
-        raise ValueError("the training set is empty")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)), count // _MOST_ROWS_PER_TASK)
-    return materialize(rows.repartition(tasks, *identity).sortWithinPartitions(*identity))

@@ -4,13 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.models.forecaster import Forecaster
-from hazecast.models.trees import Trees
+from hazecast.models.trees import Trees, as_lists, as_matrix
 from hazecast.operators.features import FeatureSpec, cyclical_names
 from hazecast.session import scratch_folder
 
@@ -42,6 +43,12 @@ def tree_table(spark: SparkSession, forest: RandomForestRegressionModel) -> Data
     )
 
 
+def broadcast_trees(spark: SparkSession, forest: RandomForestRegressionModel) -> Broadcast:
+    """Share the fields of the forest's :class:`Trees` with the executors."""
+    trees = Trees.from_table(tree_table(spark, forest).toArrow())
+    return spark.sparkContext.broadcast(tuple(trees))
+
+
 def predict_by_depth(forecaster: Forecaster, rows: DataFrame, depths: Sequence[int]) -> DataFrame:
     """For each row and each ``max_depth`` in ``depths``, the ``prediction`` of the forest cut there.
 
@@ -107,14 +114,11 @@ def _over_trees(
     spark: SparkSession, forecaster: Forecaster, compute: Callable[[Trees, np.ndarray], np.ndarray]
 ) -> Column:
     """Apply ``compute``, which gives a row of numbers per input row, to the ``features`` vectors."""
-    table = tree_table(spark, forecaster.forest).toArrow()
-    shared = spark.sparkContext.broadcast(tuple(Trees.from_table(table)))
+    shared = broadcast_trees(spark, forecaster.forest)
     width = forecaster.forest.numFeatures
 
     @F.arrow_udf("array<double>")
     def apply(vectors: pa.Array) -> pa.Array:
-        result = compute(Trees(*shared.value), vectors.flatten().to_numpy().reshape(-1, width))
-        bounds = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
-        return pa.ListArray.from_arrays(bounds, result.ravel())
+        return as_lists(compute(Trees(*shared.value), as_matrix(vectors, width)))
 
     return apply(vector_to_array(F.col("features")))

@@ -2,25 +2,27 @@
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import add_hours, calendar_fields, utc_date
-from hazecast.models.forecaster import Forecaster, ForestSettings, arrange_for_fitting
-from hazecast.models.stages import FeatureGrid
+from hazecast.models.forecaster import Forecaster, ForestSettings
+from hazecast.models.inspection import broadcast_trees
+from hazecast.models.trees import Trees, as_lists, as_matrix
 from hazecast.operators.air_quality import POOR_DAY_LEVEL, exceeds
 from hazecast.operators.lags import next_row_features
 from hazecast.operators.ordering import running_total
 from hazecast.operators.training_table import HOLDOUT, TRAIN, TRAIN_SHARE, in_split
 from hazecast.operators.trimming import having
+from hazecast.operators.weather import SITE_HOUR, distinct_forecasts
 from hazecast.schemas import CALENDAR_FIELDS, MEASURES
 from hazecast.session import materialize, materialize_with
 
-DAYS_AHEAD_FEATURES = (*MEASURES, "lead_hours", "last_pm25", "past_day_mean", *CALENDAR_FIELDS)
-
-# Each step adds to the plan, which is cut after this many.
-_STEPS_PER_CHECKPOINT = 3
+_KNOWN_POLLUTION = ("last_pm25", "past_day_mean")
+DAYS_AHEAD_FEATURES = (*MEASURES, "lead_hours", *_KNOWN_POLLUTION, *CALENDAR_FIELDS)
 
 
 def forecast_recursively(
@@ -29,17 +31,17 @@ def forecast_recursively(
     """Forecast the hours after each site's last row in a training table.
 
     Every prediction becomes history for the next hour. The weather is that of the latest forecast
-    issued by the time of the last row, or missing. A site's whole state is one row of fixed size,
-    so the steps need no shuffle.
+    issued by the time of the last row, or missing. All that a site needs fits in one row of fixed
+    size, so the steps run in one pass, without a shuffle or a job per hour.
     """
     spec, target = forecaster.spec, forecaster.target
     if list(spec.history) != [target] or min(spec.lags, default=1) < 1:
-        raise ValueError("a recursive forecast needs a model whose only history is its target's past")
+        raise ValueError("a recursive forecast needs a model whose history is its target's past")
 
     # Spark applies a limit on the row number before the shuffle too, so a long site is no burden.
-    latest_first = Window.partitionBy("location_id").orderBy(F.desc("position"))
+    age = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("position")))
     origins = materialize(
-        table.select("location_id", "datetime", target, F.row_number().over(latest_first).alias("age"))
+        table.select("location_id", "datetime", target, age.alias("age"))
         .where(F.col("age") <= spec.memory)
         .groupBy("location_id")
         .agg(
@@ -47,48 +49,64 @@ def forecast_recursively(
             F.sort_array(F.collect_list(F.struct("age", target)))[target].alias("recent"),
         )
     )
-    state = materialize(origins.join(_weather_ahead(origins, forecasts, horizons), "location_id"))
-
-    for horizon in range(1, horizons + 1):
-        step = (
-            state.withColumn("now", F.col("ahead")[horizon - 1])
-            .select("location_id", "recent", "ahead", "now.*")
-            .withColumns(calendar_fields() | next_row_features(F.col("recent"), target, spec.lags, spec.windows))
-        )
-        state = forecaster.predict_from_history(step).select(
-            "location_id", "ahead", F.concat(F.array("prediction"), "recent").alias("recent")
-        )
-        if horizon % _STEPS_PER_CHECKPOINT == 0:
-            state = materialize(state)
+    unknown_yet = dict.fromkeys(spec.history_names, F.lit(None).cast("double"))
+    hours = _weather_ahead(origins, forecasts, horizons).withColumns(calendar_fields() | unknown_yet)
+    hour = F.struct("horizon", "datetime", "issued_at", vector_to_array("features").alias("points"))
+    sites = (
+        forecaster.vectorize(hours)
+        .groupBy("location_id")
+        .agg(F.sort_array(F.collect_list(hour)).alias("ahead"))
+        .join(origins, "location_id")
+        .withColumn("predicted", _step_ahead(table.sparkSession, forecaster, horizons))
+        .select("location_id", F.concat("predicted", "recent").alias("levels"), F.inline("ahead"))
+    )
 
-    # The array now holds the predictions, newest first, and then the history behind them.
     later = horizons - F.col("horizon")
-    used = next_row_features(F.slice("recent", later + 2, spec.memory), target, spec.lags, spec.windows)
-    return state.select("location_id", "recent", F.inline("ahead")).select(
-        "location_id",
-        "horizon",
-        "datetime",
-        "issued_at",
-        *[value.alias(name) for name, value in used.items()],
-        F.get("recent", later).alias("prediction"),
+    history = F.slice("levels", later + 2, spec.memory)
+    return (
+        sites.withColumns(next_row_features(history, target, spec.lags, spec.windows))
+        .withColumn("prediction", F.get("levels", later))
+        .drop("levels", "points")
     )
 
 
 def _weather_ahead(origins: DataFrame, forecasts: DataFrame, horizons: int) -> DataFrame:
-    """Per site, the array ``ahead`` of its next hours, each with the forecast known at the origin."""
-    hours = origins.select(
-        "location_id", "origin", F.explode(F.sequence(F.lit(1), F.lit(horizons))).alias("horizon")
-    ).withColumn("datetime", add_hours("origin", F.col("horizon")))
+    """Each site's next hours, each with the latest forecast that was known at the origin."""
+    horizon = F.explode(F.sequence(F.lit(1), F.lit(horizons))).alias("horizon")
     known = F.when(F.col("issued_at") <= F.col("origin"), F.struct("issued_at", *MEASURES))
     return (
-        hours.join(forecasts, ["location_id", "datetime"], "left")
-        .groupBy("location_id", "datetime", "horizon")
+        origins.select("location_id", "origin", horizon)
+        .withColumn("datetime", add_hours("origin", F.col("horizon")))
+        .join(distinct_forecasts(forecasts), SITE_HOUR, "left")
+        .groupBy(*SITE_HOUR, "horizon")
         .agg(F.max(known).alias("latest"))
-        .groupBy("location_id")
-        .agg(F.sort_array(F.collect_list(F.struct("horizon", "datetime", "latest.*"))).alias("ahead"))
+        .select(*SITE_HOUR, "horizon", "latest.*")
     )
 
 
+def _step_ahead(spark: SparkSession, forecaster: Forecaster, horizons: int) -> Column:
+    """A site's predictions, newest first, from its ``recent`` levels and its hours ``ahead``."""
+    spec, grids = forecaster.spec, forecaster.grid.by_column()
+    lags, windows, memory, width = spec.lags, spec.windows, spec.memory, len(spec.names)
+    snaps = [grids[name].nearest_in_task() for name in spec.history_names]
+    shared = broadcast_trees(spark, forecaster.forest)
+
+    @F.arrow_udf("array<double>")
+    def predict(recent: pa.Array, points: pa.Array) -> pa.Array:
+        trees, levels = Trees(*shared.value), as_matrix(recent, memory)
+        for hour in np.hsplit(as_matrix(points, horizons * width).copy(), horizons):
+            known = np.ma.masked_invalid(levels)
+            history = [levels[:, lag - 1] for lag in lags]
+            history += [known[:, :size].mean(axis=1).filled(np.nan) for size in windows]
+            for feature, (snap, values) in enumerate(zip(snaps, history)):
+                hour[:, feature] = snap(values)
+            levels = np.column_stack([trees.predict(hour), levels])
+        return as_lists(levels[:, :horizons])
+
+    padded = F.array(*[F.get("recent", age) for age in range(memory)])
+    return predict(padded, F.flatten("ahead.points"))
+
+
 def split_by_issue(paired: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Split paired forecasts at an issue time, leaving out those that straddle it.
 
@@ -115,12 +133,12 @@ def predict_poor_days(
     ``paired`` comes from :func:`~hazecast.operators.weather.pair_forecasts_with_outcomes`.
     """
     rows = split_by_issue(paired).withColumns(calendar_fields())
-    train = arrange_for_fitting(rows.where(in_split(TRAIN)), ["location_id", "issued_at", "datetime"])
-    grid = FeatureGrid(inputCols=DAYS_AHEAD_FEATURES, points=settings.bins)
-    model = Pipeline(stages=[grid, settings.regressor()]).fit(train)
+    train = rows.where(in_split(TRAIN))
+    grid = settings.grid(DAYS_AHEAD_FEATURES, _KNOWN_POLLUTION).fit(train)
+    forest = settings.fit(grid.transform(train), grid.n_rows, ["issued_at", *SITE_HOUR])
     observed, predicted = F.avg("label"), F.avg("prediction")
     return (
-        model.transform(rows)
+        forest.transform(grid.transform(rows))
         .groupBy("location_id", "issued_at", utc_date("datetime").alias("day"), "split")
         .agg(
             F.count("*").alias("n_hours"),

@@ -19,6 +19,9 @@ from hazecast.operators.training_table import TRAIN, TRAIN_SHARE, in_split
 from hazecast.schemas import BY_SITE
 from hazecast.session import materialize_with
 
+# Deep trees have so many nodes that only large tasks repay the cost of their histograms.
+_DEEP_FOREST = ForestSettings(task_rows=40_000)
+
 _BACKTEST = (
     "fold int, train_rows bigint, test_rows bigint, test_start timestamp, baseline_rmse double, "
     "rmse double, mae double"
@@ -93,7 +96,7 @@ def tune(
     examples: Examples,
     depths: Sequence[int] = (4, 7, 10),
     leaf_sizes: Sequence[int] = (1, 20),
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings = _DEEP_FOREST,
 ) -> tuple[DataFrame, Forecaster]:
     """Try every depth and leaf size on the last fifth of the training rows.
 

@@ -2,19 +2,27 @@
 
 import json
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hazecast.functions.numbers import NEGLIGIBLE_VARIANCE, finite
+from hazecast.functions.numbers import NEGLIGIBLE_VARIANCE, double_sql, finite_sql
 from hazecast.operators.features import add_cyclical_features, add_label, row_tie_breaks
 from hazecast.operators.lags import LAGS, WINDOWS, add_lag_features
-from hazecast.operators.scaling import fit_statistics, standardize, statistics_by_measure
+from hazecast.operators.scaling import (
+    fit_statistics,
+    stack_measures,
+    standardize,
+    statistics_by_measure,
+)
 from hazecast.schemas import require_columns
 from hazecast.sources import storage
 
@@ -108,51 +116,89 @@ class MedianScalerModel(_Stage, Model):
         return standardize(rows, self.getOrDefault(self.statistics))
 
 
+class Grid(NamedTuple):
+    """Numbered points that lie evenly near a feature's mean, and logarithmically in its tails."""
+
+    mean: float = 0.0
+    spread: float = 1.0
+    origin: float = 0.0
+    density: float = 0.0
+
+    @classmethod
+    def spanning(cls, summary: Row | None, points: int) -> "Grid":
+        """The grid from a feature's ``least`` to its ``greatest`` value; one point if it is flat."""
+        if summary is None or summary["variance"] < NEGLIGIBLE_VARIANCE:
+            return cls()
+        mean, spread = summary["mean"], math.sqrt(summary["variance"])
+        origin, end = (math.asinh((summary[end] - mean) / spread) for end in ("least", "greatest"))
+        return cls(mean, spread, origin, (points - 1) / (end - origin))
+
+    def nearest(self, column: str) -> Column:
+        """The number of each value's nearest point. A missing value counts as the mean."""
+        mean, spread, origin, density = map(double_sql, self)
+        deviation = f"coalesce(({finite_sql(column)} - {mean}) / {spread}, 0)"
+        return F.expr(f"rint((asinh({deviation}) - {origin}) * {density})")
+
+    def nearest_in_task(self) -> Callable[[np.ndarray], np.ndarray]:
+        """:meth:`nearest` as a plain function, for values that are worked out inside a task."""
+        mean, spread, origin, density = self
+        return lambda x: np.rint((np.arcsinh(np.nan_to_num((x - mean) / spread)) - origin) * density)
+
+
 class FeatureGrid(_Stage, Estimator):
     """Learn to turn ``inputCols`` into the ``features`` vector of a tree model.
 
-    MLlib's trees take no missing values, so those become the training mean. The trees also split
-    only at quantiles, which lumps the top few percent of a feature, the pollution spikes, into one
-    bin. Features are therefore snapped to a grid that is even near the mean and logarithmic in the
-    tails, and the trees can split between any two of its points.
+    MLlib's trees take no missing values, and split only at quantiles, which lumps the top few
+    percent of a feature, the pollution spikes, into one bin. Each feature is therefore snapped to
+    a :class:`Grid`, and the trees can split between any two of its points.
     """
 
-    points = _param("points", "number of grid points per feature", TypeConverters.toInt)
-    _defaults = {"points": 48}
+    points = _param("points", "the size of each input column's grid", TypeConverters.toListInt)
 
     def _fit(self, rows: DataFrame) -> "FeatureGridModel":
         columns = self.getInputCols()
         require_columns(rows, [*columns, "label"])
-        summary = (F.avg, F.var_pop, F.min, F.max)
-        mean_label, *summaries = rows.agg(
-            F.avg("label"), *[F.array(*[of(finite(name)) for of in summary]) for name in columns]
-        ).first()
-        grids = [self._grid(*values) for values in summaries]
-        return FeatureGridModel(inputCols=columns, grids=grids, meanLabel=mean_label)
-
-    def _grid(self, mean: float | None, variance: float, least: float, greatest: float) -> dict:
-        if mean is None or variance < NEGLIGIBLE_VARIANCE:
-            return {"mean": mean or 0.0, "spread": 1.0, "origin": 0.0, "density": 0.0}
-        spread = math.sqrt(variance)
-        origin, end = (math.asinh((value - mean) / spread) for value in (least, greatest))
-        density = (self.getOrDefault(self.points) - 1) / (end - origin)
-        return {"mean": mean, "spread": spread, "origin": origin, "density": density}
+        summaries = (
+            stack_measures(rows, [*columns, "label"])
+            .groupBy("measure")
+            .agg(
+                F.count("*").alias("n_values"),
+                F.avg("value").alias("mean"),
+                F.var_pop("value").alias("variance"),
+                F.min("value").alias("least"),
+                F.max("value").alias("greatest"),
+            )
+        )
+        summaries = {row["measure"]: row for row in summaries.collect()}
+        if "label" not in summaries:
+            raise ValueError("the training set is empty")
+        sizes = zip(columns, self.getOrDefault(self.points), strict=True)
+        return FeatureGridModel(
+            inputCols=columns,
+            grids=[Grid.spanning(summaries.get(name), points) for name, points in sizes],
+            meanLabel=summaries["label"]["mean"],
+            trainRows=summaries["label"]["n_values"],
+        )
 
 
 class FeatureGridModel(_Stage, Model):
     grids = _param("grids", "mean, spread, origin and density of each input column's grid")
     meanLabel = _param("meanLabel", "the mean label of the training rows")
+    trainRows = _param("trainRows", "the number of training rows")
+
+    @property
+    def mean_label(self) -> float:
+        return self.getOrDefault(self.meanLabel)
+
+    @property
+    def n_rows(self) -> int:
+        return self.getOrDefault(self.trainRows)
+
+    def by_column(self) -> dict[str, Grid]:
+        grids = self.getOrDefault(self.grids)
+        return {name: Grid(*grid) for name, grid in zip(self.getInputCols(), grids)}
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.getInputCols())
-        snapped = {f"{name}_point": point for name, point in self.grid_points().items()}
-        assembler = VectorAssembler(inputCols=list(snapped), outputCol="features")
-        return assembler.transform(rows.withColumns(snapped)).drop(*snapped)
-
-    def grid_points(self) -> dict[str, Column]:
-        """For each input column, the number of its nearest grid point."""
-        points = {}
-        for name, grid in zip(self.getInputCols(), self.getOrDefault(self.grids)):
-            deviation = F.zeroifnull((finite(name) - grid["mean"]) / grid["spread"])
-            points[name] = F.floor((F.asinh(deviation) - grid["origin"]) * grid["density"] + 0.5)
-        return points
+        points = [grid.nearest(name) for name, grid in self.by_column().items()]
+        return rows.withColumn("features", array_to_vector(F.array(*points)))

@@ -24,6 +24,17 @@ TREE_SCHEMA = (
 _ROWS_PER_BATCH = 12_000
 
 
+def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """Arrow lists of ``width`` numbers each as the rows of a matrix, with NaN for null."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as Arrow lists."""
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.ravel())
+
+
 class Trees(NamedTuple):
     """The nodes of all trees, one tree after another. A leaf is its own left and right child."""
 
@@ -56,6 +67,11 @@ class Trees(NamedTuple):
             node = np.where(goes_left, self.left[node], self.right[node])
             yield node
 
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """The mean of the trees' outputs for each row."""
+        *_, leaves = self.descend(x)
+        return self.value[leaves].mean(axis=1)
+
     def predict_by_depth(self, x: np.ndarray) -> np.ndarray:
         """Column d holds the predictions of the trees cut off at depth d; the last is uncut."""
         return np.column_stack([self.value[node].mean(axis=1) for node in self.descend(x)])

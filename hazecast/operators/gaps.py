@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import HOUR_MICROS, add_hours, hours_between, micros_between
 from hazecast.operators.lags import over_blocks
-from hazecast.operators.lookup import Lookup
 from hazecast.operators.ordering import number_rows
-from hazecast.operators.quantiles import exact_quantile
+from hazecast.operators.quantiles import quantile_lookup
 from hazecast.operators.trimming import usable_readings
 from hazecast.schemas import BY_SENSOR, BY_SITE, TARGET
 from hazecast.session import materialize
@@ -47,32 +46,31 @@ def fill_gaps(
 
 def find_outages(readings: DataFrame, least_hours: int = 2, times_usual: int = 3) -> DataFrame:
     """Silences of a sensor longer than both ``least_hours`` and ``times_usual`` its median gap."""
-    seen = (
-        usable_readings(readings, parameter=None, needs=["datetime"])
-        .select("sensors_id", F.col("datetime").alias("next_seen"))
-        .distinct()
-    )
+    seen = usable_readings(readings, parameter=None, needs=["datetime"])
     neighbours = over_blocks(
-        number_rows(seen, ["next_seen"], BY_SENSOR),
+        number_rows(seen.select("sensors_id", "datetime"), ["datetime"], BY_SENSOR),
         BY_SENSOR,
         "position",
-        lambda window: {"last_seen": F.lag("next_seen").over(window)},
+        lambda window: {"gap": micros_between(F.lag("datetime").over(window), "datetime")},
         behind=1,
     )
+    # Short gaps only count towards the median, so those of equal length fold into one row.
+    gap = F.col("gap")
+    is_long = gap > least_hours * HOUR_MICROS
     gaps = materialize(
-        neighbours.where(F.col("last_seen").isNotNull()).select("sensors_id", "last_seen", "next_seen")
-    ).withColumn("gap", micros_between("last_seen", "next_seen"))
-
-    usual = exact_quantile(gaps, BY_SENSOR, "gap", 0.5, "usual").select("sensors_id", "usual")
+        neighbours.where(gap > 0)
+        .groupBy("sensors_id", "gap", F.when(is_long, F.col("datetime")).alias("next_seen"))
+        .agg(F.count("*").alias("n_gaps"))
+    )
+    usual = quantile_lookup(gaps, BY_SENSOR, "gap", 0.5, "usual", weight="n_gaps")
     return (
-        Lookup.of(usual, BY_SENSOR)
-        .attach(gaps.where(F.col("gap") > least_hours * HOUR_MICROS))
-        .where(F.col("gap") > times_usual * F.col("usual"))
+        usual.attach(gaps.where(is_long))
+        .where(gap > times_usual * F.col("usual"))
         .select(
             "sensors_id",
-            "last_seen",
+            F.timestamp_micros(F.unix_micros("next_seen") - gap).alias("last_seen"),
             "next_seen",
-            (F.col("gap") / 1e6).alias("gap_seconds"),
+            (gap / 1e6).alias("gap_seconds"),
             (F.col("usual") / 1e6).alias("usual_seconds"),
         )
     )

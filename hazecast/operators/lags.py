@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import epoch_hour
 from hazecast.functions.numbers import finite
-from hazecast.operators.ordering import number_rows
+from hazecast.operators.ordering import longest_series, number_rows
 from hazecast.schemas import require_columns, require_time_column
 from hazecast.session import task_rows
 
 LAGS = (1, 24)
 WINDOWS = (6, 24)
 
+WindowFeatures = Callable[[WindowSpec], dict[str, Column]]
+
 # Blocks this many times longer than their overlap repeat under 1% of the rows.
 _BLOCK_TO_OVERLAP = 128
 
@@ -40,16 +42,46 @@ def add_lag_features(
     """Add each column's value some rows earlier, and its mean over some previous rows.
 
     Rows are counted in time order within each series, so gaps are stepped over. A mean excludes
-    the current row and skips missing values; one value is enough. If the rows of every series are
-    already numbered consecutively, naming that column as ``position`` saves a sort.
+    the current row and skips missing values; one value is enough.
+
+    The series are measured first, and if any is too long for one task, they are numbered and cut
+    into blocks. If a column already numbers each series' rows consecutively, naming it as
+    ``position`` saves both the measuring and the numbering.
     """
     require_time_column(rows, time)
     require_columns(rows, [*columns, *series, *tie_breaks, *([position] if position else [])])
-    if any(window < 1 for window in windows):
-        raise ValueError(f"window lengths must be positive, got {list(windows)}")
+    features = _row_features(columns, lags, windows)
     if position is None:
+        if series and longest_series(rows, series) <= task_rows(rows.sparkSession):
+            return rows.withColumns(features(Window.partitionBy(*series).orderBy(time, *tie_breaks)))
         position = "_step"
         rows = number_rows(rows, [time, *tie_breaks], series, position)
+    behind, ahead = max([0, *lags, *windows]), -min([0, *lags])
+    return over_blocks(rows, series, position, features, behind, ahead).drop("_step")
+
+
+def add_hourly_lag_features(
+    hourly: DataFrame,
+    columns: Sequence[str],
+    series: Sequence[str],
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = WINDOWS,
+) -> DataFrame:
+    """:func:`add_lag_features` for many series that have at most one row per hour.
+
+    The calendar bounds such a series at 8,784 rows a year, so there is nothing to measure.
+    """
+    require_time_column(hourly, "datetime")
+    require_columns(hourly, [*columns, *series])
+    features = _row_features(columns, lags, windows)
+    return hourly.withColumns(features(Window.partitionBy(*series).orderBy("datetime")))
+
+
+def _row_features(
+    columns: Sequence[str], lags: Sequence[int], windows: Sequence[int]
+) -> WindowFeatures:
+    if any(size < 1 for size in windows):
+        raise ValueError(f"window lengths must be positive, got {list(windows)}")
 
     def features(window: WindowSpec) -> dict[str, Column]:
         values = []
@@ -58,8 +90,7 @@ def add_lag_features(
             values += [F.avg(value).over(window.rowsBetween(-size, -1)) for size in windows]
         return dict(zip(lag_feature_names(columns, lags, windows), values))
 
-    behind, ahead = max([0, *lags, *windows]), -min([0, *lags])
-    return over_blocks(rows, series, position, features, behind, ahead).drop("_step")
+    return features
 
 
 def add_clock_lag_features(
@@ -92,7 +123,7 @@ def over_blocks(
     rows: DataFrame,
     series: Sequence[str],
     step: str,
-    features: Callable[[WindowSpec], dict[str, Column]],
+    features: WindowFeatures,
     behind: int,
     ahead: int = 0,
 ) -> DataFrame:

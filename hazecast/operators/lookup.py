@@ -1,7 +1,7 @@
 """Attach a one-row-per-key table, such as fitted statistics, to a large and skewed table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,13 @@ _MOST_SALTS = 4096
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate that measures the size of ``rows``, variable-length values included."""
-    size = F.lit(16 + 8 * len(rows.columns)).cast("long")
+    sizes = [f"{16 + 8 * len(rows.columns)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
             raise ValueError(f"cannot measure the nested column {field.name}")
-    return F.coalesce(F.sum(size), F.lit(0))
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,13 @@ class Lookup:
         stored, measured = materialize_with(table, size=total_bytes(table))
         return cls(stored, tuple(keys), measured["size"])
 
+    def select(self, *columns: str) -> "Lookup":
+        """Keep only the keys and ``columns``."""
+        return replace(self, table=self.table.select(*self.keys, *columns))
+
+    def where(self, condition: Column | str) -> "Lookup":
+        return replace(self, table=self.table.where(condition))
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table to ``rows``; null keys match each other.
 
@@ -79,5 +86,5 @@ class Lookup:
 
 def _join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    match = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), match, how).drop(*renamed.values())

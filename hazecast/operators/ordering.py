@@ -31,35 +31,41 @@ def number_rows(
         .sortWithinPartitions(*series, *order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    stretches = (
-        ordered.groupBy(*series, "_range")
-        .agg(F.count("*").alias("_amount"), F.min("_id").alias("_first_id"))
-        .select(
-            *series,
-            "_range",
-            (_earlier_amount(series) - F.col("_first_id") + 1).alias("_shift"),
-            F.sum("_amount").over(Window.partitionBy(*series)).alias("_total"),
-        )
+    stretches = ordered.groupBy(*series, "_range").agg(
+        F.count("*").alias("_amount"), F.min("_id").alias("_first_id")
     )
-    return (
-        Lookup.of(stretches, [*series, "_range"])
-        .attach(ordered)
-        .select(
-            *[name for name in rows.columns if name not in (position, total)],
-            (F.col("_id") + F.col("_shift")).alias(position),
-            *([F.col("_total").alias(total)] if total else []),
-        )
+    shifted = _shift_series(ordered, stretches, series) if series else _shift(ordered, stretches)
+    return shifted.select(
+        *[name for name in rows.columns if name not in (position, total)],
+        F.expr("_id + _shift").alias(position),
+        *([F.col("_total").alias(total)] if total else []),
+    )
+
+
+def _shift_series(ordered: DataFrame, stretches: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add the ``_shift`` from a row's id to its number, and the ``_total`` of its series."""
+    shifts = stretches.select(
+        *series,
+        "_range",
+        (_earlier_amount(series) - F.col("_first_id") + 1).alias("_shift"),
+        F.sum("_amount").over(Window.partitionBy(*series)).alias("_total"),
     )
+    return Lookup.of(shifts, [*series, "_range"]).attach(ordered)
 
 
-def number_hours(hourly: DataFrame, series: Sequence[str], position: str = "position") -> DataFrame:
-    """:func:`number_rows` for many series that have at most one row per hour.
+def _shift(ordered: DataFrame, stretches: DataFrame) -> DataFrame:
+    """:func:`_shift_series` for a single series, which has just one stretch per partition."""
+    shifts, total = {}, 0
+    for partition, amount, first_id in sorted(stretches.collect()):
+        shifts[partition] = total - first_id + 1
+        total += amount
+    listed = ", ".join(f"{shifts.get(at, 0)}L" for at in range(max(shifts, default=0) + 1))
+    return ordered.selectExpr("*", f"array({listed})[_range] AS _shift", f"{total}L AS _total")
 
-    The calendar limits the length of such a series, so a plain window is safe, and later windows
-    and aggregations by series reuse its shuffle.
-    """
-    in_time = Window.partitionBy(*series).orderBy("datetime")
-    return hourly.withColumn(position, F.row_number().over(in_time).cast("long"))
+
+def longest_series(rows: DataFrame, series: Sequence[str]) -> int:
+    """The number of rows in the longest series."""
+    return rows.groupBy(*series).count().agg(F.max("count")).first()[0] or 0
 
 
 def running_total(

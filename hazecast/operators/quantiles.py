@@ -11,32 +11,60 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.functions.numbers import double_sql
 from hazecast.operators.lookup import Lookup, total_bytes
 from hazecast.session import materialize_with, task_rows
 
-# Logarithmic bins need no knowledge of the range, and fewer than 12,000 cover all doubles.
-_LOG_BIN = "floor(signum(_value) * log1p(abs(_value)) * 8)"
+# The first bins are logarithmic, which needs no knowledge of the range. These are their numbers
+# per factor of e. Coarse bins keep the histograms of many groups small. A few groups can afford
+# fine ones, in which values of limited precision lie alone, so that one scan is enough.
+COARSE_BINS = 16
+FINE_BINS = 2048
+
 _LINEAR_BIN = "floor((_value - _low) / (_high - _low) * 4096)"
 
 
 def exact_quantile(
-    rows: DataFrame, keys: Sequence[str], column: str, share: float, name: str = "quantile"
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    share: float,
+    name: str = "quantile",
+    weight: str | None = None,
+    first_bins: int = COARSE_BINS,
 ) -> DataFrame:
     """The ``share`` quantile of a column of finite numbers, per group.
 
-    It is interpolated linearly at the zero-based rank ``share * (n - 1)``. Returns the keys,
-    ``n_values``, the quantile as ``name``, and ``n_above``, the count of values strictly above it.
+    It is interpolated linearly at the zero-based rank ``share * (n - 1)``. ``weight`` may name a
+    column that says how many values a row stands for. Returns the keys, ``n_values``, the quantile
+    as ``name``, and ``n_above``, the count of values strictly above it.
     """
+    return quantile_lookup(rows, keys, column, share, name, weight, first_bins).table
+
+
+def quantile_lookup(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    share: float,
+    name: str = "quantile",
+    weight: str | None = None,
+    first_bins: int = COARSE_BINS,
+) -> Lookup:
+    """:func:`exact_quantile`, ready to be attached to rows. The first scan measures its size."""
     if not 0 <= share <= 1:
         raise ValueError(f"a quantile lies between 0 and 1, got {share}")
-    rank = f"((n_values - 1) * double('{float(share)!r}'))"
-    values = rows.select(*keys, F.col(column).cast("double").alias("_value"))
-    bins = _histogram(values, keys, _LOG_BIN).withColumns(
+    rank = f"((n_values - 1) * {double_sql(share)})"
+    values = rows.select(
+        *keys, F.expr(f"double(`{column}`) AS _value"), F.expr(f"bigint({weight or 1}) AS _weight")
+    )
+    log_bin = f"floor(signum(_value) * ln(1 + abs(_value)) * {first_bins})"
+    bins = _histogram(values, keys, log_bin).withColumns(
         {"n_values": F.sum("_count").over(Window.partitionBy(*keys)), "_below": F.lit(0)}
     )
 
     carried = [*keys, "n_values", "_below"]
-    settled = []
+    settled, size = [], 0
     while True:
         located = _locate_rank(bins, keys, rank)
         located, measured = materialize_with(
@@ -44,38 +72,44 @@ def exact_quantile(
             size=total_bytes(located),
             widest=F.expr("max(if(_settled, 0, _count))"),
         )
+        size = max(size, measured["size"])
         settled.append(located.where("_settled"))
         if not measured["widest"]:
             break
-        brackets = located.where("NOT _settled").select(*carried, "_low", "_high")
         candidates = (
-            Lookup(brackets, tuple(keys), measured["size"])
+            Lookup(located, tuple(keys), measured["size"])
+            .where("NOT _settled")
+            .select("n_values", "_below", "_low", "_high")
             .attach(values)
             .where("_value BETWEEN _low AND _high")
         )
         if measured["widest"] <= task_rows(rows.sparkSession):
-            settled.append(_locate_rank(_histogram(candidates, carried, "_value"), keys, rank))
+            distinct_values = _histogram(candidates.repartition(*keys), carried, "_value")
+            settled.append(_locate_rank(distinct_values, keys, rank))
             break
         bins = _histogram(candidates, carried, _LINEAR_BIN)
 
-    return reduce(DataFrame.unionByName, settled).select(
+    quantiles = reduce(DataFrame.unionByName, settled).select(
         *keys,
         "n_values",
         F.expr(f"_high + ({rank} - floor({rank})) * (_next - _high)").alias(name),
-        F.expr("n_values - _below - _count").alias("n_above"),
+        F.expr("n_values - _below - _count AS n_above"),
     )
+    return Lookup(quantiles, tuple(keys), size)
 
 
 def overall_quantile(rows: DataFrame, column: str, share: float) -> float | None:
     """:func:`exact_quantile` of a whole column; ``None`` if there are no rows."""
     one_group = rows.select(column, F.lit(True).alias("_all"))
-    found = exact_quantile(one_group, ["_all"], column, share).collect()
+    found = exact_quantile(one_group, ["_all"], column, share, first_bins=FINE_BINS).collect()
     return found[0]["quantile"] if found else None
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
     return values.groupBy(*keys, F.expr(f"{bin_of_value} AS _bin")).agg(
-        F.expr("count(*) AS _count"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
+        F.expr("sum(_weight) AS _count"),
+        F.expr("min(_value) AS _low"),
+        F.expr("max(_value) AS _high"),
     )
 
 

@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.numbers import finite
+from hazecast.functions.numbers import double_sql, finite_sql
 from hazecast.operators.lookup import Lookup
-from hazecast.operators.quantiles import exact_quantile
+from hazecast.operators.quantiles import COARSE_BINS, FINE_BINS, exact_quantile
 from hazecast.schemas import require_columns
 
 _APPLIED = ("n_values", "median", "mean", "scale")
@@ -19,48 +19,40 @@ _APPLIED = ("n_values", "median", "mean", "scale")
 
 def stack_measures(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per finite value, as ``measure`` and ``value``, beside the columns in ``keep``."""
-    cleaned = rows.select(*keep, *[finite(name).cast("double").alias(name) for name in measures])
-    stacked = cleaned.unpivot(list(keep), list(measures), "measure", "value")
-    return stacked.where(F.col("value").isNotNull())
+    values = [F.expr(f"double({finite_sql(name)}) AS `{name}`") for name in measures]
+    stacked = rows.select(*keep, *values).unpivot(list(keep), list(measures), "measure", "value")
+    return stacked.where("value IS NOT NULL")
 
 
-def fit_statistics(rows: DataFrame, measures: Sequence[str], series: Sequence[str] = ()) -> DataFrame:
+def fit_statistics(
+    rows: DataFrame, measures: Sequence[str], series: Sequence[str] = ()
+) -> DataFrame:
     """Per series and measure, the median, and the mean and scale of the median-filled column.
 
     A constant measure has scale 1. One without values has median 0, mean 0 and scale 1.
     """
     require_columns(rows, [*series, *measures])
-
-    def moments(measure: str) -> Column:
-        value = finite(measure).cast("double")
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(value).alias("n_values"),
-            (F.count("*") - F.count(value)).alias("n_missing"),
-            F.avg(value).alias("known_mean"),
-            F.var_pop(value).alias("known_variance"),
-            (F.min(value) < F.max(value)).alias("varies"),
-        )
-
     keys = [*series, "measure"]
     known = (
         rows.groupBy(*series)
-        .agg(F.array(*map(moments, measures)).alias("moments"))
+        .agg(F.array(*map(_known_moments, measures)).alias("moments"))
         .select(*series, F.inline("moments"))
     )
-    medians = exact_quantile(stack_measures(rows, measures, series), keys, "value", 0.5, "median")
+    values = stack_measures(rows, measures, series)
+    first_bins = COARSE_BINS if series else FINE_BINS
+    medians = exact_quantile(values, keys, "value", 0.5, "median", first_bins=first_bins)
 
     # The filled column is a mixture of the known values and a constant, which spares a scan.
-    filled_share = F.try_divide(F.col("n_missing"), F.col("n_values") + F.col("n_missing"))
-    shift = F.col("median") - F.col("known_mean")
-    variance = (1 - filled_share) * (F.col("known_variance") + filled_share * shift * shift)
+    filled_share = "try_divide(n_missing, n_values + n_missing)"
+    shift = "(median - known_mean)"
+    variance = f"(1 - {filled_share}) * (known_variance + {filled_share} * {shift} * {shift})"
     return known.join(medians.select(*keys, "median"), keys, "left").select(
         *keys,
         "n_values",
         "n_missing",
-        F.coalesce("median", F.lit(0.0)).alias("median"),
-        F.coalesce(F.col("known_mean") + filled_share * shift, F.lit(0.0)).alias("mean"),
-        F.when(F.col("varies") & (variance > 0), F.sqrt(variance)).otherwise(1.0).alias("scale"),
+        F.expr("coalesce(median, 0) AS median"),
+        F.expr(f"coalesce(known_mean + {filled_share} * {shift}, 0) AS mean"),
+        F.expr(f"if(varies AND {variance} > 0, sqrt({variance}), 1) AS scale"),
     )
 
 
@@ -74,7 +66,7 @@ def standardize(rows: DataFrame, statistics: Mapping[str, Mapping[str, float]])
     require_columns(rows, statistics)
     return rows.withColumns(
         {
-            measure: _standardized(measure, *[F.lit(fitted[name]) for name in _APPLIED])
+            measure: _standardized(measure, *[double_sql(fitted[name]) for name in _APPLIED])
             for measure, fitted in statistics.items()
         }
     )
@@ -87,19 +79,33 @@ def standardize_by_series(
     if not series:
         return standardize(rows, statistics_by_measure(statistics))
     require_columns(rows, [*series, *measures])
-    wide = {
-        f"_{measure}_{name}": F.max(F.when(F.col("measure") == measure, F.col(name)))
-        for measure in measures
-        for name in _APPLIED
-    }
-    by_series = statistics.groupBy(*series).agg(*[value.alias(name) for name, value in wide.items()])
+    by_series = (
+        statistics.groupBy(*series)
+        .pivot("measure", list(measures))
+        .agg(*[F.max(name).alias(name) for name in _APPLIED])
+    )
+    fitted = {measure: [f"{measure}_{name}" for name in _APPLIED] for measure in measures}
     scaled = {
-        measure: _standardized(measure, *[F.col(f"_{measure}_{name}") for name in _APPLIED])
-        for measure in measures
+        measure: _standardized(measure, *[f"`{name}`" for name in names])
+        for measure, names in fitted.items()
     }
-    return Lookup.of(by_series, series).attach(rows, "left").withColumns(scaled).drop(*wide)
+    joined = Lookup.of(by_series, series).attach(rows, "left")
+    return joined.withColumns(scaled).select(*rows.columns)
+
+
+def _known_moments(measure: str) -> Column:
+    value = f"double({finite_sql(measure)})"
+    return F.struct(
+        F.lit(measure).alias("measure"),
+        F.expr(f"count({value}) AS n_values"),
+        F.expr(f"count(*) - count({value}) AS n_missing"),
+        F.expr(f"avg({value}) AS known_mean"),
+        F.expr(f"var_pop({value}) AS known_variance"),
+        F.expr(f"min({value}) < max({value}) AS varies"),
+    )
 
 
-def _standardized(measure: str, n_values: Column, median: Column, mean: Column, scale: Column) -> Column:
+def _standardized(measure: str, n_values: str, median: str, mean: str, scale: str) -> Column:
     """A measure that was never seen in fitting is 0 throughout, so the model keeps its width."""
-    return F.when(n_values > 0, (F.coalesce(finite(measure), median) - mean) / scale).otherwise(0.0)
+    filled = f"coalesce({finite_sql(measure)}, {median})"
+    return F.expr(f"if({n_values} > 0, ({filled} - {mean}) / {scale}, 0D)")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import is_finite
-from hazecast.operators.lookup import Lookup
-from hazecast.operators.quantiles import exact_quantile
+from hazecast.operators.quantiles import exact_quantile, quantile_lookup
 from hazecast.schemas import BY_SENSOR, PM25, require_columns
 
 CUTOFF_QUANTILE = 0.99
@@ -45,8 +44,8 @@ def with_cutoffs(
     usable: DataFrame, quantile: float = CUTOFF_QUANTILE, keys: Sequence[str] = BY_SENSOR
 ) -> DataFrame:
     """Attach its sensor's ``cutoff`` to every reading."""
-    cutoffs = sensor_cutoffs(usable, quantile, keys).select(*keys, "cutoff")
-    return Lookup.of(cutoffs, keys).attach(usable)
+    cutoffs = quantile_lookup(usable, keys, "value", quantile, "cutoff")
+    return cutoffs.select("cutoff").attach(usable)
 
 
 def trim_outliers(

@@ -15,8 +15,13 @@ from hazecast.operators.features import (
     features_by_series,
 )
 from hazecast.operators.hourly import pollutants_side_by_side
-from hazecast.operators.lags import add_clock_lag_features, add_lag_features, lag_feature_names
-from hazecast.operators.ordering import number_hours, number_rows
+from hazecast.operators.lags import (
+    add_clock_lag_features,
+    add_hourly_lag_features,
+    add_lag_features,
+    lag_feature_names,
+)
+from hazecast.operators.ordering import number_rows
 from hazecast.operators.training_table import pooled_training_table, training_table
 from hazecast.operators.trimming import filter_parameter, having
 from hazecast.plans.series import (
@@ -162,8 +167,7 @@ POOLED_FEATURE_MATRIX_SQL = _matrix_sql(_POOLED_TABLE_SQL, "position, location_i
 
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's hourly series with lagged values and trailing means, counted in rows."""
-    numbered = number_hours(site_levels(spark, data_dir), BY_SITE)
-    return add_lag_features(numbered, [TARGET], series=BY_SITE, position="position").drop("position")
+    return add_hourly_lag_features(site_levels(spark, data_dir), [TARGET], BY_SITE)
 
 
 LAG_ROLLING_FEATURES_SQL = f"""
@@ -217,7 +221,7 @@ FROM (SELECT *, {lags_sql("value")}, lead(value) OVER w AS value_lead1 FROM numb
 def multi_pollutant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5, PM10 and NO2 side by side at each site, each with its lag and rolling features."""
     levels = pollutants_side_by_side(read_table(spark, data_dir, "readings"), SIDE_BY_SIDE)
-    lagged = add_lag_features(number_hours(levels, BY_SITE), SIDE_BY_SIDE, series=BY_SITE, position="position")
+    lagged = add_hourly_lag_features(levels, SIDE_BY_SIDE, BY_SITE)
     shown = [column for name in SIDE_BY_SIDE for column in (name, *lag_feature_names([name]))]
     return lagged.select("location_id", "datetime", *shown)
 

@@ -12,7 +12,7 @@ from hazecast.jobs.ingest import ingest_uploads
 from hazecast.jobs.training import evaluate_stored_model, train_for_evaluation, train_from_files
 from hazecast.models.forecaster import Forecaster
 from hazecast.plans.features import split_sql
-from hazecast.plans.series import finite_sql
+from hazecast.plans.series import finite_list_sql
 from hazecast.plans.weather import MEASURE_LIST
 from hazecast.schemas import MEASURES
 from hazecast.session import scratch_folder
@@ -87,7 +87,7 @@ def scan_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_READINGS_CSV_SQL = f"""
-SELECT * REPLACE ({finite_sql(["value"])})
+SELECT * REPLACE ({finite_list_sql(["value"])})
 FROM (SELECT path, try_cast({_field("sensors_id")} AS BIGINT) AS sensors_id,
              try_cast({_field("location_id")} AS BIGINT) AS location_id,
              {_field("location")} AS location, {_field("datetime")} AS datetime_text,
@@ -171,7 +171,7 @@ def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_WEATHER_SQL = f"""
-SELECT datetime, {finite_sql(MEASURES)}
+SELECT datetime, {finite_list_sql(MEASURES)}
 FROM (SELECT {_INSTANT} AS datetime,
              {", ".join(f"try_cast({_field(name)} AS DOUBLE) AS {name}" for name in MEASURES)}
       FROM ({_records_sql("weather_files")}) WHERE is_data AND path = 'weather/hourly.csv')

@@ -9,14 +9,14 @@ from hazecast.schemas import BY_SITE, TARGET
 from hazecast.sources.tables import read_table
 
 
-def finite_sql(columns: Iterable[str]) -> str:
+def finite_list_sql(columns: Iterable[str]) -> str:
     """A select list that turns NaN and the infinities in ``columns`` into null."""
     return ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in columns)
 
 
 READINGS_SQL = f"""
 SELECT sensors_id, location_id, make_timestamp(epoch_us(datetime)) AS datetime, parameter, units,
-       {finite_sql(["value"])}, make_timestamp(epoch_us(received_at)) AS received_at
+       {finite_list_sql(["value"])}, make_timestamp(epoch_us(received_at)) AS received_at
 FROM readings
 """
 

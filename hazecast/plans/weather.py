@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.jobs.scoring import apply_weather_scaler, store_weather_scaler
 from hazecast.operators import weather
 from hazecast.operators.scaling import fit_statistics
-from hazecast.plans.series import SITE_LEVELS_SQL, finite_sql, site_levels
+from hazecast.plans.series import SITE_LEVELS_SQL, finite_list_sql, site_levels
 from hazecast.schemas import LINEAR_MEASURES, MEASURES
 from hazecast.session import scratch_folder
 from hazecast.sources.tables import read_table
@@ -13,17 +13,17 @@ from hazecast.sources.tables import read_table
 MEASURE_LIST = ", ".join(MEASURES)
 
 REGION_WEATHER_SQL = f"""
-SELECT make_timestamp(epoch_us(datetime)) AS datetime, {finite_sql(MEASURES)} FROM weather
+SELECT make_timestamp(epoch_us(datetime)) AS datetime, {finite_list_sql(MEASURES)} FROM weather
 """
 
 SITE_WEATHER_SQL = f"""
-SELECT location_id, make_timestamp(epoch_us(datetime)) AS datetime, {finite_sql(MEASURES)}
+SELECT location_id, make_timestamp(epoch_us(datetime)) AS datetime, {finite_list_sql(MEASURES)}
 FROM site_weather
 """
 
 FORECASTS_SQL = f"""
 SELECT location_id, make_timestamp(epoch_us(issued_at)) AS issued_at,
-       make_timestamp(epoch_us(datetime)) AS datetime, {finite_sql(MEASURES)}
+       make_timestamp(epoch_us(datetime)) AS datetime, {finite_list_sql(MEASURES)}
 FROM weather_forecasts
 """
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,6 +32,22 @@ def build_session(app_name: str = "hazecast", conf: Mapping[str, str] | None = N
     return builder.config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL ``settings`` within the block, and leave the session as it was afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size of a table that may be broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

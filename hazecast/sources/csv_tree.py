@@ -10,7 +10,8 @@ As everywhere in Spark, files and folders whose names start with ``_`` or ``.``
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import DataStreamReader
 from hazecast.functions.csv_fields import count_quotes, ends_inside_quotes, split_fields, unquote
 from hazecast.operators.lookup import Lookup, total_bytes
 from hazecast.operators.ordering import running_total
-from hazecast.session import materialize, materialize_with
+from hazecast.session import configured, materialize, materialize_with
 from hazecast.sources import storage
 
 SUFFIX = ".csv"
@@ -51,6 +52,15 @@ def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bundled_listing(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, readers of many named files look them up in one task per core.
+
+    Spark would start a task for every single file, which costs more than reading a small one.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def read_lines(reader: DataFrameReader | DataStreamReader, source: str | Sequence[str]) -> DataFrame:
     """The lines of the CSV files under a folder, in batch or as a stream, or of listed files."""
     escape = storage.literal_path
@@ -72,6 +82,7 @@ class CsvFiles:
     columns: tuple[str, ...]
     n_accepted: int
     columns_found: frozenset[str]
+    headers_repeat: bool
 
     @classmethod
     def inspect(
@@ -88,12 +99,18 @@ class CsvFiles:
         records = _as_records(lines)
         files, found = _judge(_summarize(records, columns), path, columns, required)
         if found["wrapped"]:
-            marked = replace(files, table=files.table.select("file", "wrapped")).attach(lines)
+            marked = files.select("wrapped").attach(lines)
             joined = materialize(_join_wrapped_lines(marked.where("wrapped")))
             records = _as_records(marked.where("not wrapped").drop("wrapped").unionByName(joined))
             files, found = _judge(_summarize(records, columns), path, columns, required)
-        present = frozenset(name for name in columns if found[f"at_{name}"])
-        return cls(records.select("file", "record"), files, tuple(columns), found["accepted"], present)
+        return cls(
+            records=records.select("file", "record"),
+            files=files,
+            columns=tuple(columns),
+            n_accepted=found["accepted"],
+            columns_found=frozenset(name for name in columns if found[f"at_{name}"]),
+            headers_repeat=bool(found["headers_repeat"]),
+        )
 
     def verdicts(self) -> DataFrame:
         """``path``, ``status`` and, if accepted, ``data_rows`` of each file that has any bytes."""
@@ -104,23 +121,23 @@ class CsvFiles:
         """The accepted files' data rows: ``path``, and the text of ``columns``, null if absent."""
         columns = columns or self.columns
         places = [f"at_{name}" for name in columns]
-        accepted = self.files.table.where(F.col("status") == ACCEPTED)
+        accepted = self.files.where(F.col("status") == ACCEPTED)
         data = (
-            replace(self.files, table=accepted.select("file", "path", "header", *places))
+            accepted.select("path", "header", *places)
             .attach(self.records)
-            .where(F.col("record") != F.col("header"))
+            .where("record <> header")
             .select("path", "record", *places)
         )
-        # Only the first of several equal lines is the header. Comparing text and restoring the
-        # others doesn't rely on two scans splitting the files in the same way.
-        repeats = F.array_repeat("header", (F.col("header_copies") - 1).cast("int"))
-        data = data.unionByName(accepted.select("path", F.explode(repeats).alias("record"), *places))
+        if self.headers_repeat:
+            # Only the first of several equal lines is the header. Comparing text and restoring the
+            # others doesn't rely on two scans splitting the files in the same way.
+            repeats = F.expr("explode(array_repeat(header, int(header_copies - 1))) AS record")
+            data = data.unionByName(accepted.table.select("path", repeats, *places))
 
         # Filters don't move below a generator, which keeps them from splitting the record again.
-        fields = F.explode(F.array(split_fields(F.col("record"))))
-        return data.select("path", *places, fields.alias("fields")).select(
-            "path", *[unquote(F.get("fields", F.col(f"at_{name}") - 1)).alias(name) for name in columns]
-        )
+        fields = F.explode(F.array(split_fields(F.col("record")))).alias("fields")
+        picked = [unquote(F.expr(f"get(fields, `at_{name}` - 1)")).alias(name) for name in columns]
+        return data.select("path", *places, fields).select("path", *picked)
 
 
 def _as_records(lines: DataFrame) -> DataFrame:
@@ -193,13 +210,14 @@ def _judge(
         "header_copies",
         *[F.array_position("names", name).cast("int").alias(f"at_{name}") for name in columns],
     )
-    accepted = F.col("status") == ACCEPTED
+    accepted = f"status = '{ACCEPTED}'"
     files, found = materialize_with(
         files,
         size=total_bytes(files),
-        accepted=F.count_if(accepted),
+        accepted=F.expr(f"count_if({accepted})"),
         wrapped=F.bool_or("wrapped"),
-        **{f"at_{name}": F.bool_or(accepted & (F.col(f"at_{name}") > 0)) for name in columns},
+        headers_repeat=F.expr("bool_or(header_copies > 1 AND header IS NOT NULL)"),
+        **{f"at_{name}": F.expr(f"bool_or({accepted} AND `at_{name}` > 0)") for name in columns},
     )
     return Lookup(files, ("file",), found["size"]), found
 

@@ -10,13 +10,16 @@ from hazecast.functions.clock import require_parsed, try_parse_utc
 from hazecast.functions.numbers import parse_number
 from hazecast.operators.trimming import filter_parameter
 from hazecast.schemas import PM25
+from hazecast.session import materialize_with
 from hazecast.sources import storage
 from hazecast.sources.csv_tree import (
     ACCEPTED,
     EMPTY,
     IGNORED,
+    MALFORMED,
     SUFFIX,
     CsvFiles,
+    bundled_listing,
     list_files,
     read_lines,
 )
@@ -24,6 +27,7 @@ from hazecast.sources.csv_tree import (
 logger = logging.getLogger(__name__)
 
 UPLOAD_COLUMNS = ("sensors_id", "location_id", "location", "datetime", "parameter", "value")
+REJECTION_REASONS = (EMPTY, MALFORMED, "no_parameter", "no_columns")
 UPLOAD_SCHEMA = (
     "path string, sensors_id bigint, location_id bigint, location string, datetime_text string, "
     "datetime timestamp, parameter string, value double"
@@ -43,7 +47,9 @@ def open_uploads(
     if not storage.is_folder(spark, folder):
         raise FileNotFoundError(f"the readings folder {folder} doesn't exist")
     source = folder if paths is None else [storage.child(folder, path) for path in paths]
-    return inspect_lines(read_lines(spark.read, source), folder, need_parameter)
+    with bundled_listing(spark):
+        lines = read_lines(spark.read, source)
+    return inspect_lines(lines, folder, need_parameter)
 
 
 def typed_readings(uploads: CsvFiles) -> DataFrame:
@@ -81,11 +87,22 @@ def rejected_files(statuses: DataFrame) -> DataFrame:
     return statuses.where(~F.col("status").isin(ACCEPTED, IGNORED)).select("path", "status")
 
 
-def log_rejections(statuses: DataFrame) -> None:
-    """Warn once per reason. There may be millions of files, so the full list stays a table."""
-    reasons = rejected_files(statuses).groupBy("status").agg(F.count("*"), F.min("path"))
-    for status, count, example in sorted(reasons.collect()):
-        logger.warning("Skipped %d file(s) as %s, such as %s", count, status, example)
+def report_rejections(statuses: DataFrame) -> DataFrame:
+    """Work out the :func:`rejected_files`, and warn once per reason.
+
+    There may be millions of them, so the full list is returned as a table and not logged.
+    """
+    summaries = {
+        reason: F.expr(
+            f"struct(count_if(status = '{reason}'), min(if(status = '{reason}', path, NULL)))"
+        )
+        for reason in REJECTION_REASONS
+    }
+    rejected, found = materialize_with(rejected_files(statuses), **summaries)
+    for reason, (count, example) in sorted(found.items()):
+        if count:
+            logger.warning("Skipped %d file(s) as %s, such as %s", count, reason, example)
+    return rejected
 
 
 def audit_uploads(spark: SparkSession, folder: str, parameter: str = PM25) -> DataFrame:

@@ -95,9 +95,13 @@ class StoredTable:
     def merge(
         self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
-        """Replace the touched partitions by ``fold`` of their rows together with ``changes``."""
+        """Replace the touched partitions by ``fold`` of their rows together with ``changes``.
+
+        ``changes`` is read twice, the first time only for the column that partitions it, which for
+        a scan of files is cheaper than storing it.
+        """
         if not self.has_batch(batch):
-            changes, partitions = self.locate(changes)
+            partitions = set(changes.agg(F.collect_set(self._partitioning)).first()[0])
             self.overwrite(fold(self.read(partitions).unionByName(changes)), partitions, batch)
 
     def upsert(

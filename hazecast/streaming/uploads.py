@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from hazecast.functions.clock import utc_date
 from hazecast.operators.trimming import having
 from hazecast.sources import storage
-from hazecast.sources.csv_tree import EMPTY, read_lines, zero_byte_files
+from hazecast.sources.csv_tree import EMPTY, bundled_listing, read_lines, zero_byte_files
 from hazecast.sources.reading_files import (
     UPLOAD_SCHEMA,
     inspect_lines,
-    log_rejections,
     rejected_files,
+    report_rejections,
     typed_readings,
 )
 from hazecast.sources.stored_table import by_period
@@ -33,11 +33,12 @@ class UploadStream(StreamJob):
 
     def watch(self, every: str | None = None) -> list[StreamingQuery]:
         reader = self.spark.readStream.option("maxFileAge", _REMEMBER_FILES_FOR)
-        return self.start(read_lines(reader, self.folder), every)
+        with bundled_listing(self.spark):
+            return self.start(read_lines(reader, self.folder), every)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         uploads = inspect_lines(rows, self.folder)
-        log_rejections(uploads.verdicts())
+        report_rejections(uploads.verdicts())
         self.readings.append(typed_readings(uploads), batch)
         self.ledger.append(uploads.verdicts(), batch)
 

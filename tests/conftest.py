@@ -3,8 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from hazecast.session import BROADCAST_BYTES, TASK_ROWS, build_session
-from tests.helpers import configured
+from hazecast.session import BROADCAST_BYTES, TASK_ROWS, build_session, configured
 
 
 @pytest.fixture(scope="session")

@@ -120,21 +120,6 @@ def largest_share(rows: DataFrame) -> float:
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_at_commit(number: int):
     """Let the enclosed job write its data, but stop it just before its ``number``-th commit."""

@@ -6,11 +6,12 @@ import pytest
 
 from hazecast.jobs.archive import Archive
 from hazecast.jobs.ingest import REJECTED_OUTPUT, SERIES_OUTPUT, ingest_uploads
+from hazecast.session import configured
 from hazecast.sources import storage, versions
 from hazecast.sources.hourly_csv import read_hourly_csv, read_weather_csv, write_hourly_csv
 from hazecast.sources.objects import restore_objects
 from hazecast.sources.reading_files import audit_uploads, open_uploads, typed_readings
-from tests.helpers import configured, frame, stopped_at_commit, tuples, upload, write_files
+from tests.helpers import frame, stopped_at_commit, tuples, upload, write_files
 
 HEADER = "sensors_id,datetime,parameter,value"
 ROW = "1,2024-01-01T00:00,pm25,5"
