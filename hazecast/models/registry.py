@@ -29,6 +29,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._loaded: dict[int, Forecaster] = {}
 
     def entries(self) -> list[dict[str, Any]]:
         """What was recorded about each version, oldest first."""
@@ -38,7 +39,10 @@ class ModelRegistry:
         return Version.latest(self.spark, self.location).record.get("current")
 
     def load(self, version: int) -> Forecaster:
-        return Forecaster.load(self.spark, self._folder(version))
+        """A listed version. Those never change, so the one last loaded is not read again."""
+        if version not in self._loaded:
+            self._loaded = {version: Forecaster.load(self.spark, self._folder(version))}
+        return self._loaded[version]
 
     def history(self) -> DataFrame:
         """One row per version, with its training extent, its errors and ``is_current``."""
@@ -69,19 +73,22 @@ class ModelRegistry:
         challenger = examples.fit(up_to, settings)
         challenger.save(self.spark, self._folder(version))
         score = _holdout_score(challenger, examples)
-        promoted = current is None or score["rmse"] < _holdout_score(self.load(current), examples)["rmse"]
+        promoted = (
+            current is None or score["rmse"] < _holdout_score(self.load(current), examples)["rmse"]
+        )
 
         entry = {
             **notes,
             "version": version,
             "promoted": promoted,
             "train_rows": up_to,
-            "train_end": examples.between(0, up_to).agg(F.max(F.unix_micros("datetime"))).first()[0],
+            "train_end": _last_micros(examples.between(0, up_to)),
             "holdout_rows": score["n_rows"],
             "baseline_rmse": score["baseline_rmse"],
             "rmse": score["rmse"],
         }
-        state.commit_next({"models": [*entries, entry], "current": version if promoted else current})
+        current = version if promoted else current
+        state.commit_next({"models": [*entries, entry], "current": current})
         logger.info("Version %d has RMSE %.3f; promoted: %s", version, score["rmse"], promoted)
         return promoted
 
@@ -89,5 +96,9 @@ class ModelRegistry:
         return storage.child(self.location, f"version_{version}")
 
 
+def _last_micros(rows: DataFrame) -> int:
+    return rows.agg(F.max(F.unix_micros("datetime"))).first()[0]
+
+
 def _holdout_score(forecaster: Forecaster, examples: Examples) -> dict[str, Any]:
     return forecaster.evaluate(forecaster.predict_from_history(examples.holdout)).first().asDict()

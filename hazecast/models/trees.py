@@ -4,6 +4,7 @@ MLlib fits one forest at a time and hides the path that a row takes. Thousands o
 are better grown side by side, one per task, and explanations need the paths.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,7 +22,9 @@ TREE_SCHEMA = (
 )
 
 # Trees are grown together in batches of about this many rows, which keeps their arrays in cache.
-_ROWS_PER_BATCH = 12_000
+_ROWS_PER_BATCH = 20_000
+# A split that removes less error than this is fitting the rounding of a constant label.
+_LEAST_GAIN = 1e-18
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -93,52 +96,109 @@ def grow_forest(
     x: np.ndarray, y: np.ndarray, trees: int, seed: int, max_depth: int, min_leaf_rows: int = 1
 ) -> pa.Table:
     """Grow bootstrapped squared-error trees with exact splits, as rows in ``TREE_SCHEMA``."""
-    random = np.random.default_rng(seed)
+    random, n_rows = np.random.default_rng(seed), len(y)
     by_feature = np.argsort(x.T, axis=1, kind="stable")
-    batches = min(trees, -(-trees * len(y) // _ROWS_PER_BATCH))
+    batches = min(trees, math.ceil(trees * n_rows / _ROWS_PER_BATCH))
     grown = []
     for batch in np.array_split(np.arange(trees, dtype=np.int32), batches):
-        draws = np.array([np.bincount(random.integers(len(y), size=len(y)), minlength=len(y)) for _ in batch])
-        grown.append(pa.table({"tree": batch, **_grow(x, y, by_feature, draws, max_depth, min_leaf_rows)}))
+        draws = [np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows) for _ in batch]
+        samples = _Samples(x, y, by_feature, np.array(draws))
+        levels = _grow_levels(samples, len(batch), max_depth, min_leaf_rows)
+        grown.append(pa.table({"tree": batch, **_nodes_by_tree(levels)}))
     return pa.concat_tables(grown)
 
 
-def _grow(x, y, by_feature, draws, max_depth, min_leaf_rows) -> dict[str, pa.Array]:
-    """Grow one tree per row of ``draws``, splitting all nodes of a level at once.
+class _Samples:
+    """The rows drawn for a batch of trees, and the node of the current level that each is in.
 
-    A sample is a row drawn for a tree. ``order`` lists the samples once per feature, sorted by
-    node and then by that feature, so a node occupies the same stretch in each list.
+    ``orders`` lists the samples once per feature, sorted by node and then by that feature, so a
+    node occupies the same stretch of every list. Samples that have reached a leaf are left out.
     """
-    node, row = np.nonzero(draws)
-    weight, label, values = draws[node, row].astype(float), y[row], np.ascontiguousarray(x[row].T)
-    sample = np.full(draws.shape, -1)
-    sample[node, row] = np.arange(len(row))
-    order = np.array([listed[listed >= 0] for listed in (sample[:, rows] for rows in by_feature)])
 
-    tree, levels, first = np.arange(len(draws)), [], 0
+    def __init__(self, x: np.ndarray, y: np.ndarray, by_feature: np.ndarray, draws: np.ndarray):
+        self.node, row = np.nonzero(draws)
+        self.weight, self.label = draws[self.node, row], y[row]
+        self.values = np.ascontiguousarray(x[row].T)
+        sample = np.full(draws.shape, -1)
+        sample[self.node, row] = np.arange(len(row))
+        listed = (sample.take(rows, axis=1).ravel() for rows in by_feature)
+        self.orders = np.array([order.compress(order >= 0) for order in listed])
+
+    def node_means(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's total weight and mean label."""
+        live = self.orders[0]
+        node, weight = self.node[live], self.weight[live]
+        total = np.bincount(node, weight)
+        return total, np.bincount(node, weight * self.label[live]) / total
+
+    def best_splits(
+        self, total: np.ndarray, mean: np.ndarray, min_leaf_rows: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best feature and threshold, and whether that split removes any error."""
+        live = self.orders[0]
+        node = self.node[live]
+        earlier, whole = (np.cumsum(total) - total)[node], total[node]
+        # A sample's pull sums to zero over its node, so one running sum serves all nodes.
+        pull = np.zeros(len(self.label))
+        pull[live] = self.weight[live] * (self.label[live] - mean[node])
+
+        gains = np.empty((len(self.orders), len(live)))
+        for gain, order, values in zip(gains, self.orders, self.values):
+            left = self.weight[order].cumsum() - earlier
+            balance = left * (whole - left)
+            allowed = (left >= min_leaf_rows) & (left <= whole - min_leaf_rows)
+            listed = values[order]
+            allowed[:-1] &= listed[:-1] < listed[1:]
+            gain[:] = pull[order].cumsum() ** 2 * allowed / np.maximum(balance, 1)
+
+        nodes, best_here = np.arange(len(total)), gains.max(axis=0)
+        best = np.maximum.reduceat(best_here, np.searchsorted(node, nodes))
+        winners = np.flatnonzero(best_here == best[node])
+        place = winners[np.searchsorted(node[winners], nodes)]
+        feature = gains[:, place].argmax(axis=0)
+        below = self.values[feature, self.orders[feature, place]]
+        above = self.values[feature, self.orders[feature, np.minimum(place + 1, len(live) - 1)]]
+        halfway = (below + above) / 2
+        splits = best > _LEAST_GAIN
+        return feature * splits, np.where(halfway < above, halfway, below) * splits, splits
+
+    def descend(self, feature: np.ndarray, threshold: np.ndarray, splits: np.ndarray) -> None:
+        """Move the samples to the next level, whose nodes are numbered from 0."""
+        live = self.orders[0]
+        node, finished = self.node[live], 2 * splits.sum()
+        goes_right = self.values[feature[node], live] > threshold[node]
+        child = 2 * (np.cumsum(splits) - 1)[node] + goes_right
+        self.node[live] = np.where(splits[node], child, finished)
+        # NumPy sorts integers of up to 16 bits in linear time.
+        key = self.node.astype(np.min_scalar_type(finished))
+        for order in self.orders:
+            order[:] = order[key[order].argsort(kind="stable")]
+        self.orders = self.orders[:, : splits[node].sum()]
+
+
+def _grow_levels(
+    samples: _Samples, trees: int, max_depth: int, min_leaf_rows: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per level, each node's tree and its fields in :class:`Trees`, numbered across all trees."""
+    tree, first = np.arange(trees), 0
     for depth in range(max_depth + 1):
-        live, count = order[0], len(tree)
-        total = np.bincount(node[live], weight[live], count)
-        mean = np.bincount(node[live], (weight * label)[live], count) / total
-        feature, threshold, splits = np.zeros(count, int), np.zeros(count), np.zeros(count, bool)
+        total, mean = samples.node_means()
         if depth < max_depth:
-            pull = np.zeros(len(row))
-            pull[live] = weight[live] * (label[live] - mean[node[live]])
-            feature, threshold, splits = _best_splits(values, weight, pull, order, node[live], total, min_leaf_rows)
-
-        own, child = first + np.arange(count), 2 * (np.cumsum(splits) - 1)
-        first += count
-        left = np.where(splits, first + child, own)
-        levels.append((tree, feature, threshold, left, left + splits, mean))
+            feature, threshold, splits = samples.best_splits(total, mean, min_leaf_rows)
+        else:
+            feature, threshold, splits = (np.zeros(len(tree), kind) for kind in (int, float, bool))
+        own = first + np.arange(len(tree))
+        first += len(tree)
+        left = np.where(splits, first + 2 * (np.cumsum(splits) - 1), own)
+        yield tree, feature, threshold, left, left + splits, mean
         if not splits.any():
-            break
+            return
+        tree = np.repeat(tree[splits], 2)
+        samples.descend(feature, threshold, splits)
 
-        tree, at = np.repeat(tree[splits], 2), node[live]
-        goes_right = values[feature[at], live] > threshold[at]
-        node[live] = np.where(splits[at], child[at] + goes_right, len(tree))
-        regrouped = np.argsort(node.astype(np.min_scalar_type(len(row)))[order], axis=1, kind="stable")
-        order = np.take_along_axis(order, regrouped[:, : splits[at].sum()], axis=1)
 
+def _nodes_by_tree(levels: Iterator[tuple[np.ndarray, ...]]) -> dict[str, pa.Array]:
+    """Regroup the nodes into one list per tree, and number their children within it."""
     tree, feature, threshold, left, right, value = map(np.concatenate, zip(*levels))
     by_tree = np.argsort(tree, kind="stable")
     bounds = np.concatenate([[0], np.cumsum(np.bincount(tree))]).astype(np.int32)
@@ -148,27 +208,3 @@ def _grow(x, y, by_feature, draws, max_depth, min_leaf_rows) -> dict[str, pa.Arr
         name: pa.ListArray.from_arrays(bounds, column[by_tree])
         for name, column in zip(Trees._fields[1:], columns)
     }
-
-
-def _best_splits(values, weight, pull, order, node, total, min_leaf_rows):
-    """Each node's best feature and threshold, and whether that split removes any error.
-
-    ``pull`` is a sample's weighted distance from its node's mean. It sums to zero over a node, so
-    one running sum along a list serves all nodes.
-    """
-    listed = np.take_along_axis(values, order, axis=1)
-    left = np.cumsum(weight[order], axis=1) - (np.cumsum(total) - total)[node]
-    right = total[node] - left
-    allowed = np.minimum(left, right) >= min_leaf_rows
-    allowed[:, :-1] &= listed[:, :-1] < listed[:, 1:]
-    gain = np.cumsum(pull[order], axis=1) ** 2 * allowed / np.maximum(left * right, 1)
-
-    best_here = gain.max(axis=0)
-    best = np.maximum.reduceat(best_here, np.searchsorted(node, np.arange(len(total))))
-    winners = np.flatnonzero(best_here == best[node])
-    place = winners[np.searchsorted(node[winners], np.arange(len(total)))]
-    feature = gain[:, place].argmax(axis=0)
-    below, above = listed[feature, place], listed[feature, np.minimum(place + 1, len(node) - 1)]
-    halfway = (below + above) / 2
-    splits = best > 1e-18
-    return feature * splits, np.where(halfway < above, halfway, below) * splits, splits

@@ -1,6 +1,7 @@
 """A partitioned Parquet table that batches are merged into, each exactly once."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from hazecast.sources import storage
 from hazecast.sources.versions import Version
 
 NO_BATCH = -1
+PERIOD_DAYS = 7
 
+_MOST_FOLDERS_PER_PARTITION = 32
 
-def by_period(column: str = "datetime", days: int = 7) -> Column:
+
+def by_period(column: str = "datetime", days: int = PERIOD_DAYS) -> Column:
     """Partition by time, so that a batch of recent rows touches only a few partitions."""
     return F.floor(epoch_day(column) / days)
 
@@ -40,6 +44,7 @@ class StoredTable:
         self.location = location
         self._empty = spark.read.schema(schema).parquet()
         self._partitioning = F.lit(0) if partitioning is None else F.zeroifnull(partitioning)
+        self._seen = Version.latest(spark, location)
 
     def last_batch(self) -> int:
         return self._version().record.get("batch", NO_BATCH)
@@ -47,13 +52,16 @@ class StoredTable:
     def has_batch(self, batch: int | None) -> bool:
         return batch is not None and batch <= self.last_batch()
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
         """The current rows, of all or some partitions. Later changes don't affect the result."""
         folders = [
             storage.literal_path(storage.child(self.location, folder))
-            for partition, folder in self._version().record.get("folders", [])
+            for partition, folder in self._folders()
             if partitions is None or partition in partitions
         ]
+        if not folders:
+            # Knowing that there are no rows, the optimizer drops the joins and unions with them.
+            return self._empty.where("false")
         return self.spark.read.schema(self._empty.schema).parquet(*folders)
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
@@ -62,10 +70,12 @@ class StoredTable:
         return rows, set(found["partitions"])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add ``rows``. A partition is compacted once appends have spread it over many folders."""
         self.overwrite(rows, (), batch)
+        self.compact(_MOST_FOLDERS_PER_PARTITION)
 
     def overwrite(
-        self, rows: DataFrame, partitions: Collection[int] | None = None, batch: int | None = None
+        self, rows: DataFrame, partitions: Container[int] | None = None, batch: int | None = None
     ) -> None:
         """Drop all or some partitions from the table and add ``rows``, as one change."""
         if self.has_batch(batch):
@@ -121,16 +131,16 @@ class StoredTable:
             inserted = changes if delete is None else changes.where(~delete)
             self.overwrite(untouched.unionByName(inserted), partitions, batch)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        partitions = sorted(partition for partition, _ in self._version().record.get("folders", []))
-        spread = {first for first, second in zip(partitions, partitions[1:]) if first == second}
+    def compact(self, most_folders: int = 1) -> None:
+        """Rewrite the partitions that lie in more than ``most_folders`` folders."""
+        folders = Counter(partition for partition, _ in self._folders())
+        spread = {partition for partition, count in folders.items() if count > most_folders}
         if spread:
             self.overwrite(self.read(spread), spread)
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and failed attempts, for housekeeping to expire."""
-        used = {folder for _, folder in self._version().record.get("folders", [])}
+        used = {folder for _, folder in self._folders()}
         return [
             storage.child(self.location, name, folder)
             for name in storage.list_names(self.spark, self.location)
@@ -138,5 +148,9 @@ class StoredTable:
             if folder.startswith("part=") and f"{name}/{folder}" not in used
         ]
 
+    def _folders(self) -> list[tuple[int, str]]:
+        return self._version().record.get("folders", [])
+
     def _version(self) -> Version:
-        return Version.latest(self.spark, self.location)
+        self._seen = self._seen.caught_up()
+        return self._seen

@@ -33,12 +33,23 @@ class Version:
         names = [name for name in storage.list_names(spark, folder) if name.endswith(".json")]
         if not names:
             return cls(spark, location, 0, {})
-        record = json.loads(storage.read_text(spark, storage.child(folder, names[-1])))
-        return cls(spark, location, int(names[-1].removesuffix(".json")), record)
+        return cls._read(spark, location, int(names[-1].removesuffix(".json")))
+
+    @classmethod
+    def _read(cls, spark: SparkSession, location: str, number: int) -> "Version":
+        text = storage.read_text(spark, _record_path(location, number))
+        return cls(spark, location, number, json.loads(text))
+
+    def caught_up(self) -> "Version":
+        """The latest version, found from this one without listing a long history."""
+        number = self.number
+        while storage.exists(self.spark, _record_path(self.location, number + 1)):
+            number += 1
+        return self if number == self.number else self._read(self.spark, self.location, number)
 
     def commit_next(self, record: dict[str, Any]) -> None:
         """Make ``record`` current. Fails if someone else has committed since this version."""
-        path = storage.child(self.location, _RECORDS, f"{self.number + 1:012d}.json")
+        path = _record_path(self.location, self.number + 1)
         storage.create_text(self.spark, path, json.dumps(record))
 
     def next_folder_name(self) -> str:
@@ -46,6 +57,10 @@ class Version:
         return f"v{self.number + 1:06d}-{uuid.uuid4().hex[:8]}"
 
 
+def _record_path(location: str, number: int) -> str:
+    return storage.child(location, _RECORDS, f"{number:012d}.json")
+
+
 def publish(spark: SparkSession, location: str, write: Callable[[str], None]) -> str:
     """Replace the output at ``location`` by what ``write`` puts in the folder it is given."""
     version = Version.latest(spark, location)

@@ -7,8 +7,8 @@ from hazecast.jobs.cutoffs import FixedCutoffs
 from hazecast.operators.features import FeatureSpec
 from hazecast.operators.hourly import add_up_totals, balance_sensors, sensor_hour_totals
 from hazecast.operators.lags import next_row_features
+from hazecast.operators.lookup import Lookup
 from hazecast.schemas import BY_SITE, TARGET
-from hazecast.session import materialize
 from hazecast.sources.stored_table import by_hash, by_period
 from hazecast.streaming.base import StreamJob
 
@@ -16,7 +16,11 @@ _TOTALS = "sensors_id bigint, datetime timestamp, n_readings bigint, value_sum d
 
 
 class LiveSeries(StreamJob):
-    """Keeps the network's trimmed hourly ``series`` current, revising an hour whenever it grows."""
+    """Keeps the network's trimmed hourly ``series`` current, revising an hour whenever it grows.
+
+    Each batch appends its own totals per sensor and hour, so the large table is never rewritten
+    for a few late readings. Only the hours that a batch adds to are summed up again.
+    """
 
     def __init__(self, spark: SparkSession, location: str, cutoffs: FixedCutoffs):
         super().__init__(spark, location)
@@ -30,10 +34,10 @@ class LiveSeries(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         added, periods = self._totals.locate(sensor_hour_totals(self.cutoffs.trim(rows)))
-        self._totals.overwrite(add_up_totals(self._totals.read(periods).unionByName(added)), periods, batch)
-        changed = added.select("datetime").distinct()
-        hours = balance_sensors(self._totals.read(periods)).join(changed, "datetime", "left_semi")
-        self.series.upsert(hours, ["datetime"], batch)
+        self._totals.append(added, batch)
+        changed = Lookup.of(added.select("datetime").distinct(), ["datetime"])
+        totals = add_up_totals(changed.attach(self._totals.read(periods)))
+        self.series.upsert(balance_sensors(totals), ["datetime"], batch)
 
 
 class LiveLagFeatures(StreamJob):
@@ -56,27 +60,32 @@ class LiveLagFeatures(StreamJob):
         self.spec = spec
         by_site = by_hash("location_id", buckets)
         fields = ", ".join(f"{name} double" for name in spec.history_names)
-        self.features = self._table("features", f"location_id bigint, last_hour timestamp, {fields}", by_site)
+        schema = f"location_id bigint, last_hour timestamp, {fields}"
+        self.features = self._table("features", schema, by_site)
         self._totals = self._table("totals", f"location_id bigint, {_TOTALS}", by_site)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self._totals.has_batch(batch):
             return
+        spec = self.spec
         added, buckets = self._totals.locate(sensor_hour_totals(self.cutoffs.trim(rows), BY_SITE))
         totals = add_up_totals(self._totals.read(buckets).unionByName(added))
         age = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("datetime")))
-        latest = materialize(
-            balance_sensors(totals, BY_SITE).withColumn("age", age).where(F.col("age") <= self.spec.memory)
-        )
-        features = (
-            latest.join(added.select("location_id").distinct(), "location_id", "left_semi")
+        sites = Lookup.of(
+            balance_sensors(totals, BY_SITE)
+            .withColumn("age", age)
+            .where(F.col("age") <= spec.memory)
             .groupBy("location_id")
             .agg(
+                F.min("datetime").alias("first_hour"),
                 F.max("datetime").alias("last_hour"),
                 F.sort_array(F.collect_list(F.struct("age", TARGET)))[TARGET].alias("recent"),
             )
-            .withColumns(next_row_features(F.col("recent"), TARGET, self.spec.lags, self.spec.windows))
-            .drop("recent")
+            .withColumns(next_row_features(F.col("recent"), TARGET, spec.lags, spec.windows))
+            .drop("recent"),
+            BY_SITE,
         )
-        self.features.upsert(features, BY_SITE, batch)
-        self._totals.overwrite(totals.join(latest, ["location_id", "datetime"], "left_semi"), buckets, batch)
+        changed = sites.attach(added.select("location_id").distinct()).drop("first_hour")
+        self.features.upsert(changed, BY_SITE, batch)
+        remembered = sites.attach(totals).where("datetime >= first_hour")
+        self._totals.overwrite(remembered, buckets, batch)

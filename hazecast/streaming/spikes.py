@@ -1,14 +1,18 @@
 """Alerts for sustained spikes at single sensors."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import add_hours, epoch_hour
 from hazecast.operators.air_quality import HIGH_LEVEL
 from hazecast.operators.trimming import usable_readings
-from hazecast.sources.stored_table import by_hash, by_period
+from hazecast.session import materialize
+from hazecast.sources.stored_table import PERIOD_DAYS, by_period
 from hazecast.streaming.base import StreamJob
 
+_HIGH_TIME = "sensors_id bigint, datetime timestamp"
 _SPIKE = "sensors_id bigint, started_at timestamp, ended_at timestamp, n_times bigint, peak double"
 
 
@@ -16,7 +20,9 @@ class SpikeAlerts(StreamJob):
     """Keeps one row in ``alerts`` per spike that has at least ``fewest_times`` distinct times.
 
     A spike is a chain of a sensor's PM2.5 readings above ``level``, each at most ``gap_hours``
-    after the one before. A late reading can extend spikes or join them, which replaces their alerts.
+    after the one before. A late reading can extend spikes or join them, which replaces their
+    alerts. Spikes are stored by their end, so a batch leaves those that were over before its
+    earliest reading unread.
     """
 
     def __init__(
@@ -26,18 +32,16 @@ class SpikeAlerts(StreamJob):
         level: float = HIGH_LEVEL,
         gap_hours: int = 2,
         fewest_times: int = 3,
-        buckets: int = 8,
     ):
-        if gap_hours < 1:
-            raise ValueError(f"the gap within a spike must be at least one hour, got {gap_hours}")
+        if not 1 <= gap_hours <= 24 * PERIOD_DAYS:
+            raise ValueError(f"the gap within a spike must be an hour to a week, got {gap_hours}")
         super().__init__(spark, location)
         self.level = level
         self.gap_hours = gap_hours
         self.fewest_times = fewest_times
-        by_sensor = by_hash("sensors_id", buckets)
-        self.alerts = self._table("alerts", _SPIKE, by_sensor)
-        self._spikes = self._table("spikes", _SPIKE, by_sensor)
-        self._high_times = self._table("high_times", "sensors_id bigint, datetime timestamp", by_period())
+        self.alerts = self._table("alerts", _SPIKE, by_period("ended_at"))
+        self._spikes = self._table("spikes", _SPIKE, by_period("ended_at"))
+        self._high_times = self._table("high_times", _HIGH_TIME, by_period())
 
     def process(self, rows: DataFrame, batch: int) -> None:
         high, periods = self._high_times.locate(
@@ -46,17 +50,19 @@ class SpikeAlerts(StreamJob):
             .groupBy("sensors_id", "datetime")
             .agg(F.max("value").alias("peak"))
         )
+        if not periods:
+            return
         known = self._high_times.read(periods).withColumn("n_times", F.lit(0))
-        high, buckets = self._spikes.locate(
-            high.join(known, ["sensors_id", "datetime"], "left").fillna({"n_times": 1})
-        )
+        high = materialize(high.join(known, ["sensors_id", "datetime"], "left").fillna(1, "n_times"))
         # Readings of one hour always share a spike, so a sensor adds at most one piece per hour.
-        instants = high.withColumns({"started_at": F.col("datetime"), "ended_at": F.col("datetime")})
+        instants = high.withColumns(dict.fromkeys(["started_at", "ended_at"], F.col("datetime")))
         pieces = _unite(instants.withColumn("spike", epoch_hour("datetime")))
 
-        self._spikes.overwrite(self._chain(self._spikes.read(buckets).unionByName(pieces)), buckets, batch)
-        sustained = self._spikes.read(buckets).where(F.col("n_times") >= self.fewest_times)
-        self.alerts.overwrite(sustained, buckets, batch)
+        in_reach = range(min(periods) - 1, sys.maxsize)
+        spikes = self._chain(self._spikes.read(in_reach).unionByName(pieces))
+        self._spikes.overwrite(spikes, in_reach, batch)
+        sustained = self._spikes.read(in_reach).where(F.col("n_times") >= self.fewest_times)
+        self.alerts.overwrite(sustained, in_reach, batch)
         # The times go last: a repeated batch must still see them as new.
         self._high_times.append(high.where(F.col("n_times") == 1), batch)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.jobs.incremental import IncrementalSeries
 from hazecast.jobs.ingest import ingest_uploads
 from hazecast.jobs.upserts import LatestForecasts, LatestReadings, SensorHours
+from hazecast.sources import stored_table
 from hazecast.sources.stored_table import StoredTable, by_period
 from hazecast.sources.versions import Version
 from tests.helpers import (
@@ -68,6 +69,21 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_appends_compact_only_the_partitions_that_they_scatter(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MOST_FOLDERS_PER_PARTITION", 2)
+    for batch, hours in enumerate([(0, 24), (0, 24), (0,)]):
+        table.append(frame(spark, POINTS, [(hour, 1) for hour in hours]), batch)
+    assert (tuples(table.read()), table.last_batch()) == ([(0, 1)] * 3 + [(24, 1)] * 2, 2)
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_a_reader_sees_what_a_writer_has_committed_since(spark, table):
+    reader = StoredTable(spark, table.location, POINTS)
+    for batch in range(2):
+        table.append(frame(spark, POINTS, [(batch, 1)]), batch)
+    assert tuples(reader.read()) == [(0, 1), (1, 1)]
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     first, second = (Version.latest(spark, str(tmp_path)) for _ in range(2))
     first.commit_next({"by": "first"})

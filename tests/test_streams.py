@@ -144,6 +144,15 @@ def test_a_late_reading_joins_two_spikes(spark, feed, place, stop_at):
     assert tuples(job.alerts.read()) == [(1, 0, 8, 6, 90)]
 
 
+def test_spikes_grow_across_stored_periods_and_old_ones_stay_untouched(spark, feed, place):
+    job, border = SpikeAlerts(spark, place), 72 + 3 * 168
+    feed.run(job, *[reading(1, hour, 40) for hour in (0, 1, 2, border - 3, border - 2, border - 1)])
+    files_before = set(job.alerts.read().inputFiles())
+    feed.run(job, reading(1, border + 1, 50), stop_at=2)
+    assert tuples(job.alerts.read()) == [(1, 0, 2, 3, 40), (1, border - 3, border + 1, 4, 50)]
+    assert len(files_before & set(job.alerts.read().inputFiles())) == 1
+
+
 def test_each_upload_is_appended_once(spark, place, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": upload((1, 0, 2)), "zero.csv": ""})
     job = UploadStream(spark, place, folder)
