@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import calendar_fields, epoch_hour, utc_date
+from hazecast.functions.clock import add_hours, calendar_fields, epoch_hour, utc_date
 from hazecast.functions.numbers import denoised
 from hazecast.schemas import TARGET
 
@@ -12,7 +12,7 @@ POOR_DAY_LEVEL = 15.0
 HIGH_LEVEL = 35.0
 
 
-def exceeds(mean: Column | str, level: float) -> Column:
+def exceeds(mean: Column | str, level: Column | float) -> Column:
     return denoised(mean) > level
 
 
@@ -48,9 +48,35 @@ def find_episodes(hourly: DataFrame, level: float = HIGH_LEVEL) -> DataFrame:
     )
 
 
+def cleanest_window(
+    hourly: DataFrame, column: str, hours: int = 2, first_hour: int = 6, last_hour: int = 20
+) -> DataFrame:
+    """Each site's ``hours`` consecutive clock hours with the lowest mean; ties go to the earliest.
+
+    All of them must start between ``first_hour`` and ``last_hour`` o'clock UTC of one day. Returns
+    ``starts_at``, ``ends_at``, ``mean_level``, and the ``worst_level`` of any such window.
+    """
+    ahead = Window.partitionBy("location_id").orderBy("clock").rangeBetween(0, hours - 1)
+    best = F.min(F.struct(denoised("level").alias("rank"), "datetime", "level"))
+    return (
+        hourly.withColumn("clock", epoch_hour("datetime"))
+        .withColumns({"level": F.avg(column).over(ahead), "known": F.count(column).over(ahead)})
+        .where(F.col("known") == hours)
+        .where(F.pmod("clock", 24).between(first_hour, last_hour - hours + 1))
+        .groupBy("location_id")
+        .agg(
+            best["datetime"].alias("starts_at"),
+            add_hours(best["datetime"], hours).alias("ends_at"),
+            best["level"].alias("mean_level"),
+            F.max("level").alias("worst_level"),
+        )
+    )
+
+
 def rank_cleanest_hours(hourly: DataFrame, places: int = 3) -> DataFrame:
     """The hours of each weekday with the lowest mean at each site; ties go to the earlier hour."""
-    by_level = Window.partitionBy("location_id", "day_of_week").orderBy(denoised("mean_level"), "hour")
+    weekday = Window.partitionBy("location_id", "day_of_week")
+    by_level = weekday.orderBy(denoised("mean_level"), "hour")
     return (
         hourly.withColumns(calendar_fields())
         .groupBy("location_id", "day_of_week", "hour")

@@ -8,6 +8,8 @@ from hazecast.models.forecaster import Forecaster, train_on_table
 from hazecast.models.inspection import explain_predictions
 from hazecast.models.registry import ModelRegistry
 from hazecast.models.site_forests import SiteForests
+from hazecast.models.skill import warning_skill
+from hazecast.operators.air_quality import cleanest_window
 from hazecast.operators.quantiles import overall_quantile
 from hazecast.operators.training_table import HOLDOUT, TRAIN, in_split
 from hazecast.plans.features import (
@@ -19,6 +21,7 @@ from hazecast.plans.features import (
 )
 from hazecast.plans.series import SITE_LEVELS_SQL, site_levels
 from hazecast.plans.weather import forecast_training_table
+from hazecast.schemas import TARGET
 from hazecast.session import scratch_folder
 from hazecast.sources.tables import read_table
 
@@ -127,11 +130,23 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.forecast_recursively(examples.fit(), examples.rows, forecasts)
 
 
+def best_outdoor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two daytime hours of each site's 24-hour forecast in which to plan a run."""
+    return cleanest_window(recursive_forecast(spark, data_dir), "prediction")
+
+
 def predicted_poor_air_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which days are predicted, up to three ahead, to have poor air, beside what then happened."""
     return outlook.predict_poor_days(forecast_training_table(spark, data_dir))
 
 
+def spike_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, misses and false alarms on the holdout, of the forest and of repeating the last hour."""
+    examples = pooled_examples(spark, data_dir)
+    predictions = examples.fit().predict_from_history(examples.holdout)
+    return warning_skill(predictions, {"forest": "prediction", "persistence": f"{TARGET}_lag1"})
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled forest's errors over four successive periods, each trained on the rows before."""
     return pooled.backtest(pooled_examples(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs.scoring import pooled_features
-from hazecast.operators import air_quality, calibration, diagnostics
+from hazecast.operators import air_quality, calibration, diagnostics, sensor_health, surroundings
 from hazecast.operators.features import FeatureSpec
 from hazecast.operators.gaps import find_outages
 from hazecast.operators.training_table import TRAIN, in_split
@@ -24,7 +24,7 @@ from hazecast.plans.series import (
     sensor_hourly_mean,
     site_levels,
 )
-from hazecast.plans.weather import stacked_sql
+from hazecast.plans.weather import WEATHER_TO_HOURLY_SQL, stacked_sql
 from hazecast.schemas import LINEAR_MEASURES
 from hazecast.sources.tables import read_table
 
@@ -69,6 +69,48 @@ QUALIFY gap_seconds > 7200 AND gap_seconds > 3 * usual_seconds
 """
 
 
+def stuck_sensor_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a sensor kept reporting one value, which trimming leaves in."""
+    return sensor_health.find_stuck_periods(read_table(spark, data_dir, "readings"))
+
+
+STUCK_SENSOR_PERIODS_SQL = f"""
+WITH hours AS (
+  SELECT sensors_id, parameter, date_trunc('hour', datetime) AS hour_start, count(*) AS n,
+         CASE WHEN count(DISTINCT value) = 1 THEN any_value(value) END AS flat
+  FROM ({USABLE_READINGS_SQL}) WHERE datetime IS NOT NULL GROUP BY ALL),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY sensors_id, parameter ORDER BY hour_start)
+          - row_number() OVER (PARTITION BY sensors_id, parameter, flat ORDER BY hour_start) AS run
+  FROM hours)
+SELECT sensors_id, parameter, min(hour_start) AS first_hour, max(hour_start) AS last_hour,
+       count(*) AS n_hours, sum(n)::BIGINT AS n_readings, flat AS value
+FROM numbered WHERE flat IS NOT NULL GROUP BY sensors_id, parameter, flat, run HAVING count(*) >= 6
+"""
+
+
+def sensor_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which PM2.5 sensors move steadily away from the rest of the network, and how fast."""
+    return sensor_health.measure_drift(sensor_hourly_mean(spark, data_dir))
+
+
+SENSOR_DRIFT_REPORT_SQL = f"""
+WITH compared AS (
+  SELECT sensors_id, epoch(datetime) / 86400 AS x,
+         pm25_hourly - avg(pm25_hourly) OVER (
+           PARTITION BY datetime
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS y
+  FROM ({SENSOR_HOURLY_MEAN_SQL})),
+trends AS (
+  SELECT sensors_id, count(*) AS n_hours, avg(y) AS mean_excess, regr_slope(y, x) AS drift_per_day,
+         regr_slope(y, x) * (max(x) - min(x)) AS total_drift, {_CORRELATION}
+  FROM compared WHERE y IS NOT NULL GROUP BY sensors_id HAVING count(*) >= 72)
+SELECT *, coalesce(round(abs(total_drift), 6) >= 5 AND round(abs(correlation), 6) >= 0.6, FALSE)
+            AS drifting
+FROM trends
+"""
+
+
 def sensor_offset_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sensor reads above or below the network, which shifts as sensors come and go."""
     return calibration.estimate_offsets(sensor_hourly_mean(spark, data_dir))
@@ -160,6 +202,51 @@ QUALIFY place <= 3
 """
 
 
+def pollution_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's PM2.5 by the direction of the wind, which points to its sources."""
+    weather = read_table(spark, data_dir, "site_weather")
+    return surroundings.pollution_by_wind(site_levels(spark, data_dir), weather)
+
+
+POLLUTION_ROSE_SQL = f"""
+WITH hours AS (
+  SELECT location_id, pm25_hourly_avg AS level,
+         CASE WHEN round(windspeed, 6) < 2 THEN 'calm'
+              ELSE ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N']
+                   [floor((winddir + 22.5) / 45)::INT + 1] END AS sector
+  FROM ({SITE_LEVELS_SQL}) JOIN ({WEATHER_TO_HOURLY_SQL}) USING (location_id, datetime))
+SELECT location_id, sector, count(*) AS n_hours, avg(level) AS mean_level,
+       avg((round(level, 6) > 35)::INT) AS high_share, avg(level - site_mean) AS excess
+FROM (SELECT *, avg(level) OVER (PARTITION BY location_id) AS site_mean
+      FROM hours WHERE sector IS NOT NULL)
+GROUP BY location_id, sector
+"""
+
+
+def neighbourhood_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site-hour beside the mean of the sites nearby, to tell local from regional spikes."""
+    locations = read_table(spark, data_dir, "locations")
+    return surroundings.compare_with_neighbours(site_levels(spark, data_dir), locations)
+
+
+NEIGHBOURHOOD_LEVELS_SQL = f"""
+WITH levels AS MATERIALIZED ({SITE_LEVELS_SQL}),
+cells AS (
+  SELECT location_id, floor(lat * 10)::INT AS north, floor(lon * 10)::INT + 7200 AS east
+  FROM locations WHERE abs(lat) <= 90 AND abs(lon) <= 180),
+reach AS (
+  SELECT location_id, north + step // 3 - 1 AS north, east + step % 3 - 1 AS east
+  FROM (SELECT *, unnest(range(9)) AS step FROM cells))
+SELECT a.location_id, a.datetime, a.pm25_hourly_avg, count(b.location_id) AS n_neighbours,
+       avg(b.pm25_hourly_avg) AS neighbour_mean, a.pm25_hourly_avg - neighbour_mean AS local_excess
+FROM (FROM levels LEFT JOIN cells USING (location_id)) a
+LEFT JOIN (FROM levels JOIN reach USING (location_id)) b
+  ON a.datetime = b.datetime AND a.north = b.north AND a.east % 3600 = b.east % 3600
+ AND a.location_id <> b.location_id
+GROUP BY a.location_id, a.datetime, a.pm25_hourly_avg
+"""
+
+
 def lag_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's autocorrelation at 1 to 48 hours, to choose which lags are worth building."""
     return diagnostics.autocorrelations(site_levels(spark, data_dir))

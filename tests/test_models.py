@@ -11,6 +11,7 @@ from hazecast.models.forecaster import Forecaster, train_on_table
 from hazecast.models.inspection import explain_predictions, predict_by_depth
 from hazecast.models.registry import ModelRegistry
 from hazecast.models.site_forests import SiteForests
+from hazecast.models.skill import warning_skill
 from hazecast.operators.training_table import pooled_training_table, training_table
 from hazecast.schemas import BY_SITE, SITE_WEATHER, TARGET
 from hazecast.streaming.replay import Recording, replay
@@ -234,6 +235,15 @@ def test_forecasts_that_straddle_the_cut_are_left_out(spark):
     ]
 
 
+def test_warnings_are_counted_on_the_rows_that_all_forecasts_cover(spark):
+    rows = [(40, 50, 0), (40, 35, 0), (40, 36, 0), (35, 99, 0), (1, 1, 0), (40, 40, None)]
+    table = frame(spark, "label double, bold double, timid double", [*rows, (np.nan, 99, 99)])
+    assert tuples(warning_skill(table, {"a": "bold", "b": "timid"}, [35])) == [
+        ("a", 35, 5, 2, 1, 1, 0.666667, 0.333333, 0.5),
+        ("b", 35, 5, 0, 3, 0, 0, None, 0),
+    ]
+
+
 def test_smoothing_equals_a_plain_loop(spark):
     noise = np.random.default_rng(10)
     sites = {1: noise.normal(size=60).cumsum() + noise.normal(size=60), 2: np.full(5, 0.3), 3: np.ones(4)}

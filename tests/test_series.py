@@ -117,6 +117,12 @@ def test_cleanest_hours_break_ties_by_the_clock(spark):
     assert places == [(0, 1, 3, 1), (0, 2, 1, 1), (0, 3, 2, 2), (1, 1, 0, 1)]
 
 
+def test_the_cleanest_window_is_unbroken_and_by_day(spark):
+    levels = {5: 0, 6: 9, 7: 5, 8: 5 + 1e-9, 9: 5, 10: 30, 12: 1, 19: 20, 20: 1, 21: 0}
+    series = frame(spark, SITE_SERIES, [*[(1, *point) for point in levels.items()], (2, 12, 1)])
+    assert tuples(air_quality.cleanest_window(series, "pm25_hourly_avg")) == [(1, 7, 9, 5, 17.5)]
+
+
 def test_feed_quality_tells_repeats_from_conflicts(spark):
     rows = readings(
         spark,
