@@ -1,11 +1,15 @@
 """The command line. Cluster settings come from ``spark-submit`` or Spark's defaults file."""
 
 import argparse
+import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from hazecast import plans
 from hazecast.jobs.archive import Archive
 from hazecast.jobs.incremental import IncrementalSeries
 from hazecast.jobs.ingest import ingest_uploads
@@ -21,7 +25,10 @@ from hazecast.session import build_session
 from hazecast.sources import versions
 from hazecast.sources.reading_files import audit_uploads
 
+_QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+
 _READINGS = "folder or URI with the sensor CSV files, at any depth"
+_MODEL = "where to store the model"
 _WEATHER = "the hourly weather CSV, or the folder that holds it as hourly.csv"
 
 
@@ -65,6 +72,21 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> str:
     return format_metrics(evaluate_stored_model(spark, args.model, args.holdout))
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Run a ready-made query on a folder of tables, and store its result as Parquet."""
+    result = _ready_made_queries()[args.name](spark, args.data)
+    return f"Wrote {args.name} to {versions.publish(spark, args.output, result.write.parquet)}"
+
+
+def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    found = {}
+    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            if function.__annotations__ == _QUERY_SIGNATURE:
+                found[name] = function
+    return found
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hazecast", description="Air-quality jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -82,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         series = command(name, run, readings=_READINGS, output="where to keep the series")
         series.add_argument("--parameter", default=PM25, help="the pollutant; empty for all")
 
-    train = command("train", _train, readings=_READINGS, weather=_WEATHER, output="the model's place")
+    train = command("train", _train, readings=_READINGS, weather=_WEATHER, output=_MODEL)
     train.add_argument("--target", default=TARGET, help="the column to predict")
     train.add_argument("--trees", type=int, default=ForestSettings.trees)
     train.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
@@ -92,6 +114,9 @@ def _parser() -> argparse.ArgumentParser:
         help="keep the model under a time-stamped name in the output, beside its holdout rows",
     )
     command("evaluate", _evaluate, model="a stored model", holdout="an exported holdout")
+
+    query = command("query", _query, data="the folder of tables", output="where to put the result")
+    query.add_argument("name", choices=sorted(_ready_made_queries()), metavar="name")
     return parser
 
 

@@ -20,7 +20,7 @@ UNKNOWN_MONTH = "unknown"
 
 
 class Archive:
-    """The valid ``readings`` by UTC month, the other rows in ``quarantine``, and ``rejected`` files."""
+    """The valid ``readings`` by UTC month, other rows in ``quarantine``, and ``rejected`` files."""
 
     def __init__(self, spark: SparkSession, location: str):
         folder = storage.literal_path(versions.current(spark, location))
@@ -38,7 +38,8 @@ class Archive:
         uploads = open_uploads(spark, folder)
         rejected = report_rejections(file_statuses(list_files(spark, folder), uploads.verdicts()))
         month = F.coalesce(utc_month("datetime"), F.lit(UNKNOWN_MONTH))
-        rows = materialize(typed_readings(uploads).withColumns({"month": month, "verdict": upload_verdict()}))
+        judged = typed_readings(uploads).withColumns({"month": month, "verdict": upload_verdict()})
+        rows = materialize(judged)
         loaded = F.col("verdict") == LOADED
 
         def write(target: str) -> None:

@@ -43,8 +43,9 @@ class MonthlySketches:
         self.table = StoredTable(spark, location, SKETCH_SCHEMA, by_month)
 
     def store_months(self, readings: DataFrame) -> None:
-        """Store, or store again, the sketches of the months of which ``readings`` holds all rows."""
-        sketches, months = self.table.locate(monthly_sketches(usable_readings(readings, self.parameter)))
+        """Store or replace the sketches of the months in ``readings``, which must be whole."""
+        usable = usable_readings(readings, self.parameter)
+        sketches, months = self.table.locate(monthly_sketches(usable))
         self.table.overwrite(sketches, months)
 
     def cutoffs(self, quantile: float = CUTOFF_QUANTILE) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keep the hourly series current as uploads arrive, reading every file only when it is new."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import floor_hour
@@ -12,6 +12,11 @@ from hazecast.sources.csv_tree import SUFFIX, list_files
 from hazecast.sources.reading_files import file_statuses, open_uploads, strict_readings
 from hazecast.sources.stored_table import StoredTable, by_hash, by_period
 
+_LEDGER = "path string, status string, data_rows bigint, run int"
+_READINGS = "sensors_id bigint, datetime timestamp, value double"
+_SENSOR_HOURS = "sensors_id bigint, datetime timestamp, kept_mean double"
+_SERIES = f"datetime timestamp, {TARGET} double"
+
 
 class IncrementalSeries:
     """The stored ``series``, with the ``ledger`` of files and the numbers that were read from them.
@@ -21,21 +26,15 @@ class IncrementalSeries:
     """
 
     def __init__(self, spark: SparkSession, location: str, parameter: str = PM25, buckets: int = 8):
-        def table(name: str, schema: str, partitioning=None) -> StoredTable:
+        def table(name: str, schema: str, partitioning: Column) -> StoredTable:
             return StoredTable(spark, storage.child(location, name), schema, partitioning)
 
         self.spark = spark
         self.parameter = parameter
-        self.ledger = table("ledger", "path string, status string, data_rows bigint, run int", F.col("run"))
-        self.series = table("series", f"datetime timestamp, {TARGET} double", by_period(days=365))
-        self._readings = table(
-            "readings",
-            "sensors_id bigint, datetime timestamp, value double",
-            by_hash("sensors_id", buckets),
-        )
-        self._sensor_hours = table(
-            "sensor_hours", "sensors_id bigint, datetime timestamp, kept_mean double", by_period()
-        )
+        self.ledger = table("ledger", _LEDGER, F.col("run"))
+        self.series = table("series", _SERIES, by_period(days=365))
+        self._readings = table("readings", _READINGS, by_hash("sensors_id", buckets))
+        self._sensor_hours = table("sensor_hours", _SENSOR_HOURS, by_period(days=28))
 
     def refresh(self, folder: str) -> None:
         """Take in the files under ``folder`` that the ledger lacks.
@@ -55,26 +54,28 @@ class IncrementalSeries:
         if not paths:
             return
         uploads = open_uploads(self.spark, folder, paths)
-        arrived, buckets = self._readings.locate(strict_readings(uploads, self.parameter))
-        arrived = usable_readings(arrived, parameter=None)
-        self.ledger.append(file_statuses(files, uploads.verdicts()).withColumn("run", F.lit(run)), run)
+        # An unreadable time fails the run here, before anything has been recorded.
+        parsed, buckets = self._readings.locate(strict_readings(uploads, self.parameter))
+        arrived = usable_readings(parsed, parameter=None)
+        statuses = file_statuses(files, uploads.verdicts())
+        self.ledger.append(statuses.withColumn("run", F.lit(run)), run)
         self._readings.append(arrived, run)
+        self._revise(Lookup.of(arrived.select("sensors_id").distinct(), BY_SENSOR), buckets, run)
 
-        sensors = Lookup.of(arrived.select("sensors_id").distinct(), BY_SENSOR)
-        revised, periods = self._sensor_hours.locate(_trimmed_means(sensors.attach(self._readings.read(buckets))))
+    def _revise(self, sensors: Lookup, buckets: set[int], run: int) -> None:
+        """Trim the ``sensors``' histories afresh, and update the periods that these reach into."""
+        histories = sensors.attach(self._readings.read(buckets))
+        revised, periods = self._sensor_hours.locate(_trimmed_means(histories))
         others = sensors.attach(self._sensor_hours.read(periods), "left_anti")
         self._sensor_hours.overwrite(others.unionByName(revised), periods, run)
 
-        hours = (
-            self._sensor_hours.read(periods)
-            .groupBy("datetime")
-            .agg(F.avg("kept_mean").alias(TARGET))
-        )
+        by_hour = self._sensor_hours.read(periods).groupBy("datetime")
+        hours = by_hour.agg(F.avg("kept_mean").alias(TARGET))
         self.series.upsert(hours, ["datetime"], run, delete=F.col(TARGET).isNull())
 
 
 def _trimmed_means(histories: DataFrame) -> DataFrame:
-    """Each sensor-hour's trimmed mean; null, to mark its removal, if all its readings are dropped."""
+    """Each sensor-hour's trimmed mean; null, to mark its removal, if no reading is kept."""
     kept = F.when(F.col("value") <= F.col("cutoff"), F.col("value"))
     return (
         having(with_cutoffs(histories), "datetime")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazecast.operators.hourly import hourly_series
 from hazecast.schemas import PM25, TARGET
-from hazecast.session import materialize_with
+from hazecast.session import stage_with
 from hazecast.sources import storage, versions
 from hazecast.sources.csv_tree import list_files
 from hazecast.sources.hourly_csv import read_hourly_csv, write_hourly_csv
@@ -59,7 +59,7 @@ def ingest_uploads(
         raise ValueError(f"no file under {folder} has the column(s) {', '.join(missing)}")
 
     # Trimming makes several passes, so the text is parsed once and only the numbers are kept.
-    readings, counted = materialize_with(strict_readings(uploads, parameter), rows=F.count("*"))
+    readings, counted = stage_with(strict_readings(uploads, parameter), rows=F.count("*"))
     logger.info("Kept %d rows of %d accepted files", counted["rows"], uploads.n_accepted)
     series = hourly_series(readings, parameter=None).select("datetime", TARGET)
     saved_in = None

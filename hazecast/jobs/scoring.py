@@ -33,7 +33,10 @@ def score_sites(table: DataFrame, model_uri: str, output_uri: str) -> DataFrame:
 
 
 def store_weather_scaler(
-    observed: DataFrame, location: str, keys: Sequence[str], measures: Sequence[str] = LINEAR_MEASURES
+    observed: DataFrame,
+    location: str,
+    keys: Sequence[str],
+    measures: Sequence[str] = LINEAR_MEASURES,
 ) -> None:
     """Fit the scaling of ``measures`` and store it as a model that outputs them beside ``keys``."""
     stages = [MedianScaler(inputCols=measures), SelectColumns(inputCols=[*keys, *measures])]
@@ -46,11 +49,12 @@ def apply_weather_scaler(weather: DataFrame, location: str) -> DataFrame:
 
 
 def pooled_features(examples: Examples) -> tuple[DataFrame, dict]:
-    """All features of the pooled examples, and the training statistics that scaled their weather."""
+    """The pooled examples' features, and the training statistics that scaled their weather."""
     spec = examples.spec
     statistics = statistics_by_measure(fit_statistics(examples.train, spec.scaled))
     features = standardize(spec.add_cyclical(examples.rows), statistics)
-    return features.select("position", "location_id", "datetime", "split", "label", *spec.names), statistics
+    shown = ("position", "location_id", "datetime", "split", "label", *spec.names)
+    return features.select(*shown), statistics
 
 
 class FeatureTable:

@@ -60,7 +60,7 @@ class LatestForecasts:
         self.table = StoredTable(spark, location, schema, by_period())
 
     def merge(self, forecasts: DataFrame) -> None:
-        """A newer issue replaces the whole row, and an older one that comes late changes nothing."""
+        """A newer issue replaces the whole row, and a late older one changes nothing."""
         ranking = ("issued_at", *schemas.MEASURES)
         self.table.merge(
             forecasts.withColumns(finite_columns(schemas.MEASURES)),

@@ -16,13 +16,18 @@ from hazecast.schemas import BY_SITE, TARGET
 
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 11))
 
+# Errors this close count as a tie, so that rounding doesn't decide between two weights.
+_EQUAL_FIT = 1e-9
 _COEFFICIENTS = "term string, coefficient double, n_rows bigint"
 
 
-def naive_errors(lagged: DataFrame, column: str = TARGET, series: Sequence[str] = BY_SITE) -> DataFrame:
+def naive_errors(
+    lagged: DataFrame, column: str = TARGET, series: Sequence[str] = BY_SITE
+) -> DataFrame:
     """Per series, the errors of taking each lag feature of ``column`` as its forecast."""
-    forecasts = [F.col(name).alias(name.removeprefix(f"{column}_")) for name in lag_feature_names([column])]
-    stacked = lagged.select(*series, column, *forecasts).unpivot([*series, column], None, "baseline", "prediction")
+    names = lag_feature_names([column])
+    forecasts = [F.col(name).alias(name.removeprefix(f"{column}_")) for name in names]
+    stacked = lagged.unpivot([*series, column], forecasts, "baseline", "prediction")
     return (
         having(stacked, "prediction")
         .groupBy(*series, "baseline")
@@ -69,9 +74,11 @@ def fit_smoothing(
                 ),
             )
 
-        return F.aggregate(F.slice("values", 2, n_train - 1), start(F.col("values")[0]), step, run_on)
+        training = F.slice("values", 2, n_train - 1)
+        return F.aggregate(training, start(F.col("values")[0]), step, run_on)
 
-    best = F.filter("fits", lambda fit: fit["train_rmse"] <= F.array_min("fits.train_rmse") + 1e-9)[0]
+    least = F.array_min("fits.train_rmse")
+    best = F.filter("fits", lambda fit: fit["train_rmse"] <= least + _EQUAL_FIT)[0]
     return (
         hourly.groupBy(*series)
         .agg(
@@ -100,7 +107,8 @@ def fit_ridge(rows: DataFrame, features: Sequence[str], penalty: float = 0.01) -
     means, matrix = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
     for moment in moments:
         a, b = columns.index(moment["column_a"]), columns.index(moment["column_b"])
-        means[a], matrix[a, b], matrix[b, a] = moment["mean_a"], moment["covariance"], moment["covariance"]
+        means[a] = moment["mean_a"]
+        matrix[a, b] = matrix[b, a] = moment["covariance"]
     weights = np.linalg.solve(matrix[:-1, :-1] + penalty * np.eye(len(features)), matrix[:-1, -1])
     weights[matrix.diagonal()[:-1] < NEGLIGIBLE_VARIANCE] = 0.0
     terms = [*zip(features, weights), ("intercept", means[-1] - weights @ means[:-1])]

@@ -131,15 +131,16 @@ class Forecaster:
     def predict(
         self, rows: DataFrame, series: Sequence[str] | None = None, position: str | None = None
     ) -> DataFrame:
-        """Add the features, ``label`` and ``prediction`` to raw rows, with lags from those rows only.
+        """Add features, ``label`` and ``prediction`` to raw rows, with lags from those rows only.
 
         ``series`` tells series apart and defaults to what the model was trained with. ``position``
         may name a column that already numbers each series' rows consecutively.
         """
         spec = self.spec
-        require_columns(rows, ["datetime", self.target, *spec.history, *spec.cyclical, *spec.scaled])
+        require_columns(rows, ["datetime", self.target, *spec.inputs])
         series = self.history.getOrDefault("seriesCols") if series is None else series
-        return self.predict_from_history(self.label.transform(spec.add_history(rows, series, position)))
+        lagged = spec.add_history(rows, series, position)
+        return self.predict_from_history(self.label.transform(lagged))
 
     def predict_from_history(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that have their lag features. Works on streams too."""
@@ -150,7 +151,7 @@ class Forecaster:
         return PipelineModel([self.cyclical, self.scaler, self.grid]).transform(rows)
 
     def evaluate(self, predictions: DataFrame) -> DataFrame:
-        """One row of error metrics, beside the RMSE of always predicting the mean training label."""
+        """One row of error metrics, beside the RMSE of predicting the mean training label."""
         return predictions.where(is_finite("label")).agg(
             F.count("*").alias("n_rows"),
             F.var_pop("label").alias("label_variance"),

@@ -50,7 +50,7 @@ def broadcast_trees(spark: SparkSession, forest: RandomForestRegressionModel) ->
 
 
 def predict_by_depth(forecaster: Forecaster, rows: DataFrame, depths: Sequence[int]) -> DataFrame:
-    """For each row and each ``max_depth`` in ``depths``, the ``prediction`` of the forest cut there.
+    """For each row and ``max_depth`` in ``depths``, the ``prediction`` of the forest cut there.
 
     Trees grow greedily from the root, so these equal the predictions of forests fitted with the
     same seed to those depths.
@@ -70,7 +70,7 @@ def feature_causes(spec: FeatureSpec) -> dict[str, list[str]]:
     """Group the features by the cause that a reader would name."""
     return {
         "recent_pollution": spec.history_names,
-        **{_CYCLICAL_CAUSES.get(column, column): cyclical_names([column]) for column in spec.cyclical},
+        **{_CYCLICAL_CAUSES.get(name, name): cyclical_names([name]) for name in spec.cyclical},
         **{measure: [measure] for measure in spec.scaled},
     }
 
@@ -95,7 +95,10 @@ def explain_predictions(
         cause: sum(F.col("moves")[names.index(feature)] for feature in features)
         for cause, features in causes.items()
     }
-    ranked = [F.struct(share.alias("share"), F.lit(cause).alias("cause")) for cause, share in shares.items()]
+    ranked = [
+        F.struct(share.alias("share"), F.lit(cause).alias("cause"))
+        for cause, share in shares.items()
+    ]
     return (
         forecaster.forest.transform(forecaster.vectorize(rows))
         .where(F.col("prediction") > above)
@@ -113,7 +116,7 @@ def explain_predictions(
 def _over_trees(
     spark: SparkSession, forecaster: Forecaster, compute: Callable[[Trees, np.ndarray], np.ndarray]
 ) -> Column:
-    """Apply ``compute``, which gives a row of numbers per input row, to the ``features`` vectors."""
+    """Apply ``compute``, which gives a row of numbers per row, to the ``features`` vectors."""
     shared = broadcast_trees(spark, forecaster.forest)
     width = forecaster.forest.numFeatures
 

@@ -19,7 +19,7 @@ from hazecast.operators.training_table import HOLDOUT, TRAIN, TRAIN_SHARE, in_sp
 from hazecast.operators.trimming import having
 from hazecast.operators.weather import SITE_HOUR, distinct_forecasts
 from hazecast.schemas import CALENDAR_FIELDS, MEASURES
-from hazecast.session import materialize, materialize_with
+from hazecast.session import materialize, stage_with
 
 _KNOWN_POLLUTION = ("last_pm25", "past_day_mean")
 DAYS_AHEAD_FEATURES = (*MEASURES, "lead_hours", *_KNOWN_POLLUTION, *CALENDAR_FIELDS)
@@ -50,10 +50,10 @@ def forecast_recursively(
         )
     )
     unknown_yet = dict.fromkeys(spec.history_names, F.lit(None).cast("double"))
-    hours = _weather_ahead(origins, forecasts, horizons).withColumns(calendar_fields() | unknown_yet)
+    hours = _weather_ahead(origins, forecasts, horizons).withColumns(calendar_fields())
     hour = F.struct("horizon", "datetime", "issued_at", vector_to_array("features").alias("points"))
     sites = (
-        forecaster.vectorize(hours)
+        forecaster.vectorize(hours.withColumns(unknown_yet))
         .groupBy("location_id")
         .agg(F.sort_array(F.collect_list(hour)).alias("ahead"))
         .join(origins, "location_id")
@@ -112,7 +112,7 @@ def split_by_issue(paired: DataFrame, train_share: float = TRAIN_SHARE) -> DataF
 
     A training row's outcome is known before the cut, and a holdout row is issued at or after it.
     """
-    paired, counted = materialize_with(paired, rows=F.count("*"))
+    paired, counted = stage_with(paired, rows=F.count("*"))
     issues = paired.groupBy("issued_at").count()
     cut_micros = (
         running_total(issues, "count", ["issued_at"], (), "so_far")

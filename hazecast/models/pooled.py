@@ -17,7 +17,7 @@ from hazecast.operators.features import FeatureSpec, add_label
 from hazecast.operators.quantiles import overall_quantile
 from hazecast.operators.training_table import TRAIN, TRAIN_SHARE, in_split
 from hazecast.schemas import BY_SITE
-from hazecast.session import materialize_with
+from hazecast.session import stage_with
 
 # Deep trees have so many nodes that only large tasks repay the cost of their histograms.
 _DEEP_FOREST = ForestSettings(task_rows=40_000)
@@ -50,7 +50,9 @@ class Examples:
         """Build them from a table with ``position`` and ``split``. Lag features it has are kept."""
         if not set(spec.history_names) <= set(table.columns):
             table = spec.add_history(table, BY_SITE)
-        rows, counts = materialize_with(add_label(table), all=F.count("*"), train=F.count_if(in_split(TRAIN)))
+        rows, counts = stage_with(
+            add_label(table), all=F.count("*"), train=F.count_if(in_split(TRAIN))
+        )
         return cls(rows, counts["all"], counts["train"], spec)
 
     @property
@@ -64,14 +66,18 @@ class Examples:
     def between(self, after: int, up_to: int) -> DataFrame:
         return self.rows.where(F.col("position").between(after + 1, up_to))
 
-    def fit(self, up_to: int | None = None, settings: ForestSettings = ForestSettings()) -> Forecaster:
+    def fit(
+        self, up_to: int | None = None, settings: ForestSettings = ForestSettings()
+    ) -> Forecaster:
         """Fit statistics and forest on the first ``up_to`` rows, by default the training rows."""
         train = self.train if up_to is None else self.between(0, up_to)
         return fit_forecaster(train, BY_SITE, spec=self.spec, settings=settings)
 
 
-def backtest(examples: Examples, folds: int = 4, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Cut the rows into ``folds + 1`` periods, and test on each with a model fitted on all before."""
+def backtest(
+    examples: Examples, folds: int = 4, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Cut the rows into ``folds + 1`` periods, and test each on a model fitted on those before."""
     spark = examples.rows.sparkSession
     ends = [period * examples.n_rows // (folds + 1) for period in range(folds + 2)]
 
@@ -89,7 +95,8 @@ def backtest(examples: Examples, folds: int = 4, settings: ForestSettings = Fore
         )
 
     usable = [fold for fold in range(1, folds + 1) if 0 < ends[fold] < ends[fold + 1]]
-    return reduce(DataFrame.union, side_by_side(spark, run, usable), spark.createDataFrame([], _BACKTEST))
+    no_folds = spark.createDataFrame([], _BACKTEST)
+    return reduce(DataFrame.union, side_by_side(spark, run, usable), no_folds)
 
 
 def tune(
@@ -107,7 +114,8 @@ def tune(
     n_fit = math.floor(TRAIN_SHARE * examples.n_train)
 
     def score(leaf_size: int) -> list[tuple]:
-        forecaster = examples.fit(n_fit, replace(settings, max_depth=max(depths), min_leaf_rows=leaf_size))
+        deepest = replace(settings, max_depth=max(depths), min_leaf_rows=leaf_size)
+        forecaster = examples.fit(n_fit, deepest)
         return (
             predict_by_depth(forecaster, examples.between(n_fit, examples.n_train), depths)
             .groupBy("max_depth")
@@ -131,7 +139,7 @@ def tune(
 def predict_with_bounds(
     examples: Examples, coverage: float = 0.9, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Predict the holdout with a ``lower_bound`` and ``upper_bound``, by split conformal prediction.
+    """Predict the holdout with ``lower_bound`` and ``upper_bound``, by split conformal prediction.
 
     The last fifth of the training rows is kept from the forest and measures its errors. Errors
     grow with the level of pollution, so they are measured relative to the prediction.

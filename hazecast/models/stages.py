@@ -1,4 +1,4 @@
-"""``pyspark.ml`` stages for the feature operators, so that a saved model builds its own features."""
+"""``pyspark.ml`` stages for the feature operators, so that a saved model builds its features."""
 
 import json
 import math
@@ -88,7 +88,8 @@ class LagFeatures(_Stage, Transformer):
     _defaults = {"lags": list(LAGS), "windows": list(WINDOWS), "seriesCols": []}
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        settings = map(self.getOrDefault, (self.inputCols, self.lags, self.windows, self.seriesCols))
+        params = (self.inputCols, self.lags, self.windows, self.seriesCols)
+        settings = [self.getOrDefault(param) for param in params]
         return add_lag_features(rows, *settings, tie_breaks=row_tie_breaks(rows))
 
 
@@ -126,7 +127,7 @@ class Grid(NamedTuple):
 
     @classmethod
     def spanning(cls, summary: Row | None, points: int) -> "Grid":
-        """The grid from a feature's ``least`` to its ``greatest`` value; one point if it is flat."""
+        """The grid from a feature's ``least`` to its ``greatest`` value; one point if flat."""
         if summary is None or summary["variance"] < NEGLIGIBLE_VARIANCE:
             return cls()
         mean, spread = summary["mean"], math.sqrt(summary["variance"])
@@ -142,7 +143,12 @@ class Grid(NamedTuple):
     def nearest_in_task(self) -> Callable[[np.ndarray], np.ndarray]:
         """:meth:`nearest` as a plain function, for values that are worked out inside a task."""
         mean, spread, origin, density = self
-        return lambda x: np.rint((np.arcsinh(np.nan_to_num((x - mean) / spread)) - origin) * density)
+
+        def nearest(values: np.ndarray) -> np.ndarray:
+            deviation = np.nan_to_num((values - mean) / spread)
+            return np.rint((np.arcsinh(deviation) - origin) * density)
+
+        return nearest
 
 
 class FeatureGrid(_Stage, Estimator):

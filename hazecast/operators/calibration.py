@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators.lookup import Lookup, total_bytes
-from hazecast.session import materialize, materialize_with
+from hazecast.session import materialize, materialize_with, stage
 
 # Widens the kept range a little, so that a constant sensor loses nothing to rounding.
 _SLACK = 1e-6
 
 
-def estimate_offsets(sensor_hours: DataFrame, column: str = "pm25_hourly", passes: int = 10) -> DataFrame:
+def estimate_offsets(
+    sensor_hours: DataFrame, column: str = "pm25_hourly", passes: int = 10
+) -> DataFrame:
     """Fit ``reading = the hour's level + the sensor's offset`` by alternating means.
 
     Returns each sensor's ``n_hours``, ``sensor_offset`` and ``residual_rmse``. The sensor-hours
@@ -95,9 +97,10 @@ def sigma_clip(
         if not measured["open_rows"]:
             break
 
-        bounds = groups.where(goes_on).select(*keys, "n_values", low.alias("low"), high.alias("high"))
+        bounds = groups.where(goes_on).withColumns({"low": low, "high": high})
         kept = (
             Lookup(bounds, tuple(keys), measured["size"])
+            .select("n_values", "low", "high")
             .attach(values)
             .where(F.col("value").between(F.col("low"), F.col("high")))
             .drop("low", "high")
@@ -105,6 +108,6 @@ def sigma_clip(
         n_values = F.max("n_values")
         stored_rows = stored_rows or measured["rows"]
         if 4 * measured["open_rows"] <= stored_rows:
-            kept, stored_rows = materialize(kept), measured["open_rows"]
+            kept, stored_rows = stage(kept), measured["open_rows"]
             values = kept.drop("n_values")
     return reduce(DataFrame.unionByName, finished)

@@ -39,8 +39,18 @@ def covariances(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             sums += [known @ known.T, x @ known.T, (x * x) @ known.T, x @ x.T]
         count, total, squares, products = sums
         a, b = np.triu_indices(len(names))
-        parts = [a, b, count[a, b], total[a, b], total[b, a], squares[a, b], squares[b, a], products[a, b]]
-        yield pa.record_batch(parts, names=["a", "b", "n", "x", "y", "xx", "yy", "xy"])
+        yield pa.record_batch(
+            {
+                "a": a,
+                "b": b,
+                "n": count[a, b],
+                "x": total[a, b],
+                "y": total[b, a],
+                "xx": squares[a, b],
+                "yy": squares[b, a],
+                "xy": products[a, b],
+            }
+        )
 
     def mean(name: str) -> Column:
         return F.try_divide(F.sum(name), F.sum("n"))
@@ -121,7 +131,7 @@ def drift_between_splits(table: DataFrame, measures: Sequence[str]) -> DataFrame
     steps = (
         stack_measures(table, measures, ["split"])
         .groupBy("measure", denoised(F.col("value") + 1e-9).alias("value"))
-        .agg(F.count_if(in_split(TRAIN)).alias("train"), F.count_if(in_split(HOLDOUT)).alias("holdout"))
+        .agg(*[F.count_if(in_split(split)).alias(split) for split in (TRAIN, HOLDOUT)])
         .join(F.broadcast(summaries.where("n_train > 0 and n_holdout > 0")), "measure")
         .select("measure", "value", F.expr("train / n_train - holdout / n_holdout").alias("step"))
     )

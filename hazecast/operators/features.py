@@ -54,6 +54,11 @@ class FeatureSpec:
     periods: Sequence[float] = PERIODS
     scaled: Sequence[str] = LINEAR_MEASURES
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that the features are built from."""
+        return [*self.history, *self.cyclical, *self.scaled]
+
     @property
     def history_names(self) -> list[str]:
         return lag_feature_names(self.history, self.lags, self.windows)
@@ -71,7 +76,7 @@ class FeatureSpec:
     def add_history(
         self, rows: DataFrame, series: Sequence[str] = (), position: str | None = None
     ) -> DataFrame:
-        """Add the lag and rolling features; see :func:`~hazecast.operators.lags.add_lag_features`."""
+        """Add the lag and rolling features, as :func:`add_lag_features` does."""
         return add_lag_features(
             rows,
             self.history,
@@ -93,7 +98,7 @@ def features_by_series(
 
     Each series is scaled by its own training rows, and its holdout starts without history.
     """
-    require_columns(table, ["position", "split", *series, *spec.history, *spec.cyclical, *spec.scaled])
+    require_columns(table, ["position", "split", *series, *spec.inputs])
     statistics = fit_statistics(table.where(in_split(TRAIN)), spec.scaled, series)
     rows = spec.add_cyclical(spec.add_history(add_label(table), [*series, "split"], "position"))
     return standardize_by_series(rows, statistics, spec.scaled, series)

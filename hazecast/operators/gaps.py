@@ -15,7 +15,10 @@ from hazecast.session import materialize
 
 
 def fill_gaps(
-    hourly: DataFrame, column: str = TARGET, series: Sequence[str] = BY_SITE, longest_filled: int = 3
+    hourly: DataFrame,
+    column: str = TARGET,
+    series: Sequence[str] = BY_SITE,
+    longest_filled: int = 3,
 ) -> DataFrame:
     """Give each hourly series a row for every hour from its first to its last.
 
@@ -23,13 +26,14 @@ def fill_gaps(
     ``status`` is ``observed``, ``filled`` or ``missing``, and ``gap_hours`` is the gap's length.
     """
     in_time = Window.partitionBy(*series).orderBy("datetime")
+    hours_to_next = hours_between("datetime", F.lead("datetime").over(in_time))
     step, span, value = F.col("step"), F.col("span"), F.col(column)
     observed, short = step == 0, span - 1 <= longest_filled
     interpolated = value + (F.col("next_value") - value) * step / span
     return (
         hourly.withColumns(
             {
-                "span": F.coalesce(hours_between("datetime", F.lead("datetime").over(in_time)), F.lit(1)),
+                "span": F.coalesce(hours_to_next, F.lit(1)),
                 "next_value": F.lead(column).over(in_time),
             }
         )

@@ -53,7 +53,8 @@ def add_lag_features(
     features = _row_features(columns, lags, windows)
     if position is None:
         if series and longest_series(rows, series) <= task_rows(rows.sparkSession):
-            return rows.withColumns(features(Window.partitionBy(*series).orderBy(time, *tie_breaks)))
+            in_time = Window.partitionBy(*series).orderBy(time, *tie_breaks)
+            return rows.withColumns(features(in_time))
         position = "_step"
         rows = number_rows(rows, [time, *tie_breaks], series, position)
     behind, ahead = max([0, *lags, *windows]), -min([0, *lags])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators.lookup import Lookup
-from hazecast.session import materialize
+from hazecast.session import stage
 
 
 def number_rows(
@@ -25,8 +25,8 @@ def number_rows(
     Rows that tie take consecutive numbers. ``total`` names an optional column for the length of
     the row's series. The numbers are fixed once and stay the same in every later action.
     """
-    # Within a stored partition, the generated ids are consecutive.
-    ordered = materialize(
+    # Within a partition, the generated ids are consecutive.
+    ordered = stage(
         _in_ranges(rows, order, series)
         .sortWithinPartitions(*series, *order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
@@ -72,7 +72,7 @@ def running_total(
     rows: DataFrame, amount: str, order: Sequence[str], series: Sequence[str], name: str
 ) -> DataFrame:
     """Add, as ``name``, the sum of the non-null column ``amount`` up to and including each row."""
-    ranged = materialize(_in_ranges(rows, order, series).withColumn("_range", F.spark_partition_id()))
+    ranged = stage(_in_ranges(rows, order, series).withColumn("_range", F.spark_partition_id()))
     stretches = (
         ranged.groupBy(*series, "_range")
         .agg(F.sum(amount).alias("_amount"))

@@ -7,7 +7,7 @@ from hazecast.functions.clock import epoch_hour, floor_hour, hours_between
 from hazecast.functions.numbers import denoised, pearson
 from hazecast.operators.lookup import Lookup
 from hazecast.operators.trimming import usable_readings
-from hazecast.session import materialize
+from hazecast.session import stage
 
 
 def find_stuck_periods(readings: DataFrame, fewest_hours: int = 6) -> DataFrame:
@@ -56,7 +56,7 @@ def measure_drift(
     ``drifting`` if both of the last two reach their limits, upwards or downwards. Sensors that
     share fewer than ``fewest_hours`` hours with others are left out.
     """
-    rows = materialize(sensor_hours.select("sensors_id", "datetime", F.col(column).alias("own")))
+    rows = stage(sensor_hours.select("sensors_id", "datetime", F.col(column).alias("own")))
     hours = rows.groupBy("datetime").agg(F.sum("own").alias("total"), F.count("*").alias("sensors"))
     compared = (
         Lookup.of(hours.where("sensors > 1"), ["datetime"])

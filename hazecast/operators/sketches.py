@@ -40,8 +40,10 @@ def estimate_cutoffs(
     )
 
 
-def estimate_medians(rows: DataFrame, measures: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Each measure's ``median`` within ``rank_error``, with exact ``n_values`` and ``n_missing``."""
+def estimate_medians(
+    rows: DataFrame, measures: Sequence[str], rank_error: float = 0.001
+) -> DataFrame:
+    """Each measure's ``median`` within ``rank_error``, and exact ``n_values`` and ``n_missing``."""
 
     def summary(measure: str) -> Column:
         value = finite(measure)
@@ -57,12 +59,13 @@ def estimate_medians(rows: DataFrame, measures: Sequence[str], rank_error: float
 
 def summarize_feed_by_day(readings: DataFrame, rank_error: float = 0.01) -> DataFrame:
     """Per pollutant and UTC day, the number of values and estimates of sensors, median and p95."""
+    sensors = F.hll_sketch_agg("sensors_id", _HLL_REGISTER_BITS)
     return (
         usable_readings(readings, parameter=None, needs=["parameter", "datetime"])
         .groupBy("parameter", utc_date("datetime").alias("day"))
         .agg(
             F.count("*").alias("n_values"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("sensors_id", _HLL_REGISTER_BITS)).alias("n_sensors"),
+            F.hll_sketch_estimate(sensors).alias("n_sensors"),
             _estimate(F.col("value"), [0.5, 0.95], rank_error).alias("levels"),
         )
         .withColumns({"p50": F.col("levels")[0], "p95": F.col("levels")[1]})
@@ -84,7 +87,8 @@ def monthly_sketches(usable: DataFrame) -> DataFrame:
 
 def running_cutoffs(sketches: DataFrame, quantile: float = CUTOFF_QUANTILE) -> DataFrame:
     """Each sensor's all-time cutoff as of each month, from :func:`monthly_sketches` alone."""
-    so_far = Window.partitionBy("sensors_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    by_month = Window.partitionBy("sensors_id").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
     history = F.kll_merge_agg_double("sketch", _KLL_SIZE).over(so_far)
     return sketches.select(
         "sensors_id",

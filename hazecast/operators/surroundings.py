@@ -9,7 +9,7 @@ from hazecast.operators.lookup import Lookup
 from hazecast.operators.trimming import having
 from hazecast.operators.weather import SITE_HOUR, hourly_weather
 from hazecast.schemas import BY_SITE, TARGET
-from hazecast.session import materialize
+from hazecast.session import stage
 
 # The compass sectors, clockwise and centred on their directions.
 SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
@@ -59,7 +59,7 @@ def compare_with_neighbours(
         F.floor(F.col("lat") * cells_per_degree).alias("north"),
         F.pmod(F.floor(F.col("lon") * cells_per_degree), around_the_globe).alias("east"),
     )
-    placed = materialize(Lookup.of(cells, BY_SITE).attach(hourly, "left"))
+    placed = stage(Lookup.of(cells, BY_SITE).attach(hourly, "left"))
 
     cell_hour = ["north", "east", "datetime"]
     steps = F.explode(F.lit([-1, 0, 1]))

@@ -64,7 +64,9 @@ def training_table(hourly: DataFrame, weather: DataFrame, series: Sequence[str]
     return split_chronologically(join_weather(hourly, weather, series), series)
 
 
-def pooled_training_table(hourly: DataFrame, weather: DataFrame, series: Sequence[str]) -> DataFrame:
+def pooled_training_table(
+    hourly: DataFrame, weather: DataFrame, series: Sequence[str]
+) -> DataFrame:
     """The joined rows of all series in one time order, for a model that they share."""
     return split_chronologically(join_weather(hourly, weather, series), tie_breaks=series)
 

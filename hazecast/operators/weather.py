@@ -36,7 +36,9 @@ def hourly_weather(weather: DataFrame) -> DataFrame:
     )
 
 
-def join_latest_weather(hourly: DataFrame, weather: DataFrame, tolerance_hours: int = 3) -> DataFrame:
+def join_latest_weather(
+    hourly: DataFrame, weather: DataFrame, tolerance_hours: int = 3
+) -> DataFrame:
     """Give each site-hour the latest report that is at most ``tolerance_hours`` older, if any.
 
     Reports at the same time are ranked by their measures. They are first reduced to one per hour
@@ -59,7 +61,7 @@ def join_latest_weather(hourly: DataFrame, weather: DataFrame, tolerance_hours:
 
 
 def audit_weather_join(hourly: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per site, how many hours the exact weather join loses or multiplies, without doing the join."""
+    """Per site, how many hours the exact weather join loses or multiplies, without joining."""
     sides = hourly.select(*SITE_HOUR, F.lit(True).alias("in_series")).unionByName(
         weather.select(*SITE_HOUR, F.lit(False).alias("in_series"))
     )

@@ -2,5 +2,5 @@
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Whatever it stores on
 the way goes to a new folder under ``spark.checkpoint.dir``. A ``*_SQL`` constant beside a query
-states the same result in DuckDB's SQL, over views named after the tables; the tests compare the two.
+states the same result in DuckDB's SQL, over views named after the tables; the tests compare them.
 """

@@ -28,5 +28,5 @@ def approx_weather_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily overview of the raw feed: active sensors, and typical and high levels by pollutant."""
+    """A daily overview of the raw feed: active sensors and typical and high levels by pollutant."""
     return sketches.summarize_feed_by_day(read_table(spark, data_dir, "readings"))

@@ -75,7 +75,9 @@ def split_sql(joined_sql: str, series: str = "TRUE", order: str = "datetime") ->
 
 def _matrix_sql(table_sql: str, keys: str, lag_by: str, fit_by: str) -> str:
     over = f"FILTER (split = 'train') OVER (PARTITION BY {fit_by})"
-    filled = ", ".join(f"coalesce({name}, median({name}) {over}) AS {name}" for name in LINEAR_MEASURES)
+    filled = ", ".join(
+        f"coalesce({name}, median({name}) {over}) AS {name}" for name in LINEAR_MEASURES
+    )
     scaled = ", ".join(
         f"""coalesce(({name} - avg({name}) {over})
                      / CASE WHEN min({name}) {over} = max({name}) {over} THEN 1
@@ -103,7 +105,7 @@ def pooled_examples(spark: SparkSession, data_dir: str) -> Examples:
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region's series joined to weather, in time order, with calendar fields and 80/20 split."""
+    """The region's series joined to weather, in time order, with calendar fields and its split."""
     table = training_table(combine_sensors(spark, data_dir), read_table(spark, data_dir, "weather"))
     return table.select(*_TABLE_COLUMNS)
 
@@ -158,11 +160,14 @@ SITE_FEATURE_MATRIX_SQL = _matrix_sql(
 
 
 def pooled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table of a model shared by all sites, with lags carried across the split."""
-    return FeatureTable.build(pooled_examples(spark, data_dir), scratch_folder(spark, "features")).read()
+    """The stored features of a model shared by all sites, with lags carried across the split."""
+    examples = pooled_examples(spark, data_dir)
+    return FeatureTable.build(examples, scratch_folder(spark, "features")).read()
 
 
-POOLED_FEATURE_MATRIX_SQL = _matrix_sql(_POOLED_TABLE_SQL, "position, location_id", "location_id", "TRUE")
+POOLED_FEATURE_MATRIX_SQL = _matrix_sql(
+    _POOLED_TABLE_SQL, "position, location_id", "location_id", "TRUE"
+)
 
 
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +183,8 @@ WINDOW w AS (PARTITION BY location_id ORDER BY datetime)
 
 def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and trailing means by clock hours, so that gaps don't pull in stale values."""
-    return add_clock_lag_features(site_levels(spark, data_dir), TARGET, series=BY_SITE).drop("hours_6h")
+    levels = site_levels(spark, data_dir)
+    return add_clock_lag_features(levels, TARGET, series=BY_SITE).drop("hours_6h")
 
 
 CLOCK_LAG_FEATURES_SQL = f"""
@@ -198,7 +204,8 @@ FROM pairs GROUP BY location_id, datetime, pm25_hourly_avg
 
 def reading_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags, a look-ahead and trailing means of raw PM2.5 readings, at each sensor's own rate."""
-    readings = having(filter_parameter(read_table(spark, data_dir, "readings")), "sensors_id", "datetime")
+    readings = filter_parameter(read_table(spark, data_dir, "readings"))
+    readings = having(readings, "sensors_id", "datetime")
     readings = readings.select("sensors_id", "datetime", finite("value").alias("value"))
     numbered = number_rows(readings, ["datetime", "value"], BY_SENSOR)
     numbered = numbered.select("sensors_id", "position", "datetime", "value")
@@ -208,7 +215,8 @@ def reading_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 READING_LAG_FEATURES_SQL = f"""
 WITH numbered AS (
   SELECT sensors_id, datetime, value,
-         row_number() OVER (PARTITION BY sensors_id ORDER BY datetime, value NULLS FIRST) AS position
+         row_number() OVER (
+           PARTITION BY sensors_id ORDER BY datetime, value NULLS FIRST) AS position
   FROM ({READINGS_SQL})
   WHERE parameter = 'pm25' AND sensors_id IS NOT NULL AND datetime IS NOT NULL)
 SELECT sensors_id, position, datetime, value, value_lag1, value_lag24, value_lead1, value_roll6,
@@ -244,5 +252,6 @@ def cyclical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CYCLICAL_FEATURES_SQL = f"""
-SELECT *, {_WAVES} FROM (SELECT location_id, datetime, winddir, {_CALENDAR} FROM ({SITE_WEATHER_SQL}))
+SELECT *, {_WAVES}
+FROM (SELECT location_id, datetime, winddir, {_CALENDAR} FROM ({SITE_WEATHER_SQL}))
 """

@@ -1,4 +1,4 @@
-"""Jobs on CSV files. Each first restores the archived objects to a folder, then works from there."""
+"""Jobs on CSV files. Each restores the archived objects to a folder, and then works from there."""
 
 from functools import reduce
 
@@ -26,7 +26,8 @@ from hazecast.sources.tables import read_table
 def _records_sql(table: str) -> str:
     """Each non-blank line's ``fields`` and its file's ``header``. No field may span lines."""
     return rf"""
-    WITH split AS (SELECT path, string_split(ltrim(content, chr(65279)), chr(10)) AS lines FROM {table}),
+    WITH split AS (
+      SELECT path, string_split(ltrim(content, chr(65279)), chr(10)) AS lines FROM {table}),
     lines AS (
       SELECT path, rtrim(unnest(lines), chr(13)) AS line, generate_subscripts(lines, 1) AS number
       FROM split),
@@ -44,8 +45,8 @@ def _field(name: str) -> str:
     return f"fields[list_position(header, '{name}')]"
 
 
-_UTC_TEXT = rf"""regexp_replace(regexp_replace({_field("datetime")}, '^(.{{16}})([^:]|$)', '\1:00\2'),
-                                '^(.{{19}})$', '\1Z')"""
+_WITH_SECONDS = rf"regexp_replace({_field('datetime')}, '^(.{{16}})([^:]|$)', '\1:00\2')"
+_UTC_TEXT = rf"regexp_replace({_WITH_SECONDS}, '^(.{{19}})$', '\1Z')"
 _INSTANT = rf"""CASE WHEN regexp_matches({_field("datetime")}, '^\d+-\d\d-\d\d[T ]\d\d:\d\d')
                      THEN make_timestamp(epoch_us(try_cast({_UTC_TEXT} AS TIMESTAMPTZ))) END"""
 
@@ -116,7 +117,8 @@ def _series_by_run_sql(deliveries_sql: str) -> str:
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads as one trimmed hourly PM2.5 series, saved as CSV and read back."""
     folder = restored_uploads(spark, data_dir)
-    return ingest_uploads(spark, folder, save=True, output_dir=scratch_folder(spark, "series")).series
+    output_dir = scratch_folder(spark, "series")
+    return ingest_uploads(spark, folder, save=True, output_dir=output_dir).series
 
 
 INGEST_READINGS_SQL = f"""
@@ -127,7 +129,8 @@ FROM ({_series_by_run_sql("SELECT 'all' AS run_month, path FROM reading_files")}
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly series after each month's uploads have been delivered and taken in."""
-    objects = read_table(spark, data_dir, "reading_files").withColumn("month", utc_month("modified_at"))
+    objects = read_table(spark, data_dir, "reading_files")
+    objects = objects.withColumn("month", utc_month("modified_at"))
     folder = scratch_folder(spark, "uploads")
     job = IncrementalSeries(spark, scratch_folder(spark, "incremental"))
 
@@ -179,10 +182,11 @@ FROM (SELECT {_INSTANT} AS datetime,
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train from the files, store the model, and predict every joined row with it as loaded back."""
+    """Train from the files, store the model, and predict all joined rows with it as loaded back."""
     inputs = restored_uploads(spark, data_dir), restored_weather(spark, data_dir)
     run = train_from_files(spark, *inputs, scratch_folder(spark, "model"))
-    predictions = Forecaster.load(spark, run.model_location).predict(run.table, ["split"], "position")
+    forecaster = Forecaster.load(spark, run.model_location)
+    predictions = forecaster.predict(run.table, ["split"], "position")
     return predictions.select("position", "datetime", "split", "label", "prediction")
 
 

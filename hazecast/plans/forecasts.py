@@ -31,7 +31,7 @@ _POOLED_ROW = ("position", "location_id", "datetime", "label")
 
 
 def baseline_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MSE, RMSE, MAE and R² of four naive forecasts at every site: the bar that a model must beat."""
+    """MSE, RMSE, MAE and R² of four naive forecasts at every site: the bar for a model to beat."""
     return baselines.naive_errors(lag_rolling_features(spark, data_dir))
 
 
@@ -100,7 +100,8 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_uri = scratch_folder(spark, "model")
     forecaster, _ = train_on_table(prepare_training_table(spark, data_dir))
     forecaster.save(spark, model_uri)
-    return score_sites(site_training_table(spark, data_dir), model_uri, scratch_folder(spark, "scores"))
+    sites = site_training_table(spark, data_dir)
+    return score_sites(sites, model_uri, scratch_folder(spark, "scores"))
 
 
 def pooled_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def predicted_poor_air_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spike_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits, misses and false alarms on the holdout, of the forest and of repeating the last hour."""
+    """Holdout hits, misses and false alarms of the forest, and of repeating the last hour."""
     examples = pooled_examples(spark, data_dir)
     predictions = examples.fit().predict_from_history(examples.holdout)
     return warning_skill(predictions, {"forest": "prediction", "persistence": f"{TARGET}_lag1"})

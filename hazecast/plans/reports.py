@@ -41,7 +41,8 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEED_QUALITY_REPORT_SQL = f"""
 SELECT sensors_id, count(*) AS n_rows, count(*) FILTER (datetime IS NULL) AS no_time,
-       count(*) FILTER (location_id IS NULL) AS no_site, count(*) FILTER (value IS NULL) AS no_value,
+       count(*) FILTER (location_id IS NULL) AS no_site,
+       count(*) FILTER (value IS NULL) AS no_value,
        count(*) FILTER (value < 0) AS negative, count(*) FILTER ({IS_LATE}) AS late,
        count(*) FILTER (identified AND delivery > 1) AS repeats,
        count(*) FILTER (identified AND delivery = 1 AND versions > 1) AS conflicts
@@ -122,7 +123,8 @@ WITH RECURSIVE fitted AS (
   FROM ({SENSOR_HOURLY_MEAN_SQL})
   UNION ALL
   SELECT *, avg(y - level) OVER (PARTITION BY sensors_id)
-  FROM (SELECT pass + 1, sensors_id, datetime, y, avg(y - shift) OVER (PARTITION BY datetime) AS level
+  FROM (SELECT pass + 1, sensors_id, datetime, y,
+               avg(y - shift) OVER (PARTITION BY datetime) AS level
         FROM fitted WHERE pass < 10))
 SELECT sensors_id, count(*) AS n_hours, any_value(shift) AS sensor_offset,
        sqrt(avg(pow(y - level - shift, 2))) AS residual_rmse

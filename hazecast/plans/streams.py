@@ -42,12 +42,14 @@ def _weather(spark: SparkSession, data_dir: str) -> Recording:
 
 
 def _stored_cutoffs(spark: SparkSession, data_dir: str) -> FixedCutoffs:
-    return FixedCutoffs.fit(read_table(spark, data_dir, "readings"), scratch_folder(spark, "cutoffs"))
+    readings = read_table(spark, data_dir, "readings")
+    return FixedCutoffs.fit(readings, scratch_folder(spark, "cutoffs"))
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily summary of the table that a watched folder's uploads were appended to, once each."""
-    job = UploadStream(spark, scratch_folder(spark, "upload-stream"), scratch_folder(spark, "uploads"))
+    watched = scratch_folder(spark, "uploads")
+    job = UploadStream(spark, scratch_folder(spark, "upload-stream"), watched)
     for delivery in time_slices(read_table(spark, data_dir, "reading_files"), "modified_at"):
         restore_objects(delivery, job.folder)
         await_all(job.watch())
@@ -63,7 +65,7 @@ WHERE sensors_id IS NOT NULL AND parameter IS NOT NULL AND datetime IS NOT NULL
 
 
 def stream_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region's trimmed hourly series, kept current from the feed with cutoffs fitted in batch."""
+    """The region's hourly series, kept current from the feed with cutoffs fitted in batch."""
     job = LiveSeries(spark, scratch_folder(spark, "live-series"), _stored_cutoffs(spark, data_dir))
     replay(job.start, _readings(spark, data_dir))
     return job.series.read()
@@ -120,15 +122,18 @@ WHERE parameter = 'pm25'
 
 
 def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lag features for each site's next forecast, kept current as readings come out of order."""
-    job = LiveLagFeatures(spark, scratch_folder(spark, "live-lags"), _stored_cutoffs(spark, data_dir))
+    """The lag features of each site's next forecast, kept current as readings come out of order."""
+    cutoffs = _stored_cutoffs(spark, data_dir)
+    job = LiveLagFeatures(spark, scratch_folder(spark, "live-lags"), cutoffs)
     replay(job.start, _readings(spark, data_dir))
     return job.features.read()
 
 
 STREAM_LAG_FEATURES_SQL = f"""
-SELECT location_id, last_hour, recent[1] AS pm25_hourly_avg_lag1, recent[24] AS pm25_hourly_avg_lag24,
-       list_avg(recent[:6]) AS pm25_hourly_avg_roll6, list_avg(recent[:24]) AS pm25_hourly_avg_roll24
+SELECT location_id, last_hour,
+       recent[1] AS pm25_hourly_avg_lag1, recent[24] AS pm25_hourly_avg_lag24,
+       list_avg(recent[:6]) AS pm25_hourly_avg_roll6,
+       list_avg(recent[:24]) AS pm25_hourly_avg_roll24
 FROM (SELECT location_id, max(datetime) AS last_hour,
              list(pm25_hourly_avg ORDER BY datetime DESC) AS recent
       FROM ({SITE_LEVELS_SQL}) GROUP BY location_id)

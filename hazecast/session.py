@@ -8,16 +8,20 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hazecast.sources.storage import literal_path
+
 BROADCAST_BYTES = "spark.hazecast.broadcastBytes"
 TASK_ROWS = "spark.hazecast.taskRows"
 
+# Unlike Spark's default, INT96, this type has statistics, so time filters skip row groups.
+MICROSECOND_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _DEFAULTS = {
+    **MICROSECOND_TIMES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Unlike INT96, this type has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sensor uploads are a few kilobytes each; the default would put only 32 in a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -26,7 +30,9 @@ _DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "hazecast", conf: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "hazecast", conf: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session tuned for these jobs. Results are the same in any other session."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
@@ -76,13 +82,37 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into shared storage, where they outlive any executor."""
+    """Compute ``rows`` once, into a checkpoint on shared storage that outlives any executor."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for large tables that are read several times.
+
+    It takes longer to write than a checkpoint. In return, a pass reads only the columns and row
+    groups that it needs, and is split by size rather than by how the rows were computed.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    with configured(spark, MICROSECOND_TIMES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate ``aggregates`` over the rows in the same job."""
+    observed, observation = _observe(rows, aggregates)
+    return materialize(observed), observation.get
+
+
+def stage_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`stage`, and evaluate ``aggregates`` over the rows in the same job."""
+    observed, observation = _observe(rows, aggregates)
+    return stage(observed), observation.get
+
+
+def _observe(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation

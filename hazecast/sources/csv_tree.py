@@ -44,7 +44,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every CSV file under ``folder`` that has no bytes. No content is read."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scanned = reader.load(storage.literal_path(folder)).select(F.col("_metadata.file_path").alias("file"))
+    scanned = reader.load(storage.literal_path(folder)).selectExpr("_metadata.file_path AS file")
     return (
         list_files(spark, folder)
         .where(F.col("path").endswith(SUFFIX))
@@ -61,7 +61,9 @@ def bundled_listing(spark: SparkSession) -> AbstractContextManager:
     return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, source: str | Sequence[str]) -> DataFrame:
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, source: str | Sequence[str]
+) -> DataFrame:
     """The lines of the CSV files under a folder, in batch or as a stream, or of listed files."""
     escape = storage.literal_path
     paths = escape(source) if isinstance(source, str) else [escape(path) for path in source]

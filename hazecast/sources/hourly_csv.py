@@ -32,11 +32,9 @@ def read_weather_csv(
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"the weather file {location} doesn't exist")
     text = _read_text_columns(spark, location, required)
-    numbers = [
-        (parse_number(F.col(name)) if name in text.columns else F.lit(None).cast("double")).alias(name)
-        for name in measures
-    ]
-    return text.select(_instant(location), *numbers)
+    absent = {name: F.lit(None).cast("string") for name in measures if name not in text.columns}
+    numbers = [parse_number(F.col(name)).alias(name) for name in measures]
+    return text.withColumns(absent).select(_instant(location), *numbers)
 
 
 def write_hourly_csv(rows: DataFrame, location: str) -> str:
@@ -51,7 +49,7 @@ def write_hourly_csv(rows: DataFrame, location: str) -> str:
 
 
 def read_hourly_csv(spark: SparkSession, location: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read a series or holdout from :func:`write_hourly_csv`, or from a plain file, with its types."""
+    """Read a series or holdout with its types, from :func:`write_hourly_csv` or a plain file."""
     location = versions.current(spark, storage.qualify(spark, location, "CSV location"))
     text = _read_text_columns(spark, location, required)
 

@@ -26,10 +26,10 @@ def restore_objects(objects: DataFrame, folder: str) -> str:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if path.startswith("/") or ".." in path.split("/"):
                     raise ValueError(f"the object path {path!r} leaves its folder")
-                parent, _, name = f"{root}/{path}".rpartition("/")
-                filesystem.create_dir(parent)
-                if name:
-                    with filesystem.open_output_stream(f"{parent}/{name}", compression=None) as file:
+                target = f"{root}/{path}"
+                filesystem.create_dir(target.rpartition("/")[0])
+                if not target.endswith("/"):
+                    with filesystem.open_output_stream(target, compression=None) as file:
                         file.write(content.as_buffer())
             yield batch.select(["path"])
 

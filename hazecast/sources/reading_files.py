@@ -40,9 +40,12 @@ def inspect_lines(lines: DataFrame, folder: str, need_parameter: bool = True) ->
 
 
 def open_uploads(
-    spark: SparkSession, folder: str, paths: Sequence[str] | None = None, need_parameter: bool = True
+    spark: SparkSession,
+    folder: str,
+    paths: Sequence[str] | None = None,
+    need_parameter: bool = True,
 ) -> CsvFiles:
-    """Judge every CSV file under ``folder``, at any depth, or only those at the relative ``paths``."""
+    """Judge the CSV files under ``folder``, at any depth, or those at the relative ``paths``."""
     folder = storage.qualify(spark, folder, "readings folder")
     if not storage.is_folder(spark, folder):
         raise FileNotFoundError(f"the readings folder {folder} doesn't exist")
@@ -67,7 +70,7 @@ def typed_readings(uploads: CsvFiles) -> DataFrame:
 
 
 def strict_readings(uploads: CsvFiles, parameter: str | None = PM25) -> DataFrame:
-    """``sensors_id``, ``datetime`` and ``value`` of one pollutant. An unreadable time fails the job."""
+    """A pollutant's ``sensors_id``, ``datetime`` and ``value``. Unreadable times fail the job."""
     text = F.col("datetime")
     rows = uploads.rows(["sensors_id", "datetime", "parameter", "value"])
     return filter_parameter(rows, parameter).select(

@@ -15,7 +15,7 @@ from hazecast.sources.stored_table import StoredTable
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, batch_bytes: int = 2**36) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, taking a backlog ``batch_bytes`` at a time."""
+    """Stream the Parquet files that land in ``folder``, at most ``batch_bytes`` at a time."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(storage.literal_path(folder))
 
@@ -35,9 +35,12 @@ class StreamJob(ABC):
         """Run or resume the job, at the interval ``every`` or else until it has caught up."""
         return [self._launch(stream.writeStream.foreachBatch(self.process), "checkpoint", every)]
 
-    def _launch(self, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", storage.child(self.location, checkpoint)).start()
+    def _launch(
+        self, writer: DataStreamWriter, checkpoint: str, every: str | None
+    ) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        folder = storage.child(self.location, checkpoint)
+        return writer.trigger(**trigger).option("checkpointLocation", folder).start()
 
     def _table(self, name: str, schema: str, partitioning: Column | None = None) -> StoredTable:
         return StoredTable(self.spark, storage.child(self.location, name), schema, partitioning)

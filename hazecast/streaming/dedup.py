@@ -31,4 +31,5 @@ class DistinctReadings(StreamJob):
             .groupBy(*_IDENTITY)
             .agg(F.min("received_at").alias("first_received"))
         )
-        self.readings.append(arrived.join(self.readings.read(periods), _IDENTITY, "left_anti"), batch)
+        new = arrived.join(self.readings.read(periods), _IDENTITY, "left_anti")
+        self.readings.append(new, batch)

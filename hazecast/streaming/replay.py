@@ -1,4 +1,4 @@
-"""Play recorded feeds through an incremental job in arrival order, to rebuild or check its tables."""
+"""Play recorded feeds through a job in arrival order, to rebuild or check its tables."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -31,7 +31,9 @@ def time_slices(rows: DataFrame, arrival: str, steps: int = STEPS) -> list[DataF
     return [rows.where(period) for period in (before[0] | F.col(arrival).isNull(), *periods)]
 
 
-def replay(start: Callable[..., list[StreamingQuery]], *feeds: Recording, steps: int = STEPS) -> None:
+def replay(
+    start: Callable[..., list[StreamingQuery]], *feeds: Recording, steps: int = STEPS
+) -> None:
     """Land the feeds period by period, resuming the job from its checkpoint after each delivery.
 
     ``start`` takes one stream per feed and returns queries that end when they have caught up.
@@ -41,4 +43,5 @@ def replay(start: Callable[..., list[StreamingQuery]], *feeds: Recording, steps:
     for deliveries in zip(*[time_slices(feed.rows, feed.arrival, steps) for feed in feeds]):
         for delivery, folder in zip(deliveries, folders):
             delivery.write.mode("append").parquet(folder)
-        await_all(start(*[read_feed(spark, folder, feed.schema) for feed, folder in zip(feeds, folders)]))
+        streams = [read_feed(spark, folder, feed.schema) for feed, folder in zip(feeds, folders)]
+        await_all(start(*streams))

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions import errors
@@ -14,6 +14,7 @@ from hazecast.models.pooled import Examples
 from hazecast.models.registry import ModelRegistry
 from hazecast.operators.features import FeatureSpec
 from hazecast.operators.hourly import add_up_totals, balance_sensors, sensor_hour_totals
+from hazecast.operators.lags import add_hourly_lag_features
 from hazecast.operators.training_table import join_weather, split_chronologically
 from hazecast.operators.weather import hourly_weather
 from hazecast.schemas import BY_SITE, CALENDAR_FIELDS, SITE_WEATHER, TARGET
@@ -23,7 +24,8 @@ from hazecast.sources.stored_table import by_period
 from hazecast.streaming.base import StreamJob
 
 _SPEC = FeatureSpec()
-_JOINED = ", ".join([SITE_WEATHER, f"{TARGET} double", *[f"{name} int" for name in CALENDAR_FIELDS]])
+_CALENDAR = ", ".join(f"{name} int" for name in CALENDAR_FIELDS)
+_JOINED = f"{SITE_WEATHER}, {TARGET} double, {_CALENDAR}"
 _EXAMPLE = ", ".join([_JOINED, *[f"{name} double" for name in _SPEC.history_names]])
 _LOG = (
     "batch bigint, first_hour timestamp, last_hour timestamp, n_rows bigint, model_version int, "
@@ -44,6 +46,12 @@ class RetrainPolicy:
     training_days: int = 365
     forest: ForestSettings = ForestSettings()
 
+    def is_due(self, n_rows: int, rmse: float | None, expected_rmse: float | None) -> bool:
+        """Whether a batch calls for a new model. Without a current one, no RMSE is expected."""
+        if n_rows < self.fewest_rows:
+            return False
+        return expected_rmse is None or rmse > self.tolerance * expected_rmse
+
 
 class RetrainingStream(StreamJob):
     """Scores each site-hour with the current model once its readings are in, and logs the error.
@@ -88,34 +96,40 @@ class RetrainingStream(StreamJob):
         )
         # The two tables that this batch reads are changed last, so it can be repeated at any point.
         if span["first"] is not None:
-            self._learn_from(totals.where(over), span["first"], span["last"], batch)
+            first, last = (F.timestamp_micros(F.lit(span[end])) for end in ("first", "last"))
+            self._learn_from(totals.where(over), first, last, batch)
         self._open.overwrite(totals.where(~over), batch=batch)
 
-    def _learn_from(self, totals: DataFrame, first_micros: int, last_micros: int, batch: int) -> None:
+    def _learn_from(self, totals: DataFrame, first: Column, last: Column, batch: int) -> None:
+        """Turn the finished hours from ``first`` to ``last`` into examples; review the model."""
         time = F.col("datetime")
-        first, last = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, last_micros))
-        weather = hourly_weather(self.read_weather().where((time >= first) & (time < add_hours(last, 1))))
+        reports = self.read_weather().where((time >= first) & (time < add_hours(last, 1)))
+        joined = join_weather(balance_sensors(totals, BY_SITE), hourly_weather(reports), BY_SITE)
         recent = self._recent.read()
-        joined = join_weather(balance_sensors(totals, BY_SITE), weather, BY_SITE).select(*recent.columns)
-        lagged = materialize(_SPEC.add_history(recent.unionByName(joined), BY_SITE))
+        hours = recent.unionByName(joined.select(*recent.columns))
+        lagged = materialize(add_hourly_lag_features(hours, _SPEC.history, BY_SITE))
 
-        self._examples.append(lagged.where(time >= first), batch)
+        fresh = lagged.where(time >= first)
+        self._examples.append(fresh, batch)
         if not self.log.has_batch(batch):
-            training = self._examples.read().where(time > add_hours(last, -24 * self.policy.training_days))
-            self.log.append(self._review(lagged.where(time >= first), training, batch), batch)
-        age = F.row_number().over(Window.partitionBy("location_id").orderBy(time.desc()))
-        self._recent.overwrite(lagged.withColumn("age", age).where(F.col("age") <= _SPEC.memory), batch=batch)
+            measured = self._measure(fresh, batch)
+            self.log.append(measured.withColumn("action", self._act(measured, last, batch)), batch)
 
-    def _review(self, fresh: DataFrame, training: DataFrame, batch: int) -> DataFrame:
-        """Measure the error on the ``fresh`` rows, retrain if it calls for that, and give the log row."""
-        entries = self.registry.entries()
-        promoted = [entry for entry in entries if entry["promoted"] and entry.get("batch") != batch]
-        serving = promoted[-1] if promoted else {}
+        age = F.row_number().over(Window.partitionBy("location_id").orderBy(time.desc()))
+        remembered = lagged.withColumn("age", age).where(F.col("age") <= _SPEC.memory)
+        self._recent.overwrite(remembered, batch=batch)
+
+    def _measure(self, fresh: DataFrame, batch: int) -> DataFrame:
+        """One row with the errors, on the ``fresh`` rows, of the model that served them."""
+        serving = {}
+        for entry in self.registry.entries():
+            if entry["promoted"] and entry.get("batch") != batch:
+                serving = entry
         if serving:
             scored = self.registry.load(serving["version"]).predict_from_history(fresh)
         else:
             scored = fresh.withColumn("prediction", F.lit(None).cast("double"))
-        row = materialize(
+        return materialize(
             scored.agg(
                 F.lit(batch).cast("bigint").alias("batch"),
                 F.min("datetime").alias("first_hour"),
@@ -128,10 +142,16 @@ class RetrainingStream(StreamJob):
             )
         )
 
-        n_rows, rmse = row.select("n_rows", "rmse").first()
-        due = n_rows >= self.policy.fewest_rows and (not serving or rmse > self.policy.tolerance * serving["rmse"])
-        outcome = next((entry["promoted"] for entry in entries if entry.get("batch") == batch), None)
-        if due and outcome is None:
-            examples = Examples.of(split_chronologically(training, tie_breaks=BY_SITE), _SPEC)
-            outcome = self.registry.retrain(examples, settings=self.policy.forest, batch=batch)
-        return row.withColumn("action", F.lit({None: "kept", True: "promoted", False: "rejected"}[outcome]))
+    def _act(self, measured: DataFrame, last: Column, batch: int) -> Column:
+        """Retrain if the errors call for it, unless an earlier attempt at this batch did."""
+        attempts = [entry for entry in self.registry.entries() if entry.get("batch") == batch]
+        if attempts:
+            promoted = attempts[0]["promoted"]
+        elif self.policy.is_due(*measured.select("n_rows", "rmse", "expected_rmse").first()):
+            since = add_hours(last, -24 * self.policy.training_days)
+            rows = self._examples.read().where(F.col("datetime") > since)
+            examples = Examples.of(split_chronologically(rows, tie_breaks=BY_SITE), _SPEC)
+            promoted = self.registry.retrain(examples, settings=self.policy.forest, batch=batch)
+        else:
+            return F.lit("kept")
+        return F.lit("promoted" if promoted else "rejected")

@@ -19,7 +19,8 @@ class LiveScoring(StreamJob):
         super().__init__(spark, location)
         self.forecaster = Forecaster.load(spark, model_uri)
         self._names = self.forecaster.spec.history_names
-        schema = "location_id bigint, datetime timestamp, " + ", ".join(f"{name} double" for name in self._names)
+        features = ", ".join(f"{name} double" for name in self._names)
+        schema = f"location_id bigint, datetime timestamp, {features}"
         self.predictions = self._table("predictions", f"{schema}, prediction double", by_period())
         self._within = self._table("history", schema, by_period())
         self._beyond = self._table("latest_history", schema)
@@ -35,7 +36,8 @@ class LiveScoring(StreamJob):
         values = []
         for column in spec.history:
             values += [F.lag(column, lag - 1).over(in_time) for lag in spec.lags]
-            values += [F.avg(column).over(in_time.rowsBetween(1 - size, 0)) for size in spec.windows]
+            frames = [in_time.rowsBetween(1 - size, 0) for size in spec.windows]
+            values += [F.avg(column).over(frame) for frame in frames]
         after_each_hour = materialize(
             hourly.select(
                 "location_id",
@@ -54,12 +56,13 @@ class LiveScoring(StreamJob):
         renamed = {name: f"last_{name}" for name in ("datetime", *self._names)}
         beyond = Lookup.of(self._beyond.read().withColumnsRenamed(renamed), BY_SITE)
         is_beyond = F.col("datetime") > F.col("last_datetime")
+        history = {
+            name: F.when(is_beyond, F.col(renamed[name])).otherwise(F.col(name))
+            for name in self._names
+        }
         lagged = (
             beyond.attach(reports, "left")
             .join(self._within.read(periods), ["location_id", "datetime"], "left")
-            .withColumns(
-                {name: F.when(is_beyond, F.col(renamed[name])).otherwise(F.col(name)) for name in self._names}
-            )
-            .withColumns(calendar_fields())
+            .withColumns(history | calendar_fields())
         )
         self.predictions.append(self.forecaster.predict_from_history(lagged), batch)

@@ -24,7 +24,9 @@ _AMOUNTS = {"n_readings": F.count, "value_sum": F.sum, "min_value": F.min, "max_
 _END_OF_FEED = 2**62
 
 
-def finished_hours(usable: DataFrame, keys: Sequence[str], grace_hours: int = GRACE_HOURS) -> DataFrame:
+def finished_hours(
+    usable: DataFrame, keys: Sequence[str], grace_hours: int = GRACE_HOURS
+) -> DataFrame:
     """Aggregate a stream's timely readings per ``keys`` and UTC hour, emitting each hour once.
 
     The stream must be in ``received_at`` order from batch to batch. The watermark follows that
@@ -34,10 +36,11 @@ def finished_hours(usable: DataFrame, keys: Sequence[str], grace_hours: int = GR
     """
     micros_left = micros_between("received_at", arrival_deadline("datetime", grace_hours)) + 1
     time_left = F.make_interval(secs=micros_left.cast("decimal(18, 0)") / 1_000_000)
+    until_deadline = F.session_window("received_at", time_left)
     return (
         usable.withWatermark("received_at", "0 seconds")
         .where(~is_late(grace_hours))
-        .groupBy(*keys, floor_hour("datetime").alias("datetime"), F.session_window("received_at", time_left))
+        .groupBy(*keys, floor_hour("datetime").alias("datetime"), until_deadline)
         .agg(*[aggregate("value").alias(name) for name, aggregate in _AMOUNTS.items()])
         .drop("session_window")
     )
@@ -69,17 +72,19 @@ class SensorHourStream(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.hours.has_batch(batch):
-            # A stateful batch must be read to its end even when repeated, or its state is not saved.
+            # A stateful batch saves its state only if it is read to its end, even when repeated.
             rows.write.format("noop").mode("append").save()
-        self.hours.append(rows.withColumn("mean_value", F.col("value_sum") / F.col("n_readings")), batch)
+        self.hours.append(rows.withColumn("mean_value", F.expr("value_sum / n_readings")), batch)
 
     def late_readings(self) -> DataFrame:
-        return self.spark.read.schema(schemas.READINGS).parquet(storage.literal_path(self._late_folder))
+        folder = storage.literal_path(self._late_folder)
+        return self.spark.read.schema(schemas.READINGS).parquet(folder)
 
     def close(self) -> None:
         """Publish the hours that are still open, once the feed has ended for good."""
         if self.hours.last_batch() in (NO_BATCH, _END_OF_FEED):
             return
-        state = self.spark.read.format("statestore").load(storage.child(self.location, "checkpoint"))
+        checkpoint = storage.child(self.location, "checkpoint")
+        state = self.spark.read.format("statestore").load(checkpoint)
         sessions = state.select("value.*").drop("session_window")
         self.process(sessions.toDF(*_KEYS, "datetime", *_AMOUNTS), _END_OF_FEED)

@@ -53,7 +53,8 @@ class SpikeAlerts(StreamJob):
         if not periods:
             return
         known = self._high_times.read(periods).withColumn("n_times", F.lit(0))
-        high = materialize(high.join(known, ["sensors_id", "datetime"], "left").fillna(1, "n_times"))
+        high = high.join(known, ["sensors_id", "datetime"], "left")
+        high = materialize(high.fillna({"n_times": 1}))
         # Readings of one hour always share a spike, so a sensor adds at most one piece per hour.
         instants = high.withColumns(dict.fromkeys(["started_at", "ended_at"], F.col("datetime")))
         pieces = _unite(instants.withColumn("spike", epoch_hour("datetime")))

@@ -23,7 +23,7 @@ _REMEMBER_FILES_FOR = "36500d"
 
 
 class UploadStream(StreamJob):
-    """Appends the rows of each new, complete CSV file to ``readings``, and its verdict to ``ledger``."""
+    """Appends each new, complete CSV file's rows to ``readings`` and its verdict to ``ledger``."""
 
     def __init__(self, spark: SparkSession, location: str, folder: str):
         super().__init__(spark, location)
@@ -43,7 +43,7 @@ class UploadStream(StreamJob):
         self.ledger.append(uploads.verdicts(), batch)
 
     def rejected(self) -> DataFrame:
-        """Every rejected file with its reason, including zero-byte ones, which give no batch a row."""
+        """Every rejected file with its reason, including zero-byte ones, which no batch sees."""
         empty = zero_byte_files(self.spark, self.folder).withColumn("status", F.lit(EMPTY))
         return rejected_files(self.ledger.read()).unionByName(empty)
 

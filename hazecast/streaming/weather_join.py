@@ -30,7 +30,9 @@ class WeatherJoin(StreamJob):
         self.pairs = self._table("pairs", _PAIR, by_period())
         self._waiting = self._table("waiting", f"is_reading boolean, {_PAIR}", by_period())
 
-    def join(self, readings: DataFrame, weather: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def join(
+        self, readings: DataFrame, weather: DataFrame, every: str | None = None
+    ) -> list[StreamingQuery]:
         """Run or resume the job on the two streams."""
         readings = usable_readings(readings, self.parameter, needs=["location_id", "datetime"])
         reports = weather.where(on_the_hour("datetime")).withColumns(finite_columns(MEASURES))

@@ -27,7 +27,9 @@ def as_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
     return _plain(result).to_pandas()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, atol: float = 1e-9):
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, atol: float = 1e-9
+):
     """Check names, types and rows. Only floating-point columns may differ, and only slightly."""
     actual, expected = _plain(actual), _plain(expected)
     assert actual.schema == expected.schema
@@ -37,7 +39,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         got, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert got.is_null().equals(wanted.is_null()), f"nulls differ in {field.name}"
-            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), 1e-9, atol, err_msg=field.name)
+            np.testing.assert_allclose(
+                got.to_numpy(), wanted.to_numpy(), 1e-9, atol, err_msg=field.name
+            )
         else:
             assert got.equals(wanted), f"values differ in {field.name}"
 

@@ -91,8 +91,12 @@ def test_ingestion_reports_and_replaces_its_output(spark, tree, tmp_path, caplog
 
 
 def test_without_a_pollutant_the_parameter_column_is_optional(spark, tmp_path):
-    files = {"a.csv": upload((1, 0, 2)), "b.csv": "sensors_id,datetime,value\n2,2024-01-01T00:00,4\n"}
-    assert tuples(ingest_uploads(spark, write_files(tmp_path, files), parameter="").series) == [(0, 3)]
+    files = {
+        "a.csv": upload((1, 0, 2)),
+        "b.csv": "sensors_id,datetime,value\n2,2024-01-01T00:00,4\n",
+    }
+    done = ingest_uploads(spark, write_files(tmp_path, files), parameter="")
+    assert tuples(done.series) == [(0, 3)]
 
 
 @pytest.mark.parametrize(
@@ -116,7 +120,9 @@ def test_saving_needs_a_folder_before_anything_is_read(spark, tmp_path):
         ingest_uploads(spark, str(tmp_path / "absent"))
 
 
-@pytest.mark.parametrize("location", [None, "", " ", "://x", "s3a:/bucket", "hdfs://", "nofs://a/b"])
+@pytest.mark.parametrize(
+    "location", [None, "", " ", "://x", "s3a:/bucket", "hdfs://", "nofs://a/b"]
+)
 def test_malformed_locations_are_refused(spark, location):
     with pytest.raises(ValueError, match="the input"):
         storage.qualify(spark, location, "input")
@@ -137,7 +143,8 @@ def test_every_archived_row_lands_once_also_after_a_stop(spark, tree, tmp_path):
 def test_weather_is_read_by_name_and_left_as_it_is(spark, tmp_path):
     lines = ["winddir,datetime,temperature", "NA,2024-01-01T01:30+01:00,2", "", "10,,NaN"]
     lines += ["5,2024-01-01T01:00"] * 2
-    folder = write_files(tmp_path, {"hourly.csv": "\r\n".join(lines), "old/hourly.csv": "datetime\nx"})
+    files = {"hourly.csv": "\r\n".join(lines), "old/hourly.csv": "datetime\nx"}
+    folder = write_files(tmp_path, files)
     expected = [(None, None, None, 10), (0.5, 2, None, None), *[(1, None, None, 5)] * 2]
     for location in (folder, f"file://{folder}/hourly.csv"):
         weather = read_weather_csv(spark, location)
@@ -168,7 +175,8 @@ def test_exported_rows_come_back_exactly(spark, tmp_path, rows):
 
 def test_objects_are_restored_byte_for_byte_and_only_inside_the_folder(spark, tmp_path):
     schema = "path string, content string"
-    restore_objects(frame(spark, schema, [("a b/c.gz", "é\r\n"), ("d/", "")]), str(tmp_path / "x y"))
+    objects = frame(spark, schema, [("a b/c.gz", "é\r\n"), ("d/", "")])
+    restore_objects(objects, str(tmp_path / "x y"))
     assert (tmp_path / "x y/a b/c.gz").read_bytes() == "é\r\n".encode()
     assert (tmp_path / "x y/d").is_dir()
     with pytest.raises(Exception, match="leaves its folder"):

@@ -13,7 +13,9 @@ from tests.helpers import INF, NAN, SITE_SERIES, frame, report, site_weather, tu
 
 def test_the_weather_join_is_exact_and_multiplies(spark):
     series = frame(spark, SITE_SERIES, [(1, 0, 9), (1, 1, 9)]).withColumn("source", F.lit("a"))
-    reports = site_weather(spark, report(1, 0, NAN), report(1, 0, 2), report(1, 1.5), report(1, None))
+    reports = site_weather(
+        spark, report(1, 0, NAN), report(1, 0, 2), report(1, 1.5), report(1, None)
+    )
     joined = join_weather(series, reports.withColumn("source", F.lit("b")), BY_SITE)
     shown = tuples(joined, "datetime", "temperature", "source_x", "source_y")
     assert shown == [(0, None, "a", "b"), (0, 2, "a", "b")]
@@ -64,7 +66,8 @@ def test_statistics_describe_the_filled_column(spark):
 
 
 def test_statistics_of_no_rows(spark):
-    assert tuples(scaling.fit_statistics(frame(spark, "x double", []), ["x"])) == [("x", 0, 0, 0, 0, 1)]
+    statistics = scaling.fit_statistics(frame(spark, "x double", []), ["x"])
+    assert tuples(statistics) == [("x", 0, 0, 0, 0, 1)]
 
 
 def test_a_stored_scaler_refuses_a_missing_measure(spark, tmp_path):
@@ -78,7 +81,9 @@ def test_a_stored_scaler_refuses_a_missing_measure(spark, tmp_path):
 def test_the_holdout_starts_without_history_and_teaches_nothing(spark):
     series = frame(spark, SITE_SERIES, [(1, hour, 10 * hour) for hour in range(6)] + [(2, 0, 5)])
     temperatures = [0, 2, 0, 2, 1001, None]
-    reports = site_weather(spark, *[report(1, *row) for row in enumerate(temperatures)], report(2, 0))
+    reports = site_weather(
+        spark, *[report(1, *row) for row in enumerate(temperatures)], report(2, 0)
+    )
     features = features_by_series(training_table(series, reports, BY_SITE), BY_SITE)
     assert tuples(features, "location_id", "label", "pm25_hourly_avg_lag1", "temperature") == [
         (1, 0, None, -1),
@@ -92,7 +97,9 @@ def test_the_holdout_starts_without_history_and_teaches_nothing(spark):
 
 
 def test_feature_names_follow_the_spec():
-    spec = FeatureSpec(["x"], lags=[2, -1], windows=[3], cyclical=["hour"], periods=[24], scaled=["y"])
+    spec = FeatureSpec(
+        ["x"], lags=[2, -1], windows=[3], cyclical=["hour"], periods=[24], scaled=["y"]
+    )
     assert spec.names == ["x_lag2", "x_lead1", "x_roll3", "hour_sin", "hour_cos", "y"]
     assert len(FeatureSpec().names) == 16
 

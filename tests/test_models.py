@@ -37,7 +37,8 @@ HOURS = 500
 def inputs(spark):
     """Two sites with a daily cycle, and a third with a single hour."""
     levels, reports = seasonal(HOURS, sites=(1, 2))
-    return frame(spark, SITE_SERIES, [*levels, (3, 450, 20)]), site_weather(spark, *reports, report(3, 450))
+    series = frame(spark, SITE_SERIES, [*levels, (3, 450, 20)])
+    return series, site_weather(spark, *reports, report(3, 450))
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +100,8 @@ def test_another_target_changes_only_the_label(site_table):
     table = site_table.where("location_id = 1")
     model, holdout = train_on_table(table, "windspeed", settings=SMALL_FOREST)
     assert model.spec.history == [TARGET]
-    assert tuples(model.predict(holdout), "datetime", "label") == tuples(holdout, "datetime", "windspeed")
+    labels = tuples(model.predict(holdout), "datetime", "label")
+    assert labels == tuples(holdout, "datetime", "windspeed")
 
 
 def test_an_empty_training_set_fails_clearly(site_table):
@@ -136,7 +138,9 @@ def test_explanations_start_from_one_baseline(forecaster, examples):
 def test_tuning_refits_the_best_setting(examples):
     scores, model = pooled.tune(examples, depths=(1, 4), leaf_sizes=(1, 300), settings=SMALL_FOREST)
     assert scores.count() == 4
-    chosen = tuples(scores.where("chosen"), "max_depth", "min_leaf_rows", "fit_rows", "validation_rows")
+    chosen = tuples(
+        scores.where("chosen"), "max_depth", "min_leaf_rows", "fit_rows", "validation_rows"
+    )
     assert chosen == [(4, 1, 640, 160)]
     assert model.forest.getMaxDepth() == 4
     assert model.mean_label == pytest.approx(as_pandas(examples.train)["label"].mean())
@@ -192,14 +196,18 @@ def test_every_site_gets_its_own_forest(spark, any_limits, site_table, tmp_path)
 
 def test_a_recursive_forecast_equals_scoring_its_own_history(spark, forecaster, examples, inputs):
     last = HOURS - 1
-    issues = [forecast(1, issued, last + 2, windspeed=issued - last + 9) for issued in (last - 6, last, last + 1)]
-    ahead = outlook.forecast_recursively(forecaster, examples.rows, forecasts(spark, *issues), horizons=8)
+    issues = [forecast(1, last + age, last + 2, windspeed=9 + age) for age in (-6, 0, 1)]
+    ahead = outlook.forecast_recursively(
+        forecaster, examples.rows, forecasts(spark, *issues), horizons=8
+    )
     assert ahead.count() == 3 * 8
     known = tuples(ahead.where("issued_at IS NOT NULL"), "location_id", "horizon", "issued_at")
     assert known == [(1, 2, last)]
 
     predicted = tuples(ahead, "location_id", "datetime")
-    no_weather = [(site, hour, *[None] * 5) for site, hour in predicted if (site, hour) != (1, last + 2)]
+    no_weather = [
+        (site, hour, *[None] * 5) for site, hour in predicted if (site, hour) != (1, last + 2)
+    ]
     levels, weather = inputs
     extended = training_table(
         levels.union(ahead.select("location_id", "datetime", "prediction")),
@@ -213,10 +221,11 @@ def test_a_recursive_forecast_equals_scoring_its_own_history(spark, forecaster,
 
 def test_streamed_predictions_equal_those_in_batch(spark, forecaster, examples, inputs, tmp_path):
     levels, weather = inputs
-    extra = [report(1, -5), report(1, 9000), report(1, 9000), report(9, 0), report(1, 0.5), report(1, None)]
+    extra = [report(9, 0), *[report(1, hour) for hour in (-5, 9000, 9000, 0.5, None)]]
     job = LiveScoring(spark, str(tmp_path / "job"), forecaster.save(spark, str(tmp_path / "model")))
     job.store_history(levels)
-    replay(job.start, Recording(weather.union(site_weather(spark, *extra)), "datetime", SITE_WEATHER))
+    reports = weather.union(site_weather(spark, *extra))
+    replay(job.start, Recording(reports, "datetime", SITE_WEATHER))
 
     streamed, keys = job.predictions.read(), ["location_id", "datetime"]
     in_batch = forecaster.predict_from_history(examples.rows).select(*streamed.columns)
@@ -227,7 +236,8 @@ def test_streamed_predictions_equal_those_in_batch(spark, forecaster, examples,
 
 
 def test_forecasts_that_straddle_the_cut_are_left_out(spark):
-    times = [(0, 1), (0, 2), (0, 9), (0, 10), (0, 11), (5, 9), (5, 10), (10, 11), (10, 12), (12, 13)]
+    issues = {0: (1, 2, 9, 10, 11), 5: (9, 10), 10: (11, 12), 12: (13,)}
+    times = [(issued, hour) for issued, hours in issues.items() for hour in hours]
     split = outlook.split_by_issue(frame(spark, "issued_at timestamp, datetime timestamp", times))
     assert tuples(split) == [
         *[(issued, hour, "train") for issued, hour in [(0, 1), (0, 2), (0, 9), (5, 9)]],
@@ -246,7 +256,8 @@ def test_warnings_are_counted_on_the_rows_that_all_forecasts_cover(spark):
 
 def test_smoothing_equals_a_plain_loop(spark):
     noise = np.random.default_rng(10)
-    sites = {1: noise.normal(size=60).cumsum() + noise.normal(size=60), 2: np.full(5, 0.3), 3: np.ones(4)}
+    wandering = noise.normal(size=60).cumsum() + noise.normal(size=60)
+    sites = {1: wandering, 2: np.full(5, 0.3), 3: np.ones(4)}
 
     def fit(values, alpha):
         level, misses = values[0], []
@@ -260,16 +271,20 @@ def test_smoothing_equals_a_plain_loop(spark):
         fits = [fit(values, alpha) for alpha in baselines.SMOOTHING_WEIGHTS]
         return min(fits, key=lambda fit: round(fit[1], 9))
 
-    levels = [(site, 3 * i, value) for site, values in sites.items() for i, value in enumerate(values)]
+    levels = [
+        (site, 3 * i, value) for site, values in sites.items() for i, value in enumerate(values)
+    ]
     found = tuples(baselines.fit_smoothing(frame(spark, SITE_SERIES, levels[::-1])))
-    np.testing.assert_allclose(found, [(site, len(sites[site]), *best(sites[site])) for site in (1, 2)], atol=1e-6)
+    expected = [(site, len(sites[site]), *best(sites[site])) for site in (1, 2)]
+    np.testing.assert_allclose(found, expected, atol=1e-6)
 
 
 def test_ridge_equals_penalized_least_squares(spark):
     x = np.random.default_rng(11).normal(size=(80, 2)) * [0.1, 30] + 5
     y = x @ [2, -0.1] + 3
     schema = "a double, b double, flat double, label double"
-    rows = frame(spark, schema, [(*point, 0.7, label) for point, label in zip(x, y)] + [(None, 1, 1, 99)])
+    complete = [(*point, 0.7, label) for point, label in zip(x, y)]
+    rows = frame(spark, schema, [*complete, (None, 1, 1, 99)])
     design = np.vstack([np.column_stack([x, np.ones(80)]), np.sqrt(0.01 * 80) * np.eye(2, 3)])
     a, b, intercept = np.linalg.lstsq(design, np.append(y, [0, 0]))[0].round(6)
     found = tuples(baselines.fit_ridge(rows, ["a", "b", "flat"]))

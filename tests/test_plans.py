@@ -21,7 +21,8 @@ WITH_SQL = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
     for module in (series, weather, features, files, merges, reports, forecasts, streams)
     for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
+    if getattr(query, "__module__", None) == module.__name__
+    and hasattr(module, f"{name.upper()}_SQL")
 ]
 
 
@@ -47,7 +48,8 @@ def test_query_equals_its_sql(spark, data_dir, query, statement):
 
 def test_the_series_scans_only_what_it_needs(spark, data_dir, capsys):
     plan = plan_of(series.combine_sensors(spark, data_dir), capsys)
-    assert "ReadSchema: struct<sensors_id:bigint,datetime:timestamp,parameter:string,value:double>" in plan
+    columns = "sensors_id:bigint,datetime:timestamp,parameter:string,value:double"
+    assert f"ReadSchema: struct<{columns}>" in plan
     assert "EqualTo(parameter,pm25)" in plan
     assert "LessThan(value,Infinity)" in plan
 
@@ -113,7 +115,8 @@ def test_the_forest_beats_the_training_mean(spark, data_dir, sql, query, matrix,
 
 def test_site_forests_beat_each_sites_training_mean(spark, data_dir, sql):
     rows = sql(features.SITE_FEATURE_MATRIX_SQL)
-    train = rows.query("split == 'train'").groupby("location_id")["label"].agg(["min", "mean", "max"])
+    labels = rows.query("split == 'train'").groupby("location_id")["label"]
+    train = labels.agg(["min", "mean", "max"])
     found = as_pandas(forecasts.site_forests(spark, data_dir)).join(train, "location_id")
     assert len(found) == (rows["split"] == "holdout").sum()
     assert (found["prediction"].between(found["min"], found["max"]) == found["mean"].notna()).all()

@@ -24,7 +24,8 @@ def test_stuck_periods_equal_a_plain_loop(spark):
         hours = [hour for hour, _ in run]
         if len(hours) >= 6:
             expected.append((hours[0], hours[-1], len(hours), value))
-    found = find_stuck_periods(readings(spark, *[reading(1, *point) for point in enumerate(values)]))
+    rows = [reading(1, hour, value) for hour, value in enumerate(values)]
+    found = find_stuck_periods(readings(spark, *rows))
     assert tuples(found, "first_hour", "last_hour", "n_hours", "value") == expected
 
 
@@ -46,4 +47,5 @@ def test_drift_is_told_from_an_offset_and_from_a_shared_trend(spark, any_limits)
 
 def test_a_single_shared_hour_has_no_trend(spark):
     found = measure_drift(frame(spark, SENSOR_HOURS, [(1, 0, 5), (2, 0, 3)]), fewest_hours=1)
-    assert tuples(found) == [(1, 1, 2, None, None, None, False), (2, 1, -2, None, None, None, False)]
+    no_trend = (None, None, None, False)
+    assert tuples(found) == [(1, 1, 2, *no_trend), (2, 1, -2, *no_trend)]

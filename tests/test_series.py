@@ -13,7 +13,7 @@ def network(spark):
     return readings(
         spark,
         *[reading(1, hour, value) for hour, value in [(0, 10), (0.5, 20), (1, 30), (1.5, 1000)]],
-        *[reading(2, hour, value, site=2) for hour, value in [(0, 40), (1, 40), (2, NAN), (2, INF)]],
+        *[reading(2, *point, site=2) for point in [(0, 40), (1, 40), (2, NAN), (2, INF)]],
         reading(3, 3, -7, site=None),
         reading(None, 0, 5),
         reading(4, 0, 5, parameter="PM25"),
@@ -130,11 +130,15 @@ def test_feed_quality_tells_repeats_from_conflicts(spark):
         *[reading(1, 1, -1), reading(1, 1, 2), reading(1, 1, 3, parameter="no2")],
         *[reading(None, None, 1, site=None), reading(None, None, 2)],
     )
-    assert tuples(feed_quality(rows)) == [(None, 2, 2, 1, 0, 0, 0, 0, 0), (1, 6, 0, 0, 1, 1, 1, 3, 1)]
+    assert tuples(feed_quality(rows)) == [
+        (None, 2, 2, 1, 0, 0, 0, 0, 0),
+        (1, 6, 0, 0, 1, 1, 1, 3, 1),
+    ]
 
 
 def test_offsets_recover_a_constant_bias(spark, any_limits):
-    rows = [(sensor, hour, 10 + hour + bias) for sensor, bias in [(1, -2), (2, 2)] for hour in range(30)]
+    biases = {1: -2, 2: 2}
+    rows = [(sensor, hour, 10 + hour + biases[sensor]) for sensor in biases for hour in range(30)]
     schema = "sensors_id bigint, datetime timestamp, pm25_hourly double"
     offsets = calibration.estimate_offsets(frame(spark, schema, [*rows, (3, 99, 50)]), passes=2)
     assert tuples(offsets) == [(1, 30, -2, 0), (2, 30, 2, 0), (3, 1, 0, 0)]
@@ -147,9 +151,14 @@ def test_sigma_clipping_equals_a_plain_loop(spark, max_passes):
     expected = []
     for sensor, values in sensors.items():
         kept, passes = np.array(values), 0
-        while passes < max_passes and (far := abs(kept - kept.mean()) > 4 * kept.std() + 1e-6).any():
+        while passes < max_passes:
+            far = abs(kept - kept.mean()) > 4 * kept.std() + 1e-6
+            if not far.any():
+                break
             kept, passes = kept[~far], passes + 1
-        expected.append((sensor, len(values), len(kept), passes, kept.min(), kept.max(), kept.mean()))
+        expected.append(
+            (sensor, len(values), len(kept), passes, kept.min(), kept.max(), kept.mean())
+        )
 
     rows = [reading(sensor, 0, value) for sensor, values in sensors.items() for value in values]
     clipped = calibration.sigma_clip(readings(spark, *rows), max_passes=max_passes)

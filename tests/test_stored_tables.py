@@ -96,7 +96,11 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 def test_the_latest_delivery_wins_in_any_batch_order(spark, tmp_path, order):
     batches = [
         [reading(1, 0, 5), reading(1, 1, 5), reading(1, 2, 5, units="µg"), reading(None, 0, 1)],
-        [reading(1, 0, NAN, received=900), reading(1, 1, 6, site=None), reading(1, 2, 5, units="ug")],
+        [
+            reading(1, 0, NAN, received=900),
+            reading(1, 1, 6, site=None),
+            reading(1, 2, 5, units="ug"),
+        ],
     ]
     stored = LatestReadings(spark, str(tmp_path))
     with stopped_at_commit(2):
@@ -114,7 +118,9 @@ def test_the_latest_delivery_wins_in_any_batch_order(spark, tmp_path, order):
 def test_a_newer_issue_replaces_whole_rows(spark, tmp_path):
     stored = LatestForecasts(spark, str(tmp_path))
     stored.merge(forecasts(spark, *[forecast(1, 6, 10, temperature=NAN)] * 2))
-    stored.merge(forecasts(spark, forecast(1, 0, 10, temperature=3), forecast(1, 0, 11, temperature=4)))
+    stored.merge(
+        forecasts(spark, forecast(1, 0, 10, temperature=3), forecast(1, 0, 11, temperature=4))
+    )
     shown = tuples(stored.table.read(), "datetime", "issued_at", "temperature")
     assert shown == [(10, 6, None), (11, 0, 4)]
 
@@ -154,7 +160,10 @@ def test_new_uploads_add_change_and_remove_hours_without_rereading(spark, tmp_pa
         job.refresh(folder)
         assert tuples(job.series.read()) == from_scratch == [(1, 5), (2, 8), (900, 1)]
     rejected = job.ledger.read().where("status <> 'accepted'")
-    assert tuples(rejected, "path", "status") == [("page.csv", "no_parameter"), ("zero.csv", "empty")]
+    assert tuples(rejected, "path", "status") == [
+        ("page.csv", "no_parameter"),
+        ("zero.csv", "empty"),
+    ]
 
 
 @pytest.mark.parametrize("commit", [1, 2, 3, 4])

@@ -65,7 +65,8 @@ def place(tmp_path):
 @pytest.fixture(scope="module")
 def cutoffs(spark, tmp_path_factory):
     """Sensor 1 is cut off at 100, and the others have no cutoff."""
-    return FixedCutoffs.fit(readings(spark, reading(1, 0, 100)), str(tmp_path_factory.mktemp("cut")))
+    location = str(tmp_path_factory.mktemp("cut"))
+    return FixedCutoffs.fit(readings(spark, reading(1, 0, 100)), location)
 
 
 @pytest.mark.parametrize("hours", [[0, 1, 1, 5, 9, None], [4, 4], [None], []])
@@ -105,7 +106,10 @@ def test_an_hour_is_published_once_after_its_grace_period(spark, feed, place):
 
     for _ in range(2):
         job.close()
-    assert tuples(job.hours.read())[1:] == [(1, "pm25", 3, 1, 6, 6, 6), (2, "pm25", 500, 1, 1, 1, 1)]
+    assert tuples(job.hours.read())[1:] == [
+        (1, "pm25", 3, 1, 6, 6, 6),
+        (2, "pm25", 500, 1, 1, 1, 1),
+    ]
     with pytest.raises(ValueError, match="closed"):
         job.start(feed.stream)
 
@@ -113,7 +117,8 @@ def test_an_hour_is_published_once_after_its_grace_period(spark, feed, place):
 def test_resends_are_removed_and_corrections_pass(spark, feed, place):
     job = DistinctReadings(spark, place)
     feed.run(job, reading(1, 0, 5, received=2), reading(1, 0, 5, received=1), reading(1, 0, NAN))
-    feed.run(job, reading(1, 0, 5, site=2, received=9000), reading(1, 0, 6, received=9000), stop_at=1)
+    resend, correction = reading(1, 0, 5, site=2, received=9000), reading(1, 0, 6, received=9000)
+    feed.run(job, resend, correction, stop_at=1)
     assert tuples(job.readings.read(), "value", "first_received") == [(5, 1), (6, 9000)]
 
 
@@ -157,7 +162,9 @@ def test_each_upload_is_appended_once(spark, place, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": upload((1, 0, 2)), "zero.csv": ""})
     job = UploadStream(spark, place, folder)
     await_all(job.watch())
-    write_files(tmp_path / "in", {"x/y/a (copy).csv": upload((1, 0, 2)), "cut.csv": 'parameter\n"pm'})
+    # The second upload is made up to look as if it had been cut off inside a quote.
+    later = {"x/y/a (copy).csv": upload((1, 0, 2)), "cut.csv": 'parameter\n"pm'}
+    write_files(tmp_path / "in", later)
     with stopped_at_commit(2):
         await_all(job.watch())
     await_all(job.watch())
@@ -174,7 +181,8 @@ def test_a_running_stream_switches_models_when_the_air_changes(spark, feed, plac
     (query,) = job.start(feed.stream, every="100 milliseconds")
     try:
         for start, rise in [(0, 0), (200, 0), (400, 40), (600, 40)]:
-            feed.land(*[reading(2, hour, level + rise) for _, hour, level in levels[start : start + 200]])
+            delivery = levels[start : start + 200]
+            feed.land(*[reading(2, hour, level + rise) for _, hour, level in delivery])
             query.processAllAvailable()
     finally:
         query.stop()
@@ -195,7 +203,8 @@ def test_a_running_stream_switches_models_when_the_air_changes(spark, feed, plac
 def test_a_repeated_batch_trains_only_one_model(spark, feed, place, cutoffs, commit):
     levels, reports = seasonal(120)
     weather = site_weather(spark, *reports)
-    job = RetrainingStream(spark, place, cutoffs, lambda: weather, RetrainPolicy(forest=SMALL_FOREST))
+    policy = RetrainPolicy(forest=SMALL_FOREST)
+    job = RetrainingStream(spark, place, cutoffs, lambda: weather, policy)
     feed.run(job, *[reading(2, hour, level) for _, hour, level in levels], stop_at=commit)
     assert tuples(job.log.read(), "n_rows", "model_version", "action") == [(116, None, "promoted")]
     assert len(job.registry.entries()) == 1

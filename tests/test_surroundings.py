@@ -10,7 +10,8 @@ PLACES = "location_id bigint, lat double, lon double"
 
 
 def test_hours_are_sorted_into_wind_sectors(spark):
-    levels = frame(spark, SITE_SERIES, [(1, *point) for point in enumerate([40, 20, 6, 10, 99, 99])])
+    points = enumerate([40, 20, 6, 10, 99, 99])
+    levels = frame(spark, SITE_SERIES, [(1, hour, level) for hour, level in points])
     weather = site_weather(
         spark,
         *[report(1, 0, winddir=direction) for direction in (350, 10, 10)],
@@ -30,7 +31,9 @@ def test_neighbour_means_equal_a_search_of_all_sites(spark, any_limits):
     noise = random.Random(13)
     places = {site: (noise.uniform(-0.3, 0.3), noise.uniform(-0.3, 0.3)) for site in range(25)}
     places |= dict.fromkeys(range(25, 40), (0.01, 0.01))
-    levels = [(site, hour, noise.random()) for site in places for hour in (0, 1) if site % 7 != hour]
+    levels = [
+        (site, hour, noise.random()) for site in places for hour in (0, 1) if site % 7 != hour
+    ]
 
     def near(site, other):
         cells = zip(places[site], places[other])
@@ -38,7 +41,8 @@ def test_neighbour_means_equal_a_search_of_all_sites(spark, any_limits):
 
     expected = []
     for site, hour, _ in levels:
-        around = [x for other, when, x in levels if when == hour and other != site and near(site, other)]
+        others = {other: level for other, when, level in levels if when == hour and other != site}
+        around = [level for other, level in others.items() if near(site, other)]
         expected.append((site, hour, len(around), round(np.mean(around), 6) if around else None))
     register = frame(spark, PLACES, [(site, *place) for site, place in places.items()])
     found = compare_with_neighbours(frame(spark, SITE_SERIES, levels), register)

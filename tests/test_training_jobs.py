@@ -16,9 +16,12 @@ from tests.helpers import SMALL_FOREST, at, seasonal, tuples, upload, write_file
 def files(tmp_path_factory):
     levels, reports = seasonal(300)
     lines = [",".join(["datetime", *MEASURES])]
-    lines += [",".join([f"{at(hour):%Y-%m-%dT%H:%M}", *map(str, rest)]) for _, hour, *rest in reports]
+    lines += [
+        ",".join([f"{at(hour):%Y-%m-%dT%H:%M}", *map(str, rest)]) for _, hour, *rest in reports
+    ]
+    uploads = {"1/a.csv": upload(*levels), "b.csv": "<html>"}
     return (
-        write_files(tmp_path_factory.mktemp("uploads"), {"1/a.csv": upload(*levels), "b.csv": "<html>"}),
+        write_files(tmp_path_factory.mktemp("uploads"), uploads),
         write_files(tmp_path_factory.mktemp("weather"), {"hourly.csv": "\n".join(lines)}),
     )
 
@@ -38,7 +41,8 @@ def test_a_new_model_replaces_the_old_and_leaves_other_files_alone(spark, files,
     output = write_files(tmp_path, {"keep.txt": "unrelated"})
     train_from_files(spark, *files, output, "windspeed", SMALL_FOREST)
     run = train_from_files(spark, *files, output, settings=SMALL_FOREST)
-    before, after = (model.predict(run.table) for model in (run.forecaster, Forecaster.load(spark, output)))
+    before = run.forecaster.predict(run.table)
+    after = Forecaster.load(spark, output).predict(run.table)
     assert tuples(after, "position", "prediction") == tuples(before, "position", "prediction")
     assert tuples(run.ingestion.rejected) == [("b.csv", "no_parameter")]
     assert (tmp_path / "keep.txt").read_text() == "unrelated"
@@ -79,12 +83,22 @@ def test_a_bad_output_is_refused_before_the_inputs_are_opened(spark):
 
 def test_train_and_evaluate_from_the_command_line(command, files, tmp_path):
     inputs = ["--readings", files[0], "--weather", files[1], "--output", tmp_path]
-    model, holdout = re.findall(r"file:\S+", command("train", *inputs, "--trees", 3, "--export-holdout"))
+    printed = command("train", *inputs, "--trees", 3, "--export-holdout")
+    model, holdout = re.findall(r"file:\S+", printed)
     report = command("evaluate", "--model", model, "--holdout", holdout)
-    assert re.fullmatch(r"MSE \d+\.\d{3}, RMSE \d+\.\d{3}, MAE \d+\.\d{3}, R2 -?\d\.\d{3}\n", report)
+    assert re.fullmatch(
+        r"MSE \d+\.\d{3}, RMSE \d+\.\d{3}, MAE \d+\.\d{3}, R2 -?\d\.\d{3}\n", report
+    )
 
 
 @pytest.mark.parametrize("name", ["audit", "ingest", "refresh", "archive"])
 def test_file_commands_say_where_they_wrote(command, files, tmp_path, name):
     assert str(tmp_path) in command(name, "--readings", files[0], "--output", tmp_path)
     assert list(tmp_path.rglob("part-*"))
+
+
+def test_a_ready_made_query_runs_from_the_command_line(spark, command, data_dir, tmp_path):
+    printed = command("query", "weather_fit_statistics", "--data", data_dir, "--output", tmp_path)
+    assert spark.read.parquet(printed.split()[-1]).count() == 4
+    with pytest.raises(SystemExit):
+        command("query", "no_such_query", "--data", data_dir, "--output", tmp_path)

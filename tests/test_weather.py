@@ -5,19 +5,28 @@ from tests.helpers import NAN, SITE_SERIES, forecast, forecasts, frame, report,
 def test_reports_reduce_to_hours_with_a_circular_mean(spark):
     reports = site_weather(
         spark,
-        *[report(1, 0, 2, winddir=350), report(1, 0, 2, winddir=350), report(1, 0.5, 4, winddir=10)],
-        *[report(1, 1, NAN, winddir=90), report(1, 1, None, winddir=90), report(1, 1, None, winddir=270)],
+        *[report(1, 0, 2, winddir=350)] * 2,
+        report(1, 0.5, 4, winddir=10),
+        report(1, 1, NAN, winddir=90),
+        report(1, 1, None, winddir=90),
+        report(1, 1, None, winddir=270),
         *[report(1, 2, winddir=360), report(1, None)],
     )
-    hours = tuples(weather.hourly_weather(reports), "datetime", "n_reports", "temperature", "winddir")
+    hours = tuples(
+        weather.hourly_weather(reports), "datetime", "n_reports", "temperature", "winddir"
+    )
     assert hours == [(0, 2, 3, 0), (1, 2, None, None), (2, 1, 1, 0)]
 
 
 def test_latest_weather_is_one_whole_report_within_three_hours(spark):
-    series = frame(spark, SITE_SERIES, [(1, hour, 9) for hour in (0, 1, 4, 5, 11, 13, 14)] + [(2, 1, 9)])
+    series = frame(
+        spark, SITE_SERIES, [(1, hour, 9) for hour in (0, 1, 4, 5, 11, 13, 14)] + [(2, 1, 9)]
+    )
     reports = site_weather(
         spark,
-        *[report(1, 1, NAN, humidity=99), report(1, 1, 5, humidity=None), report(1, 1, 4, humidity=80)],
+        report(1, 1, NAN, humidity=99),
+        report(1, 1, 5, humidity=None),
+        report(1, 1, 4, humidity=80),
         *[report(1, 10.25, 9), report(1, 10.5, 7), report(1, None)],
     )
     joined = weather.join_latest_weather(series, reports)
@@ -59,7 +68,9 @@ def test_forecast_errors_count_a_copied_forecast_once(spark):
 def test_a_forecast_knows_only_hours_that_had_ended(spark):
     series = frame(spark, SITE_SERIES, [(1, hour, hour) for hour in (0, 1, 23, 24, 100)])
     issues = [forecast(1, issued, 100) for issued in (0.5, 24, 24, 24.5, 90, 100)]
-    paired = weather.pair_forecasts_with_outcomes(forecasts(spark, *issues, forecast(1, 24, 99)), series)
+    paired = weather.pair_forecasts_with_outcomes(
+        forecasts(spark, *issues, forecast(1, 24, 99)), series
+    )
     assert tuples(paired, "issued_at", "lead_hours", "last_hour", "last_pm25", "past_day_mean") == [
         (0.5, 99, None, None, None),
         (24, 76, 23, 23, 8),
