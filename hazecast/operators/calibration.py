@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.operators.lookup import Lookup, total_bytes
-from hazecast.session import materialize, materialize_with, stage
+from hazecast.operators.lookup import Lookup
+from hazecast.session import materialize, stage
 
 # Widens the kept range a little, so that a constant sensor loses nothing to rounding.
 _SLACK = 1e-6
@@ -87,20 +87,16 @@ def sigma_clip(
             F.stddev_pop("value").alias("spread"),
         )
         goes_on = drops & F.lit(done < max_passes)
-        groups, measured = materialize_with(
-            groups,
-            size=total_bytes(groups),
-            rows=F.sum("n_kept"),
-            open_rows=F.sum(F.when(goes_on, F.col("n_kept"))),
+        groups, measured = Lookup.with_totals(
+            groups, keys, rows=F.sum("n_kept"), open_rows=F.sum(F.when(goes_on, F.col("n_kept")))
         )
-        finished.append(groups.where(~goes_on).drop("spread"))
+        finished.append(groups.table.where(~goes_on).drop("spread"))
         if not measured["open_rows"]:
             break
 
-        bounds = groups.where(goes_on).withColumns({"low": low, "high": high})
         kept = (
-            Lookup(bounds, tuple(keys), measured["size"])
-            .select("n_values", "low", "high")
+            groups.where(goes_on)
+            .select("n_values", low.alias("low"), high.alias("high"))
             .attach(values)
             .where(F.col("value").between(F.col("low"), F.col("high")))
             .drop("low", "high")

@@ -1,13 +1,19 @@
-"""Attach a one-row-per-key table, such as fitted statistics, to a large and skewed table."""
+"""Joins that stay balanced when one key holds a large share of the rows.
 
+Adaptive execution splits a skewed join only in some plans, and judges by compressed bytes, in which
+a flood of equal rows hardly shows. These joins go by measured sizes and row counts instead.
+"""
+
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from hazecast.session import broadcast_bytes, materialize, materialize_with, task_rows
+from hazecast.session import broadcast_bytes, materialize_with, task_rows
 
 # A key that isn't among this many most frequent ones holds under 1/10,000 of the rows, which an
 # ordinary shuffle balances.
@@ -15,33 +21,39 @@ _SALTED_KEYS = 10_000
 _MOST_SALTS = 4096
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures the size of ``rows``, variable-length values included."""
-    sizes = [f"{16 + 8 * len(rows.columns)}L"]
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            raise ValueError(f"cannot measure the nested column {field.name}")
-    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
-
-
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key, and a measured bound on its size."""
+    """A table with at most one row per key, and what has been measured about it.
+
+    A table that was not measured has no size bound, and is never broadcast.
+    """
 
     table: DataFrame
-    keys: tuple[str, ...]
-    size_bytes: int
+    keys: Sequence[str]
+    size_bytes: float = math.inf
+    has_null_keys: bool = True
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute ``table`` once and measure it."""
-        stored, measured = materialize_with(table, size=total_bytes(table))
-        return cls(stored, tuple(keys), measured["size"])
+        return cls.with_totals(table, keys)[0]
+
+    @classmethod
+    def with_totals(
+        cls, table: DataFrame, keys: Sequence[str], /, **aggregates: Column
+    ) -> tuple["Lookup", dict[str, Any]]:
+        """Like :meth:`of`, and evaluate ``aggregates`` over the table in the same job."""
+        lacks_key = " OR ".join(f"`{key}` IS NULL" for key in keys)
+        stored, found = materialize_with(
+            table,
+            _size=_total_bytes(table),
+            _null_keys=F.expr(f"count_if({lacks_key})"),
+            **aggregates,
+        )
+        return cls(stored, keys, found["_size"], found["_null_keys"] > 0), found
 
-    def select(self, *columns: str) -> "Lookup":
-        """Keep only the keys and ``columns``."""
+    def select(self, *columns: Column | str) -> "Lookup":
+        """Keep only the keys and ``columns``, which must be no wider than those they replace."""
         return replace(self, table=self.table.select(*self.keys, *columns))
 
     def where(self, condition: Column | str) -> "Lookup":
@@ -53,38 +65,65 @@ class Lookup:
         A table within the broadcast limit is broadcast, so ``rows`` is not shuffled at all. A
         larger one takes a shuffle join in which frequent keys are spread over many tasks.
         """
-        table, keys = self.table, list(self.keys)
         if self.size_bytes <= broadcast_bytes(rows.sparkSession):
-            table = F.broadcast(table)
-        else:
-            rows, table = self._salted(rows)
-            keys.append("_salt")
-        return _join_null_safe(rows, table, keys, how).drop("_salt")
-
-    def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        shares = F.ceil(F.count("*") / task_rows(rows.sparkSession))
-        frequent = materialize(
-            rows.groupBy(*self.keys)
+            return _join(rows, F.broadcast(self.table), self.keys, how, self.has_null_keys)
+        rows, table = FrequentKeys(rows, self.keys).salt(rows, self.table, "_salt")
+        return _join(rows, table, [*self.keys, "_salt"], how, self.has_null_keys).drop("_salt")
+
+
+class FrequentKeys:
+    """The keys that have more ``rows`` than one task should get, and the shares that each needs."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        shares = F.least(F.ceil(F.count("*") / task_rows(rows.sparkSession)), F.lit(_MOST_SALTS))
+        frequent = (
+            rows.groupBy(*keys)
             .agg(shares.alias("_shares"))
-            .where(F.col("_shares") > 1)
+            .where("_shares > 1")
             .orderBy(F.desc("_shares"))
             .limit(_SALTED_KEYS)
         )
-        salts = F.least(F.coalesce("_shares", F.lit(1)), F.lit(_MOST_SALTS))
+        self._keys = keys
+        self._shares, found = materialize_with(frequent, keys=F.count("*"))
+        self._any = found["keys"] > 0
+
+    def salt(self, split: DataFrame, copied: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Give two sides of a join the further key ``name``, which leaves their matches the same.
 
-        def salt(side: DataFrame, value: Column) -> DataFrame:
-            marked = _join_null_safe(side, F.broadcast(frequent), self.keys, "left")
-            return marked.withColumn("_salt", value).drop("_shares")
+        A frequent key's rows in ``split`` are divided into shares, and its rows in ``copied`` are
+        repeated for every share.
+        """
+        if not self._any:
+            return split.withColumn(name, F.lit(0)), copied.withColumn(name, F.lit(0))
+
+        def salted(side: DataFrame, value: str) -> DataFrame:
+            marked = _join(side, F.broadcast(self._shares), self._keys, "left", null_safe=True)
+            return marked.fillna({"_shares": 1}).withColumn(name, F.expr(value)).drop("_shares")
 
         # Unlike a hash of the row, the input partition separates exact copies. Unlike a random
         # number, it is the same when a lost task is run again.
         return (
-            salt(rows, F.pmod(F.spark_partition_id(), salts)),
-            salt(self.table, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))),
+            salted(split, "pmod(spark_partition_id(), _shares)"),
+            salted(copied, "explode(sequence(0L, _shares - 1))"),
         )
 
 
-def _join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the size of ``rows``. Nested values aren't measured, so count as endless."""
+    sizes = [f"{16 + 8 * len(rows.columns)}D"]
+    for field in rows.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append("double('inf')")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
+    # Plain equality lets Spark use its much faster hash table for a single integer key.
+    equals = "<=>" if null_safe else "="
     renamed = {key: f"_lookup_{key}" for key in keys}
-    match = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    match = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), match, how).drop(*renamed.values())

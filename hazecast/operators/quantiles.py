@@ -6,14 +6,15 @@ wanted rank is looked at again. That usually takes two scans and never sorts a g
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import double_sql
-from hazecast.operators.lookup import Lookup, total_bytes
-from hazecast.session import materialize_with, task_rows
+from hazecast.operators.lookup import Lookup
+from hazecast.session import task_rows
 
 # The first bins are logarithmic, which needs no knowledge of the range. These are their numbers
 # per factor of e. Coarse bins keep the histograms of many groups small. A few groups can afford
@@ -64,38 +65,33 @@ def quantile_lookup(
     )
 
     carried = [*keys, "n_values", "_below"]
-    settled, size = [], 0
+    passes, settled = [], []
     while True:
-        located = _locate_rank(bins, keys, rank)
-        located, measured = materialize_with(
-            located,
-            size=total_bytes(located),
-            widest=F.expr("max(if(_settled, 0, _count))"),
+        located, found = Lookup.with_totals(
+            _locate_rank(bins, keys, rank), keys, widest=F.expr("max(if(_settled, 0, _count))")
         )
-        size = max(size, measured["size"])
-        settled.append(located.where("_settled"))
-        if not measured["widest"]:
+        passes.append(located)
+        settled.append(located.table.where("_settled"))
+        if not found["widest"]:
             break
         candidates = (
-            Lookup(located, tuple(keys), measured["size"])
-            .where("NOT _settled")
+            located.where("NOT _settled")
             .select("n_values", "_below", "_low", "_high")
             .attach(values)
             .where("_value BETWEEN _low AND _high")
         )
-        if measured["widest"] <= task_rows(rows.sparkSession):
+        if found["widest"] <= task_rows(rows.sparkSession):
             distinct_values = _histogram(candidates.repartition(*keys), carried, "_value")
             settled.append(_locate_rank(distinct_values, keys, rank))
             break
         bins = _histogram(candidates, carried, _LINEAR_BIN)
 
-    quantiles = reduce(DataFrame.unionByName, settled).select(
-        *keys,
+    # The first pass had a wider row for every group, so its measurements hold for the result.
+    return replace(passes[0], table=reduce(DataFrame.unionByName, settled)).select(
         "n_values",
         F.expr(f"_high + ({rank} - floor({rank})) * (_next - _high)").alias(name),
         F.expr("n_values - _below - _count AS n_above"),
     )
-    return Lookup(quantiles, tuple(keys), size)
 
 
 def overall_quantile(rows: DataFrame, column: str, share: float) -> float | None:

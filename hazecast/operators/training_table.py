@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import calendar_fields
 from hazecast.functions.numbers import finite_columns
+from hazecast.operators.lookup import Lookup
 from hazecast.operators.ordering import number_rows
+from hazecast.operators.trimming import having
 from hazecast.schemas import MEASURES, require_columns, require_time_column
 
 TRAIN_SHARE = 0.8
@@ -22,21 +24,23 @@ def in_split(split: str) -> Column:
 def join_weather(hourly: DataFrame, weather: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     """Inner-join on the series and the exact ``datetime``, and add the calendar fields.
 
-    Off-hour weather matches nothing, and an hour reported k times gives k rows. Other columns that
-    both sides have get the suffixes ``_x`` and ``_y``. The hourly side has one row per key, so
-    adaptive execution can split the join where one weather report is repeated very often.
+    Off-hour and null times match nothing, and an hour reported k times gives k rows, which are
+    spread over many tasks if k is large. Other columns that both sides have get the suffixes
+    ``_x`` and ``_y``.
     """
     keys = [*series, "datetime"]
     for side in (hourly, weather):
         require_time_column(side, "datetime")
         require_columns(side, series)
-    weather = weather.withColumns(finite_columns(measures_in(weather)))
     clashing = set(hourly.columns) & set(weather.columns) - set(keys)
-    return (
-        hourly.withColumnsRenamed({name: f"{name}_x" for name in clashing})
-        .join(weather.withColumnsRenamed({name: f"{name}_y" for name in clashing}), keys)
-        .withColumns(calendar_fields())
+    hourly = hourly.withColumnsRenamed({name: f"{name}_x" for name in clashing})
+    weather = (
+        having(weather, *keys)
+        .withColumns(finite_columns(measures_in(weather)))
+        .withColumnsRenamed({name: f"{name}_y" for name in clashing})
     )
+    columns = dict.fromkeys([*keys, *hourly.columns, *weather.columns])
+    return Lookup.of(hourly, keys).attach(weather).select(*columns).withColumns(calendar_fields())
 
 
 def split_chronologically(

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hazecast.functions.csv_fields import count_quotes, ends_inside_quotes, split_fields, unquote
-from hazecast.operators.lookup import Lookup, total_bytes
+from hazecast.operators.lookup import Lookup
 from hazecast.operators.ordering import running_total
-from hazecast.session import configured, materialize, materialize_with
+from hazecast.session import configured, materialize
 from hazecast.sources import storage
 
 SUFFIX = ".csv"
@@ -213,15 +213,14 @@ def _judge(
         *[F.array_position("names", name).cast("int").alias(f"at_{name}") for name in columns],
     )
     accepted = f"status = '{ACCEPTED}'"
-    files, found = materialize_with(
+    return Lookup.with_totals(
         files,
-        size=total_bytes(files),
+        ["file"],
         accepted=F.expr(f"count_if({accepted})"),
         wrapped=F.bool_or("wrapped"),
         headers_repeat=F.expr("bool_or(header_copies > 1 AND header IS NOT NULL)"),
         **{f"at_{name}": F.expr(f"bool_or({accepted} AND `at_{name}` > 0)") for name in columns},
     )
-    return Lookup(files, ("file",), found["size"]), found
 
 
 def _join_wrapped_lines(lines: DataFrame) -> DataFrame:

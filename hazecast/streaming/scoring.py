@@ -60,9 +60,7 @@ class LiveScoring(StreamJob):
             name: F.when(is_beyond, F.col(renamed[name])).otherwise(F.col(name))
             for name in self._names
         }
-        lagged = (
-            beyond.attach(reports, "left")
-            .join(self._within.read(periods), ["location_id", "datetime"], "left")
-            .withColumns(history | calendar_fields())
-        )
+        within = Lookup(self._within.read(periods), ["location_id", "datetime"])
+        joined = beyond.attach(within.attach(reports, "left"), "left")
+        lagged = joined.withColumns(history | calendar_fields())
         self.predictions.append(self.forecaster.predict_from_history(lagged), batch)

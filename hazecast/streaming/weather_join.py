@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.functions.clock import epoch_hour, on_the_hour
 from hazecast.functions.numbers import finite_columns
+from hazecast.operators.lookup import FrequentKeys
 from hazecast.operators.trimming import usable_readings
 from hazecast.schemas import MEASURES, PM25
 from hazecast.sources.stored_table import by_period
 from hazecast.streaming.base import StreamJob
 
+_SITE_HOUR = ["location_id", "hour"]
 _READING = ["sensors_id", "location_id", "datetime", "value"]
 _PAIR = "sensors_id bigint, location_id bigint, datetime timestamp, value double, " + ", ".join(
     f"{measure} double" for measure in MEASURES
@@ -45,14 +47,27 @@ class WeatherJoin(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived, periods = self._waiting.locate(rows)
         earlier = self._waiting.read(periods)
-        pairs = _match(arrived, earlier.unionByName(arrived)).unionByName(_match(earlier, arrived))
+        known = earlier.unionByName(arrived)
+        # Either feed may flood a site's hour, so each side is split where it is the crowded one.
+        crowded_readings = FrequentKeys(_readings(known), _SITE_HOUR)
+        crowded_reports = FrequentKeys(_reports(known), _SITE_HOUR)
+
+        def match(readings: DataFrame, reports: DataFrame) -> DataFrame:
+            readings, reports = crowded_readings.salt(readings, reports, "readings_share")
+            reports, readings = crowded_reports.salt(reports, readings, "reports_share")
+            return readings.join(reports, [*_SITE_HOUR, "readings_share", "reports_share"])
+
+        of_new_readings = match(_readings(arrived), _reports(known))
+        of_new_reports = match(_readings(earlier), _reports(arrived))
         # The pairs go first: a repeated batch must not find itself among the earlier rows.
-        self.pairs.append(pairs, batch)
+        self.pairs.append(of_new_readings.unionByName(of_new_reports), batch)
         self._waiting.append(arrived, batch)
 
 
-def _match(readings_from: DataFrame, reports_from: DataFrame) -> DataFrame:
+def _readings(rows: DataFrame) -> DataFrame:
+    return rows.where("is_reading").select(*_READING, epoch_hour("datetime").alias("hour"))
+
+
+def _reports(rows: DataFrame) -> DataFrame:
     hour = epoch_hour("datetime").alias("hour")
-    readings = readings_from.where("is_reading").select(*_READING, hour)
-    reports = reports_from.where("not is_reading").select("location_id", hour, *MEASURES)
-    return readings.join(reports, ["location_id", "hour"])
+    return rows.where("NOT is_reading").select("location_id", hour, *MEASURES)

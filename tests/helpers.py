@@ -108,6 +108,11 @@ def upload(*rows: tuple) -> str:
     return "sensors_id,datetime,parameter,value\n" + "".join(lines)
 
 
+def flood(spark, partitions: int = 32) -> DataFrame:
+    """640 rows whose ``id`` is 0, in a way that the optimizer can't fold into a constant."""
+    return spark.range(0, 640, numPartitions=partitions).selectExpr("id DIV 1000 AS id")
+
+
 def plan_of(rows: DataFrame, capsys) -> str:
     capsys.readouterr()
     rows.explain("formatted")

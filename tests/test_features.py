@@ -8,7 +8,18 @@ from hazecast.operators import diagnostics, scaling
 from hazecast.operators.features import FeatureSpec, add_cyclical_features, features_by_series
 from hazecast.operators.training_table import join_weather, split_chronologically, training_table
 from hazecast.schemas import BY_SITE
-from tests.helpers import INF, NAN, SITE_SERIES, frame, report, site_weather, tuples
+from tests.helpers import (
+    INF,
+    NAN,
+    SITE_SERIES,
+    at,
+    flood,
+    frame,
+    largest_share,
+    report,
+    site_weather,
+    tuples,
+)
 
 
 def test_the_weather_join_is_exact_and_multiplies(spark):
@@ -21,6 +32,17 @@ def test_the_weather_join_is_exact_and_multiplies(spark):
     assert shown == [(0, None, "a", "b"), (0, 2, "a", "b")]
 
 
+def test_a_flood_of_one_weather_report_is_joined_in_many_tasks(spark, cramped):
+    series = frame(spark, SITE_SERIES, [(1, 0, 9)]).groupBy("location_id", "datetime").count()
+    copies = flood(spark).select(
+        (F.col("id") + 1).alias("location_id"),
+        F.timestamp_seconds(F.col("id") + at(0).timestamp()).alias("datetime"),
+    )
+    joined = join_weather(series, copies, BY_SITE)
+    assert joined.count() == 640
+    assert largest_share(joined) < 0.4
+
+
 def test_four_fifths_of_each_series_train(spark, any_limits):
     lengths = {1: 0, 5: 4, 7: 5, 10: 8, 35: 28}
     series = frame(spark, SITE_SERIES, [(n, -hour, 1) for n in lengths for hour in range(n)])

@@ -1,6 +1,7 @@
 """Every stream is restarted from its checkpoint for each delivery, and some are stopped midway."""
 
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +140,17 @@ def test_either_side_of_the_join_may_come_first(spark, feed, place, tmp_path, st
     assert pairs == [(1, 8), (1, 8), (3, None), (4, 8), (4, 8)]
 
 
+def test_floods_on_both_sides_give_every_pair_once(spark, cramped, feed, place, tmp_path):
+    weather = Feed(spark, tmp_path / "weather", schemas.SITE_WEATHER)
+    job = WeatherJoin(spark, place)
+    for parts in ([range(15), range(15, 30)], [range(30, 45)]):
+        for part in parts:
+            feed.land(*[reading(1, 0.5, value) for value in part])
+            weather.land(*[report(1, 0, value) for value in part], report(2, 0))
+        await_all(job.join(feed.stream, weather.stream))
+    assert tuples(job.pairs.read(), "value", "temperature") == list(product(range(45), repeat=2))
+
+
 @pytest.mark.parametrize("stop_at", [2, 3])
 def test_a_late_reading_joins_two_spikes(spark, feed, place, stop_at):
     job = SpikeAlerts(spark, place)
