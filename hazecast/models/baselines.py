@@ -1,21 +1,26 @@
 """Simple forecasts that the forest has to beat."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.errors import error_metrics
 from hazecast.functions.numbers import NEGLIGIBLE_VARIANCE
 from hazecast.operators.diagnostics import covariances
-from hazecast.operators.lags import lag_feature_names
-from hazecast.operators.training_table import TRAIN_SHARE
+from hazecast.operators.lags import in_blocks, lag_feature_names
+from hazecast.operators.ordering import number_rows
+from hazecast.operators.training_table import HOLDOUT, TRAIN, TRAIN_SHARE
 from hazecast.operators.trimming import having
 from hazecast.schemas import BY_SITE, TARGET
+from hazecast.session import task_rows
 
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 11))
 
+# A weight this small is at the end of a double's range, so it can't change a sum.
+_FORGOTTEN = 1e-300
 # Errors this close count as a tie, so that rounding doesn't decide between two weights.
 _EQUAL_FIT = 1e-9
 _COEFFICIENTS = "term string, coefficient double, n_rows bigint"
@@ -36,59 +41,71 @@ def naive_errors(
 
 
 def fit_smoothing(
-    hourly: DataFrame,
+    rows: DataFrame,
     column: str = TARGET,
     series: Sequence[str] = BY_SITE,
     weights: Sequence[float] = SMOOTHING_WEIGHTS,
     fewest_rows: int = 5,
 ) -> DataFrame:
-    """Choose each hourly series' exponential smoothing weight on its training rows.
+    """Choose each series' exponential smoothing weight on its training rows.
 
     Returns ``n_rows``, ``alpha``, ``train_rmse``, ``holdout_rmse`` and ``next_forecast``. Of
-    weights that fit equally well, the smallest wins. The recurrence is a fold over the series as
-    an array, which takes 70 kB for a year of hours.
+    weights that fit equally well, the smallest wins.
+
+    Smoothing forgets its start geometrically. A long series is therefore cut into blocks, each of
+    which warms up on so many earlier rows that the start has vanished from every digit.
     """
+    if not all(0 < weight <= 1 for weight in weights):
+        raise ValueError(f"smoothing weights must be above 0 and at most 1, got {list(weights)}")
+    retained = max(1 - min(weights), _FORGOTTEN)
+    warm_up = math.ceil(math.log(_FORGOTTEN, retained))
+    length = max(warm_up, task_rows(rows.sparkSession))
+
+    values = rows.select(*series, "datetime", F.col(column).alias("value"))
+    numbered = number_rows(values, ["datetime"], series, total="n_rows")
     n_rows, n_train = F.col("n_rows"), F.floor(F.col("n_rows") * TRAIN_SHARE)
-
-    def smooth(alpha: Column) -> Column:
-        def step(state: Column, value: Column) -> Column:
-            error = value - state["forecast"]
-            return F.struct(
-                (state["forecast"] + alpha * error).alias("forecast"),
-                (state["squares"] + error * error).alias("squares"),
-            )
-
-        def start(forecast: Column) -> Column:
-            return F.struct(forecast.alias("forecast"), F.lit(0.0).alias("squares"))
-
-        def run_on(trained: Column) -> Column:
-            return F.aggregate(
-                F.slice("values", n_train + 1, n_rows - n_train),
-                start(trained["forecast"]),
-                step,
-                lambda tested: F.struct(
-                    alpha.alias("alpha"),
-                    F.sqrt(trained["squares"] / (n_train - 1)).alias("train_rmse"),
-                    F.sqrt(tested["squares"] / (n_rows - n_train)).alias("holdout_rmse"),
-                    tested["forecast"].alias("next_forecast"),
-                ),
-            )
-
-        training = F.slice("values", 2, n_train - 1)
-        return F.aggregate(training, start(F.col("values")[0]), step, run_on)
-
-    least = F.array_min("fits.train_rmse")
-    best = F.filter("fits", lambda fit: fit["train_rmse"] <= least + _EQUAL_FIT)[0]
-    return (
-        hourly.groupBy(*series)
+    scored_as = F.when(F.col("position") <= n_train, TRAIN).otherwise(HOLDOUT)
+    point = F.struct("position", "value", F.when(~F.col("_lent"), scored_as).alias("split"))
+    fits = (
+        in_blocks(numbered.where(n_rows >= fewest_rows), "position", length, warm_up)
+        .groupBy(*series, "n_rows", "_block")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .withColumn("alpha", F.explode(F.lit([float(weight) for weight in weights])))
+        .select(*series, "n_rows", "_block", "alpha", F.inline(F.array(_smooth("points", "alpha"))))
+        .groupBy(*series, "n_rows", "alpha")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.sort_array(F.collect_list(F.struct("datetime", column)))[column].alias("values"),
+            F.sqrt(F.sum(TRAIN) / (n_train - 1)).alias("train_rmse"),
+            F.sqrt(F.sum(HOLDOUT) / (n_rows - n_train)).alias("holdout_rmse"),
+            F.max_by("forecast", "_block").alias("next_forecast"),
         )
-        .where(n_rows >= fewest_rows)
-        .withColumn("fits", F.transform(F.lit(sorted(weights)), smooth))
-        .select(*series, "n_rows", F.inline(F.array(best)))
     )
+    same_series = Window.partitionBy(*series)
+    is_best = F.col("train_rmse") <= F.min("train_rmse").over(same_series) + _EQUAL_FIT
+    return (
+        fits.withColumn("candidate", F.when(is_best, F.col("alpha")))
+        .withColumn("chosen", F.min("candidate").over(same_series))
+        .where("alpha = chosen")
+        .drop("candidate", "chosen")
+    )
+
+
+def _smooth(points: str, alpha: str) -> Column:
+    """Fold an array of points into the next ``forecast`` and each split's sum of squared errors."""
+    splits = (TRAIN, HOLDOUT)
+
+    def step(state: Column, point: Column) -> Column:
+        error = point["value"] - state["forecast"]
+        squares = {
+            split: F.when(point["split"] == split, error * error).otherwise(0.0) for split in splits
+        }
+        return F.struct(
+            (state["forecast"] + F.col(alpha) * error).alias("forecast"),
+            *[(state[split] + squares[split]).alias(split) for split in splits],
+        )
+
+    first_value = F.col(points)[0]["value"]
+    start = F.struct(first_value.alias("forecast"), *[F.lit(0.0).alias(split) for split in splits])
+    return F.aggregate(points, start, step)
 
 
 def fit_ridge(rows: DataFrame, features: Sequence[str], penalty: float = 0.01) -> DataFrame:

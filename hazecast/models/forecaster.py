@@ -26,6 +26,7 @@ from hazecast.schemas import TARGET, require_columns
 from hazecast.session import materialize
 from hazecast.sources import storage, versions
 
+_FEWEST_ROWS_PER_TASK = 500
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -35,8 +36,8 @@ class ForestSettings:
 
     Past pollution carries most of the signal, so it gets ``history_bins`` possible values to split
     between. Each other feature gets ``other_bins``. Every task of a fit ships a histogram of all
-    bins per tree node, so a fit uses fewer tasks than there are cores rather than give one less
-    than ``task_rows``.
+    bins per tree node, so ``parallel_fits`` that run at the same time divide the cores among them
+    rather than each start a task per core.
     """
 
     trees: int = 100
@@ -45,7 +46,7 @@ class ForestSettings:
     min_leaf_rows: int = 1
     history_bins: int = 48
     other_bins: int = 14
-    task_rows: int = 4_000
+    parallel_fits: int = 1
 
     def grid(self, features: Sequence[str], history: Collection[str]) -> FeatureGrid:
         """The stage that turns ``features`` into the forest's input."""
@@ -60,8 +61,9 @@ class ForestSettings:
         MLlib draws its bootstrap samples partition by partition. The rows are therefore laid out
         by their ``identity`` columns alone, which makes a seeded fit repeatable.
         """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(n_rows / self.task_rows)), n_rows // _MOST_ROWS_PER_TASK)
+        cores = rows.sparkSession.sparkContext.defaultParallelism / self.parallel_fits
+        busy_cores = min(cores, n_rows / _FEWEST_ROWS_PER_TASK)
+        tasks = math.ceil(max(busy_cores, n_rows / _MOST_ROWS_PER_TASK))
         laid_out = (
             rows.select(*identity, "label", "features")
             .repartition(tasks, *identity)

@@ -19,9 +19,6 @@ from hazecast.operators.training_table import TRAIN, TRAIN_SHARE, in_split
 from hazecast.schemas import BY_SITE
 from hazecast.session import stage_with
 
-# Deep trees have so many nodes that only large tasks repay the cost of their histograms.
-_DEEP_FOREST = ForestSettings(task_rows=40_000)
-
 _BACKTEST = (
     "fold int, train_rows bigint, test_rows bigint, test_start timestamp, baseline_rmse double, "
     "rmse double, mae double"
@@ -103,7 +100,7 @@ def tune(
     examples: Examples,
     depths: Sequence[int] = (4, 7, 10),
     leaf_sizes: Sequence[int] = (1, 20),
-    settings: ForestSettings = _DEEP_FOREST,
+    settings: ForestSettings = ForestSettings(),
 ) -> tuple[DataFrame, Forecaster]:
     """Try every depth and leaf size on the last fifth of the training rows.
 
@@ -112,10 +109,10 @@ def tune(
     """
     spark = examples.rows.sparkSession
     n_fit = math.floor(TRAIN_SHARE * examples.n_train)
+    deepest = replace(settings, max_depth=max(depths), parallel_fits=len(leaf_sizes))
 
     def score(leaf_size: int) -> list[tuple]:
-        deepest = replace(settings, max_depth=max(depths), min_leaf_rows=leaf_size)
-        forecaster = examples.fit(n_fit, deepest)
+        forecaster = examples.fit(n_fit, replace(deepest, min_leaf_rows=leaf_size))
         return (
             predict_by_depth(forecaster, examples.between(n_fit, examples.n_train), depths)
             .groupBy("max_depth")

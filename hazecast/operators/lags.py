@@ -136,18 +136,27 @@ def over_blocks(
     """
     overlap = behind + ahead
     length = max(1, overlap, min(overlap * _BLOCK_TO_OVERLAP, task_rows(rows.sparkSession)))
-
-    def block(offset: int) -> Column:
-        return F.floor((F.col(step) + offset) / length)
-
     return (
-        rows.withColumn("_block", F.explode(F.sequence(block(-ahead), block(behind))))
+        in_blocks(rows, step, length, behind, ahead)
         .withColumns(features(Window.partitionBy(*series, "_block").orderBy(step)))
-        .where(F.col("_block") == block(0))
-        .drop("_block")
+        .where("NOT _lent")
+        .drop("_block", "_lent")
     )
 
 
+def in_blocks(rows: DataFrame, step: str, length: int, behind: int, ahead: int = 0) -> DataFrame:
+    """Put each row in a ``_block`` of ``length`` steps, and a ``_lent`` copy in those that need it.
+
+    A block needs the rows up to ``behind`` steps before its start and ``ahead`` steps after it.
+    """
+
+    def block(offset: int) -> str:
+        return f"floor((`{step}` + {offset}) / {length})"
+
+    blocks = F.expr(f"explode(sequence({block(-ahead)}, {block(behind)}))")
+    return rows.withColumn("_block", blocks).withColumn("_lent", F.expr(f"_block <> {block(0)}"))
+
+
 def next_row_features(
     recent: Column, column: str, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
 ) -> dict[str, Column]:

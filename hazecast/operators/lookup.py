@@ -23,7 +23,7 @@ _MOST_SALTS = 4096
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key, and what has been measured about it.
+    """A table with one or a few rows per key, and what has been measured about it.
 
     A table that was not measured has no size bound, and is never broadcast.
     """
@@ -59,16 +59,18 @@ class Lookup:
     def where(self, condition: Column | str) -> "Lookup":
         return replace(self, table=self.table.where(condition))
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table to ``rows``; null keys match each other.
+    def attach(self, rows: DataFrame, how: str = "inner", when: str = "true") -> DataFrame:
+        """Join the table to ``rows`` on the keys, of which nulls match, and the SQL in ``when``.
 
         A table within the broadcast limit is broadcast, so ``rows`` is not shuffled at all. A
         larger one takes a shuffle join in which frequent keys are spread over many tasks.
         """
         if self.size_bytes <= broadcast_bytes(rows.sparkSession):
-            return _join(rows, F.broadcast(self.table), self.keys, how, self.has_null_keys)
-        rows, table = FrequentKeys(rows, self.keys).salt(rows, self.table, "_salt")
-        return _join(rows, table, [*self.keys, "_salt"], how, self.has_null_keys).drop("_salt")
+            table, keys = F.broadcast(self.table), self.keys
+        else:
+            rows, table = FrequentKeys(rows, self.keys).salt(rows, self.table, "_salt")
+            keys = [*self.keys, "_salt"]
+        return _join(rows, table, keys, how, self.has_null_keys, when).drop("_salt")
 
 
 class FrequentKeys:
@@ -120,10 +122,16 @@ def _total_bytes(rows: DataFrame) -> Column:
 
 
 def _join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool,
+    when: str = "true",
 ) -> DataFrame:
     # Plain equality lets Spark use its much faster hash table for a single integer key.
     equals = "<=>" if null_safe else "="
     renamed = {key: f"_lookup_{key}" for key in keys}
-    match = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
+    conditions = [f"`{key}` {equals} `{other}`" for key, other in renamed.items()]
+    match = F.expr(" AND ".join([*conditions, f"({when})"]))
     return rows.join(table.withColumnsRenamed(renamed), match, how).drop(*renamed.values())

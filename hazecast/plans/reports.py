@@ -234,7 +234,7 @@ def neighbourhood_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 NEIGHBOURHOOD_LEVELS_SQL = f"""
 WITH levels AS MATERIALIZED ({SITE_LEVELS_SQL}),
 cells AS (
-  SELECT location_id, floor(lat * 10)::INT AS north, floor(lon * 10)::INT + 7200 AS east
+  SELECT location_id, floor(lat * 10) AS north, floor(lon * 10) + 7200 AS east
   FROM locations WHERE abs(lat) <= 90 AND abs(lon) <= 180),
 reach AS (
   SELECT location_id, north + step // 3 - 1 AS north, east + step % 3 - 1 AS east

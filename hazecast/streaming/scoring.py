@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import add_hours, calendar_fields, hours_between, on_the_hour
 from hazecast.models.forecaster import Forecaster
 from hazecast.operators.lookup import Lookup
+from hazecast.operators.weather import SITE_HOUR
 from hazecast.schemas import BY_SITE
 from hazecast.session import materialize
 from hazecast.sources.stored_table import by_period
 from hazecast.streaming.base import StreamJob
 
+_LONGEST_LISTED_GAP_HOURS = 168
+_IN_SILENCE = "datetime > silent_after AND (datetime <= silent_until OR silent_until IS NULL)"
+
 
 class LiveScoring(StreamJob):
     """Appends to ``predictions`` one row per on-the-hour weather report. Nothing is fitted."""
@@ -20,47 +24,49 @@ class LiveScoring(StreamJob):
         self.forecaster = Forecaster.load(spark, model_uri)
         self._names = self.forecaster.spec.history_names
         features = ", ".join(f"{name} double" for name in self._names)
-        schema = f"location_id bigint, datetime timestamp, {features}"
-        self.predictions = self._table("predictions", f"{schema}, prediction double", by_period())
-        self._within = self._table("history", schema, by_period())
-        self._beyond = self._table("latest_history", schema)
+        hour = f"location_id bigint, datetime timestamp, {features}"
+        silence = f"location_id bigint, silent_after timestamp, silent_until timestamp, {features}"
+        self.predictions = self._table("predictions", f"{hour}, prediction double", by_period())
+        self._hours = self._table("history", hour, by_period())
+        self._silences = self._table("silences", silence)
 
     def store_history(self, hourly: DataFrame) -> None:
         """Replace the sites' hourly series that lags are taken from, also while the stream runs.
 
-        The series is stored as the lag features of every hour within it, and of any hour beyond
-        its end. A batch then needs two equi-joins and no window over history.
+        The series is stored as the lag features of every hour within it, so a batch needs joins
+        but no window over history. A long silence, such as the one after a series' end or after a
+        reading from an unset clock, has the same features throughout and takes a single row.
         """
         spec = self.forecaster.spec
         in_time = Window.partitionBy("location_id").orderBy("datetime")
+        frames = [in_time.rowsBetween(1 - size, 0) for size in spec.windows]
         values = []
         for column in spec.history:
             values += [F.lag(column, lag - 1).over(in_time) for lag in spec.lags]
-            frames = [in_time.rowsBetween(1 - size, 0) for size in spec.windows]
             values += [F.avg(column).over(frame) for frame in frames]
-        after_each_hour = materialize(
+        steps = materialize(
             hourly.select(
                 "location_id",
-                "datetime",
-                hours_between("datetime", F.lead("datetime").over(in_time)).alias("hours_to_next"),
+                F.col("datetime").alias("silent_after"),
+                F.lead("datetime").over(in_time).alias("silent_until"),
                 *[value.alias(name) for value, name in zip(values, self._names)],
             )
         )
-        steps = F.explode(F.sequence(F.lit(1).cast("long"), "hours_to_next"))
-        within = after_each_hour.withColumn("step", steps)
-        self._within.overwrite(within.withColumn("datetime", add_hours("datetime", F.col("step"))))
-        self._beyond.overwrite(after_each_hour.where(F.col("hours_to_next").isNull()))
+        length = hours_between("silent_after", "silent_until")
+        is_short = (length <= _LONGEST_LISTED_GAP_HOURS).eqNullSafe(True)
+        self._hours.overwrite(
+            steps.where(is_short)
+            .withColumn("step", F.explode(F.sequence(F.lit(1).cast("long"), length)))
+            .withColumn("datetime", add_hours("silent_after", F.col("step")))
+        )
+        self._silences.overwrite(steps.where(~is_short))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        reports, periods = self._within.locate(rows.where(on_the_hour("datetime")))
-        renamed = {name: f"last_{name}" for name in ("datetime", *self._names)}
-        beyond = Lookup.of(self._beyond.read().withColumnsRenamed(renamed), BY_SITE)
-        is_beyond = F.col("datetime") > F.col("last_datetime")
-        history = {
-            name: F.when(is_beyond, F.col(renamed[name])).otherwise(F.col(name))
-            for name in self._names
-        }
-        within = Lookup(self._within.read(periods), ["location_id", "datetime"])
-        joined = beyond.attach(within.attach(reports, "left"), "left")
+        reports, periods = self._hours.locate(rows.where(on_the_hour("datetime")))
+        renamed = {name: f"silent_{name}" for name in self._names}
+        silences = Lookup.of(self._silences.read().withColumnsRenamed(renamed), BY_SITE)
+        joined = Lookup(self._hours.read(periods), SITE_HOUR).attach(reports, "left")
+        joined = silences.attach(joined, "left", _IN_SILENCE)
+        history = {name: F.coalesce(name, other) for name, other in renamed.items()}
         lagged = joined.withColumns(history | calendar_fields())
         self.predictions.append(self.forecaster.predict_from_history(lagged), batch)

@@ -33,6 +33,7 @@ def finished_hours(
     column, since a sensor whose clock runs ahead would push a watermark on ``datetime`` past other
     sensors' hours. Each reading opens a session that lasts until its hour's deadline. One hour's
     sessions thus merge into one, which Spark emits and forgets when the deadline has passed.
+    Spark's watermark starts at 1970, so it takes any earlier deadline as passed.
     """
     micros_left = micros_between("received_at", arrival_deadline("datetime", grace_hours)) + 1
     time_left = F.make_interval(secs=micros_left.cast("decimal(18, 0)") / 1_000_000)

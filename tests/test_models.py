@@ -235,6 +235,16 @@ def test_streamed_predictions_equal_those_in_batch(spark, forecaster, examples,
     assert outside == [(1, -5, None), (1, 9000, latest), (1, 9000, latest), (9, 0, None)]
 
 
+def test_an_unset_clock_does_not_blow_up_the_stored_history(spark, forecaster, tmp_path):
+    levels = frame(spark, SITE_SERIES, [(1, -473_000, 3), (1, 0, 5), (1, 2, 7)])
+    job = LiveScoring(spark, str(tmp_path / "job"), forecaster.save(spark, str(tmp_path / "model")))
+    job.store_history(levels)
+    hours = {-473_000: None, -9: 3, 0: 3, 1: 5, 2: 5, 3: 7}
+    job.process(site_weather(spark, *[report(1, hour) for hour in hours]), 0)
+    assert tuples(job.predictions.read(), "datetime", f"{TARGET}_lag1") == list(hours.items())
+    assert len(list(tmp_path.glob("job/history/*/part=*"))) == 1
+
+
 def test_forecasts_that_straddle_the_cut_are_left_out(spark):
     issues = {0: (1, 2, 9, 10, 11), 5: (9, 10), 10: (11, 12), 12: (13,)}
     times = [(issued, hour) for issued, hours in issues.items() for hour in hours]
@@ -254,21 +264,22 @@ def test_warnings_are_counted_on_the_rows_that_all_forecasts_cover(spark):
     ]
 
 
+def smoothed(values, alpha):
+    level, misses = values[0], []
+    for value in values[1:]:
+        misses.append((value - level) ** 2)
+        level = alpha * value + (1 - alpha) * level
+    k = int(0.8 * len(values))
+    return alpha, np.sqrt(np.mean(misses[: k - 1])), np.sqrt(np.mean(misses[k - 1 :])), level
+
+
 def test_smoothing_equals_a_plain_loop(spark):
     noise = np.random.default_rng(10)
     wandering = noise.normal(size=60).cumsum() + noise.normal(size=60)
     sites = {1: wandering, 2: np.full(5, 0.3), 3: np.ones(4)}
 
-    def fit(values, alpha):
-        level, misses = values[0], []
-        for value in values[1:]:
-            misses.append((value - level) ** 2)
-            level = alpha * value + (1 - alpha) * level
-        k = int(0.8 * len(values))
-        return alpha, np.sqrt(np.mean(misses[: k - 1])), np.sqrt(np.mean(misses[k - 1 :])), level
-
     def best(values):
-        fits = [fit(values, alpha) for alpha in baselines.SMOOTHING_WEIGHTS]
+        fits = [smoothed(values, alpha) for alpha in baselines.SMOOTHING_WEIGHTS]
         return min(fits, key=lambda fit: round(fit[1], 9))
 
     levels = [
@@ -279,6 +290,14 @@ def test_smoothing_equals_a_plain_loop(spark):
     np.testing.assert_allclose(found, expected, atol=1e-6)
 
 
+@pytest.mark.parametrize("alpha", [0.5, 1.0])
+def test_smoothing_in_blocks_equals_one_unbroken_run(spark, cramped, alpha):
+    values = np.random.default_rng(14).normal(size=3500).cumsum()
+    series = frame(spark, SITE_SERIES, [(1, hour, value) for hour, value in enumerate(values)])
+    (found,) = baselines.fit_smoothing(series, weights=[alpha]).collect()
+    assert found[2:] == pytest.approx(smoothed(values, alpha), rel=1e-12)
+
+
 def test_ridge_equals_penalized_least_squares(spark):
     x = np.random.default_rng(11).normal(size=(80, 2)) * [0.1, 30] + 5
     y = x @ [2, -0.1] + 3
