@@ -123,4 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    print(args.run(build_session(), args))
+    try:
+        print(args.run(build_session(), args))
+    except (ValueError, FileNotFoundError) as error:
+        raise SystemExit(f"hazecast: {error}") from error

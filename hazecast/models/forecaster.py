@@ -28,6 +28,8 @@ from hazecast.sources import storage, versions
 
 _FEWEST_ROWS_PER_TASK = 500
 _MOST_ROWS_PER_TASK = 1_000_000
+# This holds a whole level of the default forest. Deeper levels take more passes, not more memory.
+_HISTOGRAM_MEGABYTES = 40
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,7 @@ class ForestSettings:
             impurity="variance",
             featureSubsetStrategy="all",
             cacheNodeIds=True,
+            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
         )
 
 

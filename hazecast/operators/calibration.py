@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators.lookup import Lookup
-from hazecast.session import materialize, stage
+from hazecast.session import configured, materialize, stage
 
 # Widens the kept range a little, so that a constant sensor loses nothing to rounding.
 _SLACK = 1e-6
+# Without this, a cached table keeps the session's number of partitions, whatever its size.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def estimate_offsets(
@@ -23,12 +25,9 @@ def estimate_offsets(
     """
     if passes < 1:
         raise ValueError(f"at least one pass is needed, got {passes}")
-    rows = (
-        sensor_hours.select("sensors_id", "datetime", F.col(column).alias("reading"))
-        .repartition("sensors_id")
-        .sortWithinPartitions("sensors_id")
-        .persist()
-    )
+    rows = sensor_hours.select("sensors_id", "datetime", F.col(column).alias("reading"))
+    with configured(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+        rows = rows.repartition("sensors_id").sortWithinPartitions("sensors_id").persist()
     excess = F.col("reading") - F.col("level")
     try:
         fitted = rows.withColumn("offset", F.lit(0.0))

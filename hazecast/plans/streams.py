@@ -79,7 +79,8 @@ FROM ({balanced_series_sql(TRIMMED_READINGS_SQL, "parameter")}) WHERE parameter
 
 def stream_sensor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's hourly summary, published two hours after the hour, without later readings."""
-    job = SensorHourStream(spark, scratch_folder(spark, "sensor-hours"))
+    cores = spark.sparkContext.defaultParallelism
+    job = SensorHourStream(spark, scratch_folder(spark, "sensor-hours"), state_partitions=cores)
     replay(job.start, _readings(spark, data_dir))
     job.close()
     return job.hours.read()

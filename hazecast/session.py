@@ -12,6 +12,7 @@ from hazecast.sources.storage import literal_path
 
 BROADCAST_BYTES = "spark.hazecast.broadcastBytes"
 TASK_ROWS = "spark.hazecast.taskRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Unlike Spark's default, INT96, this type has statistics, so time filters skip row groups.
 MICROSECOND_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}

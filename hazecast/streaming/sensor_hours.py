@@ -15,6 +15,7 @@ from hazecast.functions.clock import (
     micros_between,
 )
 from hazecast.operators.trimming import usable_readings
+from hazecast.session import SHUFFLE_PARTITIONS, configured
 from hazecast.sources import storage
 from hazecast.sources.stored_table import NO_BATCH, by_period
 from hazecast.streaming.base import StreamJob
@@ -48,11 +49,23 @@ def finished_hours(
 
 
 class SensorHourStream(StreamJob):
-    """Appends each finished sensor-hour to ``hours``, and diverts readings that come after it."""
+    """Appends each finished sensor-hour to ``hours``, and diverts readings that come after it.
 
-    def __init__(self, spark: SparkSession, location: str, grace_hours: int = GRACE_HOURS):
+    The open hours are kept in ``state_partitions`` stores, by default as many as the session has
+    shuffle partitions. Every store is saved in every batch, and their number is fixed for good
+    when the job first starts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        grace_hours: int = GRACE_HOURS,
+        state_partitions: int | None = None,
+    ):
         super().__init__(spark, location)
         self.grace_hours = grace_hours
+        self.state_partitions = state_partitions or int(spark.conf.get(SHUFFLE_PARTITIONS))
         self.hours = self._table(
             "hours",
             "sensors_id bigint, parameter string, datetime timestamp, n_readings bigint, "
@@ -66,10 +79,10 @@ class SensorHourStream(StreamJob):
             raise ValueError(f"the feed of {self.location} has been closed")
         usable = usable_readings(stream, parameter=None, needs=["parameter", "datetime"])
         late = usable.where(is_late(self.grace_hours)).writeStream.format("parquet")
-        return [
-            *super().start(finished_hours(usable, _KEYS, self.grace_hours), every),
-            self._launch(late.option("path", self._late_folder), "late_checkpoint", every),
-        ]
+        with configured(self.spark, {SHUFFLE_PARTITIONS: str(self.state_partitions)}):
+            summaries = super().start(finished_hours(usable, _KEYS, self.grace_hours), every)
+        diversion = self._launch(late.option("path", self._late_folder), "late_checkpoint", every)
+        return [*summaries, diversion]
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.hours.has_batch(batch):

@@ -102,3 +102,8 @@ def test_a_ready_made_query_runs_from_the_command_line(spark, command, data_dir,
     assert spark.read.parquet(printed.split()[-1]).count() == 4
     with pytest.raises(SystemExit):
         command("query", "no_such_query", "--data", data_dir, "--output", tmp_path)
+
+
+def test_unusable_input_ends_a_command_with_its_reason(command, tmp_path):
+    with pytest.raises(SystemExit, match="readings folder .*absent doesn't exist"):
+        command("ingest", "--readings", tmp_path / "absent", "--output", tmp_path)
