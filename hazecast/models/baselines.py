@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.errors import error_metrics
@@ -64,14 +66,13 @@ def fit_smoothing(
     values = rows.select(*series, "datetime", F.col(column).alias("value"))
     numbered = number_rows(values, ["datetime"], series, total="n_rows")
     n_rows, n_train = F.col("n_rows"), F.floor(F.col("n_rows") * TRAIN_SHARE)
-    scored_as = F.when(F.col("position") <= n_train, TRAIN).otherwise(HOLDOUT)
-    point = F.struct("position", "value", F.when(~F.col("_lent"), scored_as).alias("split"))
+    own, trains = ~F.col("_lent"), F.col("position") <= n_train
+    keys = [*series, "n_rows", "_block"]
+    blocks = in_blocks(numbered.where(n_rows >= fewest_rows), "position", length, warm_up).select(
+        *keys, "position", "value", (own & trains).alias(TRAIN), (own & ~trains).alias(HOLDOUT)
+    )
     fits = (
-        in_blocks(numbered.where(n_rows >= fewest_rows), "position", length, warm_up)
-        .groupBy(*series, "n_rows", "_block")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .withColumn("alpha", F.explode(F.lit([float(weight) for weight in weights])))
-        .select(*series, "n_rows", "_block", "alpha", F.inline(F.array(_smooth("points", "alpha"))))
+        _smooth_blocks(blocks, keys, [float(weight) for weight in weights])
         .groupBy(*series, "n_rows", "alpha")
         .agg(
             F.sqrt(F.sum(TRAIN) / (n_train - 1)).alias("train_rmse"),
@@ -89,23 +90,24 @@ def fit_smoothing(
     )
 
 
-def _smooth(points: str, alpha: str) -> Column:
-    """Fold an array of points into the next ``forecast`` and each split's sum of squared errors."""
-    splits = (TRAIN, HOLDOUT)
+def _smooth_blocks(blocks: DataFrame, keys: list[str], weights: list[float]) -> DataFrame:
+    """Per block and ``alpha``, the next ``forecast`` and each split's sum of squared errors."""
 
-    def step(state: Column, point: Column) -> Column:
-        error = point["value"] - state["forecast"]
-        squares = {
-            split: F.when(point["split"] == split, error * error).otherwise(0.0) for split in splits
-        }
-        return F.struct(
-            (state["forecast"] + F.col(alpha) * error).alias("forecast"),
-            *[(state[split] + squares[split]).alias(split) for split in splits],
-        )
+    def levels(values: list[float], alpha: float) -> list[float]:
+        return list(accumulate(values, lambda level, value: level + alpha * (value - level)))
+
+    def smooth(block: pa.Table) -> pa.Table:
+        block = block.sort_by("position")
+        values = block["value"].to_numpy()
+        forecasts = np.array([levels(values.tolist(), alpha) for alpha in weights])
+        squares = (values[1:] - forecasts[:, :-1]) ** 2
+        sums = {split: squares @ block[split].to_numpy()[1:] for split in (TRAIN, HOLDOUT)}
+        named = {key: pa.repeat(block[key][0], len(weights)) for key in keys}
+        return pa.table({**named, "alpha": weights, "forecast": forecasts[:, -1], **sums})
 
-    first_value = F.col(points)[0]["value"]
-    start = F.struct(first_value.alias("forecast"), *[F.lit(0.0).alias(split) for split in splits])
-    return F.aggregate(points, start, step)
+    added = f"alpha double, forecast double, {TRAIN} double, {HOLDOUT} double"
+    schema = f"{blocks.select(*keys).schema.toNullable().toDDL()}, {added}"
+    return blocks.groupBy(*keys).applyInArrow(smooth, schema)
 
 
 def fit_ridge(rows: DataFrame, features: Sequence[str], penalty: float = 0.01) -> DataFrame:

@@ -16,6 +16,7 @@ from hazecast.functions.numbers import finite, finite_columns, mean_direction
 from hazecast.operators.scaling import stack_measures
 from hazecast.operators.trimming import having
 from hazecast.schemas import LINEAR_MEASURES, MEASURES, TARGET
+from hazecast.session import materialize
 
 SITE_HOUR = ["location_id", "datetime"]
 
@@ -122,7 +123,8 @@ def pair_forecasts_with_outcomes(forecasts: DataFrame, hourly: DataFrame) -> Dat
     """
     forecasts = distinct_forecasts(forecasts).withColumn("issue_hour", epoch_hour("issued_at"))
     issues = forecasts.select("location_id", "issue_hour").distinct()
-    hours = hourly.select(*SITE_HOUR, TARGET, epoch_hour("datetime").alias("issue_hour"))
+    hourly = materialize(hourly.select(*SITE_HOUR, TARGET))
+    hours = hourly.withColumn("issue_hour", epoch_hour("datetime"))
 
     timeline = Window.partitionBy("location_id").orderBy("issue_hour")
     ended = timeline.rangeBetween(Window.unboundedPreceding, -1)
@@ -143,7 +145,7 @@ def pair_forecasts_with_outcomes(forecasts: DataFrame, hourly: DataFrame) -> Dat
     past_day = F.when(on_the_hour("issued_at"), F.col("mean_of_24")).otherwise(F.col("mean_of_23"))
     return (
         forecasts.join(known, ["location_id", "issue_hour"])
-        .join(hourly.select(*SITE_HOUR, TARGET), SITE_HOUR)
+        .join(hourly, SITE_HOUR)
         .select(
             "location_id",
             "issued_at",

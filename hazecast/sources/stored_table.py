@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import epoch_day
-from hazecast.session import materialize_with
+from hazecast.session import MICROSECOND_TIMES, configured, materialize_with
 from hazecast.sources import storage
 from hazecast.sources.versions import Version
 
@@ -83,12 +83,9 @@ class StoredTable:
         version = self._version()
         name = version.next_folder_name()
         target = storage.child(self.location, name)
-        (
-            rows.select(*self._empty.columns, self._partitioning.alias("part"))
-            .hint("rebalance", "part")
-            .write.partitionBy("part")
-            .parquet(target)
-        )
+        placed = rows.select(*self._empty.columns, self._partitioning.alias("part"))
+        with configured(rows.sparkSession, MICROSECOND_TIMES):
+            placed.hint("rebalance", "part").write.partitionBy("part").parquet(target)
         kept = [
             (partition, folder)
             for partition, folder in version.record.get("folders", [])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast.session import scratch_folder
+from hazecast.session import MICROSECOND_TIMES, configured, scratch_folder
 from hazecast.streaming.base import await_all, read_feed
 
 STEPS = 3
@@ -41,7 +41,8 @@ def replay(
     spark = feeds[0].rows.sparkSession
     folders = [scratch_folder(spark, "feed") for _ in feeds]
     for deliveries in zip(*[time_slices(feed.rows, feed.arrival, steps) for feed in feeds]):
-        for delivery, folder in zip(deliveries, folders):
-            delivery.write.mode("append").parquet(folder)
+        with configured(spark, MICROSECOND_TIMES):
+            for delivery, folder in zip(deliveries, folders):
+                delivery.write.mode("append").parquet(folder)
         streams = [read_feed(spark, folder, feed.schema) for feed, folder in zip(feeds, folders)]
         await_all(start(*streams))

@@ -1,6 +1,7 @@
 """Summaries of each sensor's hours, published once when their grace period is over."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from hazecast.streaming.base import StreamJob
 _KEYS = ("sensors_id", "parameter")
 _AMOUNTS = {"n_readings": F.count, "value_sum": F.sum, "min_value": F.min, "max_value": F.max}
 _END_OF_FEED = 2**62
+# Without this, every reading of a fast sensor is shuffled, rather than one row for its hour.
+_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def finished_hours(
@@ -37,7 +40,7 @@ def finished_hours(
     Spark's watermark starts at 1970, so it takes any earlier deadline as passed.
     """
     micros_left = micros_between("received_at", arrival_deadline("datetime", grace_hours)) + 1
-    time_left = F.make_interval(secs=micros_left.cast("decimal(18, 0)") / 1_000_000)
+    time_left = F.make_interval(secs=micros_left.cast("decimal(18, 0)") * Decimal("0.000001"))
     until_deadline = F.session_window("received_at", time_left)
     return (
         usable.withWatermark("received_at", "0 seconds")
@@ -79,7 +82,8 @@ class SensorHourStream(StreamJob):
             raise ValueError(f"the feed of {self.location} has been closed")
         usable = usable_readings(stream, parameter=None, needs=["parameter", "datetime"])
         late = usable.where(is_late(self.grace_hours)).writeStream.format("parquet")
-        with configured(self.spark, {SHUFFLE_PARTITIONS: str(self.state_partitions)}):
+        settings = {SHUFFLE_PARTITIONS: str(self.state_partitions), _MERGE_BEFORE_SHUFFLE: "true"}
+        with configured(self.spark, settings):
             summaries = super().start(finished_hours(usable, _KEYS, self.grace_hours), every)
         diversion = self._launch(late.option("path", self._late_folder), "late_checkpoint", every)
         return [*summaries, diversion]
