@@ -11,6 +11,21 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD_AFTER_COMMA = rf',((?:{_QUOTED_TEXT}")?+[^,]*+)'
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+_FIELD_IN_FILE = rf'(?:{_QUOTED_TEXT}"?+)?+[^,\n]*+'
+_RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\n|\z)"
+
+
+def as_record(line: Column) -> Column:
+    """A line without its carriage return, or null if it is blank."""
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.when(F.btrim(line, F.lit(" \r")) != "", record)
+
+
+def split_records(content: Column) -> Column:
+    """A whole file's non-blank records. A line break inside a quoted field doesn't end one."""
+    quote_aware = F.regexp_extract_all(content, F.lit(_RECORD), 1)
+    lines = F.when(content.contains('"'), quote_aware).otherwise(F.split(content, "\n"))
+    return F.array_compact(F.transform(lines, as_record))
 
 
 def split_fields(record: Column) -> Column:

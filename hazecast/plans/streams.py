@@ -19,7 +19,6 @@ from hazecast.plans.weather import MEASURE_LIST, SITE_WEATHER_SQL
 from hazecast.session import materialize, scratch_folder
 from hazecast.sources.objects import restore_objects
 from hazecast.sources.tables import read_table
-from hazecast.streaming.base import await_all
 from hazecast.streaming.dedup import DistinctReadings
 from hazecast.streaming.replay import Recording, replay, time_slices
 from hazecast.streaming.retraining import RetrainingStream
@@ -52,7 +51,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = UploadStream(spark, scratch_folder(spark, "upload-stream"), watched)
     for delivery in time_slices(read_table(spark, data_dir, "reading_files"), "modified_at"):
         restore_objects(delivery, job.folder)
-        await_all(job.watch())
+        job.catch_up()
     return job.daily_summary()
 
 

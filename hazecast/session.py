@@ -12,6 +12,7 @@ from hazecast.sources.storage import literal_path
 
 BROADCAST_BYTES = "spark.hazecast.broadcastBytes"
 TASK_ROWS = "spark.hazecast.taskRows"
+WHOLE_FILE_BYTES = "spark.hazecast.wholeFileBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Unlike Spark's default, INT96, this type has statistics, so time filters skip row groups.
@@ -65,6 +66,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "50000"))
 
 
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The greatest size of a CSV file that is read as one row; larger ones are read as lines."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(4 * 2**20)))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,0 +1,92 @@
+"""Work out the shape of CSV files that are read line by line, by any number of tasks.
+
+A line comes with its ``file``, the ``block`` of that file which one task read, and an ``index``
+that rises within the block.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hazecast.functions.csv_fields import as_record, count_quotes, ends_inside_quotes, split_fields
+from hazecast.operators.lookup import Lookup
+from hazecast.operators.ordering import running_total
+from hazecast.session import materialize
+
+
+def summarize_files(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per file, with its header if that mentions one of ``columns``.
+
+    Of all the text, only lines that could be such a header are shuffled. A file is ``wrapped`` if
+    it seems to have line breaks inside quoted fields; the other findings then don't hold for it.
+    """
+    record = F.col("record")
+    names_a_column = F.array_max(F.array(*[record.contains(name) for name in columns]))
+    measured = lines.withColumn("record", as_record(F.col("line"))).select(
+        "file",
+        "block",
+        F.when(record.isNotNull(), F.col("index")).alias("index"),
+        F.when(names_a_column, record).alias("header"),
+        F.array_size(split_fields(record)).alias("width"),
+        ends_inside_quotes(record).alias("unclosed"),
+        count_quotes(record).alias("quotes"),
+    )
+    per_text = measured.groupBy("file", "block", "header").agg(
+        F.min("index").alias("index"),
+        F.min_by("width", "index").alias("header_width"),
+        F.count("index").alias("n_records"),
+        F.max("width").alias("width"),
+        F.bool_or("unclosed").alias("unclosed"),
+        F.sum("quotes").alias("quotes"),
+    )
+    totals = [
+        F.min_by("header_width", "place").alias("header_width"),
+        F.sum("n_records").alias("n_records"),
+        F.max("width").alias("width"),
+        F.bool_or("unclosed").alias("unclosed"),
+        F.sum("quotes").alias("quotes"),
+    ]
+    return (
+        per_text.withColumn("place", F.when(F.col("n_records") > 0, F.struct("block", "index")))
+        .groupBy("file", "header")
+        .agg(F.min("place").alias("place"), *totals)
+        .groupBy("file")
+        .agg(
+            F.min_by("header", "place").alias("header"),
+            F.min_by("n_records", "place").alias("header_copies"),
+            *totals,
+        )
+        .withColumn("wrapped", F.expr("(unclosed AND quotes % 2 = 0) <=> true"))
+        .drop("quotes")
+    )
+
+
+def unwrap(lines: DataFrame, wrapped_files: Lookup) -> DataFrame:
+    """Join the lines of the ``wrapped_files`` that belong to one record.
+
+    A line starts a record if an even number of quotes come before it in its file.
+    """
+    order = ["block", "index"]
+    wrapped = wrapped_files.attach(lines, "left_semi")
+    counted = materialize(wrapped.withColumn("quotes", count_quotes(F.col("line"))))
+    counted = running_total(counted, "quotes", order, ["file"], "quotes_so_far")
+    starts = counted.withColumn("starts", F.expr("1 - (quotes_so_far - quotes) % 2"))
+    joined = (
+        running_total(starts, "starts", order, ["file"], "number")
+        .groupBy("file", "number")
+        .agg(F.sort_array(F.collect_list(F.struct(*order, "line"))).alias("lines"))
+        .withColumn("line", F.array_join("lines.line", "\n"))
+        .selectExpr("file", "0L AS block", "number AS index", "line")
+    )
+    return wrapped_files.attach(lines, "left_anti").unionByName(materialize(joined))
+
+
+def data_records(lines: DataFrame, files: Lookup) -> DataFrame:
+    """Each ``record`` of the summarized ``files`` but their headers, beside its file's row."""
+    records = lines.select("file", as_record(F.col("line")).alias("record"))
+    # Only the first of several equal lines is the header. Comparing text and restoring the others
+    # doesn't rely on two scans splitting the files in the same way.
+    repeats = F.expr("explode(array_repeat(header, int(header_copies - 1)))")
+    restored = files.table.withColumn("record", repeats)
+    return files.attach(records).where("record <> header").unionByName(restored)

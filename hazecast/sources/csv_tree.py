@@ -1,9 +1,9 @@
 """Read many CSV files, each by its own header, and reject bad files as a whole.
 
 Spark's CSV source binds the columns of all files by position and judges rows one by one, so it
-would swap reordered columns unnoticed and keep half of a truncated upload. This module reads the
-files as lines instead, which stay splittable however large a file is. One aggregation finds each
-file's header and verdict, and a second scan picks the wanted fields by that header.
+would swap reordered columns unnoticed and keep half of a truncated upload. Here a small file is
+read as one row, which holds its own header and verdict, so any number of them needs no join or
+shuffle. A large file is read as lines, which many tasks can share, and its header is joined back.
 
 As everywhere in Spark, files and folders whose names start with ``_`` or ``.`` are invisible.
 """
@@ -11,18 +11,17 @@ As everywhere in Spark, files and folders whose names start with ``_`` or ``.``
 import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hazecast.functions.csv_fields import count_quotes, ends_inside_quotes, split_fields, unquote
+from hazecast.functions.csv_fields import ends_inside_quotes, split_fields, split_records, unquote
 from hazecast.operators.lookup import Lookup
-from hazecast.operators.ordering import running_total
-from hazecast.session import configured, materialize
-from hazecast.sources import storage
+from hazecast.session import configured, materialize_with, whole_file_bytes
+from hazecast.sources import csv_lines, storage
 
 SUFFIX = ".csv"
 ACCEPTED = "accepted"
@@ -30,6 +29,10 @@ EMPTY = "empty"
 IGNORED = "ignored"
 MALFORMED = "malformed"
 
+_IS_ACCEPTED = f"status = '{ACCEPTED}'"
+_CSV_AT_ANY_DEPTH = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
+_BYTE_ORDER_MARK = "X'EFBBBF'"
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path``, relative to ``folder``, of every file under it, zero-byte ones included.
@@ -62,189 +65,155 @@ def bundled_listing(spark: SparkSession) -> AbstractContextManager:
 
 
 def read_lines(
-    reader: DataFrameReader | DataStreamReader, source: str | Sequence[str]
+    reader: DataFrameReader | DataStreamReader, source: str | Sequence[str], above_bytes: int = 0
 ) -> DataFrame:
     """The lines of the CSV files under a folder, in batch or as a stream, or of listed files."""
-    escape = storage.literal_path
-    paths = escape(source) if isinstance(source, str) else [escape(path) for path in source]
-    text = reader.text(paths, lineSep="\n", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    return text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
+    return (
+        reader.text(_literal(source), lineSep="\n", **_CSV_AT_ANY_DEPTH)
+        .where(F.col("_metadata.file_size") > above_bytes)
+        .selectExpr(
+            "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
+        )
+    )
+
+
+def read_by_size(spark: SparkSession, source: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines of the large CSV files, and the ``content`` of the small ones.
+
+    Spark applies both size filters to its listing, so each scan opens only its own files.
+    """
+    limit = whole_file_bytes(spark)
+    with bundled_listing(spark):
+        lines = read_lines(spark.read, source, limit)
+        files = spark.read.load(_literal(source), "binaryFile", **_CSV_AT_ANY_DEPTH)
+    content = f"substring(content, if(startswith(content, {_BYTE_ORDER_MARK}), 4, 1))"
+    return lines, files.where(F.col("_metadata.file_size") <= limit).selectExpr(
+        "_metadata.file_path AS file", f"string({content}) AS content"
     )
 
 
-@dataclass(frozen=True)
 class CsvFiles:
-    """A set of CSV files whose headers and verdicts are known."""
-
-    records: DataFrame
-    files: Lookup
-    columns: tuple[str, ...]
-    n_accepted: int
-    columns_found: frozenset[str]
-    headers_repeat: bool
-
-    @classmethod
-    def inspect(
-        cls, lines: DataFrame, folder: str, columns: Sequence[str], required: str | None
-    ) -> "CsvFiles":
-        """Judge the files behind :func:`read_lines`.
-
-        A file is ``empty`` without a non-blank line, and ``malformed`` if a quoted field never
-        closes or a row is wider than the header. It is ``no_{required}`` if the header lacks that
-        name, or, with nothing required, ``no_columns`` if it has none of ``columns``.
-        """
-        lines = lines.withColumn("index", F.monotonically_increasing_id())
-        path = _relative_path(lines.sparkSession, folder)
-        records = _as_records(lines)
-        files, found = _judge(_summarize(records, columns), path, columns, required)
-        if found["wrapped"]:
-            marked = files.select("wrapped").attach(lines)
-            joined = materialize(_join_wrapped_lines(marked.where("wrapped")))
-            records = _as_records(marked.where("not wrapped").drop("wrapped").unionByName(joined))
-            files, found = _judge(_summarize(records, columns), path, columns, required)
-        return cls(
-            records=records.select("file", "record"),
-            files=files,
-            columns=tuple(columns),
-            n_accepted=found["accepted"],
-            columns_found=frozenset(name for name in columns if found[f"at_{name}"]),
-            headers_repeat=bool(found["headers_repeat"]),
-        )
+    """A set of CSV files, given as ``lines`` and as whole ``contents``, and the verdict on each.
+
+    A file is ``empty`` without a non-blank line, and ``malformed`` if a quoted field never closes
+    or a row is wider than the header. It is ``no_{required}`` if the header lacks that name, or,
+    with nothing required, ``no_columns`` if it has none of ``columns``.
+    """
+
+    def __init__(
+        self,
+        folder: str,
+        columns: Sequence[str],
+        required: str | None,
+        lines: DataFrame,
+        contents: DataFrame | None = None,
+    ):
+        self._columns = columns
+        self._required = required
+        self._path = _relative_path(lines.sparkSession, folder)
+        self._lines = lines.withColumn("index", F.monotonically_increasing_id())
+        self._whole = None if contents is None else self._judge(_summarize_contents(contents))
+
+        self._files, self._found = self._judge_all()
+        if self._found["wrapped"]:
+            wrapped = Lookup.of(self._files.where("wrapped").select("file"), ["file"])
+            self._lines = csv_lines.unwrap(self._lines, wrapped)
+            self._files, self._found = self._judge_all()
+
+    @property
+    def n_accepted(self) -> int:
+        return self._found["accepted"]
+
+    @property
+    def columns_found(self) -> set[str]:
+        """Those of the columns that at least one accepted file has."""
+        return {name for name in self._columns if self._found[f"at_{name}"]}
 
     def verdicts(self) -> DataFrame:
         """``path``, ``status`` and, if accepted, ``data_rows`` of each file that has any bytes."""
-        data_rows = F.when(F.col("status") == ACCEPTED, F.col("n_records") - 1)
-        return self.files.table.select("path", "status", data_rows.alias("data_rows"))
+        data_rows = F.when(F.expr(_IS_ACCEPTED), F.col("n_records") - 1)
+        return self._files.select("path", "status", data_rows.alias("data_rows"))
 
     def rows(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The accepted files' data rows: ``path``, and the text of ``columns``, null if absent."""
-        columns = columns or self.columns
-        places = [f"at_{name}" for name in columns]
-        accepted = self.files.where(F.col("status") == ACCEPTED)
-        data = (
-            accepted.select("path", "header", *places)
-            .attach(self.records)
-            .where("record <> header")
-            .select("path", "record", *places)
-        )
-        if self.headers_repeat:
-            # Only the first of several equal lines is the header. Comparing text and restoring the
-            # others doesn't rely on two scans splitting the files in the same way.
-            repeats = F.expr("explode(array_repeat(header, int(header_copies - 1))) AS record")
-            data = data.unionByName(accepted.table.select("path", repeats, *places))
-
-        # Filters don't move below a generator, which keeps them from splitting the record again.
-        fields = F.explode(F.array(split_fields(F.col("record")))).alias("fields")
+        columns = columns or self._columns
+        carried = ["path", *[f"at_{name}" for name in columns]]
+        parts = []
+        if self._whole is not None:
+            below_header = F.expr("explode(slice(records, 2, n_records))")
+            parts.append(self._whole.where(_IS_ACCEPTED).withColumn("record", below_header))
+        if self._found["read_as_lines"] or not parts:
+            files = self._files.where(f"{_IS_ACCEPTED} AND read_as_lines")
+            headers = Lookup.of(files.select("file", "header", "header_copies", *carried), ["file"])
+            parts.append(csv_lines.data_records(self._lines, headers))
+
+        records = reduce(DataFrame.union, [part.select(*carried, "record") for part in parts])
+        fields = _once(split_fields(F.col("record"))).alias("fields")
         picked = [unquote(F.expr(f"get(fields, `at_{name}` - 1)")).alias(name) for name in columns]
-        return data.select("path", *places, fields).select("path", *picked)
-
-
-def _as_records(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    blank = F.btrim(line, F.lit(" \r")) == ""
-    return lines.select("file", "block", "index", F.when(~blank, record).alias("record"))
-
-
-def _summarize(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per file. Of all the text, only lines that could be a header are shuffled."""
-    record = F.col("record")
-    names_a_column = F.array_max(F.array(*[record.contains(name) for name in columns]))
-    measured = records.select(
-        "file",
-        "block",
-        F.when(record.isNotNull(), F.col("index")).alias("index"),
-        F.when(names_a_column, record).alias("header"),
-        F.array_size(split_fields(record)).alias("width"),
-        ends_inside_quotes(record).alias("unclosed"),
-        count_quotes(record).alias("quotes"),
-    )
-    per_text = measured.groupBy("file", "block", "header").agg(
-        F.min("index").alias("index"),
-        F.min_by("width", "index").alias("header_width"),
-        F.count("index").alias("n_records"),
-        F.max("width").alias("width"),
-        F.bool_or("unclosed").alias("unclosed"),
-        F.sum("quotes").alias("quotes"),
-    )
-    totals = [
-        F.min_by("header_width", "place").alias("header_width"),
-        F.sum("n_records").alias("n_records"),
-        F.max("width").alias("width"),
-        F.bool_or("unclosed").alias("unclosed"),
-        F.sum("quotes").alias("quotes"),
-    ]
-    return (
-        per_text.withColumn("place", F.when(F.col("n_records") > 0, F.struct("block", "index")))
-        .groupBy("file", "header")
-        .agg(F.min("place").alias("place"), *totals)
-        .groupBy("file")
-        .agg(
-            F.min_by("header", "place").alias("header"),
-            F.min_by("n_records", "place").alias("header_copies"),
-            *totals,
+        return records.select(*carried, fields).select("path", *picked)
+
+    def _judge_all(self) -> tuple[DataFrame, dict]:
+        parts = []
+        if self._whole is not None:
+            flags = dict.fromkeys(["read_as_lines", "wrapped"], F.lit(False))
+            parts.append(self._whole.drop("records").withColumns(flags))
+        if not parts or not self._lines.isEmpty():
+            summaries = csv_lines.summarize_files(self._lines, self._columns)
+            parts.append(self._judge(summaries).withColumn("read_as_lines", F.lit(True)))
+        places = [f"at_{name}" for name in self._columns]
+        return materialize_with(
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts),
+            accepted=F.expr(f"count_if({_IS_ACCEPTED})"),
+            wrapped=F.bool_or("wrapped"),
+            read_as_lines=F.bool_or("read_as_lines"),
+            **{place: F.expr(f"bool_or({_IS_ACCEPTED} AND `{place}` > 0)") for place in places},
         )
-    )
 
+    def _judge(self, summaries: DataFrame) -> DataFrame:
+        """Add each file's ``path``, ``status`` and its columns' places from 1, as ``at_*``."""
+        needed = [self._required] if self._required else list(self._columns)
+        status = (
+            F.when(F.col("n_records") == 0, EMPTY)
+            .when(F.expr("unclosed OR width > header_width"), MALFORMED)
+            .when(F.arrays_overlap("names", F.lit(needed)), ACCEPTED)
+            .otherwise(f"no_{self._required or 'columns'}")
+        )
+        places = {f"at_{name}": F.array_position("names", name) for name in self._columns}
+        return (
+            summaries.withColumn("names", F.transform(split_fields(F.col("header")), unquote))
+            .withColumns({"path": self._path, "status": status, **places})
+            .drop("names")
+        )
 
-def _judge(
-    summaries: DataFrame, path: Column, columns: Sequence[str], required: str | None
-) -> tuple[Lookup, dict]:
-    header = F.regexp_replace("header", r"^\uFEFF", "")
-    names = F.transform(split_fields(header), unquote)
-    needed = F.array(*map(F.lit, [required] if required else columns))
-    status = (
-        F.when(F.col("n_records") == 0, EMPTY)
-        .when(F.col("unclosed") | (F.col("width") > F.col("header_width")), MALFORMED)
-        .when(F.arrays_overlap("names", needed), ACCEPTED)
-        .otherwise(f"no_{required or 'columns'}")
-    )
-    files = summaries.withColumn("names", names).select(
-        "file",
-        path.alias("path"),
-        status.alias("status"),
-        (F.col("unclosed") & (F.col("quotes") % 2 == 0)).eqNullSafe(True).alias("wrapped"),
-        "n_records",
-        "header",
-        "header_copies",
-        *[F.array_position("names", name).cast("int").alias(f"at_{name}") for name in columns],
-    )
-    accepted = f"status = '{ACCEPTED}'"
-    return Lookup.with_totals(
-        files,
-        ["file"],
-        accepted=F.expr(f"count_if({accepted})"),
-        wrapped=F.bool_or("wrapped"),
-        headers_repeat=F.expr("bool_or(header_copies > 1 AND header IS NOT NULL)"),
-        **{f"at_{name}": F.expr(f"bool_or({accepted} AND `at_{name}` > 0)") for name in columns},
-    )
 
+def _summarize_contents(contents: DataFrame) -> DataFrame:
+    """What :func:`csv_lines.summarize_files` finds, for whole files, beside their ``records``."""
 
-def _join_wrapped_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of records that have line breaks inside quoted fields.
+    def width(record: Column) -> Column:
+        return F.array_size(split_fields(record))
 
-    A line starts a record if an even number of quotes come before it in its file.
-    """
-    order = ["block", "index"]
-    counted = materialize(lines.withColumn("quotes", count_quotes(F.col("line"))))
-    counted = running_total(counted, "quotes", order, ["file"], "quotes_so_far")
-    starts = counted.withColumn("starts", 1 - (F.col("quotes_so_far") - F.col("quotes")) % 2)
-    return (
-        running_total(starts, "starts", order, ["file"], "number")
-        .groupBy("file", "number")
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "line"))).alias("lines"))
-        .select(
-            "file",
-            F.lit(0).cast("long").alias("block"),
-            F.col("number").alias("index"),
-            F.array_join("lines.line", "\n").alias("line"),
-        )
+    header = F.get("records", 0)
+    return contents.select("file", _once(split_records(F.col("content"))).alias("records")).select(
+        "*",
+        header.alias("header"),
+        F.array_size("records").alias("n_records"),
+        width(header).alias("header_width"),
+        F.array_max(F.transform("records", width)).alias("width"),
+        ends_inside_quotes(F.try_element_at("records", F.lit(-1))).alias("unclosed"),
     )
 
 
+def _once(value: Column) -> Column:
+    """Filters don't move below a generator, which keeps them from computing ``value`` again."""
+    return F.explode(F.array(value))
+
+
+def _literal(source: str | Sequence[str]) -> str | list[str]:
+    if isinstance(source, str):
+        return storage.literal_path(source)
+    return [storage.literal_path(path) for path in source]
+
+
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     """Decode the URI in the column ``file`` and strip ``folder`` from it."""
     scheme_and_host = r"^[^:/]+:(//[^/]*)?"

@@ -19,9 +19,8 @@ from hazecast.sources.csv_tree import (
     MALFORMED,
     SUFFIX,
     CsvFiles,
-    bundled_listing,
     list_files,
-    read_lines,
+    read_by_size,
 )
 
 logger = logging.getLogger(__name__)
@@ -34,9 +33,9 @@ UPLOAD_SCHEMA = (
 )
 
 
-def inspect_lines(lines: DataFrame, folder: str, need_parameter: bool = True) -> CsvFiles:
+def inspect_lines(lines: DataFrame, folder: str) -> CsvFiles:
     """Judge the uploads that ``lines`` come from."""
-    return CsvFiles.inspect(lines, folder, UPLOAD_COLUMNS, "parameter" if need_parameter else None)
+    return CsvFiles(folder, UPLOAD_COLUMNS, "parameter", lines)
 
 
 def open_uploads(
@@ -50,9 +49,8 @@ def open_uploads(
     if not storage.is_folder(spark, folder):
         raise FileNotFoundError(f"the readings folder {folder} doesn't exist")
     source = folder if paths is None else [storage.child(folder, path) for path in paths]
-    with bundled_listing(spark):
-        lines = read_lines(spark.read, source)
-    return inspect_lines(lines, folder, need_parameter)
+    required = "parameter" if need_parameter else None
+    return CsvFiles(folder, UPLOAD_COLUMNS, required, *read_by_size(spark, source))
 
 
 def typed_readings(uploads: CsvFiles) -> DataFrame:

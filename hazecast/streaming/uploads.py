@@ -16,7 +16,7 @@ from hazecast.sources.reading_files import (
     typed_readings,
 )
 from hazecast.sources.stored_table import by_period
-from hazecast.streaming.base import StreamJob
+from hazecast.streaming.base import StreamJob, await_all
 
 # Spark would ignore a file dated a week before the newest one, as recovered memory cards are.
 _REMEMBER_FILES_FOR = "36500d"
@@ -32,9 +32,14 @@ class UploadStream(StreamJob):
         self.ledger = self._table("ledger", "path string, status string, data_rows bigint")
 
     def watch(self, every: str | None = None) -> list[StreamingQuery]:
+        """Run or resume the job on its folder."""
         reader = self.spark.readStream.option("maxFileAge", _REMEMBER_FILES_FOR)
+        return self.start(read_lines(reader, self.folder), every)
+
+    def catch_up(self) -> None:
+        """Take in the whole backlog of files, and return when that is done."""
         with bundled_listing(self.spark):
-            return self.start(read_lines(reader, self.folder), every)
+            await_all(self.watch())
 
     def process(self, rows: DataFrame, batch: int) -> None:
         uploads = inspect_lines(rows, self.folder)

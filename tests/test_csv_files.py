@@ -6,12 +6,12 @@ import pytest
 
 from hazecast.jobs.archive import Archive
 from hazecast.jobs.ingest import REJECTED_OUTPUT, SERIES_OUTPUT, ingest_uploads
-from hazecast.session import configured
+from hazecast.session import WHOLE_FILE_BYTES, configured
 from hazecast.sources import storage, versions
 from hazecast.sources.hourly_csv import read_hourly_csv, read_weather_csv, write_hourly_csv
 from hazecast.sources.objects import restore_objects
 from hazecast.sources.reading_files import audit_uploads, open_uploads, typed_readings
-from tests.helpers import frame, stopped_at_commit, tuples, upload, write_files
+from tests.helpers import frame, plan_of, stopped_at_commit, tuples, upload, write_files
 
 HEADER = "sensors_id,datetime,parameter,value"
 ROW = "1,2024-01-01T00:00,pm25,5"
@@ -33,6 +33,7 @@ UPLOADS = {
     "03/capitals.csv": (f"{HEADER.upper()}\n{ROW}\n", "no_parameter", None, None),
     "03/semicolons.csv": (f"{HEADER}\n{ROW}\n".replace(",", ";"), "no_parameter", None, None),
     "03/late_header.csv": (f"a,b,c,d\n{HEADER}\n{ROW}\n", "no_parameter", None, None),
+    "03/mark_only.csv": ("\ufeff\r\n", "empty", None, None),
     "03/zero.csv": ("", "empty", None, None),
     "03/blank.csv": ("\n  \r\n", "empty", None, None),
     "notes.txt": ("anything", "ignored", None, None),
@@ -51,7 +52,21 @@ def test_the_audit_judges_every_file(spark, any_limits, tree):
     assert tuples(audit_uploads(spark, f"file://{tree}")) == expected
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+def test_rows_are_the_same_whichever_files_are_read_whole(spark, tree):
+    results = []
+    for limit in ("0", "60", "1000"):
+        with configured(spark, {WHOLE_FILE_BYTES: limit}):
+            results.append(tuples(typed_readings(open_uploads(spark, tree))))
+    assert len(results[0]) == 13
+    assert results[0] == results[1] == results[2]
+
+
+def test_small_files_are_parsed_without_a_join_or_shuffle(spark, tree, capsys):
+    plan = plan_of(typed_readings(open_uploads(spark, tree)), capsys)
+    assert "Exchange" not in plan
+
+
+def test_each_file_is_read_by_its_own_header(spark, any_limits, tmp_path):
     files = {
         "a.csv": 'value,location,parameter,sensors_id\n1.5,"Kéta ""B"", gate",pm25 ,7\nN/A,"",,x\n',
         "b.csv": "datetime,location_id,parameter\n2024-01-01T02:00+01:00,3,no2\n2024-02-30T00:00\n",
@@ -65,7 +80,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 
 @pytest.mark.parametrize("alphabet", ['ab ,"é', 'ab ,"é\n'])
-def test_a_file_read_by_many_tasks_equals_what_was_written(spark, tmp_path, alphabet):
+def test_a_long_file_equals_what_was_written(spark, any_limits, tmp_path, alphabet):
     noise = random.Random(8)
     rows = [(i, "".join(noise.choices(alphabet, k=noise.randint(1, 30)))) for i in range(600)]
     text = io.StringIO()
