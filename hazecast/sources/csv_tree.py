@@ -196,7 +196,7 @@ def _summarize_contents(contents: DataFrame) -> DataFrame:
     return contents.select("file", _once(split_records(F.col("content"))).alias("records")).select(
         "*",
         header.alias("header"),
-        F.array_size("records").alias("n_records"),
+        F.array_size("records").cast("long").alias("n_records"),
         width(header).alias("header_width"),
         F.array_max(F.transform("records", width)).alias("width"),
         ends_inside_quotes(F.try_element_at("records", F.lit(-1))).alias("unclosed"),
