@@ -179,7 +179,8 @@ def _spanning_links(
     max_distance: int,
 ) -> np.ndarray:
     """Link each member of two blocks to the least node that it reaches through close pairs."""
-    own, other = np.nonzero(np.bitwise_count(prints[:, None] ^ other_prints) <= max_distance)
+    differing = (prints[:, None] ^ other_prints).view(np.uint64)
+    own, other = np.nonzero(np.bitwise_count(differing) <= max_distance)
     other += len(nodes)
     members = np.concatenate([nodes, other_nodes])
     least = members.copy()
