@@ -22,7 +22,7 @@ _TURN_ORDER = ("turn", "speaker", "text")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is ``{start}{role}``, `` name={name}`` for users, a line break, text and ``end``."""
+    """A message is ``start``, the role, a user's `` name=...``, a line break, text and ``end``."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
@@ -58,13 +58,16 @@ def rotate_perspectives(
     an unbounded one; each part is rendered for those who speak in it. Texts are never cut.
 
     ``system`` is no participant and keeps its role. Turns without a speaker are spoken by the user
-    ``unknown`` and carry no loss, so a part with only such turns gives no row. A null text is empty.
-    Turns go by number, nulls first, and ties by speaker and text; repeated rows stay repeated.
-    Turns with a null ``conv_id`` are one dialogue. Other columns are ignored, and an empty table
-    gives an empty result.
+    ``unknown`` and carry no loss, so a part with only such turns gives no row. A null text is
+    empty. Turns go by number, nulls first, and ties by speaker and text; repeated rows stay
+    repeated. Turns with a null ``conv_id`` are one dialogue. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     named = turns.select(
-        "conv_id", "turn", F.col(speaker).cast("string").alias("speaker"), text_or_empty().alias("text")
+        "conv_id",
+        "turn",
+        F.col(speaker).cast("string").alias("speaker"),
+        text_or_empty().alias("text"),
     )
     parts = (
         _with_parts(named, max_turns)
@@ -82,7 +85,7 @@ def rotate_perspectives(
     masked = rendered.withColumns(
         {"text": F.array_join("pieces", ""), "loss_spans": _loss_spans(template)}
     )
-    loss_chars = F.aggregate("loss_spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    loss_chars = F.aggregate("loss_spans", F.lit(0), lambda n, span: n + span.end - span.start)
     return masked.withColumn("loss_chars", loss_chars).drop("pieces")
 
 
@@ -108,7 +111,8 @@ def _message(turn: Column, template: ChatTemplate) -> Column:
         .when(speaker == SYSTEM, SYSTEM)
         .otherwise("user")
     )
-    name = F.regexp_replace(template.escape(F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER))), r"\s", "_")
+    escaped = template.escape(F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)))
+    name = F.regexp_replace(escaped, r"\s", "_")
     return F.struct(
         role.alias("role"),
         F.when(role == "user", name).alias("name"),

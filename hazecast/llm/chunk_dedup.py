@@ -78,8 +78,8 @@ def remove_repeated_chunks(
 
     Earlier means a lower ``doc_id``, with nulls last, and then a lower offset, also within one
     text. Adjacent repeats form a run, which goes if it has ``min_run_bytes``, so that stock phrases
-    stay. Returns per row ``doc_id``, the remaining ``text``, the ``removed_spans`` in code points of
-    the original text, and ``removed_chars``.
+    stay. Returns per row ``doc_id``, the remaining ``text``, the ``removed_spans`` in code points
+    of the original text, and ``removed_chars``.
 
     Null and empty texts stay as they are, and long ones are chunked whole. Rows equal in id and
     text are one document and get the same result; different texts under one id are ordered by

@@ -66,7 +66,7 @@ class Mix:
         A copy lies in the ``shard`` of the block in which it starts, and covers ``words`` words
         from ``first_word`` on. Carried columns with these four names are replaced.
         """
-        each = self.documents.select("document", "key", F.posexplode("copies").alias("copy", "part"))
+        each = self.documents.select("*", F.posexplode("copies").alias("copy", "part"))
         placed = each.withColumn("block", F.col("part.block")).join(self.blocks, ["key", "block"])
         document = F.col("document")
         for field in ("copy", "shard", "part.first_word", "part.words"):
@@ -75,7 +75,7 @@ class Mix:
 
 
 def cyclic_weights(documents: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
-    """Give each ``source``, in code-point order with null last, the next ``weight`` of ``cycle``."""
+    """Give each ``source``, by code point with null last, the next ``weight`` of ``cycle``."""
     sources = documents.select("source", F.isnull("source").alias("unnamed")).distinct()
     place = ((F.col("position") - 1) % len(cycle)).cast("int")
     weight = F.lit([float(weight) for weight in cycle])[place]
@@ -127,7 +127,8 @@ def mix_sources(
     won = blocks.groupBy("key").agg((F.count("*") * block_tokens).alias("quota"))
     start = F.pmod(F.xxhash64(F.lit(settings.seed), "key"), F.greatest("source_size", F.lit(1)))
     rings = sources.join(won, "key", "left").fillna({"quota": 0}).withColumn("start", start)
-    placed = _on_rings(sized, stretches, rings).withColumn("copies", _copies(settings, block_tokens))
+    copies = _copies(settings, block_tokens)
+    placed = _on_rings(sized, stretches, rings).withColumn("copies", copies)
     taken = F.aggregate("copies", F.lit(0).cast("bigint"), lambda n, copy: n + copy["words"])
     columns = ["document", "key", "size", "source_size", "target", taken.alias("taken"), "copies"]
     return Mix(placed.select(*columns), blocks, block_tokens)
@@ -156,7 +157,7 @@ def _water_level(sources: DataFrame, budget_share: float) -> tuple[float, float,
 
 def _apportion(sources: DataFrame, seats: int, block_tokens: int, shards: int) -> DataFrame:
     """The ``seats`` highest quotients. A source bids up to its ceiling or twice its target."""
-    bids = F.least(F.expr(f"ceiling div {block_tokens}"), 2 * F.ceil(F.col("target") / block_tokens))
+    bids = F.expr(f"least(ceiling div {block_tokens}, 2 * ceil(target / {block_tokens}))")
     runs = (
         sources.select("key", "target", (bids - 1).alias("last"))
         .where("last >= 0")
@@ -189,7 +190,7 @@ def _on_rings(sized: DataFrame, stretches: DataFrame, rings: DataFrame) -> DataF
 
 
 def _copies(settings: MixSettings, block_tokens: int) -> Column:
-    """Where the source's blocks, ``quota`` tokens from ``start``, cover the document in each lap."""
+    """Where the source's blocks, ``quota`` tokens from ``start``, cover a document in each lap."""
 
     def overlap(lap: Column) -> Column:
         begins = F.col("offset") + lap * F.col("source_size") - F.col("start")

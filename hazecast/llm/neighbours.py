@@ -48,8 +48,8 @@ class IndexSettings:
 class VectorIndex:
     """``entries`` holds ``vec_id``, ``vector`` and its bucket ``keys`` for all ``size`` vectors.
 
-    Vectors that are null, empty or zero, that hold a null or non-finite component or that have no id
-    take no part, as entries or as queries. Of rows that share an id, the greatest vector counts.
+    Vectors that are null, empty or zero, that hold a null or non-finite component or that have no
+    id take no part, as entries or as queries. Of rows that share an id, the greatest vector counts.
     Missing components of shorter vectors are zero. Other columns are ignored, and an empty index
     or table of queries gives an empty result.
     """
@@ -127,7 +127,8 @@ class VectorIndex:
             .cogroup(cells(queries, "block", blocks, "shard", shards))
             .applyInArrow(rerank, _FOUND_SCHEMA)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
@@ -150,7 +151,9 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return matrix[:, :dimension]
 
 
-def _tuned(hasher: StableHasher, sample: np.ndarray, k: int, settings: IndexSettings) -> StableHasher:
+def _tuned(
+    hasher: StableHasher, sample: np.ndarray, k: int, settings: IndexSettings
+) -> StableHasher:
     """Bisect for the narrowest buckets that hold enough of the sample's ``k`` nearest."""
     queries = sample[: settings.sample_queries]
     scores = queries @ sample.T

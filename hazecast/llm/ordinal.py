@@ -38,7 +38,8 @@ def fit_ordinal(
         active = np.sort(best[promise[best] > 0])
         used = np.isin(columns, active, kind="table")
         examples = rows[used], np.searchsorted(active, columns[used])
-        weights[active], thresholds = _descend(*examples, ranks, weights[active], thresholds, penalty)
+        start = weights[active], thresholds
+        weights[active], thresholds = _descend(*examples, ranks, *start, penalty)
     return names[weights != 0], weights[weights != 0], thresholds
 
 
@@ -75,7 +76,8 @@ def _descend(
         sizes = rate / (np.sqrt(square / (1 - 0.9**step)) + 1e-3)
         moved = np.append(weights, thresholds) - sizes * momentum
         weights, thresholds = np.split(moved, [len(weights)])
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - penalty * sizes[: len(weights)], 0)
+        shrunk = np.abs(weights) - penalty * sizes[: len(weights)]
+        weights = np.sign(weights) * np.maximum(shrunk, 0)
         spacing = 1e-3 * np.arange(len(thresholds))
         thresholds = np.maximum.accumulate(thresholds - spacing) + spacing
     return weights, thresholds

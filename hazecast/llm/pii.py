@@ -146,8 +146,8 @@ def find_personal_data(
         start, end = match["start"], match["end"]
 
         def score(nearby: Column) -> Column:
-            supported = (one.score + SUPPORT * _mentions(nearby, one.context) for one in recognizers)
-            total = for_search(match, supported) - DOUBT * _mentions(nearby, DOUBT_WORDS)
+            raised = (one.score + SUPPORT * _mentions(nearby, one.context) for one in recognizers)
+            total = for_search(match, raised) - DOUBT * _mentions(nearby, DOUBT_WORDS)
             return F.round(F.least(total, F.lit(1.0)), 2)
 
         sides = excerpt(start - context_chars, start), excerpt(end, end + context_chars)

@@ -53,7 +53,7 @@ class GradeModel:
         penalty: float = 1.0,
         seed: int = 42,
     ) -> "GradeModel":
-        """Learn from the ``documents`` (``doc_id``, ``text``) with ``ratings`` (``doc_id``, ``grade``).
+        """Learn the ``grade`` in ``ratings`` from the ``text`` in ``documents``, by ``doc_id``.
 
         The sample is the first ratings in a seeded order: at most ``max_examples``, with at most
         ``max_entries`` features in all. At most ``max_features`` features get a weight.
@@ -86,14 +86,14 @@ class GradeModel:
         min_probability: float = 0.5,
         output: str = "grading",
     ) -> DataFrame:
-        """Add the struct ``output``: ``score``, ``expected_grade``, ``tail_probability`` and ``keep``.
+        """Add ``score``, ``expected_grade``, ``tail_probability`` and ``keep``, within ``output``.
 
         The tail probability is that of ``min_grade`` or better, and a document is kept if it is at
         least ``min_probability``. A model without grades gives nulls and keeps all.
 
-        Each row is graded by itself, so repeats and null ids don't matter, and a null text is graded
-        as an empty one. Other columns stay, but one that is already named ``output`` is replaced.
-        An empty table gives an empty result.
+        Each row is graded by itself, so repeats and null ids don't matter, and a null text is
+        graded as an empty one. Long texts count whole. Other columns stay, but one that is already
+        named ``output`` is replaced. An empty table gives an empty result.
         """
         score = F.col(output)
         reached = [F.lit(1.0), *((1 + F.tanh((score - cut) / 2)) / 2 for cut in self.thresholds)]
@@ -158,7 +158,8 @@ def _sample(
         )
         .dropDuplicates(["draw"])
     )
-    first = examples.select("draw", F.size("features")).orderBy("draw").limit(max_examples).toArrow()
+    sizes = examples.select("draw", F.size("features"))
+    first = sizes.orderBy("draw").limit(max_examples).toArrow()
     fitting = first["draw"].to_numpy()[np.cumsum(first[1].to_numpy()) <= max_entries]
     within = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
     return examples.where(within).toArrow().sort_by("draw")

@@ -28,9 +28,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree learned from nine tenths of them."""
-    training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
-    scores = score_documents(read_corpus_table(spark, data_dir, "documents"), training)
-    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = score_documents(read_corpus_table(spark, data_dir, "documents"), training=~held_out)
+    return scores.withColumnRenamed("training", "held_out").withColumn("held_out", held_out)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     found = find_leaks(documents, read_corpus_table(spark, data_dir, "benchmark"))
     count = F.size("leaks").cast("bigint")
-    return found.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_items"), "leaks")
+    contaminated = (count > 0).alias("contaminated")
+    return found.select("doc_id", contaminated, count.alias("n_items"), "leaks")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def _span_report(documents: DataFrame, spans: str, kinds: Sequence[str]) -> Data
         return F.filter(spans, lambda span: span["kind"].isin(*wanted))
 
     def listed(some: Column | str) -> Column:
-        labels = F.transform(some, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        labels = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(labels, ",")
 
     return documents.select(

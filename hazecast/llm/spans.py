@@ -35,7 +35,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         folds = F.aggregate(
             numbers,
             F.array(start).cast("array<int>"),
-            lambda so_far, number: F.array_append(so_far, combine(F.element_at(so_far, -1), number)),
+            lambda done, number: F.array_append(done, combine(F.element_at(done, -1), number)),
         )
         return F.slice(folds, 1, F.size(numbers))
 
@@ -44,10 +44,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.transform(starts, lambda start: F.slice(numbers, start, _STRIDE))
 
     def scan_strides(strides: Column) -> Column:
-        return let(
-            F.transform(strides, fold),
-            lambda folds: F.transform(strides, lambda one, k: scan(one, fold(F.slice(folds, 1, k)))),
-        )
+        def from_folds(folds: Column) -> Column:
+            return F.transform(strides, lambda stride, k: scan(stride, fold(F.slice(folds, 1, k))))
+
+        return let(F.transform(strides, fold), from_folds)
 
     return F.flatten(let(let(values, cut), scan_strides))
 
@@ -99,7 +99,7 @@ def named(**fields: Column) -> Column:
 def with_excerpts(
     text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]
 ) -> Column:
-    """``body(excerpt)``, where ``excerpt(start, end)`` cuts ``text`` without walking it each time."""
+    """``body(excerpt)``, where ``excerpt(start, end)`` cuts ``text`` without walking through it."""
 
     def cutter(wide: Column) -> Callable[[Column, Column], Column]:
         def excerpt(start: Column, end: Column) -> Column:
@@ -120,7 +120,9 @@ def redact(spans: Column, column: str = "text") -> Column:
     """
     text = text_or_empty(column)
     ordered = F.array_sort(
-        F.transform(spans, lambda one: named(start=one.start, longest_first=-one.end, kind=one.kind))
+        F.transform(
+            spans, lambda span: named(start=span.start, longest_first=-span.end, kind=span.kind)
+        )
     )
 
     def rewrite(excerpt: Callable[[Column, Column], Column]) -> Column:

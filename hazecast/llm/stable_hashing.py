@@ -63,7 +63,8 @@ class StableHasher:
     def candidates(self, keys: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
         """For each query, the distinct rows of ``keys`` that lie in a bucket that it visits."""
         order = np.argsort(keys, axis=None)
-        buckets, starts, sizes = np.unique(keys.ravel()[order], return_index=True, return_counts=True)
+        listed = keys.ravel()[order]
+        buckets, starts, sizes = np.unique(listed, return_index=True, return_counts=True)
         members = order // self.tables
         for probes in self.probe_keys(queries):
             probes = np.sort(probes, axis=None)

@@ -6,9 +6,9 @@ A candidate is retained if its next-token distribution diverges from that of its
 context without its oldest word. The suffixes of retained contexts stay too.
 
 Every token is predicted from the longest retained context before it. That context's distribution
-is smoothed by absolute discounting towards its suffix's, down to the root, which adds a pseudo-count
-to every known token and to one unknown. Each context keeps the count of every token that ever
-followed it. These counts grow with the corpus and stay on the executors.
+is smoothed by absolute discounting towards its suffix's, down to the root, which adds a
+pseudo-count to every known token and to one unknown. Each context keeps the count of every token
+that ever followed it. These counts grow with the corpus and stay on the executors.
 """
 
 import math
@@ -104,8 +104,8 @@ def score_documents(
     (``score``), the ``perplexity`` and the ``mean_depth`` of the contexts used.
 
     A null or empty text is just its end token, and long texts count whole. A null ``training`` is
-    false. Repeated rows count and are scored each time, and ``doc_id`` may be null. Without training
-    rows all scores are 0. Other columns are ignored, and an empty table gives an empty result.
+    false. Repeated rows count and are scored each time, and ``doc_id`` may be null. Without
+    training rows all scores are 0. Other columns are ignored; an empty table gives an empty result.
     """
     corpus = TokenizedCorpus.of(documents, training, settings.block_bytes)
     total = corpus.training_tokens
@@ -160,8 +160,9 @@ def score_documents(
         .cogroup(at_root.union(after_context).groupBy("block"))
         .applyInArrow(
             score,
-            "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-            "base_score double, score double, perplexity double, mean_depth double",
+            "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, "
+            "train_tokens bigint, base_score double, score double, perplexity double, "
+            "mean_depth double",
         )
     )
 
@@ -216,14 +217,18 @@ def _summarize_outcomes(
         .agg(
             F.sum("count").alias("listed"),
             F.expr("sum(count * ln(count / share))").alias("log_ratio"),
-            F.collect_list(F.when(F.col("count") >= least, F.struct("pair", "count"))).alias("longer"),
+            F.expr(f"collect_list(struct(pair, count)) FILTER (WHERE count >= {least}) AS longer"),
         )
         .toArrow()
     )
 
 
 def _diverges(
-    level: Level, outcome_share: np.ndarray, summary: pa.Table, suffixes: int, settings: TreeSettings
+    level: Level,
+    outcome_share: np.ndarray,
+    summary: pa.Table,
+    suffixes: int,
+    settings: TreeSettings,
 ) -> np.ndarray:
     """Which candidates pass the divergence test against their suffix."""
     listed, log_ratio = (

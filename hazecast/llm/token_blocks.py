@@ -28,7 +28,9 @@ _BLOCK_SCHEMA = (
     "doc_ids array<bigint>, training array<boolean>, lengths array<bigint>, vocabulary binary, "
     "codes binary, tokens bigint, training_tokens bigint"
 )
-_REQUEST_SCHEMA = "block bigint, shard bigint, keys array<bigint>, groups array<int>, counts array<int>"
+_REQUEST_SCHEMA = (
+    "block bigint, shard bigint, keys array<bigint>, groups array<int>, counts array<int>"
+)
 _REPLY_SCHEMA = (
     "block bigint, shard bigint, totals array<bigint>, frequent map<bigint, bigint>, "
     "variety map<bigint, bigint>"

@@ -31,7 +31,8 @@ def views_of(result) -> dict:
     rows = result.collect()
     assert all(row.loss_chars == sum(end - start for start, end in row.loss_spans) for row in rows)
     assert len(rows) == len({row[:3] for row in rows})
-    return {row[:3]: (row.text, [row.text[slice(*span)] for span in row.loss_spans]) for row in rows}
+    trained = [[row.text[start:end] for start, end in row.loss_spans] for row in rows]
+    return {row[:3]: (row.text, pieces) for row, pieces in zip(rows, trained)}
 
 
 def test_the_supplied_conversations(spark, data_dir):
@@ -43,7 +44,7 @@ def test_the_supplied_conversations(spark, data_dir):
 
 def test_three_parties_odd_rows_and_a_dialogue_in_several_parts(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 2, "bo", "Hi 😀"), (1, 1, "ada", "é" * 300_000)]
-    rows += [(1, 2, "ada", "tie"), (1, 3, "cy", None), (1, None, None, "who?"), (1, 2, "bo", "Hi 😀")]
+    rows += [(1, 2, "ada", "tie"), (1, 3, "cy", None), (1, None, None, "who?"), rows[1]]
     rows += [(None, 0, "ada", ""), (None, 1, "bo", "no id"), (2, 0, "system", "alone")]
     rows += [(3, turn // 2, ("ada", "bo", "cy")[turn % 3], f"t{turn}") for turn in range(700)]
     result = rotate_perspectives(with_clashing_columns(table(spark, TURN, rows)), max_turns=300)

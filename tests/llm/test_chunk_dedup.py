@@ -33,7 +33,8 @@ def deduplicated(texts: list[str | None]) -> list[str | None]:
     for text in texts:
         marked = [(chunk in seen or bool(seen.add(chunk)), chunk) for chunk in chunks(text or "")]
         runs = [(old, b"".join(c for _, c in run)) for old, run in groupby(marked, lambda m: m[0])]
-        results.append(text and b"".join(run for old, run in runs if not old or len(run) < 64).decode())
+        kept = b"".join(run for old, run in runs if not old or len(run) < 64)
+        results.append(text and kept.decode())
     return results
 
 
@@ -69,7 +70,7 @@ def test_the_supplied_documents_equal_a_plain_pass_in_id_order(spark, data_dir):
 
 def test_a_shifted_passage_stays_once_and_odd_rows(spark):
     passage = prose(3, 55)
-    rows = [(number, f"{prose(number, number)} {passage} {prose(-number * 99, 9)}") for number in (30, 20, 40)]
+    rows = [(n, f"{prose(n, n)} {passage} {prose(n * 99, 9)}") for n in (30, 20, 40)]
     rows += [(None, passage), (1, None), (2, ""), (50, f"{prose(4, 60)} " * 2000), rows[1], rows[0]]
     found = remove_repeated_chunks(with_clashing_columns(table(spark, DOCUMENT, rows))).collect()
     assert len(found) == len(rows)

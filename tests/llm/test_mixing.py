@@ -35,7 +35,8 @@ def test_the_supplied_sources_come_near_their_targets(spark, data_dir):
     found, taken = {row.doc_id: row for row in result.collect()}, Counter()
     for doc_id, source, text in rows:
         row = found[doc_id]
-        assert row[1:4] == pytest.approx((len(text.encode().split()), sizes[source], targets[source]))
+        size = len(text.encode().split())
+        assert row[1:4] == pytest.approx((size, sizes[source], targets[source]))
         assert 0 <= row.taken <= 3 * row.size
         taken[source] += row.taken
     assert dict(taken) == pytest.approx(targets, rel=0.01)

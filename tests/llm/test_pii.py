@@ -48,8 +48,8 @@ def test_the_report_equals_plain_regular_expressions(spark, data_dir, tmp_path):
 
     for doc_id, text in rows:
         by_kind = [
-            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if valid(m[0])]
-            for kind, (pattern, valid) in STRONG.items()
+            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(shape, text or "") if valid(m[0])]
+            for kind, (shape, valid) in STRONG.items()
         ]
         listed = ",".join(span for spans in by_kind for span in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()

@@ -20,7 +20,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     labels = [(number, int(number < 40), 0) for number in range(5, 55)] + [(None, None, None)]
     texts |= {60: texts[1].replace(" ", "\n", 1), 61: f"{prose(61, 50)} {ITEM}"}
     texts |= {62: f"{prose(62, 80)} {SECRET}", 63: None, 64: "", 65: prose(65, 20_000)}
-    rows = [(n, text, None, [None, "a", "b"][n % 3], text and len(text) or 0) for n, text in texts.items()]
+    rows = [(n, text, None, [None, "a", "b"][n % 3], len(text or "")) for n, text in texts.items()]
     rows += [rows[2], (None, prose(66, 80), "en", "a", None)]
     folder = store(spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, ITEM)])
 

@@ -26,8 +26,8 @@ def generic_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def test_the_report_equals_plain_regular_expressions(spark, data_dir, tmp_path):
-    pieces = ["token", "Api_Key", "PASSWD", "ſecret", "=", " = ", ":", '"', "'", " ", "😀", "é", "\n"]
-    pieces += ["abc", "0123456789ab", "AKIA", "MADEUP42", "x", "-"]
+    pieces = ["token", "Api_Key", "PASSWD", "ſecret", "=", " = ", ":", '"', "'", " ", "😀", "é"]
+    pieces += ["\n", "abc", "0123456789ab", "AKIA", "MADEUP42", "x", "-"]
     draw = random.Random(1)
     rows = [(-number, "".join(draw.choices(pieces, k=120))) for number in range(1, 300)]
     rows += [(-300, None), (-301, ""), (-302, f"é {'f' * 30} " * 3000), (-303, "a" * 200_000)]
@@ -70,9 +70,9 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 
 def test_redaction_of_overlaps_known_formats_and_odd_rows(spark):
     cases = [
-        (1, f'﻿😀 token = "{"ab12" * 8}" and {ACCESS_KEY}.', '﻿😀 [ASSIGN]" and [ACCESS].'),
+        (1, f'﻿😀 token = "{"ab12" * 8}", {ACCESS_KEY}.', '﻿😀 [ASSIGN]", [ACCESS].'),
         (2, f"ghp_{'madeUp' * 6} ftp://me:madeup@host", "[GITHUB_TOKEN] ftp://[URL_LOGIN]@host"),
-        (3, "-----BEGIN PRIVATE KEY-----\nbWFkZSB1cA==\n-----END PRIVATE KEY-----!", "[PRIVATE_KEY]!"),
+        (3, "-----BEGIN PRIVATE KEY-----\nmadeup==\n-----END PRIVATE KEY-----!", "[PRIVATE_KEY]!"),
         (None, "secret: madeup", "[ASSIGN]"),
         *[(4, None, None), (5, "", ""), (5, "", "")],
     ]

@@ -28,9 +28,8 @@ class PlainTree:
         self.totals = {context: counts.total() for context, counts in self.after.items()}
         self.least = max(settings.min_count, settings.min_share * self.totals[()])
         frequent = [context for context, n in self.totals.items() if context and n >= self.least]
-        self.retained = {
-            context[skip:] for context in filter(self.diverges, frequent) for skip in range(len(context))
-        }
+        passed = filter(self.diverges, frequent)
+        self.retained = {context[skip:] for context in passed for skip in range(len(context))}
 
     def diverges(self, context) -> bool:
         own, suffix = self.after[context], self.after[context[1:]]
