@@ -35,7 +35,7 @@ _WEATHER = "the hourly weather CSV, or the folder that holds it as hourly.csv"
 def _audit(spark: SparkSession, args: argparse.Namespace) -> str:
     """List every upload with its status, as a Parquet table."""
     audit = audit_uploads(spark, args.readings)
-    return f"Wrote the audit to {versions.publish(spark, args.output, audit.write.parquet)}"
+    return f"Wrote the audit to {versions.export(spark, args.output, audit.write.parquet)}"
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -75,7 +75,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> str:
 def _query(spark: SparkSession, args: argparse.Namespace) -> str:
     """Run a ready-made query on a folder of tables, and store its result as Parquet."""
     result = _ready_made_queries()[args.name](spark, args.data)
-    return f"Wrote {args.name} to {versions.publish(spark, args.output, result.write.parquet)}"
+    return f"Wrote {args.name} to {versions.export(spark, args.output, result.write.parquet)}"
 
 
 def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

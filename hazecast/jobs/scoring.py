@@ -28,7 +28,7 @@ def score_sites(table: DataFrame, model_uri: str, output_uri: str) -> DataFrame:
         .predict(table, BY_SITE, "position")
         .select("location_id", "position", "datetime", "label", "prediction")
     )
-    folder = versions.publish(spark, output_uri, predictions.write.parquet)
+    folder = versions.export(spark, output_uri, predictions.write.parquet)
     return spark.read.schema(predictions.schema).parquet(storage.literal_path(folder))
 
 

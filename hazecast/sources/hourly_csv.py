@@ -1,5 +1,6 @@
 """CSV files with one header and a ``datetime`` column: weather, hourly series and holdouts."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,46 +32,56 @@ def read_weather_csv(
         location = storage.child(location, file_name)
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"the weather file {location} doesn't exist")
-    text = _read_text_columns(spark, location, required)
-    absent = {name: F.lit(None).cast("string") for name in measures if name not in text.columns}
-    numbers = [parse_number(F.col(name)).alias(name) for name in measures]
-    return text.withColumns(absent).select(_instant(location), *numbers)
+    text, fields = _read_fields(spark, location, required)
+    absent = F.lit(None).cast("string")
+    numbers = [parse_number(fields.get(name, absent)).alias(name) for name in measures]
+    return text.select(_instant(fields["datetime"], location), *numbers)
 
 
 def write_hourly_csv(rows: DataFrame, location: str) -> str:
-    """Replace the CSV output at ``location``, and return the folder that holds its files.
+    """Replace the CSV output in the folder ``location``, and return that folder.
 
     Every file has a header, and the files in name order are in time order.
     """
     writer = rows.orderBy("datetime").write.options(
         header=True, escape='"', timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ssxxx"
     )
-    return versions.publish(rows.sparkSession, location, writer.csv)
+    return versions.export(rows.sparkSession, location, writer.csv)
 
 
 def read_hourly_csv(spark: SparkSession, location: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a series or holdout with its types, from :func:`write_hourly_csv` or a plain file."""
     location = versions.current(spark, storage.qualify(spark, location, "CSV location"))
-    text = _read_text_columns(spark, location, required)
+    text, fields = _read_fields(spark, location, required)
 
     def typed(name: str) -> Column:
         if name == "datetime":
-            return _instant(location)
+            return _instant(fields[name], location)
         if name in _INTEGER_COLUMNS:
-            return F.col(name).try_cast(_INTEGER_COLUMNS[name])
-        return parse_number(F.col(f"`{name}`")).alias(name)
+            return fields[name].try_cast(_INTEGER_COLUMNS[name]).alias(name)
+        return parse_number(fields[name]).alias(name)
 
-    return text.select(*map(typed, text.columns))
+    return text.select(*map(typed, fields))
 
 
-def _read_text_columns(spark: SparkSession, location: str, required: Sequence[str]) -> DataFrame:
-    text = spark.read.csv(storage.literal_path(location), header=True, escape='"')
-    missing = [name for name in ("datetime", *required) if name not in text.columns]
+def _read_fields(
+    spark: SparkSession, location: str, required: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows as text, and the first field under each exact name in the header.
+
+    Fields are picked by place, since Spark renames columns that differ only in case.
+    """
+    path = storage.literal_path(location)
+    first_line = spark.read.text(path).where("trim(value) <> ''").take(1)
+    names = next(csv.reader(line for (line,) in first_line), [])
+    missing = [name for name in ("datetime", *required) if name not in names]
     if missing:
         raise ValueError(f"{location} lacks the column(s) {', '.join(missing)}")
-    return text
+    schema = ", ".join(f"field_{at} string" for at in range(len(names)))
+    text = spark.read.csv(path, schema, header=True, escape='"')
+    return text, {name: F.col(f"field_{names.index(name)}") for name in names}
 
 
-def _instant(location: str) -> Column:
-    text = F.nullif(F.col("datetime"), F.lit(""))
+def _instant(field: Column, location: str) -> Column:
+    text = F.nullif(field, F.lit(""))
     return require_parsed(try_parse_utc(text), text, F.lit(location)).alias("datetime")

@@ -81,6 +81,14 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"another writer created {location} first")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Nothing may be at ``target`` yet."""
+    filesystem, path = _resolve(spark, source)
+    _, new_path = _resolve(spark, target)
+    if filesystem.exists(new_path) or not filesystem.rename(path, new_path):
+        raise FileExistsError(f"{source} could not be moved to {target}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -70,9 +70,47 @@ def publish(spark: SparkSession, location: str, write: Callable[[str], None]) ->
     return storage.child(location, name)
 
 
+def export(spark: SparkSession, location: str, write: Callable[[str], None]) -> str:
+    """Like :func:`publish`, but the output lies directly in ``location``, for any tool to read.
+
+    It is written to a hidden folder and moved up once it is recorded. The files of the export
+    before go back into their own hidden folder, and all other files stay where they are.
+    """
+    version = Version.latest(spark, location)
+    _finish_export(version)
+    draft = f"_{version.next_folder_name()}"
+    write(storage.child(location, draft))
+    written = storage.list_names(spark, storage.child(location, draft))
+    names = [name for name in written if not name.startswith(("_", "."))]
+    before = {key: version.record.get(key, []) for key in ("draft", "names")}
+    if foreign := set(names) & set(storage.list_names(spark, location)) - set(before["names"]):
+        raise FileExistsError(f"{location} already holds {min(foreign)}, from another writer")
+    version.commit_next({"draft": draft, "names": names, "before": before})
+    _finish_export(version.caught_up())
+    return str(location)
+
+
 def current(spark: SparkSession, location: str) -> str:
-    """The folder last published at ``location``, or the location itself if it is a plain one."""
+    """The folder last published at ``location``, or else the location itself."""
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"nothing is stored at {location}")
-    name = Version.latest(spark, location).record.get("folder")
+    version = Version.latest(spark, location)
+    _finish_export(version)
+    name = version.record.get("folder")
     return storage.child(location, name) if name else str(location)
+
+
+def _finish_export(version: Version) -> None:
+    """Make those moves of a recorded export that are still to be made, if any."""
+    spark, location, record = version.spark, version.location, version.record
+    if "draft" not in record:
+        return
+    draft = storage.child(location, record["draft"])
+    waiting = set(record["names"]) & set(storage.list_names(spark, draft))
+    if len(waiting) == len(record["names"]):
+        for name in set(record["before"]["names"]) & set(storage.list_names(spark, location)):
+            retired = storage.child(location, record["before"]["draft"])
+            storage.make_folder(spark, retired)
+            storage.move(spark, storage.child(location, name), storage.child(retired, name))
+    for name in waiting:
+        storage.move(spark, storage.child(draft, name), storage.child(location, name))
