@@ -53,30 +53,31 @@ def measure_drift(
 
     Returns ``n_hours``, ``mean_excess``, the least-squares ``drift_per_day``, the ``total_drift``
     from the first hour to the last, and the excess's ``correlation`` with time. A sensor is
-    ``drifting`` if both of the last two reach their limits, upwards or downwards. Sensors that
-    share fewer than ``fewest_hours`` hours with others are left out.
+    ``drifting`` if both of the last two reach their limits, upwards or downwards. Every sensor
+    is listed; the verdict is null if it shares fewer than ``fewest_hours`` hours with others.
     """
     rows = stage(sensor_hours.select("sensors_id", "datetime", F.col(column).alias("own")))
     hours = rows.groupBy("datetime").agg(F.sum("own").alias("total"), F.count("*").alias("sensors"))
     compared = (
         Lookup.of(hours.where("sensors > 1"), ["datetime"])
-        .attach(rows)
+        .attach(rows, "left")
         .withColumn("excess", F.expr("own - (total - own) / (sensors - 1)"))
+        .withColumn("datetime", F.when(F.col("excess").isNotNull(), F.col("datetime")))
         .withColumn("day", epoch_hour("datetime") / 24)
     )
     covariance = F.covar_pop("excess", "day")
     slope = F.try_divide(covariance, F.var_pop("day"))
     far = denoised(F.abs("total_drift")) >= least_drift
+    long_enough = F.col("n_hours") >= fewest_hours
     steady = denoised(F.abs("correlation")) >= least_correlation
     return (
         compared.groupBy("sensors_id")
         .agg(
-            F.count("*").alias("n_hours"),
+            F.count("excess").alias("n_hours"),
             F.avg("excess").alias("mean_excess"),
             slope.alias("drift_per_day"),
             (slope * hours_between(F.min("datetime"), F.max("datetime")) / 24).alias("total_drift"),
             pearson(covariance, F.var_pop("excess"), F.var_pop("day")).alias("correlation"),
         )
-        .where(F.col("n_hours") >= fewest_hours)
-        .withColumn("drifting", (far & steady).eqNullSafe(True))
+        .withColumn("drifting", F.when(long_enough, (far & steady).eqNullSafe(True)))
     )

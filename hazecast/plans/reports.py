@@ -103,10 +103,12 @@ WITH compared AS (
            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS y
   FROM ({SENSOR_HOURLY_MEAN_SQL})),
 trends AS (
-  SELECT sensors_id, count(*) AS n_hours, avg(y) AS mean_excess, regr_slope(y, x) AS drift_per_day,
-         regr_slope(y, x) * (max(x) - min(x)) AS total_drift, {_CORRELATION}
-  FROM compared WHERE y IS NOT NULL GROUP BY sensors_id HAVING count(*) >= 72)
-SELECT *, coalesce(round(abs(total_drift), 6) >= 5 AND round(abs(correlation), 6) >= 0.6, FALSE)
+  SELECT sensors_id, count(y) AS n_hours, avg(y) AS mean_excess,
+         covar_pop(y, x) / nullif(var_pop(x), 0) AS drift_per_day,
+         drift_per_day * (max(x) - min(x)) AS total_drift, {_CORRELATION}
+  FROM (SELECT * REPLACE (if(y IS NULL, NULL, x) AS x) FROM compared) GROUP BY sensors_id)
+SELECT *, if(n_hours < 72, NULL,
+             coalesce(round(abs(total_drift), 6) >= 5 AND round(abs(correlation), 6) >= 0.6, FALSE))
             AS drifting
 FROM trends
 """

@@ -40,7 +40,8 @@ def test_drift_is_told_from_an_offset_and_from_a_shared_trend(spark, any_limits)
     found = measure_drift(frame(spark, SENSOR_HOURS, rows + alone)).collect()
     found = {row["sensors_id"]: row for row in found}
     assert [sensor for sensor, row in found.items() if row["drifting"]] == [0]
-    assert sorted(found) == list(range(11))
+    assert sorted(found) == [*range(11), 99]
+    assert found[99] == (99, 0, None, None, None, None, None)
     assert found[0][1:6] == pytest.approx((97, 1, 2, 8, 1))
     assert found[1]["drift_per_day"] == pytest.approx(-0.2)
 
