@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -93,13 +92,18 @@ def fit_smoothing(
 def _smooth_blocks(blocks: DataFrame, keys: list[str], weights: list[float]) -> DataFrame:
     """Per block and ``alpha``, the next ``forecast`` and each split's sum of squared errors."""
 
-    def levels(values: list[float], alpha: float) -> list[float]:
-        return list(accumulate(values, lambda level, value: level + alpha * (value - level)))
+    def levels(values: np.ndarray) -> np.ndarray:
+        """Each weight's smoothed series. A step doubles how far back every level has summed."""
+        alphas = np.array(weights)[:, None]
+        smoothed = alphas * (values - values[0])
+        for reach in 2 ** np.arange(len(values).bit_length()):
+            smoothed[:, reach:] += (1 - alphas) ** reach * smoothed[:, :-reach]
+        return smoothed + values[0]
 
     def smooth(block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
         values = block["value"].to_numpy()
-        forecasts = np.array([levels(values.tolist(), alpha) for alpha in weights])
+        forecasts = levels(values)
         squares = (values[1:] - forecasts[:, :-1]) ** 2
         sums = {split: squares @ block[split].to_numpy()[1:] for split in (TRAIN, HOLDOUT)}
         named = {key: pa.repeat(block[key][0], len(weights)) for key in keys}

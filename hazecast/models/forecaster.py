@@ -27,7 +27,8 @@ from hazecast.session import materialize
 from hazecast.sources import storage, versions
 
 _FEWEST_ROWS_PER_TASK = 500
-_MOST_ROWS_PER_TASK = 1_000_000
+_MOST_ROWS_PER_TASK = 250_000
+_USUAL_TASKS = 8
 # This holds a whole level of the default forest. Deeper levels take more passes, not more memory.
 _HISTOGRAM_MEGABYTES = 40
 
@@ -38,8 +39,8 @@ class ForestSettings:
 
     Past pollution carries most of the signal, so it gets ``history_bins`` possible values to split
     between. Each other feature gets ``other_bins``. Every task of a fit ships a histogram of all
-    bins per tree node, so ``parallel_fits`` that run at the same time divide the cores among them
-    rather than each start a task per core.
+    bins per tree node, so ``parallel_fits`` that run at the same time on a small table divide the
+    usual number of tasks among them.
     """
 
     trees: int = 100
@@ -50,9 +51,13 @@ class ForestSettings:
     other_bins: int = 14
     parallel_fits: int = 1
 
+    def grid_sizes(self, features: Sequence[str], history: Collection[str]) -> dict[str, int]:
+        sizes = [self.history_bins if name in history else self.other_bins for name in features]
+        return dict(zip(features, sizes))
+
     def grid(self, features: Sequence[str], history: Collection[str]) -> FeatureGrid:
         """The stage that turns ``features`` into the forest's input."""
-        points = [self.history_bins if name in history else self.other_bins for name in features]
+        points = list(self.grid_sizes(features, history).values())
         return FeatureGrid(inputCols=features, points=points)
 
     def fit(
@@ -61,11 +66,11 @@ class ForestSettings:
         """Fit on the ``features`` and ``label`` of all ``n_rows`` rows.
 
         MLlib draws its bootstrap samples partition by partition. The rows are therefore laid out
-        by their ``identity`` columns alone, which makes a seeded fit repeatable.
+        by their number and their ``identity`` columns alone, which makes a seeded fit the same on
+        any cluster.
         """
-        cores = rows.sparkSession.sparkContext.defaultParallelism / self.parallel_fits
-        busy_cores = min(cores, n_rows / _FEWEST_ROWS_PER_TASK)
-        tasks = math.ceil(max(busy_cores, n_rows / _MOST_ROWS_PER_TASK))
+        fewest = min(_USUAL_TASKS / self.parallel_fits, n_rows / _FEWEST_ROWS_PER_TASK)
+        tasks = math.ceil(max(fewest, n_rows / _MOST_ROWS_PER_TASK))
         laid_out = (
             rows.select(*identity, "label", "features")
             .repartition(tasks, *identity)
@@ -106,8 +111,8 @@ class Forecaster:
         return cls(*PipelineModel.load(folder).stages)
 
     def save(self, spark: SparkSession, location: str) -> str:
-        """Store the model at ``location``, replacing an earlier one, and return its folder."""
-        return versions.publish(spark, location, self.pipeline.save)
+        """Store a ``PipelineModel`` at ``location``, replacing an earlier one, and return that."""
+        return versions.export(spark, location, self.pipeline.save)
 
     @property
     def pipeline(self) -> PipelineModel:

@@ -15,11 +15,13 @@ from hazecast.models.trees import Trees, as_lists, as_matrix
 from hazecast.operators.features import FeatureSpec, cyclical_names
 from hazecast.session import scratch_folder
 
+_NODE_BYTES = 40
+_MOST_FOREST_BYTES = 2**28
 _CYCLICAL_CAUSES = {"hour": "time_of_day", "day_of_week": "weekday", "month": "season"}
 
 
 def tree_table(spark: SparkSession, forest: RandomForestRegressionModel) -> DataFrame:
-    """The forest in ``TREE_SCHEMA``, read from the node table that MLlib saves.
+    """The forest for :meth:`Trees.from_table`, read from the node table that MLlib saves.
 
     Its size is set by the number and depth of the trees, not by the training data.
     """
@@ -45,6 +47,8 @@ def tree_table(spark: SparkSession, forest: RandomForestRegressionModel) -> Data
 
 def broadcast_trees(spark: SparkSession, forest: RandomForestRegressionModel) -> Broadcast:
     """Share the fields of the forest's :class:`Trees` with the executors."""
+    if _NODE_BYTES * forest.totalNumNodes > _MOST_FOREST_BYTES:
+        raise ValueError(f"a forest of {forest.totalNumNodes} nodes is too large to inspect")
     trees = Trees.from_table(tree_table(spark, forest).toArrow())
     return spark.sparkContext.broadcast(tuple(trees))
 

@@ -88,7 +88,7 @@ def _step_ahead(spark: SparkSession, forecaster: Forecaster, horizons: int) -> C
     """A site's predictions, newest first, from its ``recent`` levels and its hours ``ahead``."""
     spec, grids = forecaster.spec, forecaster.grid.by_column()
     lags, windows, memory, width = spec.lags, spec.windows, spec.memory, len(spec.names)
-    snaps = [grids[name].nearest_in_task() for name in spec.history_names]
+    snaps = [grids[name].cells for name in spec.history_names]
     shared = broadcast_trees(spark, forecaster.forest)
 
     @F.arrow_udf("array<double>")

@@ -1,55 +1,24 @@
 """``pyspark.ml`` stages for the feature operators, so that a saved model builds its features."""
 
-import json
-import math
-from collections.abc import Callable
-from typing import NamedTuple
-
-import numpy as np
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLWriter
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.numbers import NEGLIGIBLE_VARIANCE, double_sql, finite_sql
+from hazecast.models.grids import Grid, fit_grids
 from hazecast.operators.features import add_cyclical_features, add_label, row_tie_breaks
 from hazecast.operators.lags import LAGS, WINDOWS, add_lag_features
-from hazecast.operators.scaling import (
-    fit_statistics,
-    stack_measures,
-    standardize,
-    statistics_by_measure,
-)
+from hazecast.operators.scaling import fit_statistics, standardize, statistics_by_measure
 from hazecast.schemas import require_columns
-from hazecast.sources import storage
 
 
 def _param(name: str, doc: str, converter=None) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
-class _StageWriter(MLWriter):
-    """Writes the metadata that MLlib's default writer does, but without a Spark job per stage."""
-
-    def __init__(self, stage: Params):
-        super().__init__()
-        self.stage = stage
-
-    def saveImpl(self, path: str) -> None:
-        stage, spark = self.stage, self.sparkSession
-        metadata = {
-            "class": f"{type(stage).__module__}.{type(stage).__name__}",
-            "sparkVersion": spark.version,
-            "uid": stage.uid,
-            "paramMap": {param.name: value for param, value in stage.extractParamMap().items()},
-            "defaultParamMap": {},
-        }
-        storage.create_text(spark, storage.child(path, "metadata", "part-0"), json.dumps(metadata))
-
-
 class _Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """A stage whose whole state is in its parameters, which are given as keywords."""
 
@@ -60,9 +29,6 @@ class _Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
         self._setDefault(**self._defaults)
         self._set(**params)
 
-    def write(self) -> MLWriter:
-        return _StageWriter(self)
-
 
 class SelectColumns(_Stage, Transformer):
     """Keep ``inputCols``, in that order, and refuse input that lacks one."""
@@ -117,46 +83,12 @@ class MedianScalerModel(_Stage, Model):
         return standardize(rows, self.getOrDefault(self.statistics))
 
 
-class Grid(NamedTuple):
-    """Numbered points that lie evenly near a feature's mean, and logarithmically in its tails."""
-
-    mean: float = 0.0
-    spread: float = 1.0
-    origin: float = 0.0
-    density: float = 0.0
-
-    @classmethod
-    def spanning(cls, summary: Row | None, points: int) -> "Grid":
-        """The grid from a feature's ``least`` to its ``greatest`` value; one point if flat."""
-        if summary is None or summary["variance"] < NEGLIGIBLE_VARIANCE:
-            return cls()
-        mean, spread = summary["mean"], math.sqrt(summary["variance"])
-        origin, end = (math.asinh((summary[end] - mean) / spread) for end in ("least", "greatest"))
-        return cls(mean, spread, origin, (points - 1) / (end - origin))
-
-    def nearest(self, column: str) -> Column:
-        """The number of each value's nearest point. A missing value counts as the mean."""
-        mean, spread, origin, density = map(double_sql, self)
-        deviation = f"coalesce(({finite_sql(column)} - {mean}) / {spread}, 0)"
-        return F.expr(f"rint((asinh({deviation}) - {origin}) * {density})")
-
-    def nearest_in_task(self) -> Callable[[np.ndarray], np.ndarray]:
-        """:meth:`nearest` as a plain function, for values that are worked out inside a task."""
-        mean, spread, origin, density = self
-
-        def nearest(values: np.ndarray) -> np.ndarray:
-            deviation = np.nan_to_num((values - mean) / spread)
-            return np.rint((np.arcsinh(deviation) - origin) * density)
-
-        return nearest
-
-
 class FeatureGrid(_Stage, Estimator):
     """Learn to turn ``inputCols`` into the ``features`` vector of a tree model.
 
     MLlib's trees take no missing values, and split only at quantiles, which lumps the top few
-    percent of a feature, the pollution spikes, into one bin. Each feature is therefore snapped to
-    a :class:`Grid`, and the trees can split between any two of its points.
+    percent of a feature, the pollution spikes, into one bin. Each feature is therefore replaced
+    by its cell in a :class:`Grid`, and the trees can split between any two cells.
     """
 
     points = _param("points", "the size of each input column's grid", TypeConverters.toListInt)
@@ -164,31 +96,21 @@ class FeatureGrid(_Stage, Estimator):
     def _fit(self, rows: DataFrame) -> "FeatureGridModel":
         columns = self.getInputCols()
         require_columns(rows, [*columns, "label"])
-        summaries = (
-            stack_measures(rows, [*columns, "label"])
-            .groupBy("measure")
-            .agg(
-                F.count("*").alias("n_values"),
-                F.avg("value").alias("mean"),
-                F.var_pop("value").alias("variance"),
-                F.min("value").alias("least"),
-                F.max("value").alias("greatest"),
-            )
-        )
-        summaries = {row["measure"]: row for row in summaries.collect()}
+        sizes = dict(zip(columns, self.getOrDefault(self.points), strict=True))
+        summaries = {row["measure"]: row for row in fit_grids(rows, sizes | {"label": 1}).collect()}
         if "label" not in summaries:
             raise ValueError("the training set is empty")
-        sizes = zip(columns, self.getOrDefault(self.points), strict=True)
+        grids = {name: Grid(row["edges"], row["median"]) for name, row in summaries.items()}
         return FeatureGridModel(
             inputCols=columns,
-            grids=[Grid.spanning(summaries.get(name), points) for name, points in sizes],
+            grids=[grids.get(name, Grid()) for name in columns],
             meanLabel=summaries["label"]["mean"],
             trainRows=summaries["label"]["n_values"],
         )
 
 
 class FeatureGridModel(_Stage, Model):
-    grids = _param("grids", "mean, spread, origin and density of each input column's grid")
+    grids = _param("grids", "the edges and the median of each input column's grid")
     meanLabel = _param("meanLabel", "the mean label of the training rows")
     trainRows = _param("trainRows", "the number of training rows")
 
@@ -206,5 +128,5 @@ class FeatureGridModel(_Stage, Model):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.getInputCols())
-        points = [grid.nearest(name) for name, grid in self.by_column().items()]
+        points = [grid.cell(name) for name, grid in self.by_column().items()]
         return rows.withColumn("features", array_to_vector(F.array(*points)))

@@ -1,10 +1,5 @@
-"""Regression trees as NumPy arrays, for use inside tasks.
+"""Fitted regression trees as NumPy arrays, so that a task can follow the paths of its rows."""
 
-MLlib fits one forest at a time and hides the path that a row takes. Thousands of small forests
-are better grown side by side, one per task, and explanations need the paths.
-"""
-
-import math
 import sys
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -16,16 +11,6 @@ from pyspark import cloudpickle
 # Tasks get this module's code with their closure, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TREE_SCHEMA = (
-    "tree int, feature array<int>, threshold array<double>, left array<int>, right array<int>, "
-    "value array<double>"
-)
-
-# Trees are grown together in batches of about this many rows, which keeps their arrays in cache.
-_ROWS_PER_BATCH = 20_000
-# A split that removes less error than this is fitting the rounding of a constant label.
-_LEAST_GAIN = 1e-18
-
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Arrow lists of ``width`` numbers each as the rows of a matrix, with NaN for null."""
@@ -50,7 +35,7 @@ class Trees(NamedTuple):
 
     @classmethod
     def from_table(cls, table: pa.Table) -> "Trees":
-        """Read rows in ``TREE_SCHEMA``, where children are numbered within their tree."""
+        """Read a row per ``tree`` with a list per field. Children are numbered within a tree."""
         table = table.sort_by("tree")
         sizes = table["value"].combine_chunks().value_lengths().to_numpy()
         roots = np.cumsum(sizes) - sizes
@@ -60,6 +45,28 @@ class Trees(NamedTuple):
         first = np.repeat(roots, sizes)
         return cls(roots, feature, threshold, left + first, right + first, value)
 
+    @classmethod
+    def from_splits(
+        cls, splits: pa.Table, trees: int, root_value: float = 0.0
+    ) -> tuple["Trees", np.ndarray, np.ndarray]:
+        """The trees that a table of splits describes, and each node's tree and number in it.
+
+        A split has a ``tree``, ``node``, ``feature``, ``cell``, ``left_mean`` and ``right_mean``. A
+        root is number 1, and the children of ``n`` are ``2n`` and ``2n + 1``.
+        """
+        split = {name: splits[name].to_numpy() for name in splits.column_names}
+        roots = np.arange(trees) << 32 | 1
+        parents, lefts = (split["tree"] << 32 | split["node"] * factor for factor in (1, 2))
+        keys = np.sort(np.concatenate([roots, lefts, lefts + 1]))
+        roots, parents, lefts = (np.searchsorted(keys, some) for some in (roots, parents, lefts))
+        feature, threshold = np.zeros((2, len(keys)), int)
+        left, right = np.tile(np.arange(len(keys)), (2, 1))
+        value = np.full(len(keys), float(root_value))
+        feature[parents], threshold[parents] = split["feature"], split["cell"]
+        left[parents], right[parents] = lefts, lefts + 1
+        value[lefts], value[lefts + 1] = split["left_mean"], split["right_mean"]
+        return cls(roots, feature, threshold, left, right, value), *np.divmod(keys, 2**32)
+
     def descend(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """The node of each row in each tree, level by level, until all are leaves."""
         rows = np.arange(len(x))[:, None]
@@ -90,121 +97,3 @@ class Trees(NamedTuple):
             moved += np.bincount((cells + self.feature[parent]).ravel(), change.ravel(), x.size)
             parent = node
         return moved.reshape(x.shape) / len(self.roots)
-
-
-def grow_forest(
-    x: np.ndarray, y: np.ndarray, trees: int, seed: int, max_depth: int, min_leaf_rows: int = 1
-) -> pa.Table:
-    """Grow bootstrapped squared-error trees with exact splits, as rows in ``TREE_SCHEMA``."""
-    random, n_rows = np.random.default_rng(seed), len(y)
-    by_feature = np.argsort(x.T, axis=1, kind="stable")
-    batches = min(trees, math.ceil(trees * n_rows / _ROWS_PER_BATCH))
-    grown = []
-    for batch in np.array_split(np.arange(trees, dtype=np.int32), batches):
-        draws = [np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows) for _ in batch]
-        samples = _Samples(x, y, by_feature, np.array(draws))
-        levels = _grow_levels(samples, len(batch), max_depth, min_leaf_rows)
-        grown.append(pa.table({"tree": batch, **_nodes_by_tree(levels)}))
-    return pa.concat_tables(grown)
-
-
-class _Samples:
-    """The rows drawn for a batch of trees, and the node of the current level that each is in.
-
-    ``orders`` lists the samples once per feature, sorted by node and then by that feature, so a
-    node occupies the same stretch of every list. Samples that have reached a leaf are left out.
-    """
-
-    def __init__(self, x: np.ndarray, y: np.ndarray, by_feature: np.ndarray, draws: np.ndarray):
-        self.node, row = np.nonzero(draws)
-        self.weight, self.label = draws[self.node, row], y[row]
-        self.values = np.ascontiguousarray(x[row].T)
-        sample = np.full(draws.shape, -1)
-        sample[self.node, row] = np.arange(len(row))
-        listed = (sample.take(rows, axis=1).ravel() for rows in by_feature)
-        self.orders = np.array([order.compress(order >= 0) for order in listed])
-
-    def node_means(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's total weight and mean label."""
-        live = self.orders[0]
-        node, weight = self.node[live], self.weight[live]
-        total = np.bincount(node, weight)
-        return total, np.bincount(node, weight * self.label[live]) / total
-
-    def best_splits(
-        self, total: np.ndarray, mean: np.ndarray, min_leaf_rows: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's best feature and threshold, and whether that split removes any error."""
-        live = self.orders[0]
-        node = self.node[live]
-        earlier, whole = (np.cumsum(total) - total)[node], total[node]
-        # A sample's pull sums to zero over its node, so one running sum serves all nodes.
-        pull = np.zeros(len(self.label))
-        pull[live] = self.weight[live] * (self.label[live] - mean[node])
-
-        gains = np.empty((len(self.orders), len(live)))
-        for gain, order, values in zip(gains, self.orders, self.values):
-            left = self.weight[order].cumsum() - earlier
-            balance = left * (whole - left)
-            allowed = (left >= min_leaf_rows) & (left <= whole - min_leaf_rows)
-            listed = values[order]
-            allowed[:-1] &= listed[:-1] < listed[1:]
-            gain[:] = pull[order].cumsum() ** 2 * allowed / np.maximum(balance, 1)
-
-        nodes, best_here = np.arange(len(total)), gains.max(axis=0)
-        best = np.maximum.reduceat(best_here, np.searchsorted(node, nodes))
-        winners = np.flatnonzero(best_here == best[node])
-        place = winners[np.searchsorted(node[winners], nodes)]
-        feature = gains[:, place].argmax(axis=0)
-        below = self.values[feature, self.orders[feature, place]]
-        above = self.values[feature, self.orders[feature, np.minimum(place + 1, len(live) - 1)]]
-        halfway = (below + above) / 2
-        splits = best > _LEAST_GAIN
-        return feature * splits, np.where(halfway < above, halfway, below) * splits, splits
-
-    def descend(self, feature: np.ndarray, threshold: np.ndarray, splits: np.ndarray) -> None:
-        """Move the samples to the next level, whose nodes are numbered from 0."""
-        live = self.orders[0]
-        node, finished = self.node[live], 2 * splits.sum()
-        goes_right = self.values[feature[node], live] > threshold[node]
-        child = 2 * (np.cumsum(splits) - 1)[node] + goes_right
-        self.node[live] = np.where(splits[node], child, finished)
-        # NumPy sorts integers of up to 16 bits in linear time.
-        key = self.node.astype(np.min_scalar_type(finished))
-        for order in self.orders:
-            order[:] = order[key[order].argsort(kind="stable")]
-        self.orders = self.orders[:, : splits[node].sum()]
-
-
-def _grow_levels(
-    samples: _Samples, trees: int, max_depth: int, min_leaf_rows: int
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per level, each node's tree and its fields in :class:`Trees`, numbered across all trees."""
-    tree, first = np.arange(trees), 0
-    for depth in range(max_depth + 1):
-        total, mean = samples.node_means()
-        if depth < max_depth:
-            feature, threshold, splits = samples.best_splits(total, mean, min_leaf_rows)
-        else:
-            feature, threshold, splits = (np.zeros(len(tree), kind) for kind in (int, float, bool))
-        own = first + np.arange(len(tree))
-        first += len(tree)
-        left = np.where(splits, first + 2 * (np.cumsum(splits) - 1), own)
-        yield tree, feature, threshold, left, left + splits, mean
-        if not splits.any():
-            return
-        tree = np.repeat(tree[splits], 2)
-        samples.descend(feature, threshold, splits)
-
-
-def _nodes_by_tree(levels: Iterator[tuple[np.ndarray, ...]]) -> dict[str, pa.Array]:
-    """Regroup the nodes into one list per tree, and number their children within it."""
-    tree, feature, threshold, left, right, value = map(np.concatenate, zip(*levels))
-    by_tree = np.argsort(tree, kind="stable")
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(tree))]).astype(np.int32)
-    in_tree = (np.argsort(by_tree) - bounds[tree]).astype(np.int32)
-    columns = (feature.astype(np.int32), threshold, in_tree[left], in_tree[right], value)
-    return {
-        name: pa.ListArray.from_arrays(bounds, column[by_tree])
-        for name, column in zip(Trees._fields[1:], columns)
-    }

@@ -2,18 +2,21 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hazecast.jobs.scoring import FeatureTable, score_sites
 from hazecast.models import baselines, outlook, pooled
 from hazecast.models.forecaster import Forecaster, train_on_table
+from hazecast.models.grids import Grid, fit_grids
 from hazecast.models.inspection import explain_predictions, predict_by_depth
 from hazecast.models.registry import ModelRegistry
 from hazecast.models.site_forests import SiteForests
 from hazecast.models.skill import warning_skill
 from hazecast.operators.training_table import pooled_training_table, training_table
 from hazecast.schemas import BY_SITE, SITE_WEATHER, TARGET
+from hazecast.session import TASK_ROWS, configured
 from hazecast.streaming.replay import Recording, replay
 from hazecast.streaming.scoring import LiveScoring
 from tests.compare import as_pandas
@@ -70,7 +73,9 @@ def test_the_forest_learns_the_daily_cycle(forecaster, examples):
     assert forecaster.mean_label == pytest.approx(labels.mean())
 
 
-def test_a_fit_depends_neither_on_the_holdout_nor_on_partitioning(forecaster, examples):
+def test_a_fit_depends_not_on_the_holdout_partitioning_or_cores(forecaster, examples, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+
     def spoil(name):
         return F.when(F.col("split") == "holdout", 1e6).otherwise(F.col(name))
 
@@ -79,13 +84,26 @@ def test_a_fit_depends_neither_on_the_holdout_nor_on_partitioning(forecaster, ex
     assert holdout_predictions(again, examples) == holdout_predictions(forecaster, examples)
 
 
+def test_one_wild_value_leaves_the_grid_as_fine_as_it_was(spark):
+    levels = np.random.default_rng(1).lognormal(2.5, 0.6, 30_000)
+    rows = frame(spark, "plain double, wild double", [*zip(levels, levels), (None, 99_999)])
+    fitted = fit_grids(rows, {"plain": 48, "wild": 48}).orderBy("measure").collect()
+    plain, wild = (Grid(row["edges"], row["median"]) for row in fitted)
+    assert len(set(wild.cells(levels))) == len(set(plain.cells(levels))) == 48
+    assert np.abs(wild.cells(levels) - plain.cells(levels)).max() <= 1
+    assert (np.array(wild.edges) > np.quantile(levels, 0.97)).sum() >= 11
+    in_task = plain.cells(np.append(levels, np.nan))
+    assert tuples(rows.select(plain.cell("plain").alias("cell"))) == sorted(zip(in_task))
+
+
 def test_a_stored_model_builds_its_own_features(spark, forecaster, examples, site_table, tmp_path):
-    folder = forecaster.save(spark, str(tmp_path))
+    for _ in range(2):
+        forecaster.save(spark, str(tmp_path))
     shown = ("location_id", "datetime", "prediction")
     expected = tuples(forecaster.predict_from_history(examples.rows), *shown)
     raw = site_table.drop("position", "split")
     assert tuples(Forecaster.load(spark, str(tmp_path)).predict(raw), *shown) == expected
-    assert tuples(PipelineModel.load(folder).transform(raw), *shown) == expected
+    assert tuples(PipelineModel.load(str(tmp_path)).transform(raw), *shown) == expected
 
 
 def test_scoring_one_site_alone_changes_nothing(spark, forecaster, site_table, tmp_path):
@@ -181,11 +199,17 @@ def test_the_feature_table_keeps_names_statistics_and_splits(examples, tmp_path)
     assert tuples(stored.read("holdout"), "position") == [(i,) for i in range(801, 1002)]
 
 
-def test_every_site_gets_its_own_forest(spark, any_limits, site_table, tmp_path):
+def test_every_site_gets_its_own_forest_however_it_is_chunked(spark, site_table, tmp_path):
     table = site_table.withColumn(TARGET, F.col(TARGET) + 100 * F.col("location_id"))
-    SiteForests.fit(table.where("split = 'train'"), str(tmp_path), settings=SMALL_FOREST)
-    forests = SiteForests(spark, str(tmp_path))
-    rows = as_pandas(forests.predict(table.where("split = 'holdout'")))
+    results = []
+    for chunk_rows, partitions in [(1000, 1), (70, 5)]:
+        with configured(spark, {TASK_ROWS: str(chunk_rows)}):
+            train = table.where("split = 'train'").repartition(partitions)
+            SiteForests.fit(train, str(tmp_path), settings=SMALL_FOREST)
+            forests = SiteForests(spark, str(tmp_path))
+            rows = as_pandas(forests.predict(table.where("split = 'holdout'")))
+        results.append(rows.sort_values(["location_id", "position"])["prediction"])
+    np.testing.assert_array_equal(*results)
     assert len(rows) == 201
     assert (rows["prediction"].isna() == (rows["location_id"] == 3)).all()
     assert np.sqrt(((rows["prediction"] - rows["label"]) ** 2).mean()) < 4

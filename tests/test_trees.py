@@ -1,9 +1,16 @@
-"""The NumPy trees against a plain recursive search. No Spark is needed."""
+"""Site trees against a plain recursive search, and the paths that rows take through trees."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from hazecast.models.trees import Trees, grow_forest
+from hazecast.models import site_forests
+from hazecast.models.forecaster import ForestSettings
+from hazecast.models.trees import Trees
+from hazecast.operators.features import FeatureSpec
+from hazecast.schemas import TARGET
+from tests.helpers import frame, tuples
 
 
 def fitted_values(x, y, depth, leaf):
@@ -21,31 +28,40 @@ def fitted_values(x, y, depth, leaf):
     return values
 
 
-@pytest.mark.parametrize(("rows", "depth", "leaf"), [(1, 3, 1), (2, 3, 1), (60, 4, 1), (60, 9, 5)])
-def test_every_tree_equals_an_exhaustive_search(rows, depth, leaf):
-    noise = np.random.default_rng(rows)
-    x = np.column_stack([noise.normal(size=rows), noise.integers(4, size=rows), np.ones(rows)])
-    y = x[:, 0] * x[:, 1] + noise.normal(size=rows)
-    forest = grow_forest(x, y, trees=5, seed=9, max_depth=depth, min_leaf_rows=leaf)
+@pytest.mark.parametrize(("depth", "leaf"), [(4, 1), (9, 5)])
+def test_every_tree_equals_an_exhaustive_search(spark, tmp_path, depth, leaf):
+    noise = np.random.default_rng(60)
+    x = np.column_stack([noise.permutation(60) % 12, noise.permutation(60) % 4])
+    y = x[:, 0] * x[:, 1] + noise.normal(size=60)
+    labels = {1: y, 2: np.full(60, 0.1), 3: y[:1]}
+    table = frame(
+        spark,
+        f"location_id bigint, position bigint, datetime timestamp, {TARGET} double, "
+        "flat double, a double, b double",
+        [(site, at + 1, at, v, 0, *x[at]) for site in labels for at, v in enumerate(labels[site])],
+    )
+    spec = FeatureSpec(["flat"], [1], [2], cyclical=["flat"], periods=[4], scaled=["a", "b"])
+    settings = ForestSettings(trees=5, seed=9, max_depth=depth, min_leaf_rows=leaf)
+    forests = site_forests.SiteForests.fit(table, str(tmp_path), spec, settings)
 
-    draws = np.random.default_rng(9)
+    draw = F.xxhash64(F.lit(9), "location_id", "position").alias("draw")
+    _, draws = zip(*tuples(table.where("location_id = 1").select("position", draw)))
+    weights = site_forests._bootstrap(np.array(draws).view(np.uint64), 5)
+    assert weights.mean() == pytest.approx(1, abs=0.2)
+    trees, cells = forests.trees_of(1), np.column_stack([np.zeros((60, 4)), x])
     for tree in range(5):
-        sample = draws.integers(rows, size=rows)
-        predicted = Trees.from_table(forest.slice(tree, 1)).predict_by_depth(x[sample])[:, -1]
-        np.testing.assert_allclose(predicted, fitted_values(x[sample], y[sample], depth, leaf))
-
-
-def test_a_constant_label_gives_stumps():
-    x = np.random.default_rng(0).normal(size=(50, 2))
-    trees = Trees.from_table(grow_forest(x, np.full(50, 0.1), trees=3, seed=1, max_depth=5))
-    assert len(trees.value) == 3
+        sample = np.repeat(np.arange(60), weights[:, tree])
+        predicted = trees._replace(roots=trees.roots[[tree]]).predict(cells[sample])
+        expected = fitted_values(x[sample], y[sample], depth, leaf)
+        np.testing.assert_allclose(predicted, expected, atol=1e-6)
+    assert list(forests.trees_of(2).value) == [0.1] * 5
+    assert list(forests.trees_of(3).value) == [y[0]] * 5
 
 
 def test_contributions_add_up_and_ignore_unused_features():
-    x = np.random.default_rng(0).normal(size=(500, 3)) * [1, 1, 0]
-    trees = Trees.from_table(grow_forest(x, 5 * x[:, 0] + x[:, 1], trees=60, seed=1, max_depth=6))
-    by_depth, moves = trees.predict_by_depth(x), trees.contributions(x)
-    np.testing.assert_allclose(by_depth[:, 0] + moves.sum(axis=1), by_depth[:, -1], atol=1e-12)
-    strong, weak, unused = np.abs(moves).mean(axis=0)
-    assert len(trees.roots) == 60
-    assert strong > 3 * weak > unused == 0
+    names = ["tree", "node", "feature", "cell", "left_mean", "right_mean"]
+    splits = [(0, 1, 0, 0, 6.0, 14.0), (0, 3, 1, 0, 13.0, 15.0), (1, 1, 0, 0, 8.0, 12.0)]
+    trees, *_ = Trees.from_splits(pa.table(list(map(list, zip(*splits))), names), 2, 10.0)
+    x = np.array([[0, 1, 5], [1, 0, 6], [1, 1, 7]])
+    assert trees.predict_by_depth(x).tolist() == [[10, 7, 7], [10, 13, 12.5], [10, 13, 13.5]]
+    assert trees.contributions(x).tolist() == [[-3, 0, 0], [3, -0.5, 0], [3, 0.5, 0]]
