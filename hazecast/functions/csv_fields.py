@@ -13,6 +13,8 @@ _FIELD_AFTER_COMMA = rf',((?:{_QUOTED_TEXT}")?+[^,]*+)'
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 _FIELD_IN_FILE = rf'(?:{_QUOTED_TEXT}"?+)?+[^,\n]*+'
 _RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\n|\z)"
+# Any number of fields and records whose quotes are all closed. Java and Python read it alike.
+CLOSED_FIELDS = rf'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,\n]*+[,\n])*+'
 
 
 def as_record(line: Column) -> Column:
@@ -47,7 +49,3 @@ def unquote(field: Column) -> Column:
 def ends_inside_quotes(text: Column) -> Column:
     """Whether the text stops in the middle of a quoted field."""
     return text.contains('"') & text.rlike(_ENDS_INSIDE_QUOTES)
-
-
-def count_quotes(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))

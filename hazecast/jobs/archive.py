@@ -7,10 +7,8 @@ from hazecast.functions.clock import utc_month
 from hazecast.operators.validation import LOADED, upload_verdict
 from hazecast.session import materialize
 from hazecast.sources import storage, versions
-from hazecast.sources.csv_tree import list_files
 from hazecast.sources.reading_files import (
     UPLOAD_SCHEMA,
-    file_statuses,
     open_uploads,
     report_rejections,
     typed_readings,
@@ -36,7 +34,7 @@ class Archive:
     def build(cls, spark: SparkSession, folder: str, location: str) -> "Archive":
         """Archive the uploads under ``folder``. The three outputs replace earlier ones together."""
         uploads = open_uploads(spark, folder)
-        rejected = report_rejections(file_statuses(list_files(spark, folder), uploads.verdicts()))
+        rejected = report_rejections(uploads.verdicts())
         month = F.coalesce(utc_month("datetime"), F.lit(UNKNOWN_MONTH))
         judged = typed_readings(uploads).withColumns({"month": month, "verdict": upload_verdict()})
         rows = materialize(judged)

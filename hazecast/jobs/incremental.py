@@ -1,6 +1,6 @@
 """Keep the hourly series current as uploads arrive, reading every file only when it is new."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import floor_hour
@@ -8,11 +8,9 @@ from hazecast.operators.lookup import Lookup
 from hazecast.operators.trimming import having, usable_readings, with_cutoffs
 from hazecast.schemas import BY_SENSOR, PM25, TARGET
 from hazecast.sources import storage
-from hazecast.sources.csv_tree import SUFFIX, list_files
-from hazecast.sources.reading_files import file_statuses, open_uploads, strict_readings
-from hazecast.sources.stored_table import StoredTable, by_hash, by_period
+from hazecast.sources.reading_files import UploadLedger, open_uploads, strict_readings
+from hazecast.sources.stored_table import Layout, Reach, StoredTable, by_key, by_period
 
-_LEDGER = "path string, status string, data_rows bigint, run int"
 _READINGS = "sensors_id bigint, datetime timestamp, value double"
 _SENSOR_HOURS = "sensors_id bigint, datetime timestamp, kept_mean double"
 _SERIES = f"datetime timestamp, {TARGET} double"
@@ -25,15 +23,15 @@ class IncrementalSeries:
     in their history. Only those sensors and those hours are worked out again.
     """
 
-    def __init__(self, spark: SparkSession, location: str, parameter: str = PM25, buckets: int = 8):
-        def table(name: str, schema: str, partitioning: Column) -> StoredTable:
-            return StoredTable(spark, storage.child(location, name), schema, partitioning)
+    def __init__(self, spark: SparkSession, location: str, parameter: str = PM25):
+        def table(name: str, schema: str, layout: Layout) -> StoredTable:
+            return StoredTable(spark, storage.child(location, name), schema, layout)
 
         self.spark = spark
         self.parameter = parameter
-        self.ledger = table("ledger", _LEDGER, F.col("run"))
+        self.ledger = UploadLedger(spark, storage.child(location, "ledger"))
         self.series = table("series", _SERIES, by_period(days=365))
-        self._readings = table("readings", _READINGS, by_hash("sensors_id", buckets))
+        self._readings = table("readings", _READINGS, by_key("sensors_id"))
         self._sensor_hours = table("sensor_hours", _SENSOR_HOURS, by_period(days=28))
 
     def refresh(self, folder: str) -> None:
@@ -42,34 +40,31 @@ class IncrementalSeries:
         A run records its files in the ledger first and changes the series last, all under one
         number. If the series lags behind the ledger, that run stopped, and is finished first.
         """
-        run = self.ledger.last_batch()
+        run = self.ledger.table.last_batch()
         if not self.series.has_batch(run):
-            self._take_in(folder, self.ledger.read([run]).select("path"), run)
-        listed = list_files(self.spark, folder).where(F.col("path").endswith(SUFFIX))
-        self._take_in(folder, listed.join(self.ledger.read(), "path", "left_anti"), run + 1)
+            self._take_in(folder, run)
+        self._take_in(folder, run + 1)
 
-    def _take_in(self, folder: str, files: DataFrame, run: int) -> None:
-        # Spark's readers take the names of the files to scan as a list.
-        paths = files.toArrow()["path"].to_pylist()
-        if not paths:
+    def _take_in(self, folder: str, run: int) -> None:
+        files = self.ledger.files_for(folder, run)
+        if files is None:
             return
-        uploads = open_uploads(self.spark, folder, paths)
+        uploads = open_uploads(self.spark, folder, files)
         # An unreadable time fails the run here, before anything has been recorded.
-        parsed, buckets = self._readings.locate(strict_readings(uploads, self.parameter))
+        parsed, reach = self._readings.locate(strict_readings(uploads, self.parameter))
         arrived = usable_readings(parsed, parameter=None)
-        statuses = file_statuses(files, uploads.verdicts())
-        self.ledger.append(statuses.withColumn("run", F.lit(run)), run)
+        self.ledger.record(files, uploads, run)
         self._readings.append(arrived, run)
-        self._revise(Lookup.of(arrived.select("sensors_id").distinct(), BY_SENSOR), buckets, run)
+        self._revise(Lookup.of(arrived.select("sensors_id").distinct(), BY_SENSOR), reach, run)
 
-    def _revise(self, sensors: Lookup, buckets: set[int], run: int) -> None:
+    def _revise(self, sensors: Lookup, reach: Reach, run: int) -> None:
         """Trim the ``sensors``' histories afresh, and update the periods that these reach into."""
-        histories = sensors.attach(self._readings.read(buckets))
+        histories = sensors.attach(self._readings.read_near(reach))
         revised, periods = self._sensor_hours.locate(_trimmed_means(histories))
         others = sensors.attach(self._sensor_hours.read(periods), "left_anti")
         self._sensor_hours.overwrite(others.unionByName(revised), periods, run)
 
-        by_hour = self._sensor_hours.read(periods).groupBy("datetime")
+        by_hour = self._sensor_hours.read_near(periods).groupBy("datetime")
         hours = by_hour.agg(F.avg("kept_mean").alias(TARGET))
         self.series.upsert(hours, ["datetime"], run, delete=F.col(TARGET).isNull())
 

@@ -10,14 +10,8 @@ from hazecast.operators.hourly import hourly_series
 from hazecast.schemas import PM25, TARGET
 from hazecast.session import stage_with
 from hazecast.sources import storage, versions
-from hazecast.sources.csv_tree import list_files
 from hazecast.sources.hourly_csv import read_hourly_csv, write_hourly_csv
-from hazecast.sources.reading_files import (
-    file_statuses,
-    open_uploads,
-    report_rejections,
-    strict_readings,
-)
+from hazecast.sources.reading_files import open_uploads, report_rejections, strict_readings
 
 logger = logging.getLogger(__name__)
 
@@ -51,14 +45,14 @@ def ingest_uploads(
     if save:
         output_dir = storage.qualify(spark, output_dir, "output folder")
     uploads = open_uploads(spark, folder, need_parameter=bool(parameter))
-    rejected = report_rejections(file_statuses(list_files(spark, folder), uploads.verdicts()))
+    rejected = report_rejections(uploads.verdicts())
     if uploads.n_accepted == 0:
         raise ValueError(f"no usable CSV file under {folder}")
     missing = sorted({"sensors_id", "datetime", "value"} - uploads.columns_found)
     if missing:
         raise ValueError(f"no file under {folder} has the column(s) {', '.join(missing)}")
 
-    # Trimming makes several passes, so the text is parsed once and only the numbers are kept.
+    # Trimming makes several passes, so the fields are typed once and only the numbers are kept.
     readings, counted = stage_with(strict_readings(uploads, parameter), rows=F.count("*"))
     logger.info("Kept %d rows of %d accepted files", counted["rows"], uploads.n_accepted)
     series = hourly_series(readings, parameter=None).select("datetime", TARGET)
@@ -73,4 +67,4 @@ def ingest_uploads(
 def save_rejections(rejected: DataFrame, output_dir: str) -> None:
     """Replace the CSV report in ``output_dir`` that names each rejected file and its reason."""
     writer = rejected.hint("rebalance").write.options(header=True, escape='"')
-    versions.publish(rejected.sparkSession, storage.child(output_dir, REJECTED_OUTPUT), writer.csv)
+    versions.export(rejected.sparkSession, storage.child(output_dir, REJECTED_OUTPUT), writer.csv)

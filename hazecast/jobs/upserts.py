@@ -1,4 +1,7 @@
-"""Stored tables that resent, corrected and late rows are merged into."""
+"""Stored tables that resent, corrected and late rows are merged into.
+
+A merge reduces and appends its own rows, and reads none of those already stored.
+"""
 
 from collections.abc import Sequence
 
@@ -10,7 +13,7 @@ from hazecast.functions.clock import floor_hour, is_late
 from hazecast.functions.numbers import finite, finite_columns
 from hazecast.operators.trimming import having, usable_readings
 from hazecast.sources import storage
-from hazecast.sources.stored_table import StoredTable, by_period
+from hazecast.sources.stored_table import MergedTable, by_period
 
 # Spark sorts on a prefix of the first key, and the time tells far more rows apart than the others.
 _MEASUREMENT = ("datetime", "sensors_id", "parameter")
@@ -29,26 +32,29 @@ class LatestReadings:
     """The latest version of every measurement, and a quarantine for rows that identify none."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(
+        ranking = ("received_at", "value", "location_id", "units")
+        self.table = MergedTable(
             spark,
             storage.child(location, "latest"),
             "sensors_id bigint, parameter string, datetime timestamp, location_id bigint, "
             "units string, value double, received_at timestamp",
             by_period(),
+            lambda rows: keep_greatest(rows, _MEASUREMENT, ranking),
         )
-        self.quarantine = StoredTable(
-            spark, storage.child(location, "quarantine"), schemas.READINGS, by_period("received_at")
+        self.quarantine = MergedTable(
+            spark,
+            storage.child(location, "quarantine"),
+            schemas.READINGS,
+            by_period("received_at"),
+            lambda rows: rows.distinct(),
         )
 
     def merge(self, readings: DataFrame) -> None:
         """The row that was received last wins as a whole, even if it has no value."""
         readings = readings.withColumn("value", finite("value"))
         incomplete = F.array_max(F.array(*[F.col(name).isNull() for name in _MEASUREMENT]))
-        ranking = ("received_at", "value", "location_id", "units")
-        self.quarantine.merge(readings.where(incomplete), lambda rows: rows.distinct())
-        self.table.merge(
-            having(readings, *_MEASUREMENT), lambda rows: keep_greatest(rows, _MEASUREMENT, ranking)
-        )
+        self.quarantine.merge(readings.where(incomplete))
+        self.table.merge(having(readings, *_MEASUREMENT))
 
 
 class LatestForecasts:
@@ -56,17 +62,19 @@ class LatestForecasts:
 
     def __init__(self, spark: SparkSession, location: str):
         measures = ", ".join(f"{measure} double" for measure in schemas.MEASURES)
-        schema = f"location_id bigint, datetime timestamp, issued_at timestamp, {measures}"
-        self.table = StoredTable(spark, location, schema, by_period())
-
-    def merge(self, forecasts: DataFrame) -> None:
-        """A newer issue replaces the whole row, and a late older one changes nothing."""
         ranking = ("issued_at", *schemas.MEASURES)
-        self.table.merge(
-            forecasts.withColumns(finite_columns(schemas.MEASURES)),
+        self.table = MergedTable(
+            spark,
+            location,
+            f"location_id bigint, datetime timestamp, issued_at timestamp, {measures}",
+            by_period(),
             lambda rows: keep_greatest(rows, ["datetime", "location_id"], ranking),
         )
 
+    def merge(self, forecasts: DataFrame) -> None:
+        """A newer issue replaces the whole row, and a late older one changes nothing."""
+        self.table.merge(forecasts.withColumns(finite_columns(schemas.MEASURES)))
+
 
 class SensorHours:
     """Untrimmed means per sensor and hour, which remember what they were before late readings came.
@@ -77,12 +85,13 @@ class SensorHours:
 
     def __init__(self, spark: SparkSession, location: str, parameter: str = schemas.PM25):
         self.parameter = parameter
-        self.table = StoredTable(
+        self.table = MergedTable(
             spark,
             location,
             "sensors_id bigint, datetime timestamp, n_readings bigint, n_late bigint, "
             "mean_before double, pm25_hourly double",
             by_period(),
+            _pool_means,
         )
 
     def load(self, readings: DataFrame, batch: int) -> None:
@@ -111,7 +120,7 @@ class SensorHours:
             F.when(F.lit(not late), F.col("value")).alias("mean_before"),
             F.col("value").alias("pm25_hourly"),
         )
-        self.table.merge(added, _pool_means, batch)
+        self.table.merge(added, batch)
 
 
 def _pool_means(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Replay the recorded feeds through the streaming jobs, restarting them between deliveries."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hazecast import schemas
 from hazecast.jobs.cutoffs import FixedCutoffs
@@ -78,8 +81,7 @@ FROM ({balanced_series_sql(TRIMMED_READINGS_SQL, "parameter")}) WHERE parameter
 
 def stream_sensor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's hourly summary, published two hours after the hour, without later readings."""
-    cores = spark.sparkContext.defaultParallelism
-    job = SensorHourStream(spark, scratch_folder(spark, "sensor-hours"), state_partitions=cores)
+    job = SensorHourStream(spark, scratch_folder(spark, "sensor-hours"))
     replay(job.start, _readings(spark, data_dir))
     job.close()
     return job.hours.read()
@@ -176,12 +178,20 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live forecast error batch by batch, and whether it led to a new model."""
-    job = RetrainingStream(
-        spark,
-        scratch_folder(spark, "retraining"),
-        _stored_cutoffs(spark, data_dir),
-        lambda: read_table(spark, data_dir, "site_weather"),
-    )
-    replay(job.start, _readings(spark, data_dir), steps=4)
-    return job.log.read()
+    """The live forecast error batch by batch, and whether it led to a new model.
+
+    Each delivery is trimmed with cutoffs that are fitted on the readings received up to then.
+    """
+    feed, location = _readings(spark, data_dir), scratch_folder(spark, "retraining")
+    deliveries = time_slices(feed.rows, feed.arrival, steps=4)
+    received = accumulate(deliveries, DataFrame.union)
+    weather, jobs = read_table(spark, data_dir, "site_weather"), []
+
+    def start(stream: DataFrame) -> list[StreamingQuery]:
+        cutoffs = FixedCutoffs.fit(next(received), scratch_folder(spark, "cutoffs"))
+        jobs.append(RetrainingStream(spark, location, cutoffs, lambda: weather))
+        return jobs[-1].start(stream)
+
+    replay(start, feed, steps=len(deliveries))
+    jobs[-1].close()
+    return jobs[-1].log.read()

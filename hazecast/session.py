@@ -12,7 +12,8 @@ from hazecast.sources.storage import literal_path
 
 BROADCAST_BYTES = "spark.hazecast.broadcastBytes"
 TASK_ROWS = "spark.hazecast.taskRows"
-WHOLE_FILE_BYTES = "spark.hazecast.wholeFileBytes"
+CSV_BLOCK_BYTES = "spark.hazecast.csvBlockBytes"
+BATCH_BYTES = "spark.hazecast.batchBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Unlike Spark's default, INT96, this type has statistics, so time filters skip row groups.
@@ -66,9 +67,9 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "50000"))
 
 
-def whole_file_bytes(spark: SparkSession) -> int:
-    """The greatest size of a CSV file that is read as one row; larger ones are read as lines."""
-    return int(spark.conf.get(WHOLE_FILE_BYTES, str(4 * 2**20)))
+def csv_block_bytes(spark: SparkSession) -> int:
+    """The size of the blocks in which CSV files are parsed. It doesn't affect any result."""
+    return int(spark.conf.get(CSV_BLOCK_BYTES, str(2**20)))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,124 +1,62 @@
 """Read many CSV files, each by its own header, and reject bad files as a whole.
 
 Spark's CSV source binds the columns of all files by position and judges rows one by one, so it
-would swap reordered columns unnoticed and keep half of a truncated upload. Here a small file is
-read as one row, which holds its own header and verdict, so any number of them needs no join or
-shuffle. A large file is read as lines, which many tasks can share, and its header is joined back.
-
-As everywhere in Spark, files and folders whose names start with ``_`` or ``.`` are invisible.
+would swap reordered columns unnoticed and keep half of a truncated upload. Here every block of a
+file comes with its header, and is parsed once, where it is read, into both its verdict and its
+rows. No text is shuffled.
 """
 
-import re
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
-from functools import partial, reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from hazecast.functions.csv_fields import ends_inside_quotes, split_fields, split_records, unquote
 from hazecast.operators.lookup import Lookup
-from hazecast.session import configured, materialize_with, whole_file_bytes
-from hazecast.sources import csv_lines, storage
+from hazecast.session import stage_with
+from hazecast.sources.csv_blocks import read_blocks
 
 SUFFIX = ".csv"
 ACCEPTED = "accepted"
 EMPTY = "empty"
 IGNORED = "ignored"
 MALFORMED = "malformed"
+UNREADABLE = "unreadable"
 
-_IS_ACCEPTED = f"status = '{ACCEPTED}'"
-_CSV_AT_ANY_DEPTH = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
-_BYTE_ORDER_MARK = "X'EFBBBF'"
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, relative to ``folder``, of every file under it, zero-byte ones included.
-
-    Scans skip zero-byte files, so the names come from the listing that Spark plans a scan with.
-    """
-    scan = spark.read.text(storage.literal_path(folder), recursiveFileLookup=True)
-    names = spark.createDataFrame(pa.table({"file": pa.array(scan.inputFiles(), pa.string())}))
-    return names.select(_relative_path(spark, folder).alias("path"))
-
-
-def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every CSV file under ``folder`` that has no bytes. No content is read."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scanned = reader.load(storage.literal_path(folder)).selectExpr("_metadata.file_path AS file")
-    return (
-        list_files(spark, folder)
-        .where(F.col("path").endswith(SUFFIX))
-        .join(scanned.select(_relative_path(spark, folder).alias("path")), "path", "left_anti")
-    )
-
-
-def bundled_listing(spark: SparkSession) -> AbstractContextManager:
-    """Within this block, readers of many named files look them up in one task per core.
-
-    Spark would start a task for every single file, which costs more than reading a small one.
-    """
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
-
-
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, source: str | Sequence[str], above_bytes: int = 0
-) -> DataFrame:
-    """The lines of the CSV files under a folder, in batch or as a stream, or of listed files."""
-    return (
-        reader.text(_literal(source), lineSep="\n", **_CSV_AT_ANY_DEPTH)
-        .where(F.col("_metadata.file_size") > above_bytes)
-        .selectExpr(
-            "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
-        )
-    )
-
-
-def read_by_size(spark: SparkSession, source: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The lines of the large CSV files, and the ``content`` of the small ones.
-
-    Spark applies both size filters to its listing, so each scan opens only its own files.
-    """
-    limit = whole_file_bytes(spark)
-    with bundled_listing(spark):
-        lines = read_lines(spark.read, source, limit)
-        files = spark.read.load(_literal(source), "binaryFile", **_CSV_AT_ANY_DEPTH)
-    content = f"substring(content, if(startswith(content, {_BYTE_ORDER_MARK}), 4, 1))"
-    return lines, files.where(F.col("_metadata.file_size") <= limit).selectExpr(
-        "_metadata.file_path AS file", f"string({content}) AS content"
-    )
+_IS_ACCEPTED = f"_status = '{ACCEPTED}'"
+_SPOILS_ITS_FILE = f"_blocks > 1 AND _status IN ('{MALFORMED}', '{UNREADABLE}')"
 
 
 class CsvFiles:
-    """A set of CSV files, given as ``lines`` and as whole ``contents``, and the verdict on each.
+    """The listed ``files`` (``path``, ``size``) under ``folder_uri``, and the verdict on each.
 
-    A file is ``empty`` without a non-blank line, and ``malformed`` if a quoted field never closes
-    or a row is wider than the header. It is ``no_{required}`` if the header lacks that name, or,
-    with nothing required, ``no_columns`` if it has none of ``columns``.
+    A file is ``ignored`` unless its name ends in ``.csv``, ``unreadable`` if it can't be opened or
+    read, ``empty`` without a non-blank line, and ``malformed`` if a quoted field never closes or a
+    row is wider than the header. It is ``no_{required}`` if the header lacks that name, or, with
+    nothing required, ``no_columns`` if it has none of ``columns``.
     """
 
     def __init__(
-        self,
-        folder: str,
-        columns: Sequence[str],
-        required: str | None,
-        lines: DataFrame,
-        contents: DataFrame | None = None,
+        self, files: DataFrame, folder_uri: str, columns: Sequence[str], required: str | None
     ):
+        is_csv = F.col("path").endswith(SUFFIX)
         self._columns = columns
-        self._required = required
-        self._path = _relative_path(lines.sparkSession, folder)
-        self._lines = lines.withColumn("index", F.monotonically_increasing_id())
-        self._whole = None if contents is None else self._judge(_summarize_contents(contents))
-
-        self._files, self._found = self._judge_all()
-        if self._found["wrapped"]:
-            wrapped = Lookup.of(self._files.where("wrapped").select("file"), ["file"])
-            self._lines = csv_lines.unwrap(self._lines, wrapped)
-            self._files, self._found = self._judge_all()
+        self._ignored = files.where(~is_csv).select("path", F.lit(IGNORED).alias("status"))
+        lacking = f"no_{required or 'columns'}"
+        # A file takes the last of these that any of its blocks has.
+        self._severity = [EMPTY, ACCEPTED, lacking, MALFORMED, UNREADABLE]
+
+        blocks = read_blocks(files.where(is_csv), folder_uri)
+        judged = _judge(blocks, columns, [required] if required else list(columns), lacking)
+        self._parsed, self._found = stage_with(
+            _records(judged, columns),
+            long=F.bool_or(F.col("_blocks") > 1),
+            spoiled=F.bool_or(F.expr(_SPOILS_ITS_FILE)),
+            **self._totals(),
+        )
+        if self._found["long"]:
+            totals = [total.alias(name) for name, total in self._totals().items()]
+            self._found |= self._files().agg(*totals).first().asDict()
 
     @property
     def n_accepted(self) -> int:
@@ -127,97 +65,78 @@ class CsvFiles:
     @property
     def columns_found(self) -> set[str]:
         """Those of the columns that at least one accepted file has."""
-        return {name for name in self._columns if self._found[f"at_{name}"]}
+        return {name for name in self._columns if self._found[f"has_{name}"]}
 
     def verdicts(self) -> DataFrame:
-        """``path``, ``status`` and, if accepted, ``data_rows`` of each file that has any bytes."""
-        data_rows = F.when(F.expr(_IS_ACCEPTED), F.col("n_records") - 1)
-        return self._files.select("path", "status", data_rows.alias("data_rows"))
+        """``path``, ``status`` and, if accepted, ``data_rows`` of every file."""
+        data_rows = F.when(F.expr(_IS_ACCEPTED), F.col("_data_rows")).alias("data_rows")
+        judged = self._files().select("path", F.col("_status").alias("status"), data_rows)
+        return judged.unionByName(self._ignored, allowMissingColumns=True)
 
     def rows(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The accepted files' data rows: ``path``, and the text of ``columns``, null if absent."""
-        columns = columns or self._columns
-        carried = ["path", *[f"at_{name}" for name in columns]]
-        parts = []
-        if self._whole is not None:
-            below_header = F.expr("explode(slice(records, 2, n_records))")
-            parts.append(self._whole.where(_IS_ACCEPTED).withColumn("record", below_header))
-        if self._found["read_as_lines"] or not parts:
-            files = self._files.where(f"{_IS_ACCEPTED} AND read_as_lines")
-            headers = Lookup.of(files.select("file", "header", "header_copies", *carried), ["file"])
-            parts.append(csv_lines.data_records(self._lines, headers))
-
-        records = reduce(DataFrame.union, [part.select(*carried, "record") for part in parts])
-        fields = _once(split_fields(F.col("record"))).alias("fields")
-        picked = [unquote(F.expr(f"get(fields, `at_{name}` - 1)")).alias(name) for name in columns]
-        return records.select(*carried, fields).select("path", *picked)
-
-    def _judge_all(self) -> tuple[DataFrame, dict]:
-        parts = []
-        if self._whole is not None:
-            flags = dict.fromkeys(["read_as_lines", "wrapped"], F.lit(False))
-            parts.append(self._whole.drop("records").withColumns(flags))
-        if not parts or not self._lines.isEmpty():
-            summaries = csv_lines.summarize_files(self._lines, self._columns)
-            parts.append(self._judge(summaries).withColumn("read_as_lines", F.lit(True)))
-        places = [f"at_{name}" for name in self._columns]
-        return materialize_with(
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts),
-            accepted=F.expr(f"count_if({_IS_ACCEPTED})"),
-            wrapped=F.bool_or("wrapped"),
-            read_as_lines=F.bool_or("read_as_lines"),
-            **{place: F.expr(f"bool_or({_IS_ACCEPTED} AND `{place}` > 0)") for place in places},
-        )
-
-    def _judge(self, summaries: DataFrame) -> DataFrame:
-        """Add each file's ``path``, ``status`` and its columns' places from 1, as ``at_*``."""
-        needed = [self._required] if self._required else list(self._columns)
-        status = (
-            F.when(F.col("n_records") == 0, EMPTY)
-            .when(F.expr("unclosed OR width > header_width"), MALFORMED)
-            .when(F.arrays_overlap("names", F.lit(needed)), ACCEPTED)
-            .otherwise(f"no_{self._required or 'columns'}")
+        rows = self._parsed.where("_status IS NULL").select("path", *(columns or self._columns))
+        if not self._found["spoiled"]:
+            return rows
+        spoiled = self._parsed.where(_SPOILS_ITS_FILE).select("path").distinct()
+        return Lookup.of(spoiled, ["path"]).attach(rows, "left_anti")
+
+    def _files(self) -> DataFrame:
+        blocks = self._parsed.where("_status IS NOT NULL")
+        if not self._found["long"]:
+            return blocks
+        severity = F.array_position(F.lit(self._severity), F.col("_status"))
+        return blocks.groupBy("path").agg(
+            F.max_by("_status", severity).alias("_status"),
+            F.max_by("_places", severity).alias("_places"),
+            F.sum("_data_rows").alias("_data_rows"),
         )
-        places = {f"at_{name}": F.array_position("names", name) for name in self._columns}
-        return (
-            summaries.withColumn("names", F.transform(split_fields(F.col("header")), unquote))
-            .withColumns({"path": self._path, "status": status, **places})
-            .drop("names")
-        )
-
 
-def _summarize_contents(contents: DataFrame) -> DataFrame:
-    """What :func:`csv_lines.summarize_files` finds, for whole files, beside their ``records``."""
+    def _totals(self) -> dict[str, Column]:
+        found = {
+            f"has_{name}": F.expr(f"bool_or({_IS_ACCEPTED} AND _places[{at}] >= 0)")
+            for at, name in enumerate(self._columns)
+        }
+        return {"accepted": F.expr(f"count_if({_IS_ACCEPTED})"), **found}
+
+
+def _judge(blocks: DataFrame, columns: Sequence[str], needed: list[str], lacking: str) -> DataFrame:
+    """Split each block into a ``table`` of fields; find its status and where ``columns`` are."""
+    header = F.get("table", 0)
+    too_wide = F.exists("table", lambda fields: F.array_size(fields) > F.array_size(header))
+    names = F.transform(header, unquote)
+    status = (
+        F.when(F.col("records").isNull(), UNREADABLE)
+        .when(header.isNull(), EMPTY)
+        .when(ends_inside_quotes(F.try_element_at("records", F.lit(-1))) | too_wide, MALFORMED)
+        .when(F.arrays_overlap(names, F.lit(needed)), ACCEPTED)
+        .otherwise(lacking)
+    )
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name) - 1)
+    verdict = F.struct(status.alias("_status"), places.cast("array<int>").alias("_places"))
+    return (
+        blocks.select("path", "blocks", _once(split_records(F.col("content"))).alias("records"))
+        .withColumn("table", _once(F.transform("records", split_fields)))
+        .select("path", F.col("blocks").alias("_blocks"), "table", F.inline(F.array(verdict)))
+    )
 
-    def width(record: Column) -> Column:
-        return F.array_size(split_fields(record))
 
-    header = F.get("records", 0)
-    return contents.select("file", _once(split_records(F.col("content"))).alias("records")).select(
-        "*",
-        header.alias("header"),
-        F.array_size("records").cast("long").alias("n_records"),
-        width(header).alias("header_width"),
-        F.array_max(F.transform("records", width)).alias("width"),
-        ends_inside_quotes(F.try_element_at("records", F.lit(-1))).alias("unclosed"),
+def _records(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row per data row of the accepted blocks, and one per block that has its ``_status``."""
+    counted = judged.withColumn("_data_rows", F.expr("bigint(greatest(size(table) - 1, 0))"))
+    kept = F.when(F.expr(_IS_ACCEPTED), F.col("table"))
+    records = counted.select("*", F.posexplode_outer(kept).alias("line", "fields")).drop("table")
+    is_data = F.zeroifnull("line") > 0
+    picked = [
+        F.when(is_data, unquote(F.expr(f"get(fields, _places[{at}])"))).alias(name)
+        for at, name in enumerate(columns)
+    ]
+    summary = ("_blocks", "_status", "_places", "_data_rows")
+    return records.select(
+        "path", *picked, *[F.when(~is_data, F.col(name)).alias(name) for name in summary]
     )
 
 
 def _once(value: Column) -> Column:
-    """Filters don't move below a generator, which keeps them from computing ``value`` again."""
+    """Nothing is merged into a generator, so later steps don't compute ``value`` again."""
     return F.explode(F.array(value))
-
-
-def _literal(source: str | Sequence[str]) -> str | list[str]:
-    if isinstance(source, str):
-        return storage.literal_path(source)
-    return [storage.literal_path(path) for path in source]
-
-
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    """Decode the URI in the column ``file`` and strip ``folder`` from it."""
-    scheme_and_host = r"^[^:/]+:(//[^/]*)?"
-    root = re.sub(scheme_and_host, "", storage.qualify(spark, folder)).rstrip("/")
-    encoded = F.regexp_replace("file", scheme_and_host, "")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root) + 2))

@@ -1,13 +1,12 @@
 """Restore a table of archived objects (``path``, ``content``) to a folder tree."""
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from hazecast.sources import storage
+from hazecast.sources.listing import open_filesystem
 
 
 def restore_objects(objects: DataFrame, folder: str) -> str:
@@ -17,11 +16,9 @@ def restore_objects(objects: DataFrame, folder: str) -> str:
     the same bytes again. Returns the folder's full URI.
     """
     folder = storage.qualify(objects.sparkSession, folder, "target folder")
-    # Arrow takes a local folder as a plain path, and has its own name for Hadoop's S3 scheme.
-    arrow_uri = re.sub(r"^s3a:", "s3:", folder.removeprefix("file:"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = fs.FileSystem.from_uri(arrow_uri)
+        filesystem, root = open_filesystem(folder)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if path.startswith("/") or ".." in path.split("/"):

@@ -1,7 +1,6 @@
 """Sensor uploads: a folder tree of CSV files with differing headers and time formats."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,39 +17,61 @@ from hazecast.sources.csv_tree import (
     IGNORED,
     MALFORMED,
     SUFFIX,
+    UNREADABLE,
     CsvFiles,
-    list_files,
-    read_by_size,
 )
+from hazecast.sources.listing import list_files
+from hazecast.sources.stored_table import StoredTable, by_key
 
 logger = logging.getLogger(__name__)
 
 UPLOAD_COLUMNS = ("sensors_id", "location_id", "location", "datetime", "parameter", "value")
-REJECTION_REASONS = (EMPTY, MALFORMED, "no_parameter", "no_columns")
+REJECTION_REASONS = (EMPTY, MALFORMED, UNREADABLE, "no_parameter", "no_columns")
 UPLOAD_SCHEMA = (
     "path string, sensors_id bigint, location_id bigint, location string, datetime_text string, "
     "datetime timestamp, parameter string, value double"
 )
 
 
-def inspect_lines(lines: DataFrame, folder: str) -> CsvFiles:
-    """Judge the uploads that ``lines`` come from."""
-    return CsvFiles(folder, UPLOAD_COLUMNS, "parameter", lines)
-
-
 def open_uploads(
-    spark: SparkSession,
-    folder: str,
-    paths: Sequence[str] | None = None,
-    need_parameter: bool = True,
+    spark: SparkSession, folder: str, files: DataFrame | None = None, need_parameter: bool = True
 ) -> CsvFiles:
-    """Judge the CSV files under ``folder``, at any depth, or those at the relative ``paths``."""
+    """Judge the files under ``folder``, at any depth, or only the listed ``files``."""
     folder = storage.qualify(spark, folder, "readings folder")
     if not storage.is_folder(spark, folder):
         raise FileNotFoundError(f"the readings folder {folder} doesn't exist")
-    source = folder if paths is None else [storage.child(folder, path) for path in paths]
-    required = "parameter" if need_parameter else None
-    return CsvFiles(folder, UPLOAD_COLUMNS, required, *read_by_size(spark, source))
+    files = list_files(spark, folder) if files is None else files
+    return CsvFiles(files, folder, UPLOAD_COLUMNS, "parameter" if need_parameter else None)
+
+
+class UploadLedger:
+    """The verdict on every CSV file that has been taken in, and the ``run`` that took it.
+
+    A file is read in one run only, except that an unreadable one is tried again in the next.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        schema = "path string, status string, data_rows bigint, size bigint, run bigint"
+        self.table = StoredTable(spark, location, schema, by_key("run"))
+
+    def files_for(self, folder: str, run: int) -> DataFrame | None:
+        """The files that ``run`` recorded before it stopped, or else the new ones, if any."""
+        recorded = self.table.read()
+        if self.table.has_batch(run):
+            return recorded.where(F.col("run") == run).select("path", "size")
+        listed = list_files(self.table.spark, folder).where(F.col("path").endswith(SUFFIX))
+        new = listed.join(recorded.where(F.col("status") != UNREADABLE), "path", "left_anti")
+        files, seen = materialize_with(new, files=F.count("*"))
+        return files if seen["files"] else None
+
+    def record(self, files: DataFrame, uploads: CsvFiles, run: int) -> None:
+        judged = uploads.verdicts().join(files, "path")
+        self.table.append(judged.withColumn("run", F.lit(run).cast("bigint")), run)
+
+    def read(self) -> DataFrame:
+        """Each file's latest ``status`` and ``data_rows``."""
+        latest = [F.max_by(name, "run").alias(name) for name in ("status", "data_rows")]
+        return self.table.read().groupBy("path").agg(*latest)
 
 
 def typed_readings(uploads: CsvFiles) -> DataFrame:
@@ -78,12 +99,6 @@ def strict_readings(uploads: CsvFiles, parameter: str | None = PM25) -> DataFram
     )
 
 
-def file_statuses(listing: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Extend ``verdicts`` to all listed files, including those that no scan gives a line for."""
-    unread = F.when(F.col("path").endswith(SUFFIX), EMPTY).otherwise(IGNORED)
-    return listing.join(verdicts, "path", "left").withColumn("status", F.coalesce("status", unread))
-
-
 def rejected_files(statuses: DataFrame) -> DataFrame:
     return statuses.where(~F.col("status").isin(ACCEPTED, IGNORED)).select("path", "status")
 
@@ -112,7 +127,7 @@ def audit_uploads(spark: SparkSession, folder: str, parameter: str = PM25) -> Da
     matching = filter_parameter(uploads.rows(["parameter"]), parameter).groupBy("path").count()
     count = F.when(F.col("status") == ACCEPTED, F.zeroifnull("count"))
     return (
-        file_statuses(list_files(spark, folder), uploads.verdicts())
+        uploads.verdicts()
         .join(matching, "path", "left")
         .select("path", "status", "data_rows", count.alias(f"{parameter}_rows"))
     )

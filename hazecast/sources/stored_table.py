@@ -1,49 +1,104 @@
-"""A partitioned Parquet table that batches are merged into, each exactly once."""
+"""Partitioned Parquet tables that batches are added to, each exactly once.
 
-from collections import Counter
-from collections.abc import Callable, Container, Sequence
+The cost of a batch follows the batch and not the table. Changes are appended, small folders are
+compacted in tiers, so that a row is rewritten only a logarithmic number of times, and files are
+sorted so that a read skips the hours or keys that the batch doesn't reach.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Callable, Collection, Container, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import epoch_day
+from hazecast.functions.clock import HOUR_SECONDS, epoch_day, epoch_hour
 from hazecast.session import MICROSECOND_TIMES, configured, materialize_with
 from hazecast.sources import storage
 from hazecast.sources.versions import Version
 
 NO_BATCH = -1
 PERIOD_DAYS = 7
+BATCH = "_batch"
+
+_MOST_FOLDERS_PER_TIER = 8
+_MOST_RANGES = 48
+_MOST_LISTED_KEYS = 100_000
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The integer ``partition`` of a row, and the time or integer ``column`` that files sort by."""
 
-_MOST_FOLDERS_PER_PARTITION = 32
+    partition: Column
+    column: str
+    by_time: bool = False
 
 
-def by_period(column: str = "datetime", days: int = PERIOD_DAYS) -> Column:
+def by_period(column: str = "datetime", days: int = PERIOD_DAYS) -> Layout:
     """Partition by time, so that a batch of recent rows touches only a few partitions."""
-    return F.floor(epoch_day(column) / days)
+    return Layout(F.floor(epoch_day(column) / days), column, by_time=True)
+
+
+def by_key(column: str) -> Layout:
+    """For tables that are looked up by sensor or site.
+
+    A write sorts its rows into as many files as their size needs, so nothing has to be sized ahead.
+    """
+    return Layout(F.lit(0), column)
 
 
-def by_hash(column: str, buckets: int = 8) -> Column:
-    """Partition by key, for tables that are looked up by sensor or site."""
-    return F.pmod(F.xxhash64(column), buckets)
+@dataclass(frozen=True)
+class Reach(Collection):
+    """The partitions that some rows fall in, and SQL that covers their hours or keys."""
+
+    partitions: frozenset[int]
+    condition: str = "true"
+
+    def __contains__(self, partition: object) -> bool:
+        return partition in self.partitions
+
+    def __iter__(self):
+        return iter(self.partitions)
+
+    def __len__(self) -> int:
+        return len(self.partitions)
+
+
+class _Folder(NamedTuple):
+    partition: int
+    name: str
+    tier: int = 0
 
 
 class StoredTable:
     """Parquet folders, and a versioned record of which ones make up each partition.
 
-    A change rewrites only the partitions that it touches and becomes visible all at once. It may
-    carry a ``batch`` number, which is recorded with it. A change whose number is not above the
-    recorded one is skipped, so a job or stream that stopped can simply run its last batch again.
+    A change becomes visible all at once. It may carry a ``batch`` number, which is recorded with
+    it. A change whose number is not above the recorded one is skipped, so a job or stream that
+    stopped can simply run its last batch again.
 
-    ``partitioning`` gives an integer for each row and must not change between runs.
+    ``layout`` may also be just a column that gives an integer partition, and must not change
+    between runs.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, partitioning: Column | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        layout: Layout | Column | None = None,
     ):
         self.spark = spark
         self.location = location
         self._empty = spark.read.schema(schema).parquet()
-        self._partitioning = F.lit(0) if partitioning is None else F.zeroifnull(partitioning)
+        self._layout = layout if isinstance(layout, Layout) else None
+        partition = self._layout.partition if self._layout else layout
+        self._partitioning = F.lit(0) if partition is None else F.zeroifnull(partition)
         self._seen = Version.latest(spark, location)
 
     def last_batch(self) -> int:
@@ -54,62 +109,40 @@ class StoredTable:
 
     def read(self, partitions: Container[int] | None = None) -> DataFrame:
         """The current rows, of all or some partitions. Later changes don't affect the result."""
-        folders = [
-            storage.literal_path(storage.child(self.location, folder))
-            for partition, folder in self._folders()
-            if partitions is None or partition in partitions
-        ]
-        if not folders:
-            # Knowing that there are no rows, the optimizer drops the joins and unions with them.
-            return self._empty.where("false")
-        return self.spark.read.schema(self._empty.schema).parquet(*folders)
+        return self._scan(self._folders(partitions))
+
+    def read_near(self, reach: Reach) -> DataFrame:
+        """The rows at the hours or keys that :meth:`locate` found, and maybe some between them."""
+        return self.read(reach).where(reach.condition)
 
-    def locate(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
-        """Compute ``rows`` once, and find the partitions in which they fall."""
-        rows, found = materialize_with(rows, partitions=F.collect_set(self._partitioning))
-        return rows, set(found["partitions"])
+    def locate(self, rows: DataFrame) -> tuple[DataFrame, Reach]:
+        """Compute ``rows`` once, and find where in the table they fall."""
+        layout, wanted = self._layout, {"partitions": F.collect_set(self._partitioning)}
+        if layout and layout.by_time:
+            wanted["hours"] = F.collect_set(epoch_hour(layout.column))
+        rows, found = materialize_with(rows, **wanted)
+        condition = "true"
+        if layout and layout.by_time:
+            condition = _covering(layout.column, found["hours"], _hour_start)
+        elif layout:
+            distinct = rows.select(layout.column).dropna().distinct()
+            keys = [key for (key,) in distinct.take(_MOST_LISTED_KEYS)]
+            if len(keys) < _MOST_LISTED_KEYS:
+                condition = _covering(layout.column, keys, str)
+        return rows, Reach(frozenset(found["partitions"]), condition)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows``. A partition is compacted once appends have spread it over many folders."""
+        """Add ``rows``. A partition's folders of one tier become one of the next when many."""
         self.overwrite(rows, (), batch)
-        self.compact(_MOST_FOLDERS_PER_PARTITION)
+        while crowded := self._crowded(lambda folder: folder[::2], _MOST_FOLDERS_PER_TIER):
+            self._rewrite(crowded)
 
     def overwrite(
         self, rows: DataFrame, partitions: Container[int] | None = None, batch: int | None = None
     ) -> None:
         """Drop all or some partitions from the table and add ``rows``, as one change."""
-        if self.has_batch(batch):
-            return
-        version = self._version()
-        name = version.next_folder_name()
-        target = storage.child(self.location, name)
-        placed = rows.select(*self._empty.columns, self._partitioning.alias("part"))
-        with configured(rows.sparkSession, MICROSECOND_TIMES):
-            placed.hint("rebalance", "part").write.partitionBy("part").parquet(target)
-        kept = [
-            (partition, folder)
-            for partition, folder in version.record.get("folders", [])
-            if partitions is not None and partition not in partitions
-        ]
-        added = [
-            (int(folder.removeprefix("part=")), f"{name}/{folder}")
-            for folder in storage.list_names(self.spark, target)
-            if folder.startswith("part=")
-        ]
-        last_batch = version.record.get("batch", NO_BATCH) if batch is None else batch
-        version.commit_next({"batch": last_batch, "folders": kept + added})
-
-    def merge(
-        self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: int | None = None
-    ) -> None:
-        """Replace the touched partitions by ``fold`` of their rows together with ``changes``.
-
-        ``changes`` is read twice, the first time only for the column that partitions it, which for
-        a scan of files is cheaper than storing it.
-        """
         if not self.has_batch(batch):
-            partitions = set(changes.agg(F.collect_set(self._partitioning)).first()[0])
-            self.overwrite(fold(self.read(partitions).unionByName(changes)), partitions, batch)
+            self._replace(self._folders(partitions), rows, batch, tiers={})
 
     def upsert(
         self,
@@ -120,7 +153,8 @@ class StoredTable:
     ) -> None:
         """Replace the stored rows that have the ``keys`` of ``changes``, and insert the others.
 
-        A change for which ``delete`` is true only takes its stored row out.
+        A change for which ``delete`` is true only takes its stored row out. This rewrites the
+        partitions that it touches; large tables that change often are a :class:`MergedTable`.
         """
         if not self.has_batch(batch):
             changes, partitions = self.locate(changes)
@@ -128,16 +162,14 @@ class StoredTable:
             inserted = changes if delete is None else changes.where(~delete)
             self.overwrite(untouched.unionByName(inserted), partitions, batch)
 
-    def compact(self, most_folders: int = 1) -> None:
-        """Rewrite the partitions that lie in more than ``most_folders`` folders."""
-        folders = Counter(partition for partition, _ in self._folders())
-        spread = {partition for partition, count in folders.items() if count > most_folders}
-        if spread:
-            self.overwrite(self.read(spread), spread)
+    def compact(self) -> None:
+        """Rewrite every partition that lies in several folders."""
+        if crowded := self._crowded(lambda folder: folder.partition, 1):
+            self._rewrite(crowded)
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and failed attempts, for housekeeping to expire."""
-        used = {folder for _, folder in self._folders()}
+        used = {folder.name for folder in self._folders()}
         return [
             storage.child(self.location, name, folder)
             for name in storage.list_names(self.spark, self.location)
@@ -145,9 +177,110 @@ class StoredTable:
             if folder.startswith("part=") and f"{name}/{folder}" not in used
         ]
 
-    def _folders(self) -> list[tuple[int, str]]:
-        return self._version().record.get("folders", [])
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        if not folders:
+            # Knowing that there are no rows, the optimizer drops the joins and unions with them.
+            return self._empty.where("false")
+        paths = [storage.literal_path(storage.child(self.location, one.name)) for one in folders]
+        return self.spark.read.schema(self._empty.schema).parquet(*paths)
+
+    def _combined(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._scan(folders)
+
+    def _rewrite(self, folders: Sequence[_Folder]) -> None:
+        by_tier = sorted(folders, key=lambda folder: folder.tier)
+        tiers = {folder.partition: folder.tier + 1 for folder in by_tier}
+        self._replace(folders, self._combined(folders), None, tiers)
+
+    def _replace(
+        self, dropped: Sequence[_Folder], rows: DataFrame, batch: int | None, tiers: dict[int, int]
+    ) -> None:
+        version = self._version()
+        kept = sorted(set(self._folders()) - set(dropped))
+        name = version.next_folder_name()
+        target = storage.child(self.location, name)
+        placed = (
+            rows.select(*self._empty.columns, self._partitioning.alias("part"))
+            .hint("rebalance", "part")
+            .sortWithinPartitions("part", *([self._layout.column] if self._layout else []))
+        )
+        with configured(rows.sparkSession, MICROSECOND_TIMES):
+            placed.write.partitionBy("part").parquet(target)
+        written = [
+            int(folder.removeprefix("part="))
+            for folder in storage.list_names(self.spark, target)
+            if folder.startswith("part=")
+        ]
+        added = [_Folder(part, f"{name}/part={part}", tiers.get(part, 0)) for part in written]
+        last_batch = version.record.get("batch", NO_BATCH) if batch is None else batch
+        version.commit_next({"batch": last_batch, "folders": kept + added})
+
+    def _crowded(self, group: Callable[[_Folder], object], most: int) -> list[_Folder]:
+        """The folders of each ``group`` that has more than ``most`` of them."""
+        groups = defaultdict(list)
+        for folder in self._folders():
+            groups[group(folder)].append(folder)
+        return [folder for members in groups.values() if len(members) > most for folder in members]
+
+    def _folders(self, partitions: Container[int] | None = None) -> list[_Folder]:
+        folders = [_Folder(*entry) for entry in self._version().record.get("folders", [])]
+        return [one for one in folders if partitions is None or one.partition in partitions]
 
     def _version(self) -> Version:
         self._seen = self._seen.caught_up()
         return self._seen
+
+
+class MergedTable(StoredTable):
+    """A table whose rows are the ``fold`` of all that was merged into it.
+
+    A merge reads nothing: it appends the fold of its own rows. Reading and compacting fold the
+    folders of a partition again, so ``fold`` must be associative and keep rows in their partition.
+    A column named :data:`BATCH` is filled with the batch number, and hidden from readers.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, layout: Layout | None, fold: Fold
+    ):
+        super().__init__(spark, location, schema, layout)
+        self._fold = fold
+
+    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
+        self.append(self._fold(changes.withColumn(BATCH, F.lit(batch).cast("bigint"))), batch)
+
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
+        folders = self._folders(partitions)
+        scattered = set(self._crowded(lambda folder: folder.partition, 1))
+        settled = self._scan([folder for folder in folders if folder not in scattered])
+        folded = self._combined([folder for folder in folders if folder in scattered])
+        return settled.unionByName(folded).drop(BATCH)
+
+    def _combined(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._fold(self._scan(folders))
+
+
+def latest_batch(*keys: str) -> Fold:
+    """The fold in which a batch's rows, a few per key, replace all earlier rows of their key."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        is_latest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*keys))
+        return rows.withColumn("_latest", is_latest).where("_latest").drop("_latest")
+
+    return fold
+
+
+def _hour_start(hour: int) -> str:
+    return f"timestamp_seconds({hour * HOUR_SECONDS})"
+
+
+def _covering(column: str, cells: Collection[int], start_of: Callable[[int], str]) -> str:
+    """SQL for nulls and a few ranges that hold all ``cells``, leaving out the widest gaps."""
+    cells = sorted(cells)
+    gaps = [(before, after) for before, after in pairwise(cells) if after - before > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
+    ends = [*cells[:1], *(end for gap in widest for end in gap), *cells[-1:]]
+    ranges = [
+        f"`{column}` >= {start_of(first)} AND `{column}` < {start_of(last + 1)}"
+        for first, last in zip(ends[::2], ends[1::2])
+    ]
+    return " OR ".join([f"`{column}` IS NULL", *ranges])

@@ -1,25 +1,41 @@
 """What the streaming jobs share.
 
 A watermark bounds Spark's state store by dropping late rows. Sensors deliver weeks late, and those
-rows count, so most of these jobs keep their state in partitioned tables instead. A micro-batch is
-pre-aggregated, reads only the partitions it touches, and commits under its batch number.
+rows count, so these jobs keep their state in partitioned tables instead. A micro-batch is
+pre-aggregated, reads only the hours or keys it touches, and commits under its batch number.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from hazecast.session import BATCH_BYTES
 from hazecast.sources import storage
-from hazecast.sources.stored_table import StoredTable
+from hazecast.sources.stored_table import Fold, Layout, MergedTable, StoredTable
 
+END_OF_FEED = 2**62
 
-def read_feed(spark: SparkSession, folder: str, schema: str, batch_bytes: int = 2**36) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, at most ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+
+def read_feed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Stream the Parquet files that land in ``folder``.
+
+    A batch takes all that has landed, unless ``spark.hazecast.batchBytes`` bounds it. Spark then
+    cuts by file and not by arrival time, which the jobs allow for.
+    """
+    reader = spark.readStream.schema(schema)
+    if batch_bytes := spark.conf.get(BATCH_BYTES, None):
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(storage.literal_path(folder))
 
 
+def latest_arrival(rows: DataFrame) -> Column:
+    """The greatest ``received_at`` as a constant; null if there are no rows."""
+    micros = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live together under one ``location``."""
 
@@ -33,17 +49,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Run or resume the job, at the interval ``every`` or else until it has caught up."""
-        return [self._launch(stream.writeStream.foreachBatch(self.process), "checkpoint", every)]
-
-    def _launch(
-        self, writer: DataStreamWriter, checkpoint: str, every: str | None
-    ) -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        folder = storage.child(self.location, checkpoint)
-        return writer.trigger(**trigger).option("checkpointLocation", folder).start()
+        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        return [writer.start(checkpointLocation=storage.child(self.location, "checkpoint"))]
+
+    def _table(self, name: str, schema: str, layout: Layout | None = None) -> StoredTable:
+        return StoredTable(self.spark, storage.child(self.location, name), schema, layout)
 
-    def _table(self, name: str, schema: str, partitioning: Column | None = None) -> StoredTable:
-        return StoredTable(self.spark, storage.child(self.location, name), schema, partitioning)
+    def _merged_table(self, name: str, schema: str, layout: Layout, fold: Fold) -> MergedTable:
+        return MergedTable(self.spark, storage.child(self.location, name), schema, layout, fold)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -13,23 +13,30 @@ _IDENTITY = ["sensors_id", "parameter", "datetime", "value"]
 class DistinctReadings(StreamJob):
     """Appends each reading to ``readings`` when it first arrives. A corrected value is a new one.
 
-    The table is its own memory, so a resend is recognized however late it comes.
+    The table is its own memory, so a resend is recognized however late it comes. If batches are
+    out of arrival order, a copy that was received earlier lowers ``first_received``.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.readings = self._table(
+        self.readings = self._merged_table(
             "readings",
             "sensors_id bigint, parameter string, datetime timestamp, value double, "
             "first_received timestamp",
             by_period(),
+            _earliest,
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrived, periods = self.readings.locate(
-            usable_readings(rows, parameter=None, needs=["parameter", "datetime"])
-            .groupBy(*_IDENTITY)
-            .agg(F.min("received_at").alias("first_received"))
+        usable = usable_readings(rows, parameter=None, needs=["parameter", "datetime"])
+        arrived, reach = self.readings.locate(
+            _earliest(usable.withColumnRenamed("received_at", "first_received"))
         )
-        new = arrived.join(self.readings.read(periods), _IDENTITY, "left_anti")
+        known = self.readings.read_near(reach).withColumnRenamed("first_received", "known_since")
+        compared = arrived.join(known, _IDENTITY, "left")
+        new = compared.where("known_since IS NULL OR first_received < known_since")
         self.readings.append(new, batch)
+
+
+def _earliest(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*_IDENTITY).agg(F.min("first_received").alias("first_received"))

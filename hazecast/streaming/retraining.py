@@ -1,5 +1,6 @@
 """Watch the live forecast error, and retrain and switch models without stopping the stream."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions import errors
-from hazecast.functions.clock import add_hours, arrival_deadline, is_late
+from hazecast.functions.clock import arrival_deadline
 from hazecast.jobs.cutoffs import FixedCutoffs
 from hazecast.models.forecaster import ForestSettings
 from hazecast.models.pooled import Examples
@@ -16,17 +17,20 @@ from hazecast.operators.features import FeatureSpec
 from hazecast.operators.hourly import add_up_totals, balance_sensors, sensor_hour_totals
 from hazecast.operators.lags import add_hourly_lag_features
 from hazecast.operators.training_table import join_weather, split_chronologically
-from hazecast.operators.weather import hourly_weather
+from hazecast.operators.weather import SITE_HOUR, hourly_weather
 from hazecast.schemas import BY_SITE, CALENDAR_FIELDS, SITE_WEATHER, TARGET
-from hazecast.session import materialize, materialize_with
+from hazecast.session import materialize
 from hazecast.sources import storage
-from hazecast.sources.stored_table import by_period
-from hazecast.streaming.base import StreamJob
+from hazecast.sources.stored_table import BATCH, by_period, latest_batch
+from hazecast.streaming.base import END_OF_FEED, StreamJob, latest_arrival
+
+WAITING = "waiting"
 
 _SPEC = FeatureSpec()
 _CALENDAR = ", ".join(f"{name} int" for name in CALENDAR_FIELDS)
 _JOINED = f"{SITE_WEATHER}, {TARGET} double, {_CALENDAR}"
-_EXAMPLE = ", ".join([_JOINED, *[f"{name} double" for name in _SPEC.history_names]])
+_SITE_HOUR = "location_id bigint, datetime timestamp"
+_TOTALS = f"{_SITE_HOUR}, sensors_id bigint, n_readings bigint, value_sum double"
 _LOG = (
     "batch bigint, first_hour timestamp, last_hour timestamp, n_rows bigint, model_version int, "
     "expected_rmse double, rmse double, persistence_rmse double, action string"
@@ -37,29 +41,27 @@ _LOG = (
 class RetrainPolicy:
     """When and how to retrain.
 
-    A batch of at least ``fewest_rows`` site-hours triggers it if its RMSE is above ``tolerance``
-    times the RMSE that the model had when it was promoted.
+    The model is reviewed whenever ``fewest_rows`` site-hours have added up since the last review,
+    over however many batches. It is retrained if their RMSE is above ``tolerance`` times the RMSE
+    that it had when it was promoted. Training uses all history, unless ``training_days`` is set
+    to make the model forget older air.
     """
 
     tolerance: float = 1.1
     fewest_rows: int = 100
-    training_days: int = 365
+    training_days: int | None = None
     forest: ForestSettings = ForestSettings()
 
-    def is_due(self, n_rows: int, rmse: float | None, expected_rmse: float | None) -> bool:
-        """Whether a batch calls for a new model. Without a current one, no RMSE is expected."""
-        if n_rows < self.fewest_rows:
-            return False
-        return expected_rmse is None or rmse > self.tolerance * expected_rmse
-
 
 class RetrainingStream(StreamJob):
-    """Scores each site-hour with the current model once its readings are in, and logs the error.
-
-    An hour's label is made of the readings that arrive within its grace period, so the stream must
-    be in ``received_at`` order. ``log`` gets a row per batch, whose ``action`` is ``kept``,
-    ``promoted`` or, if the retrained model was no better, ``rejected``. The first model is trained
-    by the first batch with enough rows. ``read_weather`` gives the sites' weather as it is now.
+    """Scores each site's new hours with the current model once they are over, and logs the error.
+
+    An hour is over when a batch brings an arrival after its grace period. Readings that come later
+    still add or revise their hour in ``examples``, which all later training and lags use; only its
+    live score isn't taken again. ``log`` gets a row per batch that finishes or revises an hour. Its
+    ``action`` is ``waiting`` for more rows, ``kept``, ``promoted`` or, if the retrained model was
+    no better, ``rejected``. The first review trains the first model. ``read_weather`` gives the
+    sites' weather as it is now, and ``cutoffs`` may be replaced at any time.
     """
 
     def __init__(
@@ -76,48 +78,57 @@ class RetrainingStream(StreamJob):
         self.policy = policy
         self.registry = ModelRegistry(spark, storage.child(location, "models"))
         self.log = self._table("log", _LOG)
-        self._examples = self._table("examples", _EXAMPLE, by_period())
-        self._recent = self._table("recent", _JOINED)
-        self._open = self._table(
-            "open_hours",
-            "location_id bigint, sensors_id bigint, datetime timestamp, n_readings bigint, "
-            "value_sum double",
+        self.examples = self._merged_table(
+            "examples", f"{_JOINED}, {BATCH} bigint", by_period(), latest_batch(*SITE_HOUR)
         )
+        self._totals = self._merged_table("totals", _TOTALS, by_period(), add_up_totals)
+        self._recent = self._table("recent", _JOINED)
+        self._open = self._table("open_hours", _SITE_HOUR)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        now = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        if now is None or self._open.has_batch(batch):
+        if self._open.has_batch(END_OF_FEED):
+            raise ValueError(f"the feed of {self.location} has been closed")
+        if self._open.has_batch(batch):
             return
-        added = sensor_hour_totals(self.cutoffs.trim(rows.where(~is_late())), BY_SITE)
-        over = F.unix_micros(arrival_deadline()) < now
-        hour = F.when(over, F.unix_micros("datetime"))
-        totals, span = materialize_with(
-            add_up_totals(self._open.read().unionByName(added)), first=F.min(hour), last=F.max(hour)
-        )
+        added = materialize(sensor_hour_totals(self.cutoffs.trim(rows), BY_SITE))
+        self._totals.append(added, batch)
+        touched = self._open.read().unionByName(added.select(*SITE_HOUR)).distinct()
+        over = (arrival_deadline() < latest_arrival(rows)).eqNullSafe(True)
         # The two tables that this batch reads are changed last, so it can be repeated at any point.
-        if span["first"] is not None:
-            first, last = (F.timestamp_micros(F.lit(span[end])) for end in ("first", "last"))
-            self._learn_from(totals.where(over), first, last, batch)
-        self._open.overwrite(totals.where(~over), batch=batch)
-
-    def _learn_from(self, totals: DataFrame, first: Column, last: Column, batch: int) -> None:
-        """Turn the finished hours from ``first`` to ``last`` into examples; review the model."""
-        time = F.col("datetime")
-        reports = self.read_weather().where((time >= first) & (time < add_hours(last, 1)))
-        joined = join_weather(balance_sensors(totals, BY_SITE), hourly_weather(reports), BY_SITE)
+        self._learn_from(touched.where(over), batch)
+        self._open.overwrite(touched.where(~over), batch=batch)
+
+    def close(self) -> None:
+        """Score and learn from the hours that are still open, once the feed has ended for good."""
+        if not self._open.has_batch(END_OF_FEED):
+            self._learn_from(self._open.read(), self._open.last_batch() + 1)
+            self._open.overwrite(self._open.read().where("false"), batch=END_OF_FEED)
+
+    def _learn_from(self, site_hours: DataFrame, batch: int) -> None:
+        """Turn the ``site_hours`` into examples, score the new ones and review the model."""
+        site_hours, reach = self._totals.locate(site_hours)
+        if not reach:
+            return
+        totals = self._totals.read_near(reach).join(site_hours, list(SITE_HOUR), "left_semi")
+        reports = hourly_weather(self.read_weather().where(reach.condition))
         recent = self._recent.read()
-        hours = recent.unionByName(joined.select(*recent.columns))
-        lagged = materialize(add_hourly_lag_features(hours, _SPEC.history, BY_SITE))
+        joined = join_weather(balance_sensors(totals, BY_SITE), reports, BY_SITE)
+        changed = materialize(joined.select(*recent.columns))
+        self.examples.merge(changed, batch)
 
-        fresh = lagged.where(time >= first)
-        self._examples.append(fresh, batch)
+        hours = recent.join(changed, list(SITE_HOUR), "left_anti").unionByName(changed)
+        lagged = materialize(add_hourly_lag_features(hours, _SPEC.history, BY_SITE))
         if not self.log.has_batch(batch):
+            known = recent.groupBy("location_id").agg(F.max("datetime").alias("known_until"))
+            fresh = lagged.join(known, "location_id", "left").where(
+                "known_until IS NULL OR datetime > known_until"
+            )
             measured = self._measure(fresh, batch)
-            self.log.append(measured.withColumn("action", self._act(measured, last, batch)), batch)
+            self.log.append(measured.withColumn("action", self._act(measured, batch)), batch)
 
-        age = F.row_number().over(Window.partitionBy("location_id").orderBy(time.desc()))
-        remembered = lagged.withColumn("age", age).where(F.col("age") <= _SPEC.memory)
-        self._recent.overwrite(remembered, batch=batch)
+        newest_first = Window.partitionBy("location_id").orderBy(F.desc("datetime"))
+        aged = lagged.withColumn("age", F.row_number().over(newest_first))
+        self._recent.overwrite(aged.where(F.col("age") <= _SPEC.memory), batch=batch)
 
     def _measure(self, fresh: DataFrame, batch: int) -> DataFrame:
         """One row with the errors, on the ``fresh`` rows, of the model that served them."""
@@ -142,16 +153,35 @@ class RetrainingStream(StreamJob):
             )
         )
 
-    def _act(self, measured: DataFrame, last: Column, batch: int) -> Column:
+    def _act(self, measured: DataFrame, batch: int) -> Column:
         """Retrain if the errors call for it, unless an earlier attempt at this batch did."""
         attempts = [entry for entry in self.registry.entries() if entry.get("batch") == batch]
         if attempts:
-            promoted = attempts[0]["promoted"]
-        elif self.policy.is_due(*measured.select("n_rows", "rmse", "expected_rmse").first()):
-            since = add_hours(last, -24 * self.policy.training_days)
-            rows = self._examples.read().where(F.col("datetime") > since)
-            examples = Examples.of(split_chronologically(rows, tie_breaks=BY_SITE), _SPEC)
-            promoted = self.registry.retrain(examples, settings=self.policy.forest, batch=batch)
-        else:
+            return F.lit("promoted" if attempts[0]["promoted"] else "rejected")
+        log = self.log.read()
+        reviewed = log.where(F.col("action") != WAITING).agg(F.max("batch")).first()[0]
+        since_review = log if reviewed is None else log.where(F.col("batch") > reviewed)
+        n_rows, squares, expected, newest = (
+            since_review.drop("action")
+            .unionByName(measured)
+            .agg(
+                F.sum("n_rows"),
+                F.expr("sum(n_rows * rmse * rmse)"),
+                F.max("expected_rmse"),
+                F.max(F.unix_seconds("last_hour")),
+            )
+            .first()
+        )
+        if n_rows < self.policy.fewest_rows:
+            return F.lit(WAITING)
+        if expected is not None and math.sqrt(squares / n_rows) <= self.policy.tolerance * expected:
             return F.lit("kept")
-        return F.lit("promoted" if promoted else "rejected")
+        return F.lit("promoted" if self._retrain(newest, batch) else "rejected")
+
+    def _retrain(self, newest_second: int, batch: int) -> bool:
+        rows = add_hourly_lag_features(self.examples.read(), _SPEC.history, BY_SITE)
+        if self.policy.training_days is not None:
+            since = F.timestamp_seconds(F.lit(newest_second - 86_400 * self.policy.training_days))
+            rows = rows.where(F.col("datetime") > since)
+        examples = Examples.of(split_chronologically(rows, tie_breaks=BY_SITE), _SPEC)
+        return self.registry.retrain(examples, settings=self.policy.forest, batch=batch)

@@ -62,10 +62,10 @@ class LiveScoring(StreamJob):
         self._silences.overwrite(steps.where(~is_short))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        reports, periods = self._hours.locate(rows.where(on_the_hour("datetime")))
+        reports, reach = self._hours.locate(rows.where(on_the_hour("datetime")))
         renamed = {name: f"silent_{name}" for name in self._names}
         silences = Lookup.of(self._silences.read().withColumnsRenamed(renamed), BY_SITE)
-        joined = Lookup(self._hours.read(periods), SITE_HOUR).attach(reports, "left")
+        joined = Lookup(self._hours.read_near(reach), SITE_HOUR).attach(reports, "left")
         joined = silences.attach(joined, "left", _IN_SILENCE)
         history = {name: F.coalesce(name, other) for name, other in renamed.items()}
         lagged = joined.withColumns(history | calendar_fields())

@@ -1,108 +1,71 @@
-"""Summaries of each sensor's hours, published once when their grace period is over."""
-
-from collections.abc import Sequence
-from decimal import Decimal
+"""Summaries of each sensor's hours, published when their grace period is over."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast import schemas
-from hazecast.functions.clock import (
-    GRACE_HOURS,
-    arrival_deadline,
-    floor_hour,
-    is_late,
-    micros_between,
-)
+from hazecast.functions.clock import GRACE_HOURS, arrival_deadline, floor_hour, is_late
 from hazecast.operators.trimming import usable_readings
-from hazecast.session import SHUFFLE_PARTITIONS, configured
-from hazecast.sources import storage
-from hazecast.sources.stored_table import NO_BATCH, by_period
-from hazecast.streaming.base import StreamJob
-
-_KEYS = ("sensors_id", "parameter")
-_AMOUNTS = {"n_readings": F.count, "value_sum": F.sum, "min_value": F.min, "max_value": F.max}
-_END_OF_FEED = 2**62
-# Without this, every reading of a fast sensor is shuffled, rather than one row for its hour.
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
+from hazecast.session import materialize
+from hazecast.sources.stored_table import by_period
+from hazecast.streaming.base import END_OF_FEED, StreamJob, latest_arrival
 
-def finished_hours(
-    usable: DataFrame, keys: Sequence[str], grace_hours: int = GRACE_HOURS
-) -> DataFrame:
-    """Aggregate a stream's timely readings per ``keys`` and UTC hour, emitting each hour once.
-
-    The stream must be in ``received_at`` order from batch to batch. The watermark follows that
-    column, since a sensor whose clock runs ahead would push a watermark on ``datetime`` past other
-    sensors' hours. Each reading opens a session that lasts until its hour's deadline. One hour's
-    sessions thus merge into one, which Spark emits and forgets when the deadline has passed.
-    Spark's watermark starts at 1970, so it takes any earlier deadline as passed.
-    """
-    micros_left = micros_between("received_at", arrival_deadline("datetime", grace_hours)) + 1
-    time_left = F.make_interval(secs=micros_left.cast("decimal(18, 0)") * Decimal("0.000001"))
-    until_deadline = F.session_window("received_at", time_left)
-    return (
-        usable.withWatermark("received_at", "0 seconds")
-        .where(~is_late(grace_hours))
-        .groupBy(*keys, floor_hour("datetime").alias("datetime"), until_deadline)
-        .agg(*[aggregate("value").alias(name) for name, aggregate in _AMOUNTS.items()])
-        .drop("session_window")
-    )
+_SUMMARY = (
+    "sensors_id bigint, parameter string, datetime timestamp, n_readings bigint, "
+    "mean_value double, min_value double, max_value double"
+)
 
 
 class SensorHourStream(StreamJob):
-    """Appends each finished sensor-hour to ``hours``, and diverts readings that come after it.
+    """Appends each finished sensor-hour to ``hours``, and diverts late readings to ``late``.
 
-    The open hours are kept in ``state_partitions`` stores, by default as many as the session has
-    shuffle partitions. Every store is saved in every batch, and their number is fixed for good
-    when the job first starts.
+    Whether a reading is late depends on its own two times alone, so every usable reading ends up
+    in exactly one of the tables, however the feed is cut into batches. An hour is finished once a
+    batch brings an arrival after its deadline. Going by ``received_at`` keeps a sensor whose clock
+    runs ahead from closing the others' hours. In a feed that is in arrival order, each hour is thus
+    appended once; a timely reading that was held up behind later ones is still merged in.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        grace_hours: int = GRACE_HOURS,
-        state_partitions: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, location: str, grace_hours: int = GRACE_HOURS):
         super().__init__(spark, location)
         self.grace_hours = grace_hours
-        self.state_partitions = state_partitions or int(spark.conf.get(SHUFFLE_PARTITIONS))
-        self.hours = self._table(
-            "hours",
-            "sensors_id bigint, parameter string, datetime timestamp, n_readings bigint, "
-            "mean_value double, min_value double, max_value double",
-            by_period(),
-        )
-        self._late_folder = storage.child(location, "late")
+        self.hours = self._merged_table("hours", _SUMMARY, by_period(), _pool)
+        self.late = self._table("late", schemas.READINGS, by_period("received_at"))
+        self._open = self._table("open_hours", _SUMMARY)
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        if self.hours.has_batch(_END_OF_FEED):
+        if self.hours.has_batch(END_OF_FEED):
             raise ValueError(f"the feed of {self.location} has been closed")
-        usable = usable_readings(stream, parameter=None, needs=["parameter", "datetime"])
-        late = usable.where(is_late(self.grace_hours)).writeStream.format("parquet")
-        settings = {SHUFFLE_PARTITIONS: str(self.state_partitions), _MERGE_BEFORE_SHUFFLE: "true"}
-        with configured(self.spark, settings):
-            summaries = super().start(finished_hours(usable, _KEYS, self.grace_hours), every)
-        diversion = self._launch(late.option("path", self._late_folder), "late_checkpoint", every)
-        return [*summaries, diversion]
+        return super().start(stream, every)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if self.hours.has_batch(batch):
-            # A stateful batch saves its state only if it is read to its end, even when repeated.
-            rows.write.format("noop").mode("append").save()
-        self.hours.append(rows.withColumn("mean_value", F.expr("value_sum / n_readings")), batch)
-
-    def late_readings(self) -> DataFrame:
-        folder = storage.literal_path(self._late_folder)
-        return self.spark.read.schema(schemas.READINGS).parquet(folder)
+        if self._open.has_batch(batch):
+            return
+        usable = usable_readings(rows, parameter=None, needs=["parameter", "datetime"])
+        timely = usable.where(~is_late(self.grace_hours)).select(
+            "sensors_id",
+            "parameter",
+            floor_hour("datetime").alias("datetime"),
+            F.lit(1).alias("n_readings"),
+            *[F.col("value").alias(f"{kind}_value") for kind in ("mean", "min", "max")],
+        )
+        summaries = materialize(_pool(self._open.read().unionByName(timely)))
+        finished = arrival_deadline("datetime", self.grace_hours) < latest_arrival(rows)
+        self.late.append(usable.where(is_late(self.grace_hours)), batch)
+        self.hours.append(summaries.where(finished), batch)
+        # The open hours go last: a repeated batch must start from the same ones.
+        self._open.overwrite(summaries.where(~finished.eqNullSafe(True)), batch=batch)
 
     def close(self) -> None:
         """Publish the hours that are still open, once the feed has ended for good."""
-        if self.hours.last_batch() in (NO_BATCH, _END_OF_FEED):
-            return
-        checkpoint = storage.child(self.location, "checkpoint")
-        state = self.spark.read.format("statestore").load(checkpoint)
-        sessions = state.select("value.*").drop("session_window")
-        self.process(sessions.toDF(*_KEYS, "datetime", *_AMOUNTS), _END_OF_FEED)
+        self.hours.append(self._open.read(), END_OF_FEED)
+
+
+def _pool(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("sensors_id", "parameter", "datetime").agg(
+        F.sum("n_readings").alias("n_readings"),
+        F.expr("sum(n_readings * mean_value) / sum(n_readings)").alias("mean_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )

@@ -9,7 +9,7 @@ from hazecast.operators.hourly import add_up_totals, balance_sensors, sensor_hou
 from hazecast.operators.lags import next_row_features
 from hazecast.operators.lookup import Lookup
 from hazecast.schemas import BY_SITE, TARGET
-from hazecast.sources.stored_table import by_hash, by_period
+from hazecast.sources.stored_table import BATCH, by_key, by_period, latest_batch
 from hazecast.streaming.base import StreamJob
 
 _TOTALS = "sensors_id bigint, datetime timestamp, n_readings bigint, value_sum double"
@@ -19,32 +19,30 @@ class LiveSeries(StreamJob):
     """Keeps the network's trimmed hourly ``series`` current, revising an hour whenever it grows.
 
     Each batch appends its own totals per sensor and hour, so the large table is never rewritten
-    for a few late readings. Only the hours that a batch adds to are summed up again.
+    for a few late readings. Only the hours that a batch reaches are read and summed up again.
     """
 
     def __init__(self, spark: SparkSession, location: str, cutoffs: FixedCutoffs):
         super().__init__(spark, location)
         self.cutoffs = cutoffs
-        self.series = self._table(
-            "series",
-            f"datetime timestamp, n_readings bigint, n_sensors bigint, {TARGET} double",
-            by_period(days=365),
+        hour = f"datetime timestamp, n_readings bigint, n_sensors bigint, {TARGET} double"
+        self.series = self._merged_table(
+            "series", f"{hour}, {BATCH} bigint", by_period(days=365), latest_batch("datetime")
         )
-        self._totals = self._table("totals", _TOTALS, by_period())
+        self._totals = self._merged_table("totals", _TOTALS, by_period(), add_up_totals)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        added, periods = self._totals.locate(sensor_hour_totals(self.cutoffs.trim(rows)))
+        added, reach = self._totals.locate(sensor_hour_totals(self.cutoffs.trim(rows)))
         self._totals.append(added, batch)
-        changed = Lookup.of(added.select("datetime").distinct(), ["datetime"])
-        totals = add_up_totals(changed.attach(self._totals.read(periods)))
-        self.series.upsert(balance_sensors(totals), ["datetime"], batch)
+        self.series.merge(balance_sensors(self._totals.read_near(reach)), batch)
 
 
 class LiveLagFeatures(StreamJob):
     """Keeps, in ``features``, the lag features for each site's next forecast.
 
     Hours are only ever added, so one that has dropped out of a site's latest 24 can't return. The
-    stored history is cut to those, and doesn't grow with time.
+    stored history is cut to those, and doesn't grow with time. A batch reads and writes only
+    the sites that it has readings of.
     """
 
     def __init__(
@@ -53,23 +51,30 @@ class LiveLagFeatures(StreamJob):
         location: str,
         cutoffs: FixedCutoffs,
         spec: FeatureSpec = FeatureSpec(),
-        buckets: int = 8,
     ):
         super().__init__(spark, location)
         self.cutoffs = cutoffs
         self.spec = spec
-        by_site = by_hash("location_id", buckets)
         fields = ", ".join(f"{name} double" for name in spec.history_names)
-        schema = f"location_id bigint, last_hour timestamp, {fields}"
-        self.features = self._table("features", schema, by_site)
-        self._totals = self._table("totals", f"location_id bigint, {_TOTALS}", by_site)
+        next_row = f"last_hour timestamp, {fields}"
+        self.features, self._totals = (
+            self._merged_table(
+                name,
+                f"location_id bigint, {columns}, {BATCH} bigint",
+                by_key("location_id"),
+                latest_batch("location_id"),
+            )
+            for name, columns in {"features": next_row, "totals": _TOTALS}.items()
+        )
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self._totals.has_batch(batch):
             return
         spec = self.spec
-        added, buckets = self._totals.locate(sensor_hour_totals(self.cutoffs.trim(rows), BY_SITE))
-        totals = add_up_totals(self._totals.read(buckets).unionByName(added))
+        added, reach = self._totals.locate(sensor_hour_totals(self.cutoffs.trim(rows), BY_SITE))
+        arriving = added.select("location_id").distinct()
+        stored = self._totals.read_near(reach).join(arriving, "location_id", "left_semi")
+        totals = add_up_totals(stored.unionByName(added))
         age = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("datetime")))
         sites = Lookup.of(
             balance_sensors(totals, BY_SITE)
@@ -85,7 +90,5 @@ class LiveLagFeatures(StreamJob):
             .drop("recent"),
             BY_SITE,
         )
-        changed = sites.attach(added.select("location_id").distinct()).drop("first_hour")
-        self.features.upsert(changed, BY_SITE, batch)
-        remembered = sites.attach(totals).where("datetime >= first_hour")
-        self._totals.overwrite(remembered, buckets, batch)
+        self.features.merge(sites.table, batch)
+        self._totals.merge(sites.attach(totals).where("datetime >= first_hour"), batch)

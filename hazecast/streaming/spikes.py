@@ -52,7 +52,7 @@ class SpikeAlerts(StreamJob):
         )
         if not periods:
             return
-        known = self._high_times.read(periods).withColumn("n_times", F.lit(0))
+        known = self._high_times.read_near(periods).withColumn("n_times", F.lit(0))
         high = high.join(known, ["sensors_id", "datetime"], "left")
         high = materialize(high.fillna({"n_times": 1}))
         # Readings of one hour always share a spike, so a sensor adds at most one piece per hour.

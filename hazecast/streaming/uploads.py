@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from hazecast.functions.clock import utc_date
 from hazecast.operators.trimming import having
 from hazecast.sources import storage
-from hazecast.sources.csv_tree import EMPTY, bundled_listing, read_lines, zero_byte_files
 from hazecast.sources.reading_files import (
     UPLOAD_SCHEMA,
-    inspect_lines,
+    UploadLedger,
+    open_uploads,
     rejected_files,
     report_rejections,
     typed_readings,
@@ -18,39 +18,47 @@ from hazecast.sources.reading_files import (
 from hazecast.sources.stored_table import by_period
 from hazecast.streaming.base import StreamJob, await_all
 
-# Spark would ignore a file dated a week before the newest one, as recovered memory cards are.
-_REMEMBER_FILES_FOR = "36500d"
-
 
 class UploadStream(StreamJob):
-    """Appends each new, complete CSV file's rows to ``readings`` and its verdict to ``ledger``."""
+    """Appends each new, complete CSV file's rows to ``readings`` and its verdict to ``ledger``.
+
+    Spark's file stream hides some names, forgets old files and remembers all others in one
+    process. So each micro-batch lists the folder on the executors and takes what the ledger lacks.
+    """
 
     def __init__(self, spark: SparkSession, location: str, folder: str):
         super().__init__(spark, location)
         self.folder = storage.qualify(spark, folder, "readings folder")
         self.readings = self._table("readings", UPLOAD_SCHEMA, by_period())
-        self.ledger = self._table("ledger", "path string, status string, data_rows bigint")
+        self.ledger = UploadLedger(spark, storage.child(location, "ledger"))
 
     def watch(self, every: str | None = None) -> list[StreamingQuery]:
-        """Run or resume the job on its folder."""
-        reader = self.spark.readStream.option("maxFileAge", _REMEMBER_FILES_FOR)
-        return self.start(read_lines(reader, self.folder), every)
+        """Run or resume the job on its folder, at the interval ``every`` or else once."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self.start(ticks, every)
 
     def catch_up(self) -> None:
         """Take in the whole backlog of files, and return when that is done."""
-        with bundled_listing(self.spark):
-            await_all(self.watch())
+        await_all(self.watch())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        uploads = inspect_lines(rows, self.folder)
-        report_rejections(uploads.verdicts())
-        self.readings.append(typed_readings(uploads), batch)
-        self.ledger.append(uploads.verdicts(), batch)
+        run = self.ledger.table.last_batch()
+        if not self.readings.has_batch(run):
+            self._take_in(run)
+        self._take_in(run + 1)
+
+    def _take_in(self, run: int) -> None:
+        files = self.ledger.files_for(self.folder, run)
+        if files is not None:
+            uploads = open_uploads(self.spark, self.folder, files)
+            report_rejections(uploads.verdicts())
+            # The ledger goes first: a repeated run must take the same files.
+            self.ledger.record(files, uploads, run)
+            self.readings.append(typed_readings(uploads), run)
 
     def rejected(self) -> DataFrame:
-        """Every rejected file with its reason, including zero-byte ones, which no batch sees."""
-        empty = zero_byte_files(self.spark, self.folder).withColumn("status", F.lit(EMPTY))
-        return rejected_files(self.ledger.read()).unionByName(empty)
+        """Every rejected file with its reason."""
+        return rejected_files(self.ledger.read())
 
     def daily_summary(self) -> DataFrame:
         """Rows, source files and mean value so far, per sensor, pollutant and UTC day."""

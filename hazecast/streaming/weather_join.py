@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.functions.clock import epoch_hour, on_the_hour
 from hazecast.functions.numbers import finite_columns
-from hazecast.operators.lookup import FrequentKeys
+from hazecast.operators.lookup import FrequentKeys, Lookup
 from hazecast.operators.trimming import usable_readings
 from hazecast.schemas import MEASURES, PM25
+from hazecast.session import materialize
 from hazecast.sources.stored_table import by_period
 from hazecast.streaming.base import StreamJob
 
@@ -45,8 +46,11 @@ class WeatherJoin(StreamJob):
         return self.start(both, every)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrived, periods = self._waiting.locate(rows)
-        earlier = self._waiting.read(periods)
+        arrived, reach = self._waiting.locate(rows)
+        hour = epoch_hour("datetime").alias("hour")
+        site_hours = Lookup.of(arrived.select("location_id", hour).distinct(), _SITE_HOUR)
+        nearby = self._waiting.read_near(reach).select("*", hour)
+        earlier = materialize(site_hours.attach(nearby, "left_semi").drop("hour"))
         known = earlier.unionByName(arrived)
         # Either feed may flood a site's hour, so each side is split where it is the crowded one.
         crowded_readings = FrequentKeys(_readings(known), _SITE_HOUR)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from hazecast.session import BROADCAST_BYTES, TASK_ROWS, WHOLE_FILE_BYTES, build_session, configured
+from hazecast.session import BROADCAST_BYTES, CSV_BLOCK_BYTES, TASK_ROWS, build_session, configured
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +36,7 @@ def cramped(spark):
     limits = {
         BROADCAST_BYTES: "0",
         TASK_ROWS: "10",
-        WHOLE_FILE_BYTES: "0",
+        CSV_BLOCK_BYTES: "16",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -6,11 +6,13 @@ import pytest
 
 from hazecast.jobs.archive import Archive
 from hazecast.jobs.ingest import REJECTED_OUTPUT, SERIES_OUTPUT, ingest_uploads
-from hazecast.session import WHOLE_FILE_BYTES, configured
-from hazecast.sources import storage, versions
+from hazecast.session import CSV_BLOCK_BYTES, configured
+from hazecast.sources import storage
 from hazecast.sources.hourly_csv import read_hourly_csv, read_weather_csv, write_hourly_csv
+from hazecast.sources.listing import list_files
 from hazecast.sources.objects import restore_objects
 from hazecast.sources.reading_files import audit_uploads, open_uploads, typed_readings
+from hazecast.streaming.uploads import UploadStream
 from tests.helpers import frame, plan_of, stopped_at_commit, tuples, upload, write_files
 
 HEADER = "sensors_id,datetime,parameter,value"
@@ -52,15 +54,53 @@ def test_the_audit_judges_every_file(spark, any_limits, tree):
     assert tuples(audit_uploads(spark, f"file://{tree}")) == expected
 
 
-def test_rows_are_the_same_whichever_files_are_read_whole(spark, tree):
+def test_rows_are_the_same_for_any_block_size(spark, tree):
     results = []
-    for limit in ("0", "60", "1000"):
-        with configured(spark, {WHOLE_FILE_BYTES: limit}):
+    for limit in ("1", "60", "1000"):
+        with configured(spark, {CSV_BLOCK_BYTES: limit}):
             results.append(tuples(typed_readings(open_uploads(spark, tree))))
     assert len(results[0]) == 13
     assert results[0] == results[1] == results[2]
 
 
+def test_stray_quotes_wrapped_fields_and_cuts_read_alike_small_large_or_streamed(spark, tmp_path):
+    # These files are random, and many are corrupted on purpose.
+    noise = random.Random(3)
+    pieces = ['5" mast', ',"a\n\nb"', '\n"x,""y"""', ',"', ",", "\n", "\r\n", " ", "é", "pm25"]
+    starts = ["", "\ufeff", "\n \n", '\ufeff"two\nlines",']
+    files = {
+        f"{number}.csv": f"{noise.choice(starts)}location,parameter,datetime,a,b\n"
+        + "".join(noise.choices(pieces, k=25))
+        for number in range(150)
+    }
+    files["mixed.csv"] = 'parameter,location\npm25,5" mast\npm25,"a\nb"\n'
+    folder = write_files(tmp_path / "in", files)
+    whole = open_uploads(spark, folder)
+    expected = tuples(whole.verdicts()), tuples(typed_readings(whole))
+    assert ("mixed.csv", "accepted", 2) in expected[0]
+    assert 20 < whole.n_accepted < 140
+
+    with configured(spark, {CSV_BLOCK_BYTES: "5"}):
+        split = open_uploads(spark, folder)
+    assert (tuples(split.verdicts()), tuples(typed_readings(split))) == expected
+    assert split.n_accepted == whole.n_accepted
+
+    stream = UploadStream(spark, str(tmp_path / "job"), folder)
+    with configured(spark, {CSV_BLOCK_BYTES: "37"}):
+        stream.catch_up()
+    assert (tuples(stream.ledger.read()), tuples(stream.readings.read())) == expected
+
+
+def test_no_name_hides_a_file_and_none_that_fails_stops_the_others(spark, tmp_path):
+    names = ["_b.csv", ".c.csv", "_late/x/y/d.csv", "2024-01-01T10:00.csv", "z/e.csv._COPYING_"]
+    folder = write_files(tmp_path, dict.fromkeys([*names, "gone.csv"], f"{HEADER}\n{ROW}\n"))
+    listed = list_files(spark, folder, folders_per_task=1)
+    (tmp_path / "gone.csv").unlink()
+    statuses = dict(tuples(open_uploads(spark, folder, listed).verdicts(), "path", "status"))
+    expected = dict.fromkeys(names, "accepted") | {names[-1]: "ignored", "gone.csv": "unreadable"}
+    assert statuses == expected
+
+
 def test_small_files_are_parsed_without_a_join_or_shuffle(spark, tree, capsys):
     plan = plan_of(typed_readings(open_uploads(spark, tree)), capsys)
     assert "Exchange" not in plan
@@ -86,7 +126,7 @@ def test_a_long_file_equals_what_was_written(spark, any_limits, tmp_path, alphab
     text = io.StringIO()
     csv.writer(text).writerows([("sensors_id", "location", "parameter"), *rows])
     folder = write_files(tmp_path, {"long.csv": text.getvalue()})
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with configured(spark, {CSV_BLOCK_BYTES: "1500"}):
         found = typed_readings(open_uploads(spark, folder))
         assert tuples(found, "sensors_id", "location") == rows
 
@@ -96,7 +136,7 @@ def test_ingestion_reports_and_replaces_its_output(spark, tree, tmp_path, caplog
     done = ingest_uploads(spark, tree, save=True, output_dir=str(output))
     assert (done.n_rows, done.n_files, tuples(done.series)) == (9, 8, [(0, 5)])
     rejected = sorted((path, entry[1]) for path, entry in UPLOADS.items() if path.startswith("03"))
-    report = spark.read.csv(versions.current(spark, str(output / REJECTED_OUTPUT)), header=True)
+    report = spark.read.csv(str(output / REJECTED_OUTPUT), header=True)
     assert tuples(done.rejected) == tuples(report) == rejected
     assert "Skipped 4 file(s) as malformed" in caplog.text
 
@@ -166,6 +206,12 @@ def test_weather_is_read_by_name_and_left_as_it_is(spark, tmp_path):
         assert tuples(weather, "datetime", "temperature", "humidity", "winddir") == expected
 
 
+def test_weather_columns_that_differ_only_in_case_are_told_apart(spark, tmp_path):
+    text = "\ufeffdatetime,Temperature,temperature,PRECIP\n2024-01-01T00:00,1,2,3\n"
+    weather = read_weather_csv(spark, write_files(tmp_path, {"hourly.csv": text}))
+    assert tuples(weather, "datetime", "temperature", "precip") == [(0, 2, None)]
+
+
 @pytest.mark.parametrize(
     ("files", "message"),
     [
@@ -188,6 +234,26 @@ def test_exported_rows_come_back_exactly(spark, tmp_path, rows):
     assert sorted(restored.collect()) == sorted(table.collect())
 
 
+def test_an_export_lies_where_it_was_asked_for_and_spares_other_files(spark, tmp_path, monkeypatch):
+    def export(value):
+        write_hourly_csv(frame(spark, "datetime timestamp, v int", [(0, value)]), str(tmp_path))
+
+    def stop(*_):
+        raise InterruptedError
+
+    write_files(tmp_path, {"notes/readme.txt": "mine"})
+    export(1)
+    export(2)
+    assert tuples(spark.read.csv(str(tmp_path), header=True), "v") == [("2",)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move", stop)
+        export(3)
+    assert tuples(read_hourly_csv(spark, str(tmp_path))) == [(0, 3)]
+    everywhere = spark.read.options(header=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    assert tuples(everywhere.csv(str(tmp_path)), "v") == [("3",)]
+    assert (tmp_path / "notes/readme.txt").read_text() == "mine"
+
+
 def test_objects_are_restored_byte_for_byte_and_only_inside_the_folder(spark, tmp_path):
     schema = "path string, content string"
     objects = frame(spark, schema, [("a b/c.gz", "é\r\n"), ("d/", "")])

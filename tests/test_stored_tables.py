@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tests.helpers import (
     forecast,
     forecasts,
     frame,
+    plan_of,
     reading,
     readings,
     stopped_at_commit,
@@ -70,7 +72,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
 
 
 def test_appends_compact_only_the_partitions_that_they_scatter(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "_MOST_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(stored_table, "_MOST_FOLDERS_PER_TIER", 2)
     for batch, hours in enumerate([(0, 24), (0, 24), (0,)]):
         table.append(frame(spark, POINTS, [(hour, 1) for hour in hours]), batch)
     assert (tuples(table.read()), table.last_batch()) == ([(0, 1)] * 3 + [(24, 1)] * 2, 2)
@@ -115,6 +117,32 @@ def test_the_latest_delivery_wins_in_any_batch_order(spark, tmp_path, order):
     assert tuples(stored.quarantine.read(), "sensors_id", "value") == [(None, 1)]
 
 
+def rows_written(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_merging_single_hours_into_many_weeks_rewrites_few_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MOST_FOLDERS_PER_TIER", 2)
+    stored = LatestForecasts(spark, str(tmp_path))
+    stored.merge(forecasts(spark, *[forecast(1, 0, hour) for hour in range(1000)]))
+    written = [rows_written(tmp_path)]
+    for issue in range(1, 7):
+        stored.merge(forecasts(spark, forecast(1, issue, 500 + issue)))
+        written.append(rows_written(tmp_path) - sum(written))
+    assert written == [1000, 1, 1 + 168, 1, 1, 1 + 3, 1]
+    issues = dict(tuples(stored.table.read(), "datetime", "issued_at"))
+    assert issues == dict.fromkeys(range(1000), 0) | {500 + issue: issue for issue in range(7)}
+
+
+def test_a_batch_reads_only_the_hours_that_it_reaches(spark, table, capsys):
+    table.append(frame(spark, POINTS, [(hour / 2, 1) for hour in range(400)]))
+    _, reach = table.locate(frame(spark, POINTS, [(30.2, 1), (31, 1), (150, 1)]))
+    near = table.read_near(reach)
+    assert tuples(near, "datetime") == list(zip([30, 30.5, 31, 31.5, 150, 150.5]))
+    assert len(near.inputFiles()) == 2
+    assert "GreaterThanOrEqual(datetime" in plan_of(near, capsys)
+
+
 def test_a_newer_issue_replaces_whole_rows(spark, tmp_path):
     stored = LatestForecasts(spark, str(tmp_path))
     stored.merge(forecasts(spark, *[forecast(1, 6, 10, temperature=NAN)] * 2))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hazecast import schemas
 from hazecast.jobs.cutoffs import FixedCutoffs
 from hazecast.operators.features import FeatureSpec
+from hazecast.session import BATCH_BYTES, configured
 from hazecast.streaming.base import await_all, read_feed
 from hazecast.streaming.dedup import DistinctReadings
 from hazecast.streaming.replay import time_slices
@@ -103,7 +104,7 @@ def test_an_hour_is_published_once_after_its_grace_period(spark, feed, place):
     at_the_deadline, just_after = reading(1, 0, 9, received=3), reading(1, 0, 77, received=3.001)
     feed.run(job, at_the_deadline, just_after, reading(1, 3.5, 6), stop_at=2)
     assert tuples(job.hours.read()) == [(1, "pm25", 0, 3, 5, 2, 9)]
-    assert tuples(job.late_readings(), "value") == [(77,)]
+    assert tuples(job.late.read(), "value") == [(77,)]
 
     for _ in range(2):
         job.close()
@@ -170,6 +171,34 @@ def test_spikes_grow_across_stored_periods_and_old_ones_stay_untouched(spark, fe
     assert len(files_before & set(job.alerts.read().inputFiles())) == 1
 
 
+@pytest.mark.parametrize(
+    ("kind", "tables"),
+    [
+        (SensorHourStream, ["hours", "late"]),
+        (DistinctReadings, ["readings"]),
+        (SpikeAlerts, ["alerts"]),
+        (LiveSeries, ["series"]),
+        (LiveLagFeatures, ["features"]),
+    ],
+)
+def test_batches_out_of_arrival_order_change_nothing(spark, feed, tmp_path, cutoffs, kind, tables):
+    arguments = [cutoffs] if kind in (LiveSeries, LiveLagFeatures) else []
+    before_1970 = -60 * 365 * 24
+    feed.land(reading(1, 1, 50, received=2), reading(1, 0, 40, received=90), reading(2, 99, 1))
+    feed.land(reading(1, 1.5, 60), reading(1, 1, 50), reading(3, before_1970, 5), reading(1, 0, 40))
+    results = []
+    for name, batch_bytes, batches in [("whole", 2**30, 1), ("cut", 1, 2)]:
+        job = kind(spark, str(tmp_path / name), *arguments)
+        with configured(spark, {BATCH_BYTES: str(batch_bytes)}):
+            await_all(job.start(read_feed(spark, feed.folder, feed.schema)))
+        assert getattr(job, tables[0]).last_batch() + 1 == batches
+        if isinstance(job, SensorHourStream):
+            job.close()
+            assert job.hours.read().agg(F.sum("n_readings")).first()[0] == 6
+        results.append([tuples(getattr(job, table).read()) for table in tables])
+    assert results[0] == results[1] and all(results[0])
+
+
 def test_each_upload_is_appended_once(spark, place, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": upload((1, 0, 2)), "zero.csv": ""})
     job = UploadStream(spark, place, folder)
@@ -211,7 +240,26 @@ def test_a_running_stream_switches_models_when_the_air_changes(spark, feed, plac
     assert job.registry.current_version() == 2
 
 
-@pytest.mark.parametrize("commit", [3, 4, 6])
+def test_small_batches_add_up_late_readings_revise_and_closing_flushes(spark, feed, place, cutoffs):
+    levels, reports = seasonal(180)
+    weather = site_weather(spark, *reports)
+    policy = RetrainPolicy(forest=SMALL_FOREST)
+    job = RetrainingStream(spark, place, cutoffs, lambda: weather, policy)
+    feed.run(job, *[reading(2, hour, level) for _, hour, level in levels[:90]])
+    late = reading(2, 5, levels[5][2] + 10, received=150)
+    feed.run(job, late, *[reading(2, hour, level) for _, hour, level in levels[90:]])
+    for _ in range(2):
+        job.close()
+    assert tuples(job.log.read(), "batch", "n_rows", "model_version", "action") == [
+        (0, 86, None, "waiting"),
+        (1, 90, None, "promoted"),
+        (2, 4, 1, "waiting"),
+    ]
+    examples = dict(tuples(job.examples.read(), "datetime", schemas.TARGET))
+    assert len(examples) == 180 and examples[5] == pytest.approx(levels[5][2] + 5)
+
+
+@pytest.mark.parametrize("commit", [4, 5, 7])
 def test_a_repeated_batch_trains_only_one_model(spark, feed, place, cutoffs, commit):
     levels, reports = seasonal(120)
     weather = site_weather(spark, *reports)
