@@ -8,7 +8,7 @@ import numpy as np
 
 _ROUNDS = 3
 _STEPS = 120
-_LEARNING_RATE = 0.3
+_LEARNING_RATE = 0.6
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
