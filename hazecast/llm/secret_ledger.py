@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from hazecast.llm.joins import salted_join, spare_name
 from hazecast.llm.spans import for_search, holds_any, named, redact, regex_spans
 from hazecast.llm.texts import text_or_empty
-from hazecast.session import scratch_folder, stage
+from hazecast.session import scratch_folder, stage_with
 from hazecast.sources import storage
 from hazecast.sources.versions import Version
 
+# Up to this many addresses, 32 MB, may be broadcast to pick out the texts that need scanning.
+_MOST_BROADCAST_BLOBS = 1_000_000
 _FINDINGS = "array<struct<kind: string, start: int, end: int, rule_version: string>>"
 _ENTRIES = f"blob binary, rule_versions array<string>, findings {_FINDINGS}"
 
@@ -109,8 +111,7 @@ class BlobLedger:
         if not rules:
             raise ValueError("at least one rule is needed")
         by_version = {rule.version: rule for rule in rules}
-        blobs = stage(versions.groupBy(_address().alias("blob")).count())
-        self._append(self._scan_unseen(versions, blobs, by_version))
+        blobs = self._catch_up(versions, by_version)
 
         blob = spare_name("blob", versions)
         found = self._findings(list(by_version)).toDF(blob, output)
@@ -118,20 +119,26 @@ class BlobLedger:
         joined = salted_join(addressed, found, [blob], identity, blobs.toDF(blob, "count"))
         return joined.withColumn(output, F.coalesce(output, F.array())).drop(blob)
 
-    def _scan_unseen(
-        self, versions: DataFrame, blobs: DataFrame, rules: dict[str, SecretRule]
-    ) -> DataFrame:
+    def _catch_up(self, versions: DataFrame, rules: dict[str, SecretRule]) -> DataFrame:
+        """Scan the pairs that the ledger lacks. Returns every ``blob`` with its ``count``."""
         seen = self.entries().groupBy("blob").agg(_merged("rule_versions").alias("seen"))
         unseen = F.array_except(F.lit(list(rules)), F.coalesce("seen", F.array()))
-        pending = (
-            blobs.join(seen, "blob", "left")
-            .select("blob", unseen.alias("rule_versions"))
-            .where(F.size("rule_versions") > 0)
+        counted = versions.groupBy(_address().alias("blob")).count().join(seen, "blob", "left")
+        is_pending = F.size("rule_versions") > 0
+        blobs, found = stage_with(
+            counted.select("blob", "count", unseen.alias("rule_versions")),
+            blobs=F.count("*"),
+            pending=F.count_if(is_pending),
         )
-        # Copies collapse before the shuffle, so a task sends each blob once.
-        texts = versions.select(_address().alias("blob"), text_or_empty().alias("text"))
-        due = texts.dropDuplicates(["blob"]).join(pending, "blob")
-        return due.select("blob", "rule_versions", _scan_text(rules).alias("findings"))
+        if found["pending"]:
+            pending = blobs.where(is_pending).drop("count")
+            texts = versions.select(_address().alias("blob"), text_or_empty().alias("text"))
+            if found["pending"] < min(found["blobs"], _MOST_BROADCAST_BLOBS):
+                texts = texts.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
+            # Copies collapse before the shuffle, so a task sends each blob once.
+            due = texts.dropDuplicates(["blob"]).join(pending, "blob")
+            self._append(due.select("blob", "rule_versions", _scan_text(rules).alias("findings")))
+        return blobs.select("blob", "count")
 
     def _append(self, entries: DataFrame) -> None:
         version = Version.latest(self.spark, self.location)

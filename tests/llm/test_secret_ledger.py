@@ -67,6 +67,9 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert pairs == 4 + 2 + 2 and found["b.cfg", 1] == [("pin", 0, 8)]
     assert found["a.cfg", 1] == found["a.cfg", 3] == [("access", 4, 26), ("pin", 27, 35)]
 
+    pairs, found = scan(history, [access])
+    assert pairs == 8 and found["a.cfg", 3] == [("access", 4, 26)]
+
 
 def test_redaction_of_overlaps_known_formats_and_odd_rows(spark):
     cases = [
