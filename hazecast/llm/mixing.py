@@ -30,17 +30,24 @@ _BIDS_PER_ROW = 10_000
 class MixSettings:
     """``budget_share`` is the size of the mix as a share of all tokens.
 
-    Unless ``block_tokens`` is given, blocks are sized so that the mean source gets
-    ``blocks_per_source`` of them, which keeps the rounding equally fine at every scale.
+    Unless ``block_tokens`` is given, blocks are sized so that the least target gets
+    ``blocks_per_source`` of them, which keeps the rounding equally fine at every scale. Where that
+    would make more than ``many_blocks``, it is enough that the mean target gets as many.
     """
 
     budget_share: float = 1.0
     max_epochs: int = 3
     shards: int = 16
     block_tokens: int | None = None
-    blocks_per_source: int = 1000
+    blocks_per_source: int = 500
+    many_blocks: int = 2_000_000
     seed: int = 42
 
+    def tokens_per_block(self, budget: float, sources: int, least_target: float) -> int:
+        most_blocks = max(self.many_blocks, self.blocks_per_source * sources)
+        fitting = max(least_target / self.blocks_per_source, budget / most_blocks, 1)
+        return self.block_tokens or int(fitting)
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -117,11 +124,10 @@ def mix_sources(
         .fillna({"weight": 0.0})
         .withColumn("ceiling", F.col("source_size") * settings.max_epochs)
     )
-    level, budget, count = _water_level(sources, settings.budget_share)
-    sources = sources.withColumn("target", F.least(F.col("weight") * level, "ceiling"))
-    block_tokens = settings.block_tokens or max(
-        1, int(budget / (settings.blocks_per_source * max(count, 1)))
-    )
+    level, totals = _water_level(sources, settings.budget_share)
+    sources = sources.withColumn("target", _target(level))
+    budget = totals["budget"]
+    block_tokens = settings.tokens_per_block(budget, totals["sources"], totals["least_target"])
     blocks = _apportion(sources, round(budget / block_tokens), block_tokens, settings.shards)
 
     won = blocks.groupBy("key").agg((F.count("*") * block_tokens).alias("quota"))
@@ -134,25 +140,33 @@ def mix_sources(
     return Mix(placed.select(*columns), blocks, block_tokens)
 
 
-def _water_level(sources: DataFrame, budget_share: float) -> tuple[float, float, int]:
-    """The tokens per unit of weight, the budget that can be met and the number of sources."""
-    weighted = F.col("weight") > 0
-    level, known = 0.0, -1
+def _target(level: float) -> Column:
+    return F.least(F.col("weight") * level, "ceiling")
+
+
+def _water_level(sources: DataFrame, budget_share: float) -> tuple[float, dict[str, float]]:
+    """The tokens per unit of weight at which the targets add up to the budget, and some totals.
+
+    The level is raised until no further source reaches its ceiling.
+    """
+    weighted, ceiling = F.col("weight") > 0, F.col("ceiling")
+    budget = F.least(F.sum("source_size") * budget_share, F.sum(ceiling * weighted.cast("int")))
+    level, known_full = 0.0, -1
     while True:
-        full = weighted & (F.col("ceiling") <= F.col("weight") * level)
-        totals = sources.agg(
-            F.count("*"),
-            F.least(
-                F.sum("source_size") * budget_share, F.sum(F.col("ceiling") * weighted.cast("int"))
-            ),
-            F.count_if(full),
-            F.sum(F.when(full, F.col("ceiling"))),
-            F.sum(F.when(~full, F.col("weight"))),
+        full = weighted & (_target(level) == ceiling)
+        found = sources.agg(
+            budget.alias("budget"),
+            F.count("*").alias("sources"),
+            F.min(F.nullifzero(_target(level))).alias("least_target"),
+            F.count_if(full).alias("full"),
+            F.sum(F.when(full, ceiling)).alias("full_tokens"),
+            F.sum(F.when(~full, F.col("weight"))).alias("open_weight"),
         ).first()
-        count, budget, full_sources, full_tokens, open_weight = (total or 0 for total in totals)
-        if full_sources == known or not open_weight:
-            return level, budget, count
-        level, known = max(level, (budget - full_tokens) / open_weight), full_sources
+        totals = {name: total or 0 for name, total in found.asDict().items()}
+        if totals["full"] == known_full or not totals["open_weight"]:
+            return level, totals
+        known_full = totals["full"]
+        level = max(level, (totals["budget"] - totals["full_tokens"]) / totals["open_weight"])
 
 
 def _apportion(sources: DataFrame, seats: int, block_tokens: int, shards: int) -> DataFrame:

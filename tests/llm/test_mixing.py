@@ -27,11 +27,12 @@ def sizes_of(rows) -> Counter:
     return sizes
 
 
-def test_the_supplied_sources_come_near_their_targets(spark, data_dir):
-    rows = supplied(data_dir, "documents", "doc_id", "source", "text")
+def test_the_supplied_sources_and_a_tiny_one_come_near_their_targets(spark, data_dir, tmp_path):
+    rows = [*supplied(data_dir, "documents", "doc_id", "source", "text"), (-1, "tiny", "word")]
+    table(spark, SOURCED, rows).write.parquet(str(tmp_path / "documents.parquet"))
     sizes = sizes_of(rows)
     targets = targets_of(sizes, {source: at % 3 + 1 for at, source in enumerate(sorted(sizes))})
-    result = queries.source_mix(spark, data_dir)
+    result = queries.source_mix(spark, str(tmp_path))
     found, taken = {row.doc_id: row for row in result.collect()}, Counter()
     for doc_id, source, text in rows:
         row = found[doc_id]
