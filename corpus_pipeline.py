@@ -1,6 +1,10 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
+
+Every stage reads long texts whole, passes extra columns on whatever their names, and turns an empty
+table into an empty one. A null text is treated as an empty one but stays null. Repeated rows are
+graded alike and then reduced to one by the second stage, which keeps all rows without a ``doc_id``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,30 +21,34 @@ from hazecast.session import stage
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely poor or toxic than clean."""
+    """Drop the documents that are more likely poor or toxic than clean; without labels, none."""
     ratings = grades_from_labels(read_corpus_table(spark, sf_dir, "labels"))
     return GradeModel.fit(docs, ratings).select(docs, CLEAN)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the least ``doc_id`` of each group of near duplicates. Wordless texts are one group."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Wordless texts and items match nothing."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by its kind, and measure the texts again."""
+    """Replace every secret by its kind, and set ``n_chars`` anew. No document is dropped."""
     return redact_secrets(docs, BlobLedger(spark)).withColumn(
         "n_chars", F.length("text").cast("bigint")
     )
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents to give each source its weight: a row per copy, with its shard."""
+    """Drop and repeat documents to give each source its weight: a row per copy, with its shard.
+
+    A null source is a source of its own, and wordless documents are not taken. Extra columns named
+    ``copy``, ``shard``, ``first_word`` or ``words`` are replaced by those of the mix.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).copies()
 
 
