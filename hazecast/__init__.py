@@ -1,3 +1,10 @@
 """Prepare air-sensor readings and forecast hourly pollution with PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks get the code they run with their closure, so executors needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

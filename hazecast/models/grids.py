@@ -5,21 +5,16 @@ than one rank. A quarter of them go to the upper tail, which even quantiles woul
 although the pollution spikes lie there.
 """
 
-import sys
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import double_sql, finite_sql
 from hazecast.operators.scaling import stack_measures
 
-# Tasks get this module's code with their closure, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _BINS_PER_FACTOR_OF_E = 512
 _TAIL_RATIO = 0.65
 

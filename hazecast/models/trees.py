@@ -1,15 +1,10 @@
 """Fitted regression trees as NumPy arrays, so that a task can follow the paths of its rows."""
 
-import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Tasks get this module's code with their closure, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:

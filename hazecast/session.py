@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from hazecast.sources.storage import literal_path
+from hazecast.sources.storage import literal_path, make_temporary_folder
 
 BROADCAST_BYTES = "spark.hazecast.broadcastBytes"
 TASK_ROWS = "spark.hazecast.taskRows"
@@ -89,6 +89,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`scratch_folder`, but made now and kept only until the application ends."""
+    return make_temporary_folder(spark, _shared_folder(spark), purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a checkpoint on shared storage that outlives any executor."""
     _shared_folder(rows.sparkSession)
@@ -102,9 +107,9 @@ def stage(rows: DataFrame) -> DataFrame:
     groups that it needs, and is split by size rather than by how the rows were computed.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    folder = temporary_folder(spark, "stage")
     with configured(spark, MICROSECOND_TIMES):
-        rows.write.parquet(folder)
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 

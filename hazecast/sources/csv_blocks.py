@@ -9,12 +9,10 @@ like a file of its own, so the block size changes no verdict and no row.
 import io
 import math
 import re
-import sys
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,9 +22,6 @@ from hazecast.functions.csv_fields import CLOSED_FIELDS
 from hazecast.session import csv_block_bytes, materialize_with
 from hazecast.sources.listing import open_filesystem
 
-# Tasks get this module's code with their closure, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _CLOSED_FIELDS = re.compile(CLOSED_FIELDS.encode())
 _NEVER_CLOSED = b'"'

@@ -5,7 +5,6 @@ Spark's own listing gathers every name in one process, and hides those that star
 """
 
 import re
-import sys
 from collections import deque
 from collections.abc import Iterator
 from functools import reduce
@@ -13,16 +12,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.session import materialize_with
 from hazecast.sources import storage
 
-# Tasks get this module's code with their closure, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _FOLDERS_PER_TASK = 2000
 _ENTRY = pa.schema([("path", pa.string()), ("size", pa.int64())])
 

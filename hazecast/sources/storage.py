@@ -89,6 +89,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"{source} could not be moved to {target}")
 
 
+def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder with a new, unique name, which is removed again when the application ends."""
+    folder = child(parent, f"{purpose}-{uuid.uuid4().hex}")
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast.session import MICROSECOND_TIMES, configured, scratch_folder
+from hazecast.session import MICROSECOND_TIMES, configured, temporary_folder
 from hazecast.streaming.base import await_all, read_feed
 
 STEPS = 3
@@ -39,7 +39,7 @@ def replay(
     ``start`` takes one stream per feed and returns queries that end when they have caught up.
     """
     spark = feeds[0].rows.sparkSession
-    folders = [scratch_folder(spark, "feed") for _ in feeds]
+    folders = [temporary_folder(spark, "feed") for _ in feeds]
     for deliveries in zip(*[time_slices(feed.rows, feed.arrival, steps) for feed in feeds]):
         with configured(spark, MICROSECOND_TIMES):
             for delivery, folder in zip(deliveries, folders):
