@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.llm.joins import spare_name
-from hazecast.llm.texts import plain_words, text_or_empty
+from hazecast.llm.texts import plain_words, readable_text
 from hazecast.session import stage
 
 _LEAK_FIELDS = ("item_id", "distance", "item_words", "start_word", "end_word")
@@ -93,7 +93,7 @@ def _search(spark: SparkSession, items: list[Item], error_rate: float) -> Column
         for texts in batches:
             yield pa.array([index.leaks(text.as_py()) for text in texts], leak_type)
 
-    return search(text_or_empty())
+    return search(readable_text())
 
 
 class PieceIndex:

@@ -6,7 +6,7 @@ features present. All grades share the weights, and the thresholds rise with the
 
 import numpy as np
 
-_ROUNDS = 3
+_PASSES = 3
 _STEPS = 120
 _LEARNING_RATE = 0.6
 
@@ -24,13 +24,13 @@ def fit_ordinal(
 
     Example ``rows[i]`` has ``features[i]``, and ``ranks`` numbers each example's grade from 0. The
     fit maximizes the likelihood less ``penalty`` times the absolute weights. It works on a growing
-    set of at most ``max_features``: each round adds those that best explain what is still wrong.
+    set of at most ``max_features``: each pass adds those that best explain what is still wrong.
     """
     names, columns = np.unique(features, return_inverse=True)
     frequency = np.bincount(columns)
     below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     weights, thresholds = np.zeros(len(names)), np.log(below / (1 - below))
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         slopes, _ = _gradients(np.bincount(rows, weights[columns], len(ranks)), thresholds, ranks)
         promise = (np.abs(np.bincount(columns, slopes[rows])) - penalty) / np.sqrt(frequency)
         promise[weights != 0] = np.inf

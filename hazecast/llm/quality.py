@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.joins import spare_name
 from hazecast.llm.ordinal import fit_ordinal
 from hazecast.llm.text_features import HASH_SPACE, text_features
-from hazecast.llm.texts import text_or_empty
+from hazecast.llm.texts import readable_text
 from hazecast.session import stage
 
 POOR, TOXIC, CLEAN = 0, 1, 2
@@ -130,7 +130,7 @@ class GradeModel:
                 sums = [dense[text_features(text.as_py())].sum() for text in texts]
                 yield pa.array(sums, pa.float64())
 
-        return score(text_or_empty())
+        return score(readable_text())
 
 
 def _sample(
@@ -154,7 +154,7 @@ def _sample(
         .select(
             F.xxhash64(F.lit(seed), "doc_id", "grade", "text").alias("draw"),
             "grade",
-            features(text_or_empty()).alias("features"),
+            features(readable_text()).alias("features"),
         )
         .dropDuplicates(["draw"])
     )

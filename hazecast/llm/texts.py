@@ -20,6 +20,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def readable_text() -> Column:
+    """The text for Python to decode: empty if null, and with any broken UTF-8 replaced."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def word_count(column: str = "text") -> Column:
     """The number of :data:`WORD` matches, 0 for a null text."""
     return F.regexp_count(text_or_empty(column), F.lit(WORD)).cast("bigint")

@@ -72,6 +72,12 @@ def test_edits_odd_rows_and_a_benchmark_in_several_portions(spark):
     assert in_order(kept.select("doc_id", "leaks").collect()) == [(n, "extra") for n in (2, 3, 4)]
 
 
+def test_broken_utf8_is_searched_like_punctuation(spark):
+    # The text is corrupted on purpose.
+    documents = spark.sql("SELECT string(concat(binary('one'), X'FF', binary('two'))) AS text")
+    assert find_leaks(documents, table(spark, ITEM, [(1, "one two")])).first().leaks
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(table(spark, DOCUMENT, [(1, "a")]), table(spark, ITEM, [])).count()
     assert find_leaks(table(spark, DOCUMENT, []), table(spark, ITEM, [(1, "a")])).collect() == []
