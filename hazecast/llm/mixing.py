@@ -21,8 +21,8 @@ from hazecast.llm.texts import word_count
 from hazecast.operators.ordering import number_rows
 from hazecast.session import stage
 
-# A source's ring is summed in 2**12 stretches, by the leading bits of the seeded order.
-_STRETCH_BITS = 12
+# A source's ring is summed in 2**16 stretches, by the leading bits of the seeded order.
+_STRETCH_BITS = 16
 _BIDS_PER_ROW = 10_000
 
 
