@@ -4,6 +4,11 @@ from pathlib import Path
 import pytest
 
 from hazecast.session import BROADCAST_BYTES, CSV_BLOCK_BYTES, TASK_ROWS, build_session, configured
+from tests.parallel import run_side_by_side
+
+
+def pytest_runtestloop(session):
+    return run_side_by_side(session)
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +17,7 @@ def spark(tmp_path_factory):
         "hazecast-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
