@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.stable_hashing import StableHasher
 from hazecast.session import stage, stage_with
 
+_FEWEST_SHARD_ROWS = 2000
 _FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 # Points lie on the unit sphere. At the last of these widths they all share their buckets.
 _WIDTHS = np.geomspace(0.25, 64, 96)
@@ -40,7 +41,7 @@ class IndexSettings:
     sample_rows: int = 4096
     sample_queries: int = 128
     shard_values: int = 2_000_000
-    block_queries: int = 512
+    block_queries: int = 8192
     seed: int = 42
 
 
@@ -111,8 +112,13 @@ class VectorIndex:
 
     def _nearest(self, queries: DataFrame, count: int, k: int, probing: bool) -> DataFrame:
         hasher, settings = self.hasher, self.settings
-        shards = self.size * (hasher.dimension + hasher.tables) // settings.shard_values + 1
         blocks = count // settings.block_queries + 1
+        # Entries are copied to every block, so idle cores get smaller shards and not more blocks.
+        idle = queries.sparkSession.sparkContext.defaultParallelism // blocks
+        shards = max(
+            self.size * (hasher.dimension + hasher.tables) // settings.shard_values + 1,
+            min(idle, self.size // _FEWEST_SHARD_ROWS),
+        )
 
         def cells(rows: DataFrame, own: str, parts: int, other: str, copies: int):
             dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(parts)))
