@@ -50,7 +50,7 @@ class TreeSettings:
     significance: float = 3.0
     discount: float = 0.85
     pseudo_count: float = 0.1
-    block_bytes: int = 16 * 2**20
+    block_bytes: int = 8 * 2**20
 
 
 @dataclass(frozen=True)
