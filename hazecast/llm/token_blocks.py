@@ -84,7 +84,16 @@ class CorpusCounts:
 
     def variety(self, groups: int) -> np.ndarray:
         """The number of distinct keys with a positive total in each of the ``groups``."""
-        found = self.replies.select(F.explode("variety")).groupBy("key").sum("value").toArrow()
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(groups)
+            for batch in batches:
+                sums += np.bincount(batch[0].keys.to_numpy(), batch[0].items.to_numpy(), groups)
+            yield pa.record_batch({"group": np.arange(groups), "keys": sums})
+
+        by_shard = self.replies.select("variety").where(F.size("variety") > 0)
+        by_task = by_shard.mapInArrow(add_up, "group bigint, keys double")
+        found = by_task.groupBy("group").sum("keys").toArrow()
         return np.bincount(found[0].to_numpy(), found[1].to_numpy(), groups)
 
 
