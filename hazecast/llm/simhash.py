@@ -26,10 +26,11 @@ from hazecast.session import stage
 BITS = 64
 HASH_SEED = 42
 _VOTES_AT_ONCE = 2**15
+_PAIRS_AT_ONCE = 2**20
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, block_size: int = 512
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, block_size: int = 4096
 ) -> DataFrame:
     """Group the ``documents`` (``doc_id``, ``text``) that chains of close fingerprints link.
 
@@ -74,8 +75,9 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     leader = spare_name("leader", documents)
     leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias(leader))
-    kept = documents.join(leaders, F.col("doc_id") == F.col(leader), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).union(documents.where(F.col("doc_id").isNull()))
+    distinct = documents.dropDuplicates(["doc_id"])
+    kept = distinct.join(leaders, F.col("doc_id") == F.col(leader), "left_semi")
+    return kept.union(documents.where(F.col("doc_id").isNull()))
 
 
 def fingerprint_column(shingle_words: int) -> Column:
@@ -123,8 +125,9 @@ def fingerprint_links(classes: DataFrame, max_distance: int, block_size: int) ->
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             forests = [
-                _spanning_links(*(block.values.to_numpy() for block in pair), max_distance)
+                forest
                 for pair in zip(*batch.columns)
+                for forest in _compare(*(block.values.to_numpy() for block in pair), max_distance)
             ]
             links = np.unique(np.concatenate(forests), axis=0)
             yield pa.record_batch({"node": links[:, 0], "other": links[:, 1]})
@@ -171,20 +174,27 @@ def _signatures(blocks: DataFrame, segments: list[range], bit: int) -> DataFrame
     )
 
 
-def _spanning_links(
+def _compare(
     prints: np.ndarray,
     nodes: np.ndarray,
     other_prints: np.ndarray,
     other_nodes: np.ndarray,
     max_distance: int,
-) -> np.ndarray:
-    """Link each member of two blocks to the least node that it reaches through close pairs."""
-    differing = (prints[:, None] ^ other_prints).view(np.uint64)
-    own, other = np.nonzero(np.bitwise_count(differing) <= max_distance)
-    other += len(nodes)
-    members = np.concatenate([nodes, other_nodes])
+) -> Iterator[np.ndarray]:
+    """Spanning forests of the close pairs between two blocks, a slice of the first at a time."""
+    step = _PAIRS_AT_ONCE // len(other_nodes) + 1
+    for start in range(0, len(nodes), step):
+        some = slice(start, start + step)
+        differing = (prints[some, None] ^ other_prints).view(np.uint64)
+        own, other = np.nonzero(np.bitwise_count(differing) <= max_distance)
+        members = np.concatenate([other_nodes, nodes[some]])
+        yield _spanning_links(members, own + len(other_nodes), other)
+
+
+def _spanning_links(members: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Link each of ``members`` to the least that it reaches through the pairs at these places."""
     least = members.copy()
-    while not np.array_equal(least[own], least[other]):
-        np.minimum.at(least, own, least[other])
-        np.minimum.at(least, other, least[own])
+    while not np.array_equal(least[one], least[other]):
+        np.minimum.at(least, one, least[other])
+        np.minimum.at(least, other, least[one])
     return np.column_stack([members, least])[members != least]
