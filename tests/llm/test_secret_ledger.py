@@ -73,7 +73,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 
 def test_redaction_of_overlaps_known_formats_and_odd_rows(spark):
     cases = [
-        (1, f'﻿😀 token = "{"ab12" * 8}", {ACCESS_KEY}.', '﻿😀 [ASSIGN]", [ACCESS].'),
+        (1, f'\ufeff😀 token = "{"ab12" * 8}", {ACCESS_KEY}.', '\ufeff😀 [ASSIGN]", [ACCESS].'),
         (2, f"ghp_{'madeUp' * 6} ftp://me:madeup@host", "[GITHUB_TOKEN] ftp://[URL_LOGIN]@host"),
         (3, "-----BEGIN PRIVATE KEY-----\nmadeup==\n-----END PRIVATE KEY-----!", "[PRIVATE_KEY]!"),
         (None, "secret: madeup", "[ASSIGN]"),
