@@ -9,6 +9,7 @@ import numpy as np
 _PASSES = 3
 _STEPS = 120
 _LEARNING_RATE = 0.6
+_ENTRIES_AT_ONCE = 2**19
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -26,23 +27,37 @@ def fit_ordinal(
     fit maximizes the likelihood less ``penalty`` times the absolute weights. It works on a growing
     set of at most ``max_features``: each pass adds those that best explain what is still wrong.
     """
-    names, columns = np.unique(features, return_inverse=True)
-    frequency = np.bincount(columns)
+    present = np.zeros(features.max(initial=0) + 1, bool)
+    present[features] = True
+    names, columns = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[features]
+    spread = np.sqrt(_product(np.ones(len(ranks)), rows, columns, len(names)))
     below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     weights, thresholds = np.zeros(len(names)), np.log(below / (1 - below))
+    scores = np.zeros(len(ranks))
     for _ in range(_PASSES):
-        slopes, _ = _gradients(np.bincount(rows, weights[columns], len(ranks)), thresholds, ranks)
-        promise = (np.abs(np.bincount(columns, slopes[rows])) - penalty) / np.sqrt(frequency)
+        slopes, _ = _gradients(scores, thresholds, ranks)
+        promise = (np.abs(_product(slopes, rows, columns, len(names))) - penalty) / spread
         promise[weights != 0] = np.inf
         best = np.argsort(-promise, kind="stable")[:max_features]
-        active = np.sort(best[promise[best] > 0])
-        used = np.isin(columns, active, kind="table")
-        examples = rows[used], np.searchsorted(active, columns[used])
+        active = np.zeros(len(names), bool)
+        active[best] = promise[best] > 0
+        used = active[columns]
+        examples = rows[used], (np.cumsum(active, dtype=np.int32) - 1)[columns[used]]
         start = weights[active], thresholds
         weights[active], thresholds = _descend(*examples, ranks, *start, penalty)
+        scores = _product(weights[active], *examples[::-1], len(ranks))
     return names[weights != 0], weights[weights != 0], thresholds
 
 
+def _product(values: np.ndarray, rows: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
+    """``values`` times the 0/1 matrix with these entries, a slice at a time to save memory."""
+    sums = np.zeros(size)
+    for start in range(0, len(rows), _ENTRIES_AT_ONCE):
+        some = slice(start, start + _ENTRIES_AT_ONCE)
+        sums += np.bincount(columns[some], values.take(rows[some]), size)
+    return sums
+
+
 def _gradients(
     scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -67,9 +82,9 @@ def _descend(
     """Proximal gradient steps with momentum and a step size per parameter."""
     momentum, square = np.zeros((2, len(weights) + len(thresholds)))
     for step in range(1, _STEPS + 1):
-        scores = np.bincount(rows, weights[columns], len(ranks))
+        scores = _product(weights, columns, rows, len(ranks))
         slopes, by_threshold = _gradients(scores, thresholds, ranks)
-        gradient = np.append(np.bincount(columns, slopes[rows], len(weights)), by_threshold)
+        gradient = np.append(_product(slopes, rows, columns, len(weights)), by_threshold)
         momentum = 0.8 * momentum + 0.2 * gradient
         square = 0.9 * square + 0.1 * gradient**2
         rate = _LEARNING_RATE * min(step / 10, 1, 2 * (1 - step / (_STEPS + 1)))

@@ -10,7 +10,6 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +61,12 @@ class GradeModel:
         once, and different grades of one document each count. With one grade, the model gives it to
         every text; with no ratings it has no grades, and rejects nothing.
         """
-        examples = _sample(documents, ratings, max_examples, max_entries, seed)
-        grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+        rated, sizes, present = _sample(documents, ratings, max_examples, max_entries, seed)
+        pa.default_memory_pool().release_unused()
+        grades, ranks = np.unique(rated, return_inverse=True)
         if len(grades) < 2:
             return cls(grades.tolist(), [], [], [])
-        sizes = pc.list_value_length(examples["features"]).to_numpy()
         rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        present = pc.list_flatten(examples["features"]).to_numpy()
         features, weights, thresholds = fit_ordinal(rows, present, ranks, penalty, max_features)
         return cls(grades.tolist(), thresholds.tolist(), features.tolist(), weights.tolist())
 
@@ -135,8 +133,8 @@ class GradeModel:
 
 def _sample(
     documents: DataFrame, ratings: DataFrame, max_examples: int, max_entries: int, seed: int
-) -> pa.Table:
-    """The ``grade`` and ``features`` of the training examples, in their seeded order."""
+) -> tuple[np.ndarray, list[int], np.ndarray]:
+    """The training examples in seeded order: grades, numbers of features, and all features."""
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
@@ -162,4 +160,8 @@ def _sample(
     first = sizes.orderBy("draw").limit(max_examples).toArrow()
     fitting = first["draw"].to_numpy()[np.cumsum(first[1].to_numpy()) <= max_entries]
     within = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    return examples.where(within).toArrow().sort_by("draw")
+    taken = examples.where(within).toArrow()
+    order = np.argsort(taken["draw"].to_numpy())
+    lists = [taken["features"][at].values.to_numpy() for at in order]
+    present = np.concatenate([np.zeros(0, np.int32), *lists])
+    return taken["grade"].to_numpy()[order], list(map(len, lists)), present
