@@ -21,7 +21,7 @@ from hazecast.llm.texts import word_count
 from hazecast.operators.ordering import number_rows
 from hazecast.session import stage
 
-# A source's ring is summed in 2**16 stretches, by the leading bits of the seeded order.
+# A source's ring is summed in 256 arcs of 256 stretches, by the leading bits of the seeded order.
 _STRETCH_BITS = 16
 _BIDS_PER_ROW = 10_000
 
@@ -193,14 +193,22 @@ def _apportion(sources: DataFrame, seats: int, block_tokens: int, shards: int) -
 
 def _on_rings(sized: DataFrame, stretches: DataFrame, rings: DataFrame) -> DataFrame:
     """Add each document's ``offset`` in its source's ring, and the columns of ``rings``."""
-    earlier = (Window.unboundedPreceding, Window.currentRow)
-    in_source = Window.partitionBy("key").orderBy("stretch").rowsBetween(*earlier)
-    shifts = stretches.join(rings, "key").withColumn(
-        "shift", F.sum("stretch_size").over(in_source) - F.col("stretch_size")
+    stretches = stretches.withColumn("arc", F.shiftright("stretch", _STRETCH_BITS // 2))
+    arcs = (
+        stretches.groupBy("key", "arc")
+        .agg(F.sum("stretch_size").alias("arc_size"))
+        .join(rings, "key")
+        .withColumn("offset", _sum_before("arc_size", ["key"], ["arc"]))
     )
-    in_stretch = Window.partitionBy("key", "stretch").orderBy("draw", "size").rowsBetween(*earlier)
-    offset = F.col("shift") + F.sum("size").over(in_stretch) - F.col("size")
-    return sized.join(shifts, ["key", "stretch"]).withColumn("offset", offset)
+    in_arc = _sum_before("stretch_size", ["key", "arc"], ["stretch"])
+    shifted = stretches.join(arcs, ["key", "arc"]).withColumn("offset", F.col("offset") + in_arc)
+    offset = F.col("offset") + _sum_before("size", ["key", "stretch"], ["draw", "size"])
+    return sized.join(shifted, ["key", "stretch"]).withColumn("offset", offset)
+
+
+def _sum_before(amount: str, group: list[str], order: list[str]) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(amount).over(so_far) - F.col(amount)
 
 
 def _copies(settings: MixSettings, block_tokens: int) -> Column:
