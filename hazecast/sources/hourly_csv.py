@@ -50,9 +50,13 @@ def write_hourly_csv(rows: DataFrame, location: str) -> str:
 
 
 def read_hourly_csv(spark: SparkSession, location: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read a series or holdout with its types, from :func:`write_hourly_csv` or a plain file."""
+    """Read a series or holdout with its types, from :func:`write_hourly_csv` or a plain file.
+
+    Other files that lie beside an export are not part of it.
+    """
     location = versions.current(spark, storage.qualify(spark, location, "CSV location"))
-    text, fields = _read_fields(spark, location, required)
+    exported = versions.Version.latest(spark, location).number > 0
+    text, fields = _read_fields(spark, location, required, "part-*.csv" if exported else None)
 
     def typed(name: str) -> Column:
         if name == "datetime":
@@ -65,20 +69,20 @@ def read_hourly_csv(spark: SparkSession, location: str, required: Sequence[str]
 
 
 def _read_fields(
-    spark: SparkSession, location: str, required: Sequence[str]
+    spark: SparkSession, location: str, required: Sequence[str], file_names: str | None = None
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The rows as text, and the first field under each exact name in the header.
 
     Fields are picked by place, since Spark renames columns that differ only in case.
     """
     path = storage.literal_path(location)
-    first_line = spark.read.text(path).where("trim(value) <> ''").take(1)
+    first_line = spark.read.text(path, pathGlobFilter=file_names).where("trim(value) <> ''").take(1)
     names = next(csv.reader(line for (line,) in first_line), [])
     missing = [name for name in ("datetime", *required) if name not in names]
     if missing:
         raise ValueError(f"{location} lacks the column(s) {', '.join(missing)}")
     schema = ", ".join(f"field_{at} string" for at in range(len(names)))
-    text = spark.read.csv(path, schema, header=True, escape='"')
+    text = spark.read.csv(path, schema, header=True, escape='"', pathGlobFilter=file_names)
     return text, {name: F.col(f"field_{names.index(name)}") for name in names}
 
 
