@@ -17,6 +17,9 @@ from hazecast.operators.scaling import stack_measures
 
 _BINS_PER_FACTOR_OF_E = 512
 _TAIL_RATIO = 0.65
+# Measures come in steps, so new values often lie exactly halfway between two training values. An
+# edge sits just past that point, where the rounding in fitted statistics can't change their cell.
+_EDGE_PLACE = 0.5 + 2**-20
 
 
 class Grid(NamedTuple):
@@ -61,11 +64,12 @@ def fit_grids(rows: DataFrame, sizes: Mapping[str, int], series: Sequence[str] =
     )
     ascending = Window.partitionBy(*keys).orderBy("bin")
     so_far, total = F.sum("count").over(ascending), F.sum("count").over(Window.partitionBy(*keys))
+    next_low = F.lead("low").over(ascending)
     placed = bins.withColumns(
         {
             "before": (so_far - F.col("count")) / total,
             "after": so_far / total,
-            "upper_edge": F.col("high") / 2 + F.lead("low").over(ascending) / 2,
+            "upper_edge": F.col("high") * (1 - _EDGE_PLACE) + next_low * _EDGE_PLACE,
             "bins": F.count("*").over(Window.partitionBy(*keys)),
         }
     )
