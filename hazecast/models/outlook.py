@@ -21,26 +21,21 @@ from hazecast.operators.weather import SITE_HOUR, distinct_forecasts
 from hazecast.schemas import CALENDAR_FIELDS, MEASURES
 from hazecast.session import materialize, stage_with
 
+HORIZONS = 24
+SITE_ORIGIN = ["location_id", "origin"]
+
 _KNOWN_POLLUTION = ("last_pm25", "past_day_mean")
 DAYS_AHEAD_FEATURES = (*MEASURES, "lead_hours", *_KNOWN_POLLUTION, *CALENDAR_FIELDS)
 
 
 def forecast_recursively(
-    forecaster: Forecaster, table: DataFrame, forecasts: DataFrame, horizons: int = 24
+    forecaster: Forecaster, table: DataFrame, forecasts: DataFrame, horizons: int = HORIZONS
 ) -> DataFrame:
-    """Forecast the hours after each site's last row in a training table.
-
-    Every prediction becomes history for the next hour. The weather is that of the latest forecast
-    issued by the time of the last row, or missing. All that a site needs fits in one row of fixed
-    size, so the steps run in one pass, without a shuffle or a job per hour.
-    """
+    """:func:`forecast_from_origins`, from each site's last row in a training table."""
     spec, target = forecaster.spec, forecaster.target
-    if list(spec.history) != [target] or min(spec.lags, default=1) < 1:
-        raise ValueError("a recursive forecast needs a model whose history is its target's past")
-
     # Spark applies a limit on the row number before the shuffle too, so a long site is no burden.
     age = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("position")))
-    origins = materialize(
+    origins = (
         table.select("location_id", "datetime", target, age.alias("age"))
         .where(F.col("age") <= spec.memory)
         .groupBy("location_id")
@@ -49,16 +44,34 @@ def forecast_recursively(
             F.sort_array(F.collect_list(F.struct("age", target)))[target].alias("recent"),
         )
     )
+    ahead = forecast_from_origins(forecaster, origins, forecasts, horizons)
+    return ahead.drop("origin", "origin_level")
+
+
+def forecast_from_origins(
+    forecaster: Forecaster, origins: DataFrame, forecasts: DataFrame, horizons: int = HORIZONS
+) -> DataFrame:
+    """Forecast the hours after each site and ``origin``, given the ``recent`` levels, newest first.
+
+    Every prediction becomes history for the next hour. The weather is that of the latest forecast
+    issued by the origin, or missing. All that an origin needs fits in one row of fixed size, so the
+    steps run in one pass, without a shuffle or a job per hour.
+    """
+    spec, target = forecaster.spec, forecaster.target
+    if list(spec.history) != [target] or min(spec.lags, default=1) < 1:
+        raise ValueError("a recursive forecast needs a model whose history is its target's past")
+
+    origins = materialize(origins)
     unknown_yet = dict.fromkeys(spec.history_names, F.lit(None).cast("double"))
     hours = _weather_ahead(origins, forecasts, horizons).withColumns(calendar_fields())
     hour = F.struct("horizon", "datetime", "issued_at", vector_to_array("features").alias("points"))
     sites = (
         forecaster.vectorize(hours.withColumns(unknown_yet))
-        .groupBy("location_id")
+        .groupBy(*SITE_ORIGIN)
         .agg(F.sort_array(F.collect_list(hour)).alias("ahead"))
-        .join(origins, "location_id")
-        .withColumn("predicted", _step_ahead(table.sparkSession, forecaster, horizons))
-        .select("location_id", F.concat("predicted", "recent").alias("levels"), F.inline("ahead"))
+        .join(origins, SITE_ORIGIN)
+        .withColumn("predicted", _step_ahead(origins.sparkSession, forecaster, horizons))
+        .select(*SITE_ORIGIN, F.concat("predicted", "recent").alias("levels"), F.inline("ahead"))
     )
 
     later = horizons - F.col("horizon")
@@ -66,21 +79,22 @@ def forecast_recursively(
     return (
         sites.withColumns(next_row_features(history, target, spec.lags, spec.windows))
         .withColumn("prediction", F.get("levels", later))
+        .withColumn("origin_level", F.get("levels", horizons))
         .drop("levels", "points")
     )
 
 
 def _weather_ahead(origins: DataFrame, forecasts: DataFrame, horizons: int) -> DataFrame:
-    """Each site's next hours, each with the latest forecast that was known at the origin."""
+    """Each origin's next hours, each with the latest forecast that was known at the origin."""
     horizon = F.explode(F.sequence(F.lit(1), F.lit(horizons))).alias("horizon")
     known = F.when(F.col("issued_at") <= F.col("origin"), F.struct("issued_at", *MEASURES))
     return (
         origins.select("location_id", "origin", horizon)
         .withColumn("datetime", add_hours("origin", F.col("horizon")))
         .join(distinct_forecasts(forecasts), SITE_HOUR, "left")
-        .groupBy(*SITE_HOUR, "horizon")
+        .groupBy(*SITE_HOUR, "origin", "horizon")
         .agg(F.max(known).alias("latest"))
-        .select(*SITE_HOUR, "horizon", "latest.*")
+        .select(*SITE_HOUR, "origin", "horizon", "latest.*")
     )
 
 

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs.scoring import pooled_features, score_sites
-from hazecast.models import baselines, outlook, pooled
+from hazecast.models import baselines, horizons, outlook, pooled
 from hazecast.models.forecaster import Forecaster, train_on_table
 from hazecast.models.inspection import explain_predictions
 from hazecast.models.registry import ModelRegistry
 from hazecast.models.site_forests import SiteForests
 from hazecast.models.skill import warning_skill
+from hazecast.models.stability import check_stability
 from hazecast.operators.air_quality import cleanest_window
 from hazecast.operators.quantiles import overall_quantile
-from hazecast.operators.training_table import HOLDOUT, TRAIN, in_split
+from hazecast.operators.training_table import HOLDOUT, TRAIN, in_split, pooled_training_table
 from hazecast.plans.features import (
     LAG_ROLLING_FEATURES_SQL,
     lag_rolling_features,
@@ -21,8 +22,8 @@ from hazecast.plans.features import (
 )
 from hazecast.plans.series import SITE_LEVELS_SQL, site_levels
 from hazecast.plans.weather import forecast_training_table
-from hazecast.schemas import TARGET
-from hazecast.session import scratch_folder
+from hazecast.schemas import BY_SITE, TARGET
+from hazecast.session import scratch_folder, stage
 from hazecast.sources.tables import read_table
 
 SPIKE_QUANTILE = 0.95
@@ -95,6 +96,12 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("position", "datetime", "label", "prediction")
 
 
+def forest_stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the region's forest comes out the same again, and withstands one absurd reading."""
+    readings = read_table(spark, data_dir, "readings")
+    return check_stability(readings, read_table(spark, data_dir, "weather"))
+
+
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the region's model, and apply it as loaded back to every site's whole history."""
     model_uri = scratch_folder(spark, "model")
@@ -131,6 +138,16 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.forecast_recursively(examples.fit(), examples.rows, forecasts)
 
 
+def forecast_horizon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the 24-hour forecast's error grows by the hour, replayed from the holdout's issues."""
+    levels = stage(site_levels(spark, data_dir))
+    weather = read_table(spark, data_dir, "site_weather")
+    examples = pooled.Examples.of(pooled_training_table(levels, weather, BY_SITE))
+    forecaster, forecasts = examples.fit(), read_table(spark, data_dir, "weather_forecasts")
+    replayed = horizons.replay_forecasts(forecaster, examples.rows, forecasts)
+    return horizons.errors_by_horizon(forecaster, replayed, levels)
+
+
 def best_outdoor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two daytime hours of each site's 24-hour forecast in which to plan a run."""
     return cleanest_window(recursive_forecast(spark, data_dir), "prediction")
