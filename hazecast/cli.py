@@ -9,10 +9,12 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast import plans
+from hazecast import plans, schemas
 from hazecast.jobs.archive import Archive
 from hazecast.jobs.incremental import IncrementalSeries
 from hazecast.jobs.ingest import ingest_uploads
+from hazecast.jobs.register import store_sensor_register
+from hazecast.jobs.screening import screen_feed
 from hazecast.jobs.training import (
     evaluate_stored_model,
     format_metrics,
@@ -28,6 +30,7 @@ from hazecast.sources.reading_files import audit_uploads
 _QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 
 _READINGS = "folder or URI with the sensor CSV files, at any depth"
+_FEED = "the Parquet table of readings"
 _MODEL = "where to store the model"
 _WEATHER = "the hourly weather CSV, or the folder that holds it as hourly.csv"
 
@@ -57,6 +60,18 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"Wrote the archive to {versions.current(spark, args.output)}"
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Split the feed into clean readings and a quarantine, and publish the clean series as CSV."""
+    screen_feed(spark.read.schema(schemas.READINGS).parquet(args.feed), args.output)
+    return f"Wrote the folders clean, quarantine and series in {args.output}"
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> str:
+    """List where each sensor stood and when it moved, as a Parquet table."""
+    store_sensor_register(spark.read.schema(schemas.READINGS).parquet(args.feed), args.output)
+    return f"Wrote the register to {args.output}"
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> str:
     """Train the regional model from the uploads and the weather, and store it."""
     settings = ForestSettings(trees=args.trees, max_depth=args.max_depth)
@@ -100,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("audit", _audit, readings=_READINGS, output="where to put the table")
     command("archive", _archive, readings=_READINGS, output="where to put the archive")
+    command("screen", _screen, feed=_FEED, output="where to put the three outputs")
+    command("register", _register, feed=_FEED, output="where to put the table")
     for name, run in (("ingest", _ingest), ("refresh", _refresh)):
         series = command(name, run, readings=_READINGS, output="where to keep the series")
         series.add_argument("--parameter", default=PM25, help="the pollutant; empty for all")

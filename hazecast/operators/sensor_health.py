@@ -4,18 +4,82 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import epoch_hour, floor_hour, hours_between
-from hazecast.functions.numbers import denoised, pearson
+from hazecast.functions.numbers import denoised, finite, pearson
+from hazecast.operators.hourly import sensor_hour_means, sensor_hour_totals
 from hazecast.operators.lookup import Lookup
-from hazecast.operators.trimming import usable_readings
+from hazecast.operators.trimming import trim_outliers, usable_readings
+from hazecast.schemas import BY_SENSOR, PM25
 from hazecast.session import stage
 
+STUCK_HOURS = 6
+VERDICTS = CLEAN, INCOMPLETE, NEGATIVE, STUCK, DRIFTING = (
+    "clean",
+    "incomplete",
+    "negative",
+    "stuck",
+    "drifting",
+)
 
-def find_stuck_periods(readings: DataFrame, fewest_hours: int = 6) -> DataFrame:
+_RUN = ("sensors_id", "parameter", "run")
+
+
+def judge_readings(readings: DataFrame, parameter: str = PM25) -> DataFrame:
+    """One pollutant's readings, each with the first ``verdict`` that applies.
+
+    A reading is ``incomplete`` without a sensor, a time or a finite value, ``negative`` below 0,
+    ``stuck`` within one of its sensor's stuck periods, ``drifting`` if its sensor drifts, and
+    otherwise ``clean``. Periods and drift are found on all readings, the faulty ones included.
+    """
+    chosen = readings.where(F.col("parameter") == parameter)
+    # Listing the stuck hours turns the test for lying in a period into a join on equal keys.
+    stuck_hours = (
+        _flat_hours(chosen)
+        .withColumn("n_hours", F.count("*").over(Window.partitionBy(*_RUN)))
+        .where(F.col("n_hours") >= STUCK_HOURS)
+        .selectExpr("sensors_id", "datetime AS _hour", "true AS _stuck")
+    )
+    trimmed = trim_outliers(usable_readings(chosen, parameter))
+    drifters = (
+        measure_drift(sensor_hour_means(sensor_hour_totals(trimmed)))
+        .where("drifting")
+        .selectExpr("sensors_id", "true AS _drifting")
+    )
+    marked = chosen.withColumn("_hour", floor_hour("datetime"))
+    marked = Lookup.of(stuck_hours, ["sensors_id", "_hour"]).attach(marked, "left")
+    marked = Lookup.of(drifters, BY_SENSOR).attach(marked, "left")
+    verdict = (
+        F.when(F.isnull("sensors_id") | F.isnull("datetime") | finite("value").isNull(), INCOMPLETE)
+        .when(F.col("value") < 0, NEGATIVE)
+        .when(F.col("_stuck"), STUCK)
+        .when(F.col("_drifting"), DRIFTING)
+        .otherwise(CLEAN)
+    )
+    return marked.withColumn("verdict", verdict).drop("_hour", "_stuck", "_drifting")
+
+
+def find_stuck_periods(readings: DataFrame, fewest_hours: int = STUCK_HOURS) -> DataFrame:
     """Longest runs of at least ``fewest_hours`` hours in which a sensor reported one value only.
 
     Hours without a reading neither count nor end a run. The readings are reduced to hours first,
     so a sensor's sampling rate has no bearing on the size of its window.
     """
+    return (
+        _flat_hours(readings)
+        .groupBy(*_RUN)
+        .agg(
+            F.min("datetime").alias("first_hour"),
+            F.max("datetime").alias("last_hour"),
+            F.count("*").alias("n_hours"),
+            F.sum("n_readings").alias("n_readings"),
+            F.max("value").alias("value"),
+        )
+        .where(F.col("n_hours") >= fewest_hours)
+        .drop("run")
+    )
+
+
+def _flat_hours(readings: DataFrame) -> DataFrame:
+    """The hours in which a sensor reported one ``value``; successive equal ones share a ``run``."""
     keys = ["sensors_id", "parameter"]
     in_time = Window.partitionBy(*keys).orderBy("datetime")
     continues = (F.col("value") == F.lag("value").over(in_time)).eqNullSafe(True)
@@ -29,16 +93,6 @@ def find_stuck_periods(readings: DataFrame, fewest_hours: int = 6) -> DataFrame:
         .withColumn("starts", ~continues)
         .withColumn("run", F.count_if("starts").over(in_time))
         .where(F.col("value").isNotNull())
-        .groupBy(*keys, "run")
-        .agg(
-            F.min("datetime").alias("first_hour"),
-            F.max("datetime").alias("last_hour"),
-            F.count("*").alias("n_hours"),
-            F.sum("n_readings").alias("n_readings"),
-            F.max("value").alias("value"),
-        )
-        .where(F.col("n_hours") >= fewest_hours)
-        .drop("run")
     )
 
 

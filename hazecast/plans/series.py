@@ -25,19 +25,25 @@ SELECT * FROM ({READINGS_SQL})
 WHERE sensors_id IS NOT NULL AND parameter IS NOT NULL AND value IS NOT NULL
 """
 
-READINGS_WITH_CUTOFFS_SQL = f"""
-WITH usable AS ({USABLE_READINGS_SQL}),
-ranked AS (
-  SELECT sensors_id, parameter, list(value ORDER BY value) AS sorted,
-         0.99::DOUBLE * (count(*) - 1) AS place
-  FROM usable GROUP BY ALL),
-ends AS (
-  SELECT sensors_id, parameter, place - floor(place) AS fraction,
-         sorted[floor(place)::BIGINT + 1] AS low, sorted[ceil(place)::BIGINT + 1] AS high
-  FROM ranked)
-SELECT usable.*, low + fraction * (high - low) AS cutoff
-FROM usable JOIN ends USING (sensors_id, parameter)
-"""
+
+def with_cutoffs_sql(usable_sql: str) -> str:
+    """The readings, each with the 99th percentile of its sensor and pollutant as ``cutoff``."""
+    return f"""
+    WITH usable AS ({usable_sql}),
+    ranked AS (
+      SELECT sensors_id, parameter, list(value ORDER BY value) AS sorted,
+             0.99::DOUBLE * (count(*) - 1) AS place
+      FROM usable GROUP BY ALL),
+    ends AS (
+      SELECT sensors_id, parameter, place - floor(place) AS fraction,
+             sorted[floor(place)::BIGINT + 1] AS low, sorted[ceil(place)::BIGINT + 1] AS high
+      FROM ranked)
+    SELECT usable.*, low + fraction * (high - low) AS cutoff
+    FROM usable JOIN ends USING (sensors_id, parameter)
+    """
+
+
+READINGS_WITH_CUTOFFS_SQL = with_cutoffs_sql(USABLE_READINGS_SQL)
 
 
 def balanced_series_sql(trimmed_sql: str, series: str) -> str:

@@ -1,9 +1,10 @@
-"""The Parquet tables of a data folder."""
+"""The Parquet tables of a data folder, and results that are stored as such."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schemas
-from hazecast.sources.storage import child
+from hazecast.sources import versions
+from hazecast.sources.storage import child, literal_path
 
 TABLE_SCHEMAS = {
     "readings": schemas.READINGS,
@@ -19,3 +20,13 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"))
+
+
+def export_table(rows: DataFrame, location: str) -> DataFrame:
+    """Replace the Parquet table in the folder ``location``, and return it as stored.
+
+    Other files in that folder are neither touched nor read.
+    """
+    spark = rows.sparkSession
+    folder = literal_path(versions.export(spark, location, rows.write.parquet))
+    return spark.read.schema(rows.schema).parquet(folder, pathGlobFilter="part-*.parquet")

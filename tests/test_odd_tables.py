@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from hazecast.plans import features, merges, reports, series, streams, weather
+from hazecast.plans import features, merges, reports, sensors, series, streams, weather
 from hazecast.session import configured
 from hazecast.sources.tables import TABLE_SCHEMAS
 from tests.compare import assert_same_rows, run_sql
@@ -21,6 +21,7 @@ QUERIES = {
     features: ["site_feature_matrix", "pooled_feature_matrix", "reading_lag_features"],
     merges: ["upsert_readings", "backfill_late_readings"],
     reports: ["feed_quality_report", "sensor_outages", "pollution_rose"],
+    sensors: ["screen_faulty_readings", "sensor_site_history"],
     streams: ["stream_sensor_hourly", "stream_spike_alerts"],
 }
 

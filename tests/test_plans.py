@@ -10,6 +10,7 @@ from hazecast.plans import (
     forecasts,
     merges,
     reports,
+    sensors,
     series,
     streams,
     weather,
@@ -19,7 +20,7 @@ from tests.helpers import plan_of
 
 WITH_SQL = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (series, weather, features, files, merges, reports, forecasts, streams)
+    for module in (series, weather, features, files, merges, reports, sensors, forecasts, streams)
     for name, query in vars(module).items()
     if getattr(query, "__module__", None) == module.__name__
     and hasattr(module, f"{name.upper()}_SQL")
