@@ -26,17 +26,20 @@ def fit_ordinal(
     Example ``rows[i]`` has ``features[i]``, and ``ranks`` numbers each example's grade from 0. The
     fit maximizes the likelihood less ``penalty`` times the absolute weights. It works on a growing
     set of at most ``max_features``: each pass adds those that best explain what is still wrong.
+    Of features that occur in exactly the same examples, only the least gets a weight.
     """
     present = np.zeros(features.max(initial=0) + 1, bool)
     present[features] = True
     names, columns = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[features]
     spread = np.sqrt(_product(np.ones(len(ranks)), rows, columns, len(names)))
+    redundant = _repeats_a_column(rows, columns, len(ranks), len(names))
     below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     weights, thresholds = np.zeros(len(names)), np.log(below / (1 - below))
     scores = np.zeros(len(ranks))
     for _ in range(_PASSES):
         slopes, _ = _gradients(scores, thresholds, ranks)
         promise = (np.abs(_product(slopes, rows, columns, len(names))) - penalty) / spread
+        promise[redundant] = 0
         promise[weights != 0] = np.inf
         best = np.argsort(-promise, kind="stable")[:max_features]
         active = np.zeros(len(names), bool)
@@ -49,6 +52,14 @@ def fit_ordinal(
     return names[weights != 0], weights[weights != 0], thresholds
 
 
+def _repeats_a_column(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Which columns of the 0/1 matrix equal an earlier one, told by sums of random row weights."""
+    sums = _product(np.random.default_rng(0).random(height), rows, columns, width)
+    repeats = np.ones(width, bool)
+    repeats[np.unique(sums, return_index=True)[1]] = False
+    return repeats
+
+
 def _product(values: np.ndarray, rows: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
     """``values`` times the 0/1 matrix with these entries, a slice at a time to save memory."""
     sums = np.zeros(size)

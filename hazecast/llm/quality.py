@@ -19,16 +19,18 @@ from hazecast.llm.text_features import HASH_SPACE, text_features
 from hazecast.llm.texts import readable_text
 from hazecast.session import stage
 
-POOR, TOXIC, CLEAN = 0, 1, 2
+TOXIC, POOR, CLEAN = 0, 1, 2
 
 
 def grades_from_labels(labels: DataFrame) -> DataFrame:
-    """Ratings from 0/1 ``quality`` and ``toxic`` labels: poor, well written but toxic, or clean.
+    """Ratings from 0/1 ``quality`` and ``toxic`` labels: toxic, harmless but poor, or clean.
 
-    The grade is null where the labels that decide it are.
+    Toxic is the lowest grade, so that more abuse can only count against a text. The grade is null
+    where a label is missing and the other one names no fault.
     """
-    by_toxicity = F.when(F.col("toxic") == 0, CLEAN).when(F.col("toxic") == 1, TOXIC)
-    grade = F.when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, by_toxicity)
+    quality, toxic = F.col("quality"), F.col("toxic")
+    faultless = (quality == 1) & (toxic == 0)
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, POOR).when(faultless, CLEAN)
     return labels.select("doc_id", grade.alias("grade"))
 
 

@@ -1,4 +1,4 @@
-"""A text as a set of hashed features: its words, and steps that describe its form."""
+"""A text as a set of hashed features: its words, its frequent stems and measures of its form."""
 
 import string
 import zlib
@@ -7,7 +7,16 @@ import numpy as np
 
 from hazecast.llm.texts import plain_words
 
-HASH_SPACE = 2**22
+# Stems take the upper half, so that the fit prefers a whole word to stems that say the same.
+_HASH_BITS = 22
+_HALF = 2**_HASH_BITS
+HASH_SPACE = 2 * _HALF
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+# A word's stems are its first 4 to 7 bytes. They carry what was learned to forms that no rated text
+# had. A stem counts by its share of the words, so that one stray word doesn't mark a long text.
+_STEM_MASKS = np.array([[2 ** (8 * length) - 1] for length in (4, 5, 6, 7)], np.uint64)
+_STEM_STEPS = np.array([0.002, 0.008])
 
 # A share of the text switches on one feature for every step that it reaches.
 _STEPS = np.array([0.02, 0.04, 0.07, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8])
@@ -27,7 +36,8 @@ _BYTE_CLASSES = np.array(
 
 def text_features(text: str) -> np.ndarray:
     """The sorted distinct features of the whole ``text``, each below :data:`HASH_SPACE`."""
-    words = np.fromiter(map(zlib.crc32, plain_words(text)), np.uint64)
+    spelled = plain_words(text)
+    words = np.fromiter(map(zlib.crc32, spelled), np.uint64)
     data = np.frombuffer(text.encode(), np.uint8)
     lines = [line for line in text.splitlines() if line]
     pairs = np.sort(words[:-1] << 32 | words[1:])
@@ -39,5 +49,15 @@ def text_features(text: str) -> np.ndarray:
         1 / (1 + len(words)),
     ]
     steps = _STEP_FEATURES[np.array(shares)[:, None] > _STEPS]
-    features = np.sort((np.concatenate([words, steps]) % HASH_SPACE).astype(np.int32))
+    hashes = np.concatenate([words % _HALF, steps % _HALF, _stem_features(spelled) + _HALF])
+    features = np.sort(hashes.astype(np.int32))
     return features[np.append(True, features[1:] != features[:-1])]
+
+
+def _stem_features(words: list[bytes]) -> np.ndarray:
+    """A hash for each stem and each step that its share of the ``words`` exceeds."""
+    padded = np.array(words, "S8").view("<u8") & _STEM_MASKS
+    stems, counts = np.unique(padded[padded > _STEM_MASKS >> 8], return_counts=True)
+    stem, step = np.nonzero(counts[:, None] > _STEM_STEPS * len(words))
+    mixed = stems[stem] * _GOLDEN_RATIO
+    return ((mixed ^ mixed >> 32) + step.astype(np.uint64)) * _GOLDEN_RATIO >> 64 - _HASH_BITS

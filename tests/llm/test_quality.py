@@ -34,8 +34,24 @@ def test_held_out_accuracy(spark, data_dir):
         F.avg(F.col("grading.keep").cast("int")), F.avg("grading.expected_grade")
     )
     _, kept, expected = zip(*sorted(means.collect()))
-    assert kept[CLEAN] > 0.98 and kept[POOR] < 0.02 and kept[TOXIC] < 0.3
-    assert expected[POOR] < 0.3 and 0.7 < expected[TOXIC] < 1.4 and expected[CLEAN] > 1.9
+    assert kept[CLEAN] > 0.98 and kept[POOR] < 0.02 and kept[TOXIC] < 0.05
+    assert expected[TOXIC] < 0.3 and 0.7 < expected[POOR] < 1.4 and expected[CLEAN] > 1.9
+
+
+def test_the_worst_known_fault_gives_the_grade(spark):
+    cases = {(1, 0): CLEAN, (0, 0): POOR, (1, 1): TOXIC, (0, 1): TOXIC}
+    cases |= {(0, None): POOR, (None, 1): TOXIC, (1, None): None, (None, 0): None}
+    rows = [(number, *labels) for number, labels in enumerate(cases)]
+    ratings = grades_from_labels(table(spark, "doc_id bigint, quality int, toxic int", rows))
+    assert [row.grade for row in ratings.orderBy("doc_id").collect()] == list(cases.values())
+
+
+def test_a_grade_carries_over_to_unseen_forms_of_a_word(spark):
+    rows = [(n, prose(n, 40) + f" dreadful{n}" * (n % 2)) for n in range(120)]
+    ratings = table(spark, RATING, [(n, TOXIC if n % 2 else CLEAN) for n in range(100)])
+    documents = table(spark, DOCUMENT, rows)
+    kept = GradeModel.fit(documents, ratings).select(documents, CLEAN)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 120, 2))
 
 
 def test_the_query_grades_every_document(spark, data_dir):
