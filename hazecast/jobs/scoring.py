@@ -13,6 +13,7 @@ from hazecast.operators.scaling import fit_statistics, standardize, statistics_b
 from hazecast.operators.training_table import in_split
 from hazecast.schemas import BY_SITE, LINEAR_MEASURES
 from hazecast.sources import storage, versions
+from hazecast.sources.tables import export_table
 
 _ROW_FIELDS = "position bigint, location_id bigint, datetime timestamp, split string, label double"
 
@@ -22,14 +23,12 @@ def score_sites(table: DataFrame, model_uri: str, output_uri: str) -> DataFrame:
 
     The predictions replace the table at ``output_uri``, and are returned as read back.
     """
-    spark = table.sparkSession
     predictions = (
-        Forecaster.load(spark, model_uri)
+        Forecaster.load(table.sparkSession, model_uri)
         .predict(table, BY_SITE, "position")
         .select("location_id", "position", "datetime", "label", "prediction")
     )
-    folder = versions.export(spark, output_uri, predictions.write.parquet)
-    return spark.read.schema(predictions.schema).parquet(storage.literal_path(folder))
+    return export_table(predictions, output_uri)
 
 
 def store_weather_scaler(

@@ -31,6 +31,7 @@ from tests.helpers import (
     site_weather,
     stopped_at_commit,
     tuples,
+    write_files,
 )
 
 HOURS = 500
@@ -107,7 +108,8 @@ def test_a_stored_model_builds_its_own_features(spark, forecaster, examples, sit
 
 
 def test_scoring_one_site_alone_changes_nothing(spark, forecaster, site_table, tmp_path):
-    model, output = forecaster.save(spark, str(tmp_path / "model")), str(tmp_path / "scores")
+    model = forecaster.save(spark, str(tmp_path / "model"))
+    output = write_files(tmp_path / "scores", {"notes.txt": "unrelated"})
     together = tuples(score_sites(site_table, model, output).where("location_id = 2"))
     assert tuples(score_sites(site_table.where("location_id = 2"), model, output)) == together
     with pytest.raises(ValueError, match="humidity"):
