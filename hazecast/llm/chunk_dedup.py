@@ -103,15 +103,18 @@ def remove_repeated_chunks(
     # of a chunk meets those of the other batches, so a common passage crowds no task.
     rivals = Window.partitionBy("high", "low", F.when(F.col("repeat"), F.col("version")))
     later = F.rank().over(rivals.orderBy(F.asc_nulls_last("doc_id"), "version", "start")) > 1
+    # Among billions of documents some share a version by chance, so the id is part of the key.
+    owner = F.zeroifnull("doc_id").alias("owner")
     repeats = (
         rows.withColumn("text", F.coalesce("text", F.lit(b"")))
         .mapInArrow(chunk, _CHUNK_SCHEMA)
         .withColumn("repeat", F.col("repeat") | later)
         .where("repeat")
-        .groupBy("version")
+        .groupBy("version", owner)
         .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
-    return rows.join(repeats, "version", "left").mapInArrow(cut, _RESULT_SCHEMA)
+    marked = rows.select("*", owner).join(repeats, ["version", "owner"], "left")
+    return marked.mapInArrow(cut, _RESULT_SCHEMA)
 
 
 def _chunks(batch: pa.RecordBatch, chunker: Chunker) -> pa.RecordBatch:

@@ -78,6 +78,13 @@ def test_a_shifted_passage_stays_once_and_odd_rows(spark):
     assert_as_expected(found, dict(rows))
 
 
+def test_rows_with_the_same_hash_keep_their_own_repeats(spark):
+    texts = {1: prose(5, 60), 2: prose(5, 60), -4561665846037642837: None}
+    documents = table(spark, DOCUMENT, texts.items())
+    assert documents.selectExpr("xxhash64(doc_id, text)").distinct().count() == 2
+    assert_as_expected(remove_repeated_chunks(documents).collect(), texts)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_text_at_all(spark, rows):
     found = remove_repeated_chunks(table(spark, DOCUMENT, rows)).collect()
