@@ -32,7 +32,8 @@ class MixSettings:
 
     Unless ``block_tokens`` is given, blocks are sized so that the least target gets
     ``blocks_per_source`` of them, which keeps the rounding equally fine at every scale. Where that
-    would make more than ``many_blocks``, it is enough that the mean target gets as many.
+    would make more than ``many_blocks``, it is enough that the mean target gets as many. The
+    documents of a block meet in one task, so a huge mix gets more blocks of ``max_block_tokens``.
     """
 
     budget_share: float = 1.0
@@ -41,12 +42,13 @@ class MixSettings:
     block_tokens: int | None = None
     blocks_per_source: int = 500
     many_blocks: int = 2_000_000
+    max_block_tokens: int = 4_000_000
     seed: int = 42
 
     def tokens_per_block(self, budget: float, sources: int, least_target: float) -> int:
         most_blocks = max(self.many_blocks, self.blocks_per_source * sources)
         fitting = max(least_target / self.blocks_per_source, budget / most_blocks, 1)
-        return self.block_tokens or int(fitting)
+        return self.block_tokens or min(int(fitting), self.max_block_tokens)
 
 
 @dataclass(frozen=True)

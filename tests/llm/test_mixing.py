@@ -77,6 +77,12 @@ def test_quotas_equal_seat_by_seat_apportionment_and_reruns_agree_on_odd_rows(sp
     assert len(first) == len(rows) and in_order(first) == in_order(second)
 
 
+def test_the_blocks_of_a_huge_mix_of_few_sources_fit_a_task():
+    settings = MixSettings()
+    assert settings.tokens_per_block(budget=6e6, sources=3, least_target=1e6) == 2000
+    assert settings.tokens_per_block(1.8e13, 3, 3e12) == settings.max_block_tokens
+
+
 def test_an_empty_table(spark):
     documents = table(spark, SOURCED, [])
     assert mix_sources(documents, cyclic_weights(documents, (1,))).copies().collect() == []
