@@ -3,25 +3,32 @@
 An item that may differ by ``k`` word edits is split into ``k + 1`` pieces, one of which must then
 appear unchanged. One pass over a document finds the exact hits of all pieces, and only the words
 around a hit are verified, with Myers' bit-parallel edit distance. Case, punctuation and white
-space don't count. The corpus is never shuffled.
+space don't count. With a benchmark that fits one index, the corpus is not shuffled.
 """
 
+import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, islice, pairwise
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.joins import spare_name
-from hazecast.llm.texts import plain_words, readable_text
+from hazecast.llm.joins import salted_join, spare_name
+from hazecast.llm.texts import plain_words, readable_text, text_digest
 from hazecast.session import stage
 
 _LEAK_FIELDS = ("item_id", "distance", "item_words", "start_word", "end_word")
 _LEAKS = f"array<struct<{', '.join(f'{name}: bigint' for name in _LEAK_FIELDS)}>>"
 _BYTES_PER_ITEM = 64
+_HASHED_WORDS = 8
+_SIEVE_SLOTS_PER_PIECE = 8
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 Item = tuple[int | None, str]
 
@@ -30,7 +37,7 @@ def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.2,
-    index_bytes: int = 4 * 2**20,
+    index_bytes: int = 64 * 2**20,
     output: str = "leaks",
 ) -> DataFrame:
     """Add, as ``output``, the items of ``benchmark`` (``item_id``, ``text``) that ``text`` holds.
@@ -41,7 +48,8 @@ def find_leaks(
     shortest. Leaks are sorted by item.
 
     The benchmark is broadcast in portions of at most ``index_bytes`` of text, or one item, and
-    each portion takes one pass over the documents. The portions don't affect the result.
+    each portion takes one pass over the documents. Of several passes only the leaks are written,
+    and joined back with copies spread by ``doc_id``. The portions don't affect the result.
 
     Null and wordless texts match nothing, on either side, and long ones are searched whole.
     Repeated benchmark rows count once, and an item may have a null id. Each document row is handled
@@ -52,13 +60,14 @@ def find_leaks(
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and less than 1")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
-    found = documents.withColumn(output, F.array().cast(_LEAKS))
-    for number, portion in enumerate(_portions(items.distinct().toLocalIterator(), index_bytes)):
-        if number:
-            found = stage(found)
-        leaks = _search(documents.sparkSession, portion, error_rate)
-        found = found.withColumn(output, F.array_sort(F.concat(output, leaks)))
-    return found
+    searches = (
+        _search(documents.sparkSession, PieceIndex.of(portion, error_rate))
+        for portion in _portions(items.distinct().toLocalIterator(), index_bytes)
+    )
+    first, *more = islice(searches, 2)
+    if more:
+        return _in_passes(documents.drop(output), chain([first], more, searches), output)
+    return documents.drop(output).withColumn(output, first)
 
 
 def drop_contaminated(
@@ -71,6 +80,7 @@ def drop_contaminated(
 
 
 def _portions(items: Iterable[Item], index_bytes: int) -> Iterator[list[Item]]:
+    """At least one portion, which is empty only if there are no items."""
     portion, filled = [], 0
     for item_id, text in items:
         size = len(text.encode()) + _BYTES_PER_ITEM
@@ -79,72 +89,127 @@ def _portions(items: Iterable[Item], index_bytes: int) -> Iterator[list[Item]]:
             portion, filled = [], 0
         portion.append((item_id, text))
         filled += size
-    if portion:
-        yield portion
+    yield portion
 
 
-def _search(spark: SparkSession, items: list[Item], error_rate: float) -> Column:
-    shared = spark.sparkContext.broadcast(items)
+def _search(spark: SparkSession, index: "PieceIndex") -> Column:
+    shared = spark.sparkContext.broadcast(vars(index))
     leak_type = pa.list_(pa.struct([(name, pa.int64()) for name in _LEAK_FIELDS]))
 
     @F.arrow_udf(_LEAKS)
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PieceIndex(shared.value, error_rate)
-        for texts in batches:
-            yield pa.array([index.leaks(text.as_py()) for text in texts], leak_type)
+    def search(texts: pa.Array) -> pa.Array:
+        pieces = PieceIndex(**shared.value)
+        return pa.array([pieces.leaks(text.as_py()) for text in texts], leak_type)
 
-    return search(readable_text())
+    return F.array_sort(search(readable_text()))
 
 
+def _in_passes(documents: DataFrame, searches: Iterable[Column], output: str) -> DataFrame:
+    """Run the ``searches`` one by one, and add what all of them found in a text as ``output``."""
+    digest = spare_name("digest", documents)
+    addressed = documents.withColumn(digest, text_digest())
+    passes = [
+        stage(addressed.select(digest, F.posexplode(search).alias("place", "leak")).distinct())
+        for search in searches
+    ]
+    by_text = reduce(DataFrame.union, passes).groupBy(digest)
+    leaks = by_text.agg(F.array_sort(F.collect_list("leak")).alias(output))
+    joined = salted_join(addressed, leaks, [digest], ["doc_id"])
+    return joined.withColumn(output, F.coalesce(output, F.array())).drop(digest)
+
+
+@dataclass(frozen=True)
 class PieceIndex:
-    """The pigeonhole pieces of some items, in an automaton that finds all their hits at once."""
-
-    def __init__(self, items: Iterable[Item], error_rate: float):
-        self.items = [
-            (item_id, words, int(error_rate * len(words)))
-            for item_id, text in items
-            if (words := plain_words(text))
-        ]
-        owners = defaultdict(list)
-        for number, (_, words, budget) in enumerate(self.items):
-            for start, end in pairwise(len(words) * k // (budget + 1) for k in range(budget + 2)):
-                owners[_spaced(words[start:end])].append((number, end))
-        self.automaton = ahocorasick.Automaton()
-        for piece, places in owners.items():
-            self.automaton.add_word(piece, places)
-        self.automaton.make_automaton()
+    """The pigeonhole pieces of some ``items``, in arrays about as large as the items' texts.
+
+    A piece's key is the hash of its first words, of one of the ``lengths``. ``pieces`` has the
+    item's number and the piece's start and end for each of the sorted ``keys``. The ``sieve`` marks
+    the keys' leading bits, which rules out most runs of words without a search.
+    """
+
+    items: Sequence[Item]
+    error_rate: float
+    keys: np.ndarray
+    pieces: np.ndarray
+    lengths: list[int]
+    sieve: np.ndarray
+
+    @classmethod
+    def of(cls, items: Sequence[Item], error_rate: float) -> "PieceIndex":
+        hashes, places = array("Q"), array("i")
+        for number, (_, text) in enumerate(items):
+            if words := plain_words(text):
+                runs = dict(_run_hashes(words, _HASHED_WORDS))
+                count = int(error_rate * len(words)) + 1
+                for start, end in pairwise(len(words) * k // count for k in range(count + 1)):
+                    hashes.append(runs[min(end - start, _HASHED_WORDS)][start])
+                    places.extend((number, start, end))
+        order = np.argsort(hashes)
+        keys, pieces = np.asarray(hashes)[order], np.reshape(places, (-1, 3))[order]
+        lengths = np.unique(np.minimum(pieces[:, 2] - pieces[:, 1], _HASHED_WORDS)).tolist()
+        sieve = np.zeros(2 ** (_SIEVE_SLOTS_PER_PIECE * len(keys) + 1).bit_length(), bool)
+        sieve[_slots(keys, sieve)] = True
+        return cls(items, error_rate, keys, pieces, lengths, sieve)
 
     def leaks(self, text: str) -> list[tuple]:
         words = plain_words(text)
         found = []
-        for number, starts in self._alignments(words).items():
-            item_id, item, budget = self.items[number]
-            distance, end = min(
-                (distance, first + length)
-                for first, last in _windows(starts, len(item), budget)
-                for distance, length in [closest_ending(item, words[first:last])]
-            )
-            if distance <= budget:
-                before = words[max(end - len(item) - budget, 0) : end]
-                _, length = closest_ending(item[::-1], before[::-1])
-                found.append((item_id, distance, len(item), end - length, end))
+        for number, hits in self._hits(words).items():
+            item_id, item_text = self.items[number]
+            item = plain_words(item_text)
+            # Where the item would start if nothing before an exact hit was edited.
+            starts = {
+                at - start
+                for at, start, end in hits
+                if words[at : at + end - start] == item[start:end]
+            }
+            if match := _best_match(item, words, starts, int(self.error_rate * len(item))):
+                distance, start, end = match
+                found.append((item_id, distance, len(item), start, end))
         return found
 
-    def _alignments(self, words: list[bytes]) -> dict[int, set[int]]:
-        """For each item with a hit, where it would start if nothing before the hit was edited."""
-        starts = defaultdict(set)
-        spaced = _spaced(words)
-        counted, passed = 0, 0
-        for at, places in self.automaton.iter(spaced) if self.items else ():
-            passed += spaced.count(" ", counted, at)
-            counted = at
-            for number, piece_end in places:
-                starts[number].add(passed - piece_end)
-        return starts
-
-
-def _spaced(words: list[bytes]) -> str:
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+    def _hits(self, words: list[bytes]) -> dict[int, list[tuple[int, int, int]]]:
+        """By item number: each place in ``words`` with a piece's key, and the piece's borders."""
+        hits = defaultdict(list)
+        for length, runs in _run_hashes(words, max(self.lengths, default=0)):
+            if length in self.lengths:
+                places = np.flatnonzero(self.sieve.take(_slots(runs, self.sieve)))
+                low, high = (self.keys.searchsorted(runs[places], end) for end in ("left", "right"))
+                for hit in np.flatnonzero(low < high):
+                    for number, start, end in self.pieces[low[hit] : high[hit]].tolist():
+                        hits[number].append((int(places[hit]), start, end))
+        return hits
+
+
+def _run_hashes(words: list[bytes], longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length up to ``longest``, with the hash of every run of that many ``words``."""
+    singles = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    runs = np.ones(len(words) + 1, np.uint64)
+    for skip in range(longest):
+        runs = (runs[:-1] + singles[skip:]) * _GOLDEN_RATIO
+        yield skip + 1, runs
+
+
+def _slots(keys: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    """As many leading bits of the ``keys`` as number the slots of ``sieve``."""
+    return (keys >> 64 - (len(sieve) - 1).bit_length()).view(np.int64)
+
+
+def _best_match(
+    item: list[bytes], words: list[bytes], starts: Iterable[int], budget: int
+) -> tuple[int, int, int] | None:
+    """The distance, start and end of the closest match near ``starts``, if within ``budget``."""
+    endings = (
+        (distance, first + length)
+        for first, last in _windows(starts, len(item), budget)
+        for distance, length in [closest_ending(item, words[first:last])]
+    )
+    distance, end = min(endings, default=(len(item), 0))
+    if distance > budget:
+        return None
+    before = words[max(end - len(item) - budget, 0) : end]
+    _, length = closest_ending(item[::-1], before[::-1])
+    return distance, end - length, end
 
 
 def _windows(starts: Iterable[int], length: int, budget: int) -> list[list[int]]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.joins import salted_join, spare_name
 from hazecast.llm.spans import for_search, holds_any, named, redact, regex_spans
-from hazecast.llm.texts import text_or_empty
+from hazecast.llm.texts import text_digest, text_or_empty
 from hazecast.session import scratch_folder, stage_with
 from hazecast.sources import storage
 from hazecast.sources.versions import Version
@@ -115,7 +115,7 @@ class BlobLedger:
 
         blob = spare_name("blob", versions)
         found = self._findings(list(by_version)).toDF(blob, output)
-        addressed = versions.drop(output).withColumn(blob, _address())
+        addressed = versions.drop(output).withColumn(blob, text_digest())
         joined = salted_join(addressed, found, [blob], identity, blobs.toDF(blob, "count"))
         return joined.withColumn(output, F.coalesce(output, F.array())).drop(blob)
 
@@ -123,7 +123,7 @@ class BlobLedger:
         """Scan the pairs that the ledger lacks. Returns every ``blob`` with its ``count``."""
         seen = self.entries().groupBy("blob").agg(_merged("rule_versions").alias("seen"))
         unseen = F.array_except(F.lit(list(rules)), F.coalesce("seen", F.array()))
-        counted = versions.groupBy(_address().alias("blob")).count().join(seen, "blob", "left")
+        counted = versions.groupBy(text_digest().alias("blob")).count().join(seen, "blob", "left")
         is_pending = F.size("rule_versions") > 0
         blobs, found = stage_with(
             counted.select("blob", "count", unseen.alias("rule_versions")),
@@ -132,7 +132,7 @@ class BlobLedger:
         )
         if found["pending"]:
             pending = blobs.where(is_pending).drop("count")
-            texts = versions.select(_address().alias("blob"), text_or_empty().alias("text"))
+            texts = versions.select(text_digest().alias("blob"), text_or_empty().alias("text"))
             if found["pending"] < min(found["blobs"], _MOST_BROADCAST_BLOBS):
                 texts = texts.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
             # Copies collapse before the shuffle, so a task sends each blob once.
@@ -192,10 +192,6 @@ def _scan_text(rules: dict[str, SecretRule]) -> Column:
     return F.transform(F.filter(regex_spans(text, searches), confirmed), finding)
 
 
-def _address() -> Column:
-    return F.unhex(F.sha2(text_or_empty(), 256))
-
-
 def _merged(column: str) -> Column:
     """A blob's arrays joined. It has at most one entry for each rule version."""
     return F.flatten(F.collect_list(column))

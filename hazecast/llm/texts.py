@@ -1,4 +1,4 @@
-"""The two notions of a word that the operators share."""
+"""How the operators read a text: its digest, and two notions of a word."""
 
 import re
 import string
@@ -25,6 +25,11 @@ def readable_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
+def text_digest() -> Column:
+    """The 32 bytes of the text's SHA-256. A null text counts as empty."""
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
 def word_count(column: str = "text") -> Column:
     """The number of :data:`WORD` matches, 0 for a null text."""
     return F.regexp_count(text_or_empty(column), F.lit(WORD)).cast("bigint")

@@ -29,12 +29,18 @@ def test_the_bit_parallel_distance_equals_the_edit_table(pattern, text):
 @given(st.lists(st.text("abc", max_size=14), max_size=4), st.text("abc", max_size=60))
 @settings(deadline=None, database=None, max_examples=300)
 def test_the_pieces_miss_no_match_within_the_budget(items, text):
-    index = PieceIndex([(number, " ".join(item)) for number, item in enumerate(items)], 0.3)
+    index = PieceIndex.of([(number, " ".join(item)) for number, item in enumerate(items)], 0.3)
     least = {number: min(distances_by_end(item, text)) for number, item in enumerate(items) if item}
     expected = {number: d for number, d in least.items() if d <= int(0.3 * len(items[number]))}
     assert {leak[0]: leak[1] for leak in index.leaks(" ".join(text))} == expected
 
 
+def test_a_piece_counts_whole_where_only_its_first_words_are_hashed():
+    item = prose(4, 30)
+    index = PieceIndex.of([(1, item), (2, f"{item} more")], error_rate=0)
+    assert index.leaks(f"first {item} less") == [(1, 0, 30, 1, 31)]
+
+
 def test_words_ignore_case_and_punctuation_in_any_script():
     assert plain_words("“Straße,” ﬁn—it's 東京") == plain_words("STRASSE fin it s 東 京")
 
@@ -72,6 +78,18 @@ def test_edits_odd_rows_and_a_benchmark_in_several_portions(spark):
     assert in_order(kept.select("doc_id", "leaks").collect()) == [(n, "extra") for n in (2, 3, 4)]
 
 
+def test_portions_give_the_same_leaks_as_one_index(spark):
+    items = [(3, prose(1, 12)), (3, prose(1, 12).upper()), (1, prose(2, 12)), (2, prose(3, 12))]
+    everything = " ".join(text for _, text in items)
+    documents = table(spark, DOCUMENT, [(1, everything), (2, everything), (3, prose(9, 40))])
+    whole, in_portions = (
+        sorted(find_leaks(documents, table(spark, ITEM, items), index_bytes=size).collect())
+        for size in (10_000, 350)
+    )
+    assert whole == in_portions
+    assert [leak.item_id for leak in whole[0].leaks] == [1, 2, 3, 3]
+
+
 def test_broken_utf8_is_searched_like_punctuation(spark):
     # The text is corrupted on purpose.
     documents = spark.sql("SELECT string(concat(binary('one'), X'FF', binary('two'))) AS text")
