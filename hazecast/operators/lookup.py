@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, TimestampType
 
 from hazecast.session import broadcast_bytes, materialize_with, task_rows
 
@@ -19,6 +19,8 @@ from hazecast.session import broadcast_bytes, materialize_with, task_rows
 # ordinary shuffle balances.
 _SALTED_KEYS = 10_000
 _MOST_SALTS = 4096
+# A floating-point sum may differ in its last bits when it is computed again; these types don't.
+_EXACT_TYPES = (IntegralType, StringType, TimestampType)
 
 
 @dataclass(frozen=True)
@@ -102,10 +104,12 @@ class FrequentKeys:
             marked = _join(side, F.broadcast(self._shares), self._keys, "left", null_safe=True)
             return marked.fillna({"_shares": 1}).withColumn(name, F.expr(value)).drop("_shares")
 
-        # Unlike a hash of the row, the input partition separates exact copies. Unlike a random
-        # number, it is the same when a lost task is run again.
+        # The hash separates the rows of one input partition, and the partition separates exact
+        # copies. Unlike a random number, both are the same when a lost task is run again.
+        exact = [f"`{one.name}`" for one in split.schema if isinstance(one.dataType, _EXACT_TYPES)]
+        row_hash = f"bigint(hash({', '.join(exact) or 0}))"
         return (
-            salted(split, "pmod(spark_partition_id(), _shares)"),
+            salted(split, f"pmod({row_hash} + spark_partition_id(), _shares)"),
             salted(copied, "explode(sequence(0L, _shares - 1))"),
         )
 
