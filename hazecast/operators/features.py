@@ -3,14 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import circle_angle
-from hazecast.operators.lags import LAGS, WINDOWS, add_lag_features, lag_feature_names
-from hazecast.operators.scaling import fit_statistics, standardize_by_series
-from hazecast.operators.training_table import TRAIN, in_split, measures_in
+from hazecast.operators.lags import LAGS, WINDOWS, add_lag_features, lag_feature_names, row_features
+from hazecast.operators.lookup import Lookup
+from hazecast.operators.scaling import (
+    fit_statistics,
+    standardize_by_series,
+    standardize_short_series,
+)
+from hazecast.operators.training_table import (
+    TRAIN,
+    in_split,
+    measures_in,
+    split_chronologically,
+    split_short_series,
+)
 from hazecast.schemas import CALENDAR_FIELDS, LINEAR_MEASURES, TARGET, require_columns
+from hazecast.session import task_rows
 
 CYCLICAL_COLUMNS = (*CALENDAR_FIELDS, "winddir")
 PERIODS = (24, 7, 12, 360)
@@ -102,3 +114,30 @@ def features_by_series(
     statistics = fit_statistics(table.where(in_split(TRAIN)), spec.scaled, series)
     rows = spec.add_cyclical(spec.add_history(add_label(table), [*series, "split"], "position"))
     return standardize_by_series(rows, statistics, spec.scaled, series)
+
+
+def split_with_features(
+    rows: DataFrame, series: Sequence[str], spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
+    """Number and split many series that are joined to weather, and add :func:`features_by_series`.
+
+    The series are measured first. One that fits a task is numbered, lagged and scaled there, after
+    a single shuffle and without a stored copy. Only longer ones are cut into ranges and blocks.
+    """
+    require_columns(rows, ["datetime", *series, *spec.inputs])
+    crowded = rows.groupBy(*series).count().where(F.col("count") > task_rows(rows.sparkSession))
+    too_long, found = Lookup.with_totals(crowded.select(*series), series, n_series=F.count("*"))
+    if not found["n_series"]:
+        return _features_of_short_series(rows, series, spec)
+    short = _features_of_short_series(too_long.attach(rows, "left_anti"), series, spec)
+    long = features_by_series(split_chronologically(too_long.attach(rows), series), series, spec)
+    return short.unionByName(long)
+
+
+def _features_of_short_series(
+    rows: DataFrame, series: Sequence[str], spec: FeatureSpec
+) -> DataFrame:
+    history = row_features(spec.history, spec.lags, spec.windows)
+    within_split = Window.partitionBy(*series, "split").orderBy("position")
+    lagged = add_label(split_short_series(rows, series)).withColumns(history(within_split))
+    return standardize_short_series(spec.add_cyclical(lagged), spec.scaled, series, in_split(TRAIN))

@@ -50,7 +50,7 @@ def add_lag_features(
     """
     require_time_column(rows, time)
     require_columns(rows, [*columns, *series, *tie_breaks, *([position] if position else [])])
-    features = _row_features(columns, lags, windows)
+    features = row_features(columns, lags, windows)
     if position is None:
         if series and longest_series(rows, series) <= task_rows(rows.sparkSession):
             in_time = Window.partitionBy(*series).orderBy(time, *tie_breaks)
@@ -74,13 +74,14 @@ def add_hourly_lag_features(
     """
     require_time_column(hourly, "datetime")
     require_columns(hourly, [*columns, *series])
-    features = _row_features(columns, lags, windows)
+    features = row_features(columns, lags, windows)
     return hourly.withColumns(features(Window.partitionBy(*series).orderBy("datetime")))
 
 
-def _row_features(
+def row_features(
     columns: Sequence[str], lags: Sequence[int], windows: Sequence[int]
 ) -> WindowFeatures:
+    """The named lags and trailing means, as a function of the ordered window to take them over."""
     if any(size < 1 for size in windows):
         raise ValueError(f"window lengths must be positive, got {list(windows)}")
 

@@ -6,10 +6,10 @@ These statistics are exact, use the population deviation and can be fitted per s
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.numbers import double_sql, finite_sql
+from hazecast.functions.numbers import double_sql, finite, finite_sql
 from hazecast.operators.lookup import Lookup
 from hazecast.operators.quantiles import COARSE_BINS, FINE_BINS, exact_quantile
 from hazecast.schemas import require_columns
@@ -93,6 +93,32 @@ def standardize_by_series(
     return joined.withColumns(scaled).select(*rows.columns)
 
 
+def standardize_short_series(
+    rows: DataFrame, measures: Sequence[str], series: Sequence[str], fitted_on: Column
+) -> DataFrame:
+    """Fit each series' statistics on its rows where ``fitted_on`` holds, and apply them to all.
+
+    This equals :func:`fit_statistics` and :func:`standardize_by_series` in a single pass, for
+    series that are known to fit a task.
+    """
+    whole = Window.partitionBy(*series)
+
+    def filled(measure: str) -> Column:
+        value = finite(measure).cast("double")
+        return F.coalesce(value, F.percentile(F.when(fitted_on, value), 0.5).over(whole))
+
+    def scaled(measure: str) -> Column:
+        seen = F.when(fitted_on, F.col(measure))
+        mean, deviation, least, greatest = (
+            statistic(seen).over(whole) for statistic in (F.avg, F.stddev_pop, F.min, F.max)
+        )
+        scale = F.when((least < greatest) & (deviation > 0), deviation).otherwise(1.0)
+        return F.coalesce((F.col(measure) - mean) / scale, F.lit(0.0))
+
+    complete = rows.withColumns({measure: filled(measure) for measure in measures})
+    return complete.withColumns({measure: scaled(measure) for measure in measures})
+
+
 def _known_moments(measure: str) -> Column:
     value = f"double({finite_sql(measure)})"
     return F.struct(

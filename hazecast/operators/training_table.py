@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import calendar_fields
@@ -55,12 +55,20 @@ def split_chronologically(
     hour are ordered by ``tie_breaks`` and then by their weather, so that the split is repeatable.
     """
     order = ["datetime", *tie_breaks, *measures_in(rows)]
-    trains = F.col("position") <= F.floor(F.col("_length") * train_share)
-    return (
-        number_rows(rows, order, series, total="_length")
-        .withColumn("split", F.when(trains, TRAIN).otherwise(HOLDOUT))
-        .drop("_length")
-    )
+    numbered = number_rows(rows, order, series, total="_length")
+    return numbered.withColumn("split", _split(F.col("_length"), train_share)).drop("_length")
+
+
+def split_short_series(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """:func:`split_chronologically` for series that are known to fit a task, where they stay."""
+    whole = Window.partitionBy(*series)
+    position = F.row_number().over(whole.orderBy("datetime", *measures_in(rows))).cast("bigint")
+    split = _split(F.count("*").over(whole), TRAIN_SHARE)
+    return rows.withColumn("position", position).withColumn("split", split)
+
+
+def _split(length: Column, train_share: float) -> Column:
+    return F.when(F.col("position") <= F.floor(length * train_share), TRAIN).otherwise(HOLDOUT)
 
 
 def training_table(hourly: DataFrame, weather: DataFrame, series: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from hazecast.operators.features import (
     add_cyclical_features,
     add_label,
     features_by_series,
+    split_with_features,
 )
 from hazecast.operators.hourly import pollutants_side_by_side
 from hazecast.operators.lags import (
@@ -22,7 +23,7 @@ from hazecast.operators.lags import (
     lag_feature_names,
 )
 from hazecast.operators.ordering import number_rows
-from hazecast.operators.training_table import pooled_training_table, training_table
+from hazecast.operators.training_table import join_weather, pooled_training_table, training_table
 from hazecast.operators.trimming import filter_parameter, having
 from hazecast.plans.series import (
     COMBINE_SENSORS_SQL,
@@ -150,8 +151,9 @@ FEATURE_MATRIX_SQL = _matrix_sql(PREPARE_TRAINING_TABLE_SQL, "position", "split"
 
 def site_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 features of every site, each with its own split and fitted statistics."""
-    features = features_by_series(site_training_table(spark, data_dir), BY_SITE)
-    return features.select("location_id", *_MATRIX_COLUMNS)
+    weather = read_table(spark, data_dir, "site_weather")
+    joined = join_weather(site_levels(spark, data_dir), weather, BY_SITE)
+    return split_with_features(joined, BY_SITE).select("location_id", *_MATRIX_COLUMNS)
 
 
 SITE_FEATURE_MATRIX_SQL = _matrix_sql(
