@@ -69,15 +69,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the least ``doc_id`` of each group.
 
-    Of rows that repeat that ``doc_id`` one stays. Rows without a ``doc_id`` are in no group, and
-    all stay.
+    Rows that share a ``doc_id`` are one document: the row with the least text, null first, and
+    then the least hash of all columns. Rows without a ``doc_id`` are in no group, and all stay.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    leader = spare_name("leader", documents)
-    leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias(leader))
-    distinct = documents.dropDuplicates(["doc_id"])
-    kept = distinct.join(leaders, F.col("doc_id") == F.col(leader), "left_semi")
-    return kept.union(documents.where(F.col("doc_id").isNull()))
+    has_id = F.col("doc_id").isNotNull()
+    distinct = _one_row_per_id(documents.where(has_id))
+    groups = near_duplicate_groups(distinct, shingle_words, max_distance)
+    copy = spare_name("copy", documents)
+    # Once written, the ids have a known size, and Spark leaves the texts unshuffled if it is small.
+    copies = stage(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(copy)))
+    kept = distinct.join(copies, F.col("doc_id") == F.col(copy), "left_anti")
+    return kept.union(documents.where(~has_id))
+
+
+def _one_row_per_id(documents: DataFrame) -> DataFrame:
+    """The ids are checked by themselves first, since they seldom repeat and texts are heavy."""
+    if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return documents
+    row = F.struct("*")
+    least = F.min_by(row, F.struct("text", F.xxhash64(F.to_json(row))))
+    return stage(documents.groupBy("doc_id").agg(least.alias("row")).select("row.*"))
 
 
 def fingerprint_column(shingle_words: int) -> Column:

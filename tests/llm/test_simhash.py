@@ -87,5 +87,16 @@ def test_odd_rows(spark):
     assert in_order(kept.select("doc_id").collect()) == in_order(zip([4, 7, None, 9, 11, 12]))
 
 
+def test_one_row_stands_for_a_shared_id_in_any_order_and_no_group_is_lost(spark):
+    rows = [(1, "second text", "a"), (1, "first text", "b"), (1, "first text", "c")]
+    rows += [(2, "second text", "d"), (3, "first text", "e")]
+    forward, backward = (
+        in_order(drop_near_duplicates(table(spark, f"{DOCUMENT}, row string", some)).collect())
+        for some in (rows, rows[::-1])
+    )
+    assert forward == backward
+    assert [row[:2] for row in forward] == [(1, "first text"), (2, "second text")]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(table(spark, DOCUMENT, [])).collect() == []
