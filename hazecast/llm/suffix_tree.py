@@ -1,19 +1,19 @@
 """Language-model scoring with a probabilistic suffix tree over words.
 
-The tree grows a level at a time. A run of words is a candidate context if it makes up at least
-``min_share`` of the training tokens, so a level has at most ``1 / min_share`` of them at any scale.
+The tree grows a level at a time. Every run of words that occurs ``min_count`` times in training is
+a candidate context, however large the corpus is.
 A candidate is retained if its next-token distribution diverges from that of its suffix, the same
 context without its oldest word. The suffixes of retained contexts stay too.
 
 Every token is predicted from the longest retained context before it. That context's distribution
 is smoothed by absolute discounting towards its suffix's, down to the root, which adds a
 pseudo-count to every known token and to one unknown. Each context keeps the count of every token
-that ever followed it. These counts grow with the corpus and stay on the executors.
+that ever followed it. The contexts and these counts grow with the corpus and stay on the executors.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +23,41 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.token_blocks import (
     END_KEY,
+    REPLY_SCHEMA,
     TokenBlock,
     TokenizedCorpus,
-    read_blocks,
-    totals_in_order,
+    read_questions,
+    reply_with,
+    stage_pass,
 )
 
-# An odd constant (2**64 over the golden ratio) that spreads context numbers over 64 bits.
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# An odd constant (2**64 over the golden ratio) that chains the hashes of words into that of a run.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
+_SLICES_PER_SHARD = 16
+# A word after a context. ``count`` is that in one block; the other counts are corpus-wide.
+_FOLLOWER = np.dtype(
+    [
+        *((name, np.int64) for name in ("suffix", "suffix_count", "context", "context_count")),
+        *((name, np.int64) for name in ("word", "after_suffix")),
+        ("count", np.int32),
+    ]
+)
+_SUMS = ("count", "variety", "outcomes", "outcome_count", "listed", "log_ratio", "chance_ratio")
+_SUMMARY = f"context: bigint, suffix: bigint, {', '.join(f'{name}: double' for name in _SUMS)}"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A context needs ``min_share`` of the tokens and ``min_count`` occurrences to be tested.
+    """A context needs ``min_count`` occurrences to be tested.
 
     It passes if its Kullback-Leibler divergence from its suffix is at least ``min_divergence``
-    nats, and the G statistic lies ``significance`` standard deviations above what chance gives.
-    For this test alone, the tokens that rarely follow the suffix are pooled into one outcome.
+    nats, and the G statistic lies ``significance`` standard deviations above what chance gives a
+    context of its count. For this test alone, the tokens that follow the suffix fewer than
+    ``min_count`` times are pooled into one outcome.
     ``block_bytes`` bounds a task's memory and doesn't affect the result.
     """
 
     max_depth: int = 4
-    min_share: float = 1e-4
     min_count: int = 5
     min_divergence: float = 0.05
     significance: float = 3.0
@@ -54,43 +67,89 @@ class TreeSettings:
 
 
 @dataclass(frozen=True)
-class Level:
-    """The candidates of one length, sorted by ``keys``.
+class Growth:
+    """What blocks and shards agree on: which runs are candidates, and where they are counted."""
 
-    ``prefix`` and ``suffix`` number a candidate's words but the newest, and but the oldest, in the
-    level before. The key of one word is its hash; that of a longer run packs these two numbers.
-    """
+    min_count: int
+    tokens: int
+    training_tokens: int
+    shards: int
 
-    keys: np.ndarray
-    counts: np.ndarray
-    prefix: np.ndarray
-    suffix: np.ndarray
+    def admits(self, word: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """No candidate holds the end token, so none reaches from one document into the next."""
+        return (count >= max(self.min_count, 1)) & (word != END_KEY)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key, or -1."""
-        found = pc.index_in(pa.array(keys), value_set=pa.array(self.keys))
-        return found.fill_null(-1).to_numpy()
+    def shard(self, context: np.ndarray, count: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """A rare context has one shard. A frequent one is sliced by follower, and crowds none."""
+        per_slice = max(self.training_tokens // (_SLICES_PER_SHARD * self.shards), 1)
+        shard = ((context >> 32) + word % (count // per_slice + 1)) % self.shards
+        return shard.astype(np.min_scalar_type(self.shards))
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    """The candidates by length, and which of them are ``retained``, numbered across all levels."""
-
-    levels: Sequence[Level]
-    retained: np.ndarray
+class Level:
+    """The ``tokens`` of a block that follow a candidate of one length, with an entry for each.
 
-    def counts(self) -> np.ndarray:
-        return np.concatenate([np.zeros(0), *(level.counts for level in self.levels)])
+    ``word``, ``context`` and ``suffix`` are hashes. ``after_suffix`` is how often the word follows
+    the suffix in training, or 0 if it is pooled there.
+    """
 
-    def states(self, block: TokenBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """By rising depth: the tokens that follow a retained context, and that context."""
-        first = 0
-        for level, ending in zip(self.levels, _candidates_ending(block, self.levels)):
-            places = np.flatnonzero(ending >= 0)
-            contexts = ending[places] + first
-            kept = self.retained[contexts]
-            yield places[kept] + 1, contexts[kept]
-            first += len(level.keys)
+    growth: Growth
+    tokens: np.ndarray
+    word: np.ndarray
+    context: np.ndarray
+    context_count: np.ndarray
+    suffix: np.ndarray
+    suffix_count: np.ndarray
+    after_suffix: np.ndarray
+
+    @classmethod
+    def root(cls, block: TokenBlock, growth: Growth) -> "Level":
+        word = block.vocabulary[block.codes]
+        none, every = (np.broadcast_to(np.int64(value), len(word)) for value in (0, growth.tokens))
+        return cls(growth, np.arange(len(word)), word, none, every, none, none, none)
+
+    @cached_property
+    def followers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct followers by shard: an entry of each, its shard, and that of each entry."""
+        entries, places = _distinct(self.context * _SPREAD + self.word)
+        columns = (self.context, self.context_count, self.word)
+        shards = self.growth.shard(*(column[entries] for column in columns))
+        order = np.argsort(shards, kind="stable")
+        ranks = np.empty(len(order), np.int32)
+        ranks[order] = np.arange(len(order))
+        return entries[order], shards[order], ranks[places]
+
+    def questions(self, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct followers with their counts among the ``training`` tokens, and shards."""
+        entries, shards, places = self.followers
+        questions = np.empty(len(entries), _FOLLOWER)
+        for name in _FOLLOWER.names[:-1]:
+            questions[name] = getattr(self, name)[entries]
+        questions["count"] = np.bincount(places[training[self.tokens]], minlength=len(entries))
+        return questions, shards
+
+    def seen(self, totals: np.ndarray) -> np.ndarray:
+        """How often each token follows its context, from the answers to :meth:`questions`."""
+        *_, places = self.followers
+        return totals[places]
+
+    def deeper(self, totals: np.ndarray) -> "Level":
+        """The next level, whose candidates are the frequent followers with their contexts."""
+        seen = self.seen(totals)
+        frequent = self.growth.admits(self.word, seen)
+        last = np.flatnonzero(frequent[:-1] & (np.diff(self.tokens) == 1))
+        after = last + 1
+        return Level(
+            self.growth,
+            self.tokens[after],
+            self.word[after],
+            self.context[last] * _SPREAD + self.word[last],
+            seen[last],
+            self.context[after],
+            self.context_count[after],
+            seen[after] * frequent[after],
+        )
 
 
 def score_documents(
@@ -109,32 +168,36 @@ def score_documents(
     """
     corpus = TokenizedCorpus.of(documents, training, settings.block_bytes)
     total = corpus.training_tokens
-    least = max(settings.min_count, math.ceil(settings.min_share * total))
-    words = corpus.count(_word_counts, frequent_from=least)
-    tree = _grow(corpus, *words.frequent(), least, settings)
-    followers = corpus.count(lambda block: _follower_counts(block, tree))
-
-    root_mass = total + settings.pseudo_count * (words.variety(1)[0] + 1)
-    spare_mass = settings.discount * followers.variety(len(tree.retained))
-    context_counts = tree.counts()
-
-    def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        block = next(read_blocks(rows))
-        at_root, after_context = (
-            totals_in_order(replies.filter(pc.field("root") == root)) for root in (True, False)
-        )
-        word_totals = at_root[np.argsort(np.argsort(block.vocabulary))][block.codes]
+    growth = Growth(settings.min_count, corpus.tokens, total, corpus.shards())
+    counts = [_count_level(corpus, [], growth)]
+    while len(counts) <= settings.max_depth and not counts[-1].isEmpty():
+        counts.append(_count_level(corpus, counts, growth))
+    retained = _retained(_tested(counts, settings), len(counts) - 1)
+    varieties = _look_up(corpus, counts[:-1], retained, growth)
+
+    vocabulary = _summaries(counts[0]).agg(F.sum("variety")).first()[0] or 0
+    root_mass = total + settings.pseudo_count * (vocabulary + 1)
+
+    def score(block: TokenBlock, answers: list[np.ndarray]) -> pa.Table:
+        *totals, variety = answers
+        root = Level.root(block, growth)
+        word_totals = root.seen(totals[0])
         probability = (word_totals + settings.pseudo_count) / root_mass
         base_score = block.per_document(np.log10(probability))
 
-        states = list(tree.states(block))
-        places = np.unique(_follower_keys(block, *_joined(states)), return_inverse=True)[1]
-        borders = np.cumsum([len(tokens) for tokens, _ in states], dtype=int)
+        contexts, states = [], []
+        for level, level_totals in zip(_below(root, totals[:-1]), totals[1:]):
+            contexts.append(level.context)
+            states.append((level.tokens, level.context_count, level.seen(level_totals)))
+        *_, places = _distinct_contexts(contexts, growth.shards)
+        borders = np.cumsum([len(some) for some in contexts], dtype=int)
         depth = np.zeros(len(probability), np.int32)
-        for (tokens, contexts), seen in zip(states, np.split(after_context[places], borders)):
-            backed_off = spare_mass[contexts] * probability[tokens]
+        for state, followers in zip(states, np.split(variety[places], borders)):
+            kept = np.flatnonzero(followers)
+            tokens, context_count, seen = (column[kept] for column in state)
+            backed_off = settings.discount * followers[kept] * probability[tokens]
             discounted = np.maximum(seen - settings.discount, 0)
-            probability[tokens] = (discounted + backed_off) / context_counts[contexts]
+            probability[tokens] = (discounted + backed_off) / context_count
             depth[tokens] += 1
         scores = block.per_document(np.log10(probability))
         return pa.table(
@@ -151,146 +214,146 @@ def score_documents(
             }
         )
 
-    at_root, after_context = (
-        counts.replies.select("block", "shard", "totals", F.lit(counts is words).alias("root"))
-        for counts in (words, followers)
-    )
-    return (
-        corpus.blocks.groupBy("block")
-        .cogroup(at_root.union(after_context).groupBy("block"))
-        .applyInArrow(
-            score,
-            "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, "
-            "train_tokens bigint, base_score double, score double, perplexity double, "
-            "mean_depth double",
-        )
+    return corpus.visit(
+        score,
+        [*counts, varieties],
+        "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, "
+        "train_tokens bigint, base_score double, score double, perplexity double, "
+        "mean_depth double",
     )
 
 
-def _grow(
-    corpus: TokenizedCorpus,
-    words: np.ndarray,
-    counts: np.ndarray,
-    least: int,
-    settings: TreeSettings,
-) -> SuffixTree:
-    """Test the candidates level by level, starting from the frequent ``words``."""
-    inner = words != END_KEY
-    root = np.zeros(inner.sum(), np.int64)
-    level = Level(words[inner], counts[inner], root, root)
-    shorter_counts = np.array([corpus.training_tokens])
-    levels, retained = [], []
-    while len(level.keys) and len(levels) < settings.max_depth:
-        levels.append(level)
-        # A candidate is also an outcome: its newest word after its prefix.
-        outcome_share = level.counts / shorter_counts[level.prefix]
-        summary = _summarize_outcomes(corpus, tuple(levels), outcome_share, least)
-        retained.append(_diverges(level, outcome_share, summary, len(shorter_counts), settings))
-        shorter_counts, level = level.counts, _next_level(summary)
-    for depth in range(len(levels) - 1, 0, -1):
-        retained[depth - 1][levels[depth].suffix[retained[depth]]] = True
-    return SuffixTree(levels, np.concatenate([np.zeros(0, bool), *retained]))
-
-
-def _summarize_outcomes(
-    corpus: TokenizedCorpus, levels: Sequence[Level], outcome_share: np.ndarray, least: int
-) -> pa.Table:
-    """One row for each candidate of the last level that is followed by an outcome of its suffix."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in read_blocks(batch):
-                *_, ending = _candidates_ending(block, levels)
-                _, pairs = _overlapping(np.where(block.training_tokens(), ending, -1))
-                yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "count"])
-
-    shares = corpus.blocks.sparkSession.createDataFrame(
-        pa.table({"outcome": np.arange(len(outcome_share)), "share": outcome_share})
-    )
-    return (
-        corpus.blocks.mapInArrow(count, "pair bigint, count bigint")
-        .groupBy("pair")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("outcome", F.col("pair").bitwiseAND(2**32 - 1))
-        .join(F.broadcast(shares), "outcome")
-        .groupBy(F.shiftright("pair", 32).alias("context"))
-        .agg(
-            F.sum("count").alias("listed"),
-            F.expr("sum(count * ln(count / share))").alias("log_ratio"),
-            F.expr(f"collect_list(struct(pair, count)) FILTER (WHERE count >= {least}) AS longer"),
-        )
-        .toArrow()
-    )
+def _count_level(corpus: TokenizedCorpus, above: Sequence[DataFrame], growth: Growth) -> DataFrame:
+    """Count what follows the candidates of the level below those ``above``, for every block.
 
+    A shard's first reply also carries the sums of its ``contexts``.
+    """
 
-def _diverges(
-    level: Level,
-    outcome_share: np.ndarray,
-    summary: pa.Table,
-    suffixes: int,
-    settings: TreeSettings,
-) -> np.ndarray:
-    """Which candidates pass the divergence test against their suffix."""
-    listed, log_ratio = (
-        np.bincount(summary["context"].to_numpy(), summary[name].to_numpy(), len(level.keys))
-        for name in ("listed", "log_ratio")
+    def ask(block: TokenBlock, totals: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        level = reduce(Level.deeper, totals, Level.root(block, growth))
+        return level.questions(block.training_tokens())
+
+    def reply(requests: pa.Table) -> pa.Table:
+        asked = read_questions(requests, _FOLLOWER)
+        entries, places = _distinct(asked["context"] * _SPREAD + asked["word"])
+        totals = np.bincount(places, asked["count"])
+        sums = _summarize(asked, entries, totals, growth)
+        contexts = pa.ListArray.from_arrays([0] + [len(sums)] * requests.num_rows, sums)
+        return reply_with(requests, totals[places]).append_column("contexts", contexts)
+
+    schema = f"{REPLY_SCHEMA}, contexts array<struct<{_SUMMARY}>>"
+    return stage_pass(corpus.requests(ask, above).groupBy("shard").applyInArrow(reply, schema))
+
+
+def _summarize(
+    asked: np.ndarray, entries: np.ndarray, totals: np.ndarray, growth: Growth
+) -> pa.StructArray:
+    """Sums by context over the distinct followers, which are the ``entries`` of ``asked``."""
+    samples, contexts = _distinct(asked["context"][entries])
+    outcome = growth.admits(asked["word"][entries], totals)
+    listed = (asked["after_suffix"][entries] > 0) & (totals > 0)
+    own, at, owners = totals[listed], entries[listed], contexts[listed]
+    expected = asked["after_suffix"][at] / asked["suffix_count"][at] * asked["context_count"][at]
+    terms = {
+        "count": (contexts, totals),
+        "variety": (contexts, totals > 0),
+        "outcomes": (contexts, outcome),
+        "outcome_count": (contexts, totals * outcome),
+        "listed": (owners, own),
+        "log_ratio": (owners, own * np.log(own / expected)),
+        "chance_ratio": (owners, own * np.log1p(1 / expected)),
+    }
+    columns = {name: asked[name][entries[samples]] for name in ("context", "suffix")}
+    columns |= {name: np.bincount(*terms[name], len(samples)).astype(float) for name in _SUMS}
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _summaries(level: DataFrame) -> DataFrame:
+    return level.select(F.inline("contexts"))
+
+
+def _tested(counts: Sequence[DataFrame], settings: TreeSettings) -> DataFrame:
+    """Every candidate, and whether it ``diverges`` from its suffix.
+
+    By chance, G is about the number of outcomes only if the context is frequent enough to meet
+    them all. Held to that, no rare context could pass in a large vocabulary. A token whose outcome
+    is expected ``e`` times adds at most ``2 ln(1 + 1/e)`` on average, so the lower level counts.
+    """
+    levels = (_summaries(level).withColumn("depth", F.lit(at)) for at, level in enumerate(counts))
+    contexts = (
+        reduce(DataFrame.union, levels)
+        .groupBy("depth", "context", "suffix")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+    )
+    count = F.col("count")
+    suffixes = contexts.select(
+        (F.col("depth") + 1).alias("depth"),
+        F.col("context").alias("suffix"),
+        F.col("outcomes").alias("suffix_outcomes"),
+        F.try_divide(count - F.col("outcome_count"), count).alias("pooled_share"),
+    )
+    pooled, expected = count - F.col("listed"), count * F.col("pooled_share")
+
+    def with_pooled(name: str, per_token: Column) -> Column:
+        return 2 * (F.col(name) + F.when(pooled > 0, pooled * per_token).otherwise(0))
+
+    statistic = with_pooled("log_ratio", F.ln(pooled / expected))
+    freedom = F.least("suffix_outcomes", with_pooled("chance_ratio", F.log1p(1 / expected)))
+    by_chance = freedom + settings.significance * F.sqrt(2 * freedom)
+    diverges = (statistic >= 2 * count * settings.min_divergence) & (statistic > by_chance)
+    return stage_pass(
+        contexts.join(suffixes, ["depth", "suffix"]).select(
+            "depth", "context", "suffix", "variety", diverges.alias("diverges")
+        )
     )
-    pooled = level.counts - listed
-    pooled_share = 1 - np.bincount(level.prefix, outcome_share, suffixes)[level.suffix]
-    pooled_ratio = np.maximum(pooled, 1) / np.maximum(pooled_share, np.finfo(float).eps)
-    divergence = (log_ratio + pooled * np.log(pooled_ratio)) / level.counts - np.log(level.counts)
-    freedom = np.bincount(level.prefix, minlength=suffixes)[level.suffix]
-    by_chance = freedom + settings.significance * np.sqrt(2 * freedom)
-    return (divergence >= settings.min_divergence) & (2 * level.counts * divergence > by_chance)
-
-
-def _next_level(summary: pa.Table) -> Level:
-    longer = pc.list_flatten(summary["longer"])
-    pairs, counts = (pc.struct_field(longer, name).to_numpy() for name in ("pair", "count"))
-    order = np.argsort(pairs)
-    return Level(pairs[order], counts[order], *np.divmod(pairs[order], 2**32))
 
 
-def _candidates_ending(block: TokenBlock, levels: Sequence[Level]) -> Iterator[np.ndarray]:
-    """For each level, the candidate that ends at each token, or -1.
+def _retained(tested: DataFrame, deepest: int) -> DataFrame:
+    """The candidates that diverge, and all their suffixes."""
+    levels = [tested.where((F.col("depth") == deepest) & F.col("diverges"))]
+    for depth in range(deepest - 1, 0, -1):
+        needed = levels[-1].select(F.col("suffix").alias("context"), F.lit(True).alias("needed"))
+        level = tested.where(F.col("depth") == depth).join(needed.distinct(), "context", "left")
+        levels.append(level.where("diverges OR needed"))
+    return reduce(DataFrame.union, (level.select("context", "variety") for level in levels))
 
-    No candidate holds the end token, so none reaches from one document into the next.
-    """
-    for depth, level in enumerate(levels):
-        if depth == 0:
-            ending = level.find(block.vocabulary)[block.codes]
-        else:
-            places, pairs = _overlapping(ending)
-            ending = np.full(len(ending), -1, np.int32)
-            ending[places] = level.find(pairs)
-        yield ending
 
+def _look_up(
+    corpus: TokenizedCorpus, counts: Sequence[DataFrame], retained: DataFrame, growth: Growth
+) -> DataFrame:
+    """Tell each block how many distinct tokens follow its candidates; 0 for those not retained."""
 
-def _overlapping(ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where a candidate ends right after another, and the key of the run that they cover."""
-    found = ending >= 0
-    places = np.flatnonzero(found[:-1] & found[1:]) + 1
-    return places, ending[places - 1].astype(np.int64) << 32 | ending[places]
+    def ask(block: TokenBlock, totals: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        contexts = [level.context for level in _below(Level.root(block, growth), totals)]
+        return _distinct_contexts(contexts, growth.shards)[:2]
 
+    def reply(requests: pa.Table, contexts: pa.Table) -> pa.Table:
+        asked = pa.array(read_questions(requests, np.int64))
+        found = pc.index_in(asked, value_set=contexts["context"].combine_chunks())
+        return reply_with(requests, contexts["variety"].take(found).fill_null(0).to_numpy())
 
-def _word_counts(block: TokenBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.argsort(block.vocabulary)
-    counts = np.bincount(block.codes[block.training_tokens()], minlength=len(order))
-    return block.vocabulary[order], np.zeros(len(order)), counts[order]
+    sharded = retained.withColumn("shard", F.pmod("context", F.lit(growth.shards)))
+    both = corpus.requests(ask, counts).groupBy("shard").cogroup(sharded.groupBy("shard"))
+    return stage_pass(both.applyInArrow(reply, REPLY_SCHEMA))
 
 
-def _follower_counts(block: TokenBlock, tree: SuffixTree) -> tuple[np.ndarray, ...]:
-    tokens, contexts = _joined(list(tree.states(block)))
-    keys, places = np.unique(_follower_keys(block, tokens, contexts), return_inverse=True)
-    context_of = np.empty(len(keys), np.int32)
-    context_of[places] = contexts
-    return keys, context_of, np.bincount(places, block.training_tokens()[tokens])
+def _below(level: Level, totals: Sequence[np.ndarray]) -> Iterator[Level]:
+    for level_totals in totals:
+        level = level.deeper(level_totals)
+        yield level
 
 
-def _joined(states: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The tokens and contexts of all depths, as two rows."""
-    return np.concatenate([np.zeros((2, 0), np.int64), *map(np.stack, states)], axis=1)
+def _distinct_contexts(contexts: Sequence[np.ndarray], shards: int) -> tuple[np.ndarray, ...]:
+    """The distinct ``contexts`` of all levels by shard, their shards, and that of each entry."""
+    keys, places = np.unique(np.concatenate([np.zeros(0, int), *contexts]), return_inverse=True)
+    shard = (keys % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    return keys[order], shard[order], np.argsort(order)[places]
 
 
-def _follower_keys(block: TokenBlock, tokens: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    return block.vocabulary[block.codes[tokens]] + contexts.astype(np.uint64) * _SPREAD
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An entry with each distinct key, and the number of each entry's key."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    entries = np.empty(len(distinct), np.int32)
+    entries[places] = np.arange(len(keys))
+    return entries, places

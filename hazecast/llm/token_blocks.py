@@ -1,12 +1,13 @@
-"""A tokenized corpus in blocks, and exact corpus-wide counts of whatever a block asks about.
+"""A tokenized corpus in blocks, which put their questions about the whole corpus to shards.
 
 Words are identified by a 64-bit hash. Blocks count their own keys first, so a key that makes up a
 third of the corpus crosses the shuffle once per block, like any other. Neither the vocabulary nor
 the counts are ever broadcast or collected.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,24 +18,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from hazecast.llm.texts import text_or_empty
-from hazecast.session import SHUFFLE_PARTITIONS, stage, stage_with
+from hazecast.session import SHUFFLE_PARTITIONS, configured, stage, stage_with
 
 # The token after each text's last word. No lower-cased word can equal it.
 END = "END"
-END_KEY = xxh3_64_intdigest(END)
+END_KEY = np.uint64(xxh3_64_intdigest(END)).view(np.int64)
 
 _TOKENS_PER_SHARD = 2_000_000
 _BLOCK_SCHEMA = (
     "doc_ids array<bigint>, training array<boolean>, lengths array<bigint>, vocabulary binary, "
     "codes binary, tokens bigint, training_tokens bigint"
 )
-_REQUEST_SCHEMA = (
-    "block bigint, shard bigint, keys array<bigint>, groups array<int>, counts array<int>"
-)
-_REPLY_SCHEMA = (
-    "block bigint, shard bigint, totals array<bigint>, frequent map<bigint, bigint>, "
-    "variety map<bigint, bigint>"
-)
+_REQUEST_SCHEMA = "block bigint, shard bigint, size bigint, questions binary"
+REPLY_SCHEMA = "block bigint, shard bigint, answers binary"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -58,50 +55,16 @@ class TokenBlock:
 
 def read_blocks(rows: pa.RecordBatch | pa.Table) -> Iterator[TokenBlock]:
     for at in range(rows.num_rows):
-        planes = np.frombuffer(zstandard.decompress(rows["codes"][at].as_py()), np.uint8)
         yield TokenBlock(
             rows["block"][at].as_py(),
             rows["doc_ids"][at].values,
             rows["training"][at].values.to_numpy(zero_copy_only=False),
             rows["lengths"][at].values.to_numpy(),
-            np.frombuffer(rows["vocabulary"][at].as_py(), np.uint64),
-            np.column_stack(planes.reshape(4, -1)).view(np.int32).ravel(),
+            np.frombuffer(rows["vocabulary"][at].as_py(), np.int64),
+            _unpack(rows["codes"][at].as_py(), np.int32),
         )
 
 
-@dataclass(frozen=True)
-class CorpusCounts:
-    """For each ``block`` and ``shard``, the ``totals`` of the keys that it asked about."""
-
-    replies: DataFrame
-
-    def frequent(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys that reached the count asked for, and their totals."""
-        found = self.replies.select(F.explode("frequent")).toArrow()
-        keys = found["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        return keys[order], found["value"].to_numpy()[order]
-
-    def variety(self, groups: int) -> np.ndarray:
-        """The number of distinct keys with a positive total in each of the ``groups``."""
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(groups)
-            for batch in batches:
-                sums += np.bincount(batch[0].keys.to_numpy(), batch[0].items.to_numpy(), groups)
-            yield pa.record_batch({"group": np.arange(groups), "keys": sums})
-
-        by_shard = self.replies.select("variety").where(F.size("variety") > 0)
-        by_task = by_shard.mapInArrow(add_up, "group bigint, keys double")
-        found = by_task.groupBy("group").sum("keys").toArrow()
-        return np.bincount(found[0].to_numpy(), found[1].to_numpy(), groups)
-
-
-def totals_in_order(replies: pa.Table) -> np.ndarray:
-    """One block's replies, joined into the order of the keys that it asked about."""
-    return pc.list_flatten(replies.sort_by("shard")["totals"]).to_numpy()
-
-
 @dataclass(frozen=True)
 class TokenizedCorpus:
     blocks: DataFrame
@@ -135,29 +98,73 @@ class TokenizedCorpus:
         )
         return cls(blocks, sizes["tokens"] or 0, sizes["training_tokens"] or 0)
 
-    def count(
-        self,
-        ask: Callable[[TokenBlock], tuple[np.ndarray, np.ndarray, np.ndarray]],
-        frequent_from: float = np.inf,
-    ) -> CorpusCounts:
-        """Add up the blocks' counts, and return the sums to every block that asked.
-
-        ``ask`` gives a block's sorted distinct 64-bit keys, the group of each and its count there.
-        Keys go by their leading bits to shards, whose number grows with the corpus.
-        """
+    def shards(self) -> int:
+        """How many shards answer questions. Their number grows with the corpus."""
         partitions = int(self.blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        shards = max(partitions, self.tokens // _TOKENS_PER_SHARD)
+        return max(partitions, self.tokens // _TOKENS_PER_SHARD)
 
-        def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visit(
+        self,
+        work: Callable[[TokenBlock, list[np.ndarray]], pa.Table],
+        replies: Sequence[DataFrame],
+        schema: str,
+    ) -> DataFrame:
+        """Apply ``work`` to each block and its answers in each of ``replies``, as it asked them."""
+        steps = len(replies)
+
+        def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in read_blocks(batch):
-                    yield _requests(block.number, *ask(block), shards)
+                    yield from work(block, []).to_batches()
 
-        def reply(requests: pa.Table) -> pa.Table:
-            return _replies(requests, frequent_from)
+        def answered(rows: pa.Table, own: pa.Table) -> pa.Table:
+            answers = [_answers(own.filter(pc.field("step") == step)) for step in range(steps)]
+            return work(next(read_blocks(rows)), answers)
 
-        requests = self.blocks.mapInArrow(request, _REQUEST_SCHEMA)
-        return CorpusCounts(stage(requests.groupBy("shard").applyInArrow(reply, _REPLY_SCHEMA)))
+        if not replies:
+            return self.blocks.mapInArrow(alone, schema)
+        numbered = (
+            some.select("block", "shard", "answers", F.lit(step).alias("step"))
+            for step, some in enumerate(replies)
+        )
+        by_block = reduce(DataFrame.union, numbered).groupBy("block")
+        return self.blocks.groupBy("block").cogroup(by_block).applyInArrow(answered, schema)
+
+    def requests(
+        self,
+        ask: Callable[[TokenBlock, list[np.ndarray]], tuple[np.ndarray, np.ndarray]],
+        replies: Sequence[DataFrame],
+    ) -> DataFrame:
+        """The ``questions`` of each ``block`` to each ``shard``, given the earlier ``replies``.
+
+        ``ask`` gives a block's questions, sorted by shard, and the shard of each.
+        """
+
+        def request(block: TokenBlock, answers: list[np.ndarray]) -> pa.Table:
+            return _requests(block.number, *ask(block, answers))
+
+        return self.visit(request, replies, _REQUEST_SCHEMA)
+
+
+def read_questions(requests: pa.Table, kind: np.dtype) -> np.ndarray:
+    """The questions in a shard's ``requests``, one after another."""
+    data = bytearray()
+    for packed in requests["questions"]:
+        data += zstandard.decompress(packed.as_py())
+    return np.frombuffer(data, kind)
+
+
+def reply_with(requests: pa.Table, answers: np.ndarray) -> pa.Table:
+    """The replies to a shard's ``requests``, from an integer for each question."""
+    parts = np.split(answers.astype(np.int64), np.cumsum(requests["size"].to_numpy()))[:-1]
+    packed = pa.array(map(_pack, parts), pa.binary())
+    return pa.table({"block": requests["block"], "shard": requests["shard"], "answers": packed})
+
+
+def stage_pass(rows: DataFrame) -> DataFrame:
+    """Stage ``rows`` and let Spark release their shuffles, so that passes don't add up on disk."""
+    with configured(rows.sparkSession, _RELEASE_SHUFFLES):
+        return stage(rows)
 
 
 def _encode(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -173,7 +180,6 @@ def _encode(rows: pa.RecordBatch) -> pa.RecordBatch:
     indices = coded.indices.to_numpy()
     by_frequency = np.argsort(-np.bincount(indices), kind="stable")
     codes = np.argsort(by_frequency).astype(np.int32)[indices]
-    planes = codes.view(np.uint8).reshape(-1, 4).T.tobytes()
     training = rows["training"].to_numpy(zero_copy_only=False)
     return pa.record_batch(
         {
@@ -181,52 +187,36 @@ def _encode(rows: pa.RecordBatch) -> pa.RecordBatch:
             "training": [training],
             "lengths": [lengths],
             "vocabulary": [vocabulary[by_frequency].tobytes()],
-            "codes": [zstandard.compress(planes, 1)],
+            "codes": [_pack(codes)],
             "tokens": [lengths.sum()],
             "training_tokens": [lengths[training].sum()],
         }
     )
 
 
-def _requests(
-    block: int, keys: np.ndarray, groups: np.ndarray, counts: np.ndarray, shards: int
-) -> pa.RecordBatch:
-    shard = (((keys >> 32) * shards) >> 32).astype(np.int64)
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    offsets = pa.array(np.append(starts, len(keys)), pa.int32())
-    return pa.record_batch(
-        {
-            "block": np.full(len(starts), block),
-            "shard": shard[starts],
-            "keys": pa.ListArray.from_arrays(offsets, keys.view(np.int64)),
-            "groups": pa.ListArray.from_arrays(offsets, groups.astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
-        }
-    )
+def _pack(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
-def _replies(requests: pa.Table, frequent_from: float) -> pa.Table:
-    """Answer a shard's requests. The first reply also carries the shard's summaries."""
-    keys, groups, counts = (
-        pc.list_flatten(requests[name]).to_numpy() for name in ("keys", "groups", "counts")
-    )
-    distinct, places = np.unique(keys, return_inverse=True)
-    totals = np.bincount(places, counts).astype(np.int64)
-    group_of = np.empty(len(distinct), np.int64)
-    group_of[places] = groups
-    frequent = totals >= frequent_from
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return np.column_stack(planes.reshape(np.dtype(kind).itemsize, -1)).view(kind).ravel()
 
-    def summary(names: np.ndarray, values: np.ndarray) -> pa.MapArray:
-        return pa.MapArray.from_arrays([0] + [len(names)] * requests.num_rows, names, values)
 
-    sizes = pc.list_value_length(requests["keys"]).to_numpy()
-    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+def _requests(block: int, questions: np.ndarray, shards: np.ndarray) -> pa.Table:
+    asked, sizes = np.unique(shards, return_counts=True)
+    parts = np.split(questions, np.cumsum(sizes))[:-1]
+    packed = [zstandard.compress(part.tobytes(), 1) for part in parts]
     return pa.table(
         {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "totals": pa.ListArray.from_arrays(offsets, totals[places]),
-            "frequent": summary(distinct[frequent], totals[frequent]),
-            "variety": summary(*np.unique(group_of[totals > 0], return_counts=True)),
+            "block": np.full(len(asked), block),
+            "shard": asked.astype(np.int64),
+            "size": sizes,
+            "questions": pa.array(packed, pa.binary()),
         }
     )
+
+
+def _answers(replies: pa.Table) -> np.ndarray:
+    parts = (_unpack(packed.as_py(), np.int64) for packed in replies.sort_by("shard")["answers"])
+    return np.concatenate([np.zeros(0, np.int64), *parts])

@@ -26,7 +26,7 @@ class PlainTree:
                 for depth in range(min(at, settings.max_depth) + 1):
                     self.after[tuple(words[at - depth : at])][word] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
-        self.least = max(settings.min_count, settings.min_share * self.totals[()])
+        self.least = settings.min_count
         frequent = [context for context, n in self.totals.items() if context and n >= self.least]
         passed = filter(self.diverges, frequent)
         self.retained = {context[skip:] for context in passed for skip in range(len(context))}
@@ -38,6 +38,7 @@ class PlainTree:
         freedom = len(cells)
         cells.append((n - sum(cell[0] for cell in cells), m - sum(cell[1] for cell in cells)))
         divergence = sum(c / n * math.log(c / n * m / d) for c, d in cells if c)
+        freedom = min(freedom, 2 * sum(c * math.log1p(m / (n * d)) for c, d in cells if c))
         by_chance = freedom + self.settings.significance * math.sqrt(2 * freedom)
         return divergence >= self.settings.min_divergence and 2 * n * divergence > by_chance
 
@@ -89,6 +90,17 @@ def test_contexts_are_as_long_as_the_source_needs_whatever_the_blocks_and_odd_ro
         assert measures(row) == pytest.approx(tree.scores(dict(rows)[row.doc_id]), rel=1e-9)
 
 
+def test_a_rare_telling_context_is_retained_in_a_large_corpus_and_noise_is_not(spark):
+    draw = random.Random(2)
+    words = [f"w{number}" for number in range(3000)]
+    rows = [(number, " ".join(draw.choices(words, k=1000))) for number in range(400)]
+    rows += [(-number, "hong kong") for number in range(1, 22)]
+    scored = score_documents(table(spark, DOCUMENT, rows), F.col("doc_id") != -1).collect()
+    held_out = next(row for row in scored if row.doc_id == -1)
+    assert held_out.mean_depth > 0 and held_out.score > held_out.base_score + 4
+    assert max(row.mean_depth for row in scored if row.doc_id >= 0) < 0.01
+
+
 def test_no_training_rows_and_no_rows(spark):
     untrained = score_documents(table(spark, DOCUMENT, [(1, "a b")]), F.lit(False))
     assert measures(untrained.first()) == (3, 0, 0, 0, 0)
