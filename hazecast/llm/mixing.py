@@ -2,9 +2,10 @@
 
 1. The token budget is shared by weight. No source's target passes ``max_epochs`` times its size,
    and the excess is shared again among the others.
-2. The budget is counted in blocks of equally many tokens. A source bids ``target / (2k + 1)`` for
-   its block number ``k``, and the highest quotients win. The winners are cut into shards in that
-   order, so each shard has integer quotas, and every first few shards are a fair mix themselves.
+2. A target is rounded to whole tokens, at least one, and counted in blocks of equally many tokens,
+   of which the last may be partial. A source bids ``target / (2k + 1)`` for its block number ``k``.
+   The blocks are cut into shards by falling quotient, so each shard has integer quotas, and every
+   first few shards are a fair mix themselves.
 3. A source's documents form a ring of tokens in seeded order. Its blocks are taken from the ring
    one after another, from a seeded start. So no token is repeated before all have been taken, and
    at most two copies of a source's documents are partial.
@@ -31,7 +32,7 @@ class MixSettings:
     """``budget_share`` is the size of the mix as a share of all tokens.
 
     Unless ``block_tokens`` is given, blocks are sized so that the least target gets
-    ``blocks_per_source`` of them, which keeps the rounding equally fine at every scale. Where that
+    ``blocks_per_source`` of them, which keeps the shards equally fine at every scale. Where that
     would make more than ``many_blocks``, it is enough that the mean target gets as many. The
     documents of a block meet in one task, so a huge mix gets more blocks of ``max_block_tokens``.
     """
@@ -58,7 +59,7 @@ class Mix:
     ``documents`` has a row per input row: the struct ``document`` of its carried columns, its
     ``size``, its source's ``source_size`` and ``target``, the words ``taken`` from it, and its
     ``copies`` (``block``, ``first_word``, ``words``). ``blocks`` has the ``source``, ``block``
-    number and ``shard`` of every block of ``block_tokens`` tokens.
+    number and ``shard`` of every block of ``block_tokens`` tokens; a source's last may have fewer.
     """
 
     documents: DataFrame
@@ -130,11 +131,12 @@ def mix_sources(
     sources = sources.withColumn("target", _target(level))
     budget = totals["budget"]
     block_tokens = settings.tokens_per_block(budget, totals["sources"], totals["least_target"])
-    blocks = _apportion(sources, round(budget / block_tokens), block_tokens, settings.shards)
+    whole_tokens = F.greatest(F.round("target"), F.signum("target")).cast("bigint")
+    sources = sources.withColumn("quota", whole_tokens)
+    blocks = _apportion(sources, block_tokens, settings.shards)
 
-    won = blocks.groupBy("key").agg((F.count("*") * block_tokens).alias("quota"))
     start = F.pmod(F.xxhash64(F.lit(settings.seed), "key"), F.greatest("source_size", F.lit(1)))
-    rings = sources.join(won, "key", "left").fillna({"quota": 0}).withColumn("start", start)
+    rings = sources.withColumn("start", start)
     copies = _copies(settings, block_tokens)
     placed = _on_rings(sized, stretches, rings).withColumn("copies", copies)
     taken = F.aggregate("copies", F.lit(0).cast("bigint"), lambda n, copy: n + copy["words"])
@@ -171,9 +173,9 @@ def _water_level(sources: DataFrame, budget_share: float) -> tuple[float, dict[s
         level = max(level, (totals["budget"] - totals["full_tokens"]) / totals["open_weight"])
 
 
-def _apportion(sources: DataFrame, seats: int, block_tokens: int, shards: int) -> DataFrame:
-    """The ``seats`` highest quotients. A source bids up to its ceiling or twice its target."""
-    bids = F.expr(f"least(ceiling div {block_tokens}, 2 * ceil(target / {block_tokens}))")
+def _apportion(sources: DataFrame, block_tokens: int, shards: int) -> DataFrame:
+    """Seat the blocks that cover each source's ``quota`` in the shards, highest quotient first."""
+    bids = F.expr(f"(quota + {block_tokens - 1}) div {block_tokens}")
     runs = (
         sources.select("key", "target", (bids - 1).alias("last"))
         .where("last >= 0")
@@ -184,12 +186,12 @@ def _apportion(sources: DataFrame, seats: int, block_tokens: int, shards: int) -
     quotients = runs.withColumn("block", F.explode(numbers)).select(
         "key", "block", (-F.col("target") / (2 * F.col("block") + 1)).alias("highest_first")
     )
-    ranked = number_rows(quotients, ["highest_first", "key"], position="seat")
-    return ranked.where(F.col("seat") <= seats).select(
+    ranked = number_rows(quotients, ["highest_first", "key"], position="seat", total="seats")
+    return ranked.select(
         "key",
         F.when(F.col("key") != "-", F.substr("key", F.lit(2))).alias("source"),
         "block",
-        F.expr(f"int((seat - 1) * {shards} div {max(seats, 1)})").alias("shard"),
+        F.expr(f"int((seat - 1) * {shards} div seats)").alias("shard"),
     )
 
 

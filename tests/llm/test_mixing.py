@@ -56,9 +56,10 @@ def test_quotas_equal_seat_by_seat_apportionment_and_reruns_agree_on_odd_rows(sp
 
     sizes = sizes_of(rows)
     targets = targets_of(sizes, dict(weights.collect()))
-    seats, won, quotas = round(sizes.total() / 25), Counter(), Counter()
+    due = {source: round(target) for source, target in targets.items() if target}
+    seats, won, quotas = sum(-(-words // 25) for words in due.values()), Counter(), Counter()
     for seat in range(seats):
-        open_sources = [s for s in ("Z", "a", "b", "é", None) if won[s] < 3 * sizes[s] // 25]
+        open_sources = [s for s in ("Z", "a", "b", "é", None) if 25 * won[s] < due[s]]
         winner = max(open_sources, key=lambda source: targets[source] / (2 * won[source] + 1))
         won[winner] += 1
         quotas[seat * 4 // seats, winner] += 1
@@ -68,7 +69,7 @@ def test_quotas_equal_seat_by_seat_apportionment_and_reruns_agree_on_odd_rows(sp
     assert list(copies[0].asDict()) == [*documents.columns, "copy", "shard", "first_word", "words"]
     for copy in copies:
         taken[copy.source] += copy.words
-    assert taken == {source: 25 * blocks for source, blocks in won.items()}
+    assert taken == due
     partial = Counter(copy.source for copy in copies if copy.words < len(copy.text.split()))
     assert max(partial.values()) <= 2
 
@@ -77,6 +78,16 @@ def test_quotas_equal_seat_by_seat_apportionment_and_reruns_agree_on_odd_rows(sp
     assert len(first) == len(rows) and in_order(first) == in_order(second)
 
 
+def test_sources_smaller_than_a_block_or_two_get_their_whole_share(spark):
+    rows = [(1, "large", "w " * 9950), (2, "small", "w " * 45), (3, "tiny", "w " * 5)]
+    documents = table(spark, SOURCED, rows)
+    settings = MixSettings(blocks_per_source=10, many_blocks=100)
+    mix = mix_sources(documents, cyclic_weights(documents, (1,)), settings)
+    taken = mix.copies().groupBy("source").sum("words")
+    assert mix.block_tokens == 100
+    assert dict(taken.collect()) == {"large": 9850, "small": 135, "tiny": 15}
+
+
 def test_the_blocks_of_a_huge_mix_of_few_sources_fit_a_task():
     settings = MixSettings()
     assert settings.tokens_per_block(budget=6e6, sources=3, least_target=1e6) == 2000
