@@ -55,13 +55,15 @@ def rotate_perspectives(
     in code points, which cover the assistant's contents and end markers, and ``loss_chars``.
 
     A dialogue of over ``max_turns`` turns continues in further parts, so that no row or task holds
-    an unbounded one; each part is rendered for those who speak in it. Texts are never cut.
+    an unbounded one; each part is rendered for all of the dialogue's participants. Later parts start
+    with its prompt, without loss: the first part's system turns before any participant speaks.
+    Texts are never cut.
 
     ``system`` is no participant and keeps its role. Turns without a speaker are spoken by the user
-    ``unknown`` and carry no loss, so a part with only such turns gives no row. A null text is
-    empty. Turns go by number, nulls first, and ties by speaker and text; repeated rows stay
-    repeated. Turns with a null ``conv_id`` are one dialogue. Other columns are ignored, and an
-    empty table gives an empty result.
+    ``unknown`` and carry no loss. A dialogue without participants is rendered once, with a null
+    ``perspective``. A null text is empty. Turns go by number, nulls first, and ties by speaker and
+    text; repeated rows stay repeated. Turns with a null ``conv_id`` are one dialogue. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     named = turns.select(
         "conv_id",
@@ -69,13 +71,8 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         text_or_empty().alias("text"),
     )
-    parts = (
-        _with_parts(named, max_turns)
-        .groupBy("conv_id", "part")
-        .agg(F.array_sort(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
-    )
-    participants = F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM))
-    views = parts.withColumn("perspective", F.explode(participants)).select(
+    parts = _parts(named, max_turns)
+    views = parts.withColumn("perspective", F.explode_outer("participants")).select(
         "conv_id",
         "part",
         "perspective",
@@ -89,19 +86,48 @@ def rotate_perspectives(
     return masked.withColumn("loss_chars", loss_chars).drop("pieces")
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add the ``part`` of each turn. Only dialogues with several parts need to be numbered."""
+def _parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Each ``part`` with its ``turns`` and its dialogue's ``participants``.
+
+    Only dialogues with several parts need to be numbered.
+    """
     keyed = turns.withColumn("key", F.to_json(F.struct("conv_id")))
     counts = keyed.groupBy("key").count()
     long, seen = stage_with(counts.where(F.col("count") > max_turns), dialogues=F.count("*"))
-    first = F.lit(0).cast("bigint").alias("part")
     if not seen["dialogues"]:
-        return turns.select("*", first)
+        return _single_parts(turns)
     counted = salted_join(keyed, long, ["key"], _TURN_ORDER, long)
     is_short = F.col("count").isNull()
     numbered = number_rows(counted.where(~is_short), _TURN_ORDER, ["key"])
-    later = numbered.select(*turns.columns, F.expr(f"(position - 1) div {max_turns}").alias("part"))
-    return counted.where(is_short).select(*turns.columns, first).union(later)
+    part = F.expr(f"(position - 1) div {max_turns}").alias("part")
+    parts = numbered.groupBy("key", "conv_id", part).agg(_sorted_turns())
+    framed = salted_join(parts, _frames(numbered, max_turns), ["key"], ["part"], long)
+    prompted = F.when(F.col("part") > 0, F.concat("prompt", "turns")).otherwise(F.col("turns"))
+    several = framed.select("conv_id", "part", prompted.alias("turns"), "participants")
+    return _single_parts(counted.where(is_short)).unionByName(several)
+
+
+def _sorted_turns() -> Column:
+    return F.array_sort(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+
+
+def _single_parts(turns: DataFrame) -> DataFrame:
+    participants = F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM))
+    whole = turns.groupBy("conv_id").agg(_sorted_turns())
+    return whole.withColumns({"part": F.lit(0).cast("bigint"), "participants": participants})
+
+
+def _frames(numbered: DataFrame, max_turns: int) -> DataFrame:
+    """What all parts of a dialogue share: its ``participants`` and the turns of its ``prompt``."""
+    position, named = F.col("position"), F.col("speaker") != SYSTEM
+    placed = F.struct(position, F.struct(*_TURN_ORDER).alias("turn"))
+    dialogues = numbered.groupBy("key").agg(
+        F.collect_set(F.when(named, F.col("speaker"))).alias("participants"),
+        F.least(F.min(F.when(named, position)), F.lit(max_turns + 1)).alias("begins"),
+        F.collect_list(F.when(~named & (position <= max_turns), placed)).alias("system"),
+    )
+    opening = F.filter(F.array_sort("system"), lambda one: one["position"] < F.col("begins"))
+    return dialogues.select("key", "participants", opening["turn"].alias("prompt"))
 
 
 def _message(turn: Column, template: ChatTemplate) -> Column:
