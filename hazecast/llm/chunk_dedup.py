@@ -78,8 +78,8 @@ def remove_repeated_chunks(
 
     Earlier means a lower ``doc_id``, with nulls last, and then a lower offset, also within one
     text. Adjacent repeats form a run, which goes if it has ``min_run_bytes``, so that stock phrases
-    stay. Returns per row ``doc_id``, the remaining ``text``, the ``removed_spans`` in code points
-    of the original text, and ``removed_chars``.
+    stay, or if it is the whole text. Returns per row ``doc_id``, the remaining ``text``, the
+    ``removed_spans`` in code points of the original text, and ``removed_chars``.
 
     Null and empty texts stay as they are, and long ones are chunked whole. Rows equal in id and
     text are one document and get the same result; different texts under one id are ordered by
@@ -153,8 +153,8 @@ def _without_runs(batch: pa.RecordBatch, min_run_bytes: int) -> pa.RecordBatch:
             starts, ends = (np.sort(field.to_numpy()) for field in repeats.values.flatten())
             apart = starts[1:] != ends[:-1]
             runs = np.column_stack([starts[np.append(True, apart)], ends[np.append(apart, True)]])
-            long_runs = runs[runs[:, 1] - runs[:, 0] >= min_run_bytes]
-            texts[row], removed[row] = _cut_out(texts[row], long_runs.ravel().tolist())
+            cut = runs[runs[:, 1] - runs[:, 0] >= min(min_run_bytes, len(texts[row]))]
+            texts[row], removed[row] = _cut_out(texts[row], cut.ravel().tolist())
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     return pa.record_batch(
         {

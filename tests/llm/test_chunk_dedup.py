@@ -33,7 +33,7 @@ def deduplicated(texts: list[str | None]) -> list[str | None]:
     for text in texts:
         marked = [(chunk in seen or bool(seen.add(chunk)), chunk) for chunk in chunks(text or "")]
         runs = [(old, b"".join(c for _, c in run)) for old, run in groupby(marked, lambda m: m[0])]
-        kept = b"".join(run for old, run in runs if not old or len(run) < 64)
+        kept = b"".join(run for old, run in runs if not old or len(run) < 64 and len(runs) > 1)
         results.append(text and kept.decode())
     return results
 
@@ -78,6 +78,13 @@ def test_a_shifted_passage_stays_once_and_odd_rows(spark):
     assert_as_expected(found, dict(rows))
 
 
+def test_later_copies_of_a_short_text_are_removed_whole(spark):
+    rows = [(1, "só short"), (2, "só short"), (3, "só short too"), (None, "só short")]
+    found = remove_repeated_chunks(table(spark, DOCUMENT, rows)).collect()
+    assert {row.doc_id: row.removed_chars for row in found} == {1: 0, 2: 8, 3: 0, None: 8}
+    assert_as_expected(found, dict(rows))
+
+
 def test_rows_with_the_same_hash_keep_their_own_repeats(spark):
     texts = {1: prose(5, 60), 2: prose(5, 60), -4561665846037642837: None}
     documents = table(spark, DOCUMENT, texts.items())
