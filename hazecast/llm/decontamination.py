@@ -7,25 +7,28 @@ space don't count. With a benchmark that fits one index, the corpus is not shuff
 """
 
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain, islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.llm.joins import salted_join, spare_name
 from hazecast.llm.texts import plain_words, readable_text, text_digest
-from hazecast.session import stage
+from hazecast.session import stage, stage_with
 
 _LEAK_FIELDS = ("item_id", "distance", "item_words", "start_word", "end_word")
 _LEAKS = f"array<struct<{', '.join(f'{name}: bigint' for name in _LEAK_FIELDS)}>>"
+_LEAKS_TYPE = pa.list_(pa.struct([(name, pa.int64()) for name in _LEAK_FIELDS]))
+_PIECES = "array<struct<key: bigint, start: int, end: int>>"
+_PIECES_TYPE = pa.list_(pa.struct({"key": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
 _BYTES_PER_ITEM = 64
+_BYTES_PER_PORTION = 4 * 2**20
 _HASHED_WORDS = 8
 _SIEVE_SLOTS_PER_PIECE = 8
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -47,9 +50,9 @@ def find_leaks(
     ``start_word`` and ``end_word`` of the match; of equally good ones, the first to end, at its
     shortest. Leaks are sorted by item.
 
-    The benchmark is broadcast in portions of at most ``index_bytes`` of text, or one item, and
-    each portion takes one pass over the documents. Of several passes only the leaks are written,
-    and joined back with copies spread by ``doc_id``. The portions don't affect the result.
+    The executors cut the items into pieces. A benchmark of at most ``index_bytes`` is broadcast. A
+    larger one stays on the executors and is joined with the texts by the hashes of its pieces; the
+    leaks are joined back with copies spread by ``doc_id``. Both ways give the same result.
 
     Null and wordless texts match nothing, on either side, and long ones are searched whole.
     Repeated benchmark rows count once, and an item may have a null id. Each document row is handled
@@ -60,14 +63,17 @@ def find_leaks(
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and less than 1")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
-    searches = (
-        _search(documents.sparkSession, PieceIndex.of(portion, error_rate))
-        for portion in _portions(items.distinct().toLocalIterator(), index_bytes)
+    items, seen = stage_with(
+        _with_pieces(items.distinct(), error_rate),
+        size=F.sum(F.octet_length("text") + _BYTES_PER_ITEM),
     )
-    first, *more = islice(searches, 2)
-    if more:
-        return _in_passes(documents.drop(output), chain([first], more, searches), output)
-    return documents.drop(output).withColumn(output, first)
+    documents, size = documents.drop(output), seen["size"] or 0
+    if size > index_bytes:
+        return _by_join(documents, items, size // _BYTES_PER_PORTION + 1, error_rate, output)
+    few = items.toArrow()
+    listed = list(zip(few["item_id"].to_pylist(), few["text"].to_pylist()))
+    index = PieceIndex.of_pieces(listed, few["pieces"].combine_chunks(), error_rate)
+    return documents.withColumn(output, _search(documents.sparkSession, index))
 
 
 def drop_contaminated(
@@ -79,45 +85,92 @@ def drop_contaminated(
     return found.where(F.size(leaks) == 0).drop(leaks)
 
 
-def _portions(items: Iterable[Item], index_bytes: int) -> Iterator[list[Item]]:
-    """At least one portion, which is empty only if there are no items."""
-    portion, filled = [], 0
-    for item_id, text in items:
-        size = len(text.encode()) + _BYTES_PER_ITEM
-        if portion and filled + size > index_bytes:
-            yield portion
-            portion, filled = [], 0
-        portion.append((item_id, text))
-        filled += size
-    yield portion
+def _with_pieces(items: DataFrame, error_rate: float) -> DataFrame:
+    """Add each item's ``pieces``, and a ``number`` of its own."""
+
+    @F.arrow_udf(_PIECES)
+    def cut(texts: pa.Array) -> pa.Array:
+        return _cut(texts.to_pylist(), error_rate)
+
+    readable = items.withColumn("text", readable_text())
+    return readable.withColumns({"pieces": cut("text"), "number": F.monotonically_increasing_id()})
+
+
+def _cut(texts: Iterable[str], error_rate: float) -> pa.ListArray:
+    """The key, start and end of each text's pieces."""
+
+    def pieces(words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        runs = {size: keys.view(np.int64) for size, keys in _run_hashes(words, _HASHED_WORDS)}
+        count = int(error_rate * len(words)) + 1
+        for start, end in pairwise(len(words) * k // count for k in range(count + 1)):
+            yield runs[min(end - start, _HASHED_WORDS)][start], start, end
+
+    cut = [list(pieces(words)) if words else [] for words in map(plain_words, texts)]
+    return pa.array(cut, _PIECES_TYPE)
 
 
 def _search(spark: SparkSession, index: "PieceIndex") -> Column:
     shared = spark.sparkContext.broadcast(vars(index))
-    leak_type = pa.list_(pa.struct([(name, pa.int64()) for name in _LEAK_FIELDS]))
 
     @F.arrow_udf(_LEAKS)
     def search(texts: pa.Array) -> pa.Array:
         pieces = PieceIndex(**shared.value)
-        return pa.array([pieces.leaks(text.as_py()) for text in texts], leak_type)
+        return pa.array([pieces.leaks(text.as_py()) for text in texts], _LEAKS_TYPE)
 
     return F.array_sort(search(readable_text()))
 
 
-def _in_passes(documents: DataFrame, searches: Iterable[Column], output: str) -> DataFrame:
-    """Run the ``searches`` one by one, and add what all of them found in a text as ``output``."""
+def _by_join(
+    documents: DataFrame, items: DataFrame, portions: int, error_rate: float, output: str
+) -> DataFrame:
+    """Verify each distinct text against the items of which it holds a piece, and add ``output``.
+
+    The items are dealt into ``portions``, so that no row holds all that share a common piece.
+    """
+
+    @F.arrow_udf(_LEAKS)
+    def verify(texts: pa.Array, suspects: pa.Array) -> pa.Array:
+        leaks = []
+        for text, some in zip(texts, suspects):
+            listed = [(item["item_id"], item["text"]) for item in some.as_py()]
+            leaks.append(PieceIndex.of(listed, error_rate).leaks(text.as_py()))
+        return pa.array(leaks, _LEAKS_TYPE)
+
     digest = spare_name("digest", documents)
     addressed = documents.withColumn(digest, text_digest())
-    passes = [
-        stage(addressed.select(digest, F.posexplode(search).alias("place", "leak")).distinct())
-        for search in searches
-    ]
-    by_text = reduce(DataFrame.union, passes).groupBy(digest)
-    leaks = by_text.agg(F.array_sort(F.collect_list("leak")).alias(output))
-    joined = salted_join(addressed, leaks, [digest], ["doc_id"])
+    texts = stage(addressed.select(digest, readable_text().alias("text")).distinct())
+    suspected = (
+        _candidates(texts, items, digest)
+        .join(items, "number")
+        .groupBy(digest, F.pmod(F.hash("number"), F.lit(portions)))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("suspects"))
+        .join(texts, digest)
+    )
+    found = stage(suspected.select(digest, verify("text", "suspects").alias("leaks")))
+    gathered = F.array_sort(F.flatten(F.collect_list("leaks"))).alias(output)
+    joined = salted_join(addressed, found.groupBy(digest).agg(gathered), [digest], ["doc_id"])
     return joined.withColumn(output, F.coalesce(output, F.array())).drop(digest)
 
 
+def _candidates(texts: DataFrame, items: DataFrame, digest: str) -> DataFrame:
+    """The ``digest`` of a text and the ``number`` of an item, where a run has a piece's key."""
+    pieces = items.select("number", F.inline("pieces"))
+    hashed = pieces.select(F.least(F.col("end") - F.col("start"), F.lit(_HASHED_WORDS)))
+    lengths = {length for (length,) in hashed.distinct().collect()}
+
+    def keys_of(text: pa.Scalar) -> np.ndarray:
+        runs = _run_hashes(plain_words(text.as_py()), max(lengths, default=0))
+        wanted = (keys.view(np.int64) for length, keys in runs if length in lengths)
+        return np.unique(np.concatenate([np.zeros(0, np.int64), *wanted]))
+
+    @F.arrow_udf("array<bigint>")
+    def run_keys(some: pa.Array) -> pa.Array:
+        return pa.array([keys_of(text) for text in some], pa.list_(pa.int64()))
+
+    runs = texts.select(digest, F.explode(run_keys("text")).alias("key"))
+    return runs.join(pieces, "key").select(digest, "number").distinct()
+
+
 @dataclass(frozen=True)
 class PieceIndex:
     """The pigeonhole pieces of some ``items``, in arrays about as large as the items' texts.
@@ -136,16 +189,15 @@ class PieceIndex:
 
     @classmethod
     def of(cls, items: Sequence[Item], error_rate: float) -> "PieceIndex":
-        hashes, places = array("Q"), array("i")
-        for number, (_, text) in enumerate(items):
-            if words := plain_words(text):
-                runs = dict(_run_hashes(words, _HASHED_WORDS))
-                count = int(error_rate * len(words)) + 1
-                for start, end in pairwise(len(words) * k // count for k in range(count + 1)):
-                    hashes.append(runs[min(end - start, _HASHED_WORDS)][start])
-                    places.extend((number, start, end))
-        order = np.argsort(hashes)
-        keys, pieces = np.asarray(hashes)[order], np.reshape(places, (-1, 3))[order]
+        return cls.of_pieces(items, _cut((text for _, text in items), error_rate), error_rate)
+
+    @classmethod
+    def of_pieces(cls, items: Sequence[Item], cut: pa.ListArray, error_rate: float) -> "PieceIndex":
+        """The index of ``items`` that are already ``cut`` into pieces."""
+        hashes, starts, ends = (field.to_numpy() for field in cut.flatten().flatten())
+        places = np.column_stack([pc.list_parent_indices(cut).to_numpy(), starts, ends])
+        order = np.argsort(hashes.view(np.uint64))
+        keys, pieces = hashes.view(np.uint64)[order], places.astype(np.int32)[order]
         lengths = np.unique(np.minimum(pieces[:, 2] - pieces[:, 1], _HASHED_WORDS)).tolist()
         sieve = np.zeros(2 ** (_SIEVE_SLOTS_PER_PIECE * len(keys) + 1).bit_length(), bool)
         sieve[_slots(keys, sieve)] = True

@@ -90,6 +90,16 @@ def test_portions_give_the_same_leaks_as_one_index(spark):
     assert [leak.item_id for leak in whole[0].leaks] == [1, 2, 3, 3]
 
 
+def test_a_benchmark_over_the_bound_stays_on_the_executors(spark, monkeypatch):
+    benchmark = table(spark, ITEM, [(number, prose(number, 12)) for number in range(5)])
+    documents = table(spark, DOCUMENT, [(1, f"first {prose(3, 12)}"), (2, prose(9, 40))])
+    for name in ("toLocalIterator", "toArrow"):
+        monkeypatch.setattr(type(benchmark), name, None)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    found = find_leaks(documents, benchmark, index_bytes=100).select("doc_id", "leaks")
+    assert dict(found.collect()) == {1: [(3, 0, 12, 1, 13)], 2: []}
+
+
 def test_broken_utf8_is_searched_like_punctuation(spark):
     # The text is corrupted on purpose.
     documents = spark.sql("SELECT string(concat(binary('one'), X'FF', binary('two'))) AS text")
