@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions import errors
 from hazecast.functions.numbers import is_finite
+from hazecast.models.large_forest import DEEPEST, grow_forest
 from hazecast.models.stages import (
     CopyLabel,
     CyclicalFeatures,
@@ -23,7 +24,7 @@ from hazecast.models.stages import (
 from hazecast.operators.features import FeatureSpec, row_tie_breaks
 from hazecast.operators.training_table import HOLDOUT, TRAIN, in_split
 from hazecast.schemas import TARGET, require_columns
-from hazecast.session import materialize
+from hazecast.session import cached_fit_rows, materialize
 from hazecast.sources import storage, versions
 
 _FEWEST_ROWS_PER_TASK = 500
@@ -68,7 +69,13 @@ class ForestSettings:
         MLlib draws its bootstrap samples partition by partition. The rows are therefore laid out
         by their number and their ``identity`` columns alone, which makes a seeded fit the same on
         any cluster.
+
+        It also caches a weight and a node for every row and tree, and crawls once those outgrow
+        the memory. Larger tables go to :func:`grow_forest`, which searches the same splits on all
+        rows without a cache, and draws its own bootstrap samples.
         """
+        if n_rows > cached_fit_rows(rows.sparkSession) and 0 < self.max_depth <= DEEPEST:
+            return grow_forest(rows, n_rows, identity, self._regressor())
         fewest = min(_USUAL_TASKS / self.parallel_fits, n_rows / _FEWEST_ROWS_PER_TASK)
         tasks = math.ceil(max(fewest, n_rows / _MOST_ROWS_PER_TASK))
         laid_out = (

@@ -6,6 +6,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+SIDES = ("left_weight", "left_sum", "right_weight", "right_sum")
+
+
+def split_gain(left_weight, left_sum, right_weight, right_sum):
+    """The squared error that a split removes, times its node's weight; for columns or arrays."""
+    difference = left_sum / left_weight - right_sum / right_weight
+    return difference * difference * left_weight * right_weight
+
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Arrow lists of ``width`` numbers each as the rows of a matrix, with NaN for null."""
