@@ -65,3 +65,20 @@ def test_contributions_add_up_and_ignore_unused_features():
     x = np.array([[0, 1, 5], [1, 0, 6], [1, 1, 7]])
     assert trees.predict_by_depth(x).tolist() == [[10, 7, 7], [10, 13, 12.5], [10, 13, 13.5]]
     assert trees.contributions(x).tolist() == [[-3, 0, 0], [3, -0.5, 0], [3, 0.5, 0]]
+
+
+def test_short_sites_take_no_more_passes_for_deeper_trees(spark, tmp_path, monkeypatch):
+    schema = f"location_id bigint, position bigint, datetime timestamp, {TARGET} double, a double"
+    table = frame(spark, schema, [(1, at + 1, at, at * at, at) for at in range(40)])
+    spec = FeatureSpec(["a"], [1], [2], cyclical=["a"], periods=[4], scaled=["a"])
+    stage_with, passes = site_forests.stage_with, []
+
+    def counted(rows, **aggregates):
+        passes.append(rows)
+        return stage_with(rows, **aggregates)
+
+    monkeypatch.setattr(site_forests, "stage_with", counted)
+    settings = ForestSettings(trees=3, max_depth=4)
+    forests = site_forests.SiteForests.fit(table, str(tmp_path), spec, settings)
+    assert forests.splits.agg(F.max("node")).first()[0] >= 8
+    assert len(passes) == 1
