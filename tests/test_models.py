@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -97,6 +98,13 @@ def test_one_wild_value_leaves_the_grid_as_fine_as_it_was(spark):
     assert tuples(rows.select(plain.cell("plain").alias("cell"))) == sorted(zip(in_task))
 
 
+def test_no_method_that_finds_cells_is_too_long_to_compile(spark, forecaster, examples, capsys):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        forecaster.vectorize(examples.rows).select("features").explain("codegen")
+    lengths = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, lengths)) <= 8000
+
+
 def test_a_stored_model_builds_its_own_features(spark, forecaster, examples, site_table, tmp_path):
     for _ in range(2):
         forecaster.save(spark, str(tmp_path))
