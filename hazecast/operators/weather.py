@@ -15,8 +15,8 @@ from hazecast.functions.clock import (
 from hazecast.functions.numbers import finite, finite_columns, mean_direction
 from hazecast.operators.scaling import stack_measures
 from hazecast.operators.trimming import having
-from hazecast.schemas import LINEAR_MEASURES, MEASURES, TARGET
-from hazecast.session import materialize
+from hazecast.schemas import BY_SITE, LINEAR_MEASURES, MEASURES, TARGET
+from hazecast.session import in_bounded_tasks, materialize
 
 SITE_HOUR = ["location_id", "datetime"]
 
@@ -43,22 +43,25 @@ def join_latest_weather(
     """Give each site-hour the latest report that is at most ``tolerance_hours`` older, if any.
 
     Reports at the same time are ranked by their measures. They are first reduced to one per hour
-    and then offered to the few hours that they can serve, which leaves a one-to-one join.
+    and then offered to the few hours that they serve before the next report takes over, which
+    leaves a one-to-one join.
     """
     report = F.struct(F.col("datetime").alias("weather_time"), *MEASURES)
-    age = F.explode(F.sequence(F.lit(0), F.lit(tolerance_hours)))
+    next_served = F.lead("first_served").over(Window.partitionBy(*BY_SITE).orderBy("first_served"))
+    oldest = F.least(hours_between("first_served", "next_served") - 1, F.lit(tolerance_hours))
     latest = (
         having(weather, "datetime")
         .withColumns(finite_columns(MEASURES))
         .groupBy("location_id", ceil_hour("datetime").alias("first_served"))
         .agg(F.max(report).alias("report"))
-        .withColumn("age", age)
+        .withColumn("next_served", next_served)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), oldest.cast("int"))))
         .withColumn("datetime", add_hours("first_served", F.col("age")))
         .where(F.col("datetime") <= add_hours("report.weather_time", tolerance_hours))
-        .groupBy(*SITE_HOUR)
-        .agg(F.max("report").alias("report"))
+        .select(*SITE_HOUR, "report")
     )
-    return hourly.join(latest, SITE_HOUR, "left").select(*hourly.columns, "report.*")
+    joined = hourly.join(latest, SITE_HOUR, "left").select(*hourly.columns, "report.*")
+    return in_bounded_tasks(joined, weather)
 
 
 def audit_weather_join(hourly: DataFrame, weather: DataFrame) -> DataFrame:
