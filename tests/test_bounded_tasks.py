@@ -1,5 +1,6 @@
 """Operators that sort or hash every row get more tasks, not larger ones, from more input."""
 
+from hazecast.operators.sensor_health import find_stuck_periods
 from hazecast.operators.weather import join_latest_weather
 from hazecast.schemas import MEASURES
 from hazecast.session import TASK_ROWS, configured
@@ -37,3 +38,7 @@ def test_the_latest_weather_is_joined_in_bounded_tasks(spark):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_bounded(spark, lambda: join_latest_weather(hours, reports))
     assert join_latest_weather(hours, reports).where("weather_time IS NULL").count() == ROWS / 5
+
+
+def test_stuck_periods_are_found_in_bounded_tasks(spark):
+    assert_bounded(spark, lambda: find_stuck_periods(feed(spark)))
