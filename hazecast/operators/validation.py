@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import is_late
 from hazecast.functions.numbers import finite
+from hazecast.session import in_bounded_tasks
 
 LOADED = "loaded"
 
@@ -24,7 +25,7 @@ def feed_quality(readings: DataFrame) -> DataFrame:
         "late": is_late(),
     }
     identified = F.col("datetime").isNotNull() & F.col("parameter").isNotNull()
-    return (
+    report = (
         readings.groupBy("sensors_id", "parameter", "datetime")
         .agg(
             F.count("*").alias("n_rows"),
@@ -38,6 +39,7 @@ def feed_quality(readings: DataFrame) -> DataFrame:
             F.count_if(identified & F.col("conflicting")).alias("conflicts"),
         )
     )
+    return in_bounded_tasks(report, readings)
 
 
 def upload_verdict() -> Column:

@@ -1,6 +1,7 @@
 """Operators that sort or hash every row get more tasks, not larger ones, from more input."""
 
 from hazecast.operators.sensor_health import find_stuck_periods
+from hazecast.operators.validation import feed_quality
 from hazecast.operators.weather import join_latest_weather
 from hazecast.schemas import MEASURES
 from hazecast.session import TASK_ROWS, configured
@@ -42,3 +43,7 @@ def test_the_latest_weather_is_joined_in_bounded_tasks(spark):
 
 def test_stuck_periods_are_found_in_bounded_tasks(spark):
     assert_bounded(spark, lambda: find_stuck_periods(feed(spark)))
+
+
+def test_the_feed_is_checked_in_bounded_tasks(spark):
+    assert_bounded(spark, lambda: feed_quality(feed(spark)))
