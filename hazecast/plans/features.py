@@ -36,7 +36,7 @@ from hazecast.plans.series import (
 )
 from hazecast.plans.weather import MEASURE_LIST, REGION_WEATHER_SQL, SITE_WEATHER_SQL
 from hazecast.schemas import BY_SENSOR, BY_SITE, CALENDAR_FIELDS, LINEAR_MEASURES, MEASURES, TARGET
-from hazecast.session import scratch_folder
+from hazecast.session import in_bounded_tasks, scratch_folder
 from hazecast.sources.tables import read_table
 
 SIDE_BY_SIDE = ("pm25", "pm10", "no2")
@@ -230,10 +230,11 @@ FROM (SELECT *, {lags_sql("value")}, lead(value) OVER w AS value_lead1 FROM numb
 
 def multi_pollutant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5, PM10 and NO2 side by side at each site, each with its lag and rolling features."""
-    levels = pollutants_side_by_side(read_table(spark, data_dir, "readings"), SIDE_BY_SIDE)
+    readings = read_table(spark, data_dir, "readings")
+    levels = pollutants_side_by_side(readings, SIDE_BY_SIDE)
     lagged = add_hourly_lag_features(levels, SIDE_BY_SIDE, BY_SITE)
     shown = [column for name in SIDE_BY_SIDE for column in (name, *lag_feature_names([name]))]
-    return lagged.select("location_id", "datetime", *shown)
+    return in_bounded_tasks(lagged.select("location_id", "datetime", *shown), readings)
 
 
 MULTI_POLLUTANT_FEATURES_SQL = f"""

@@ -3,6 +3,7 @@
 from hazecast.operators.sensor_health import find_stuck_periods
 from hazecast.operators.validation import feed_quality
 from hazecast.operators.weather import join_latest_weather
+from hazecast.plans.features import multi_pollutant_features
 from hazecast.schemas import MEASURES
 from hazecast.session import TASK_ROWS, configured
 from tests.helpers import tuples
@@ -47,3 +48,8 @@ def test_stuck_periods_are_found_in_bounded_tasks(spark):
 
 def test_the_feed_is_checked_in_bounded_tasks(spark):
     assert_bounded(spark, lambda: feed_quality(feed(spark)))
+
+
+def test_pollutants_are_lagged_in_bounded_tasks(spark, tmp_path):
+    feed(spark).write.parquet(str(tmp_path / "readings.parquet"))
+    assert_bounded(spark, lambda: multi_pollutant_features(spark, str(tmp_path)))
