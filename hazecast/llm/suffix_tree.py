@@ -1,7 +1,7 @@
 """Language-model scoring with a probabilistic suffix tree over words.
 
-The tree grows a level at a time. Every run of words that occurs ``min_count`` times in training is
-a candidate context, however large the corpus is.
+Every run of words that occurs ``min_count`` times in training is a candidate context, however large
+the corpus is.
 A candidate is retained if its next-token distribution diverges from that of its suffix, the same
 context without its oldest word. The suffixes of retained contexts stay too.
 
@@ -9,15 +9,20 @@ Every token is predicted from the longest retained context before it. That conte
 is smoothed by absolute discounting towards its suffix's, down to the root, which adds a
 pseudo-count to every known token and to one unknown. Each context keeps the count of every token
 that ever followed it. The contexts and these counts grow with the corpus and stay on the executors.
+
+The few contexts that are too frequent for one task form the trunk. Blocks count their followers
+first, and those counts are spread over all shards. Every other context lies on a branch, which
+starts at the trunk and holds all contexts that end in the same words. A token crosses the shuffle
+once, to the shard of its branch, which counts, tests and prunes that branch at all depths.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +36,19 @@ from hazecast.llm.token_blocks import (
     stage_pass,
 )
 
-# An odd constant (2**64 over the golden ratio) that chains the hashes of words into that of a run.
+# An odd constant (2**64 over the golden ratio) that spreads neighbouring keys over the shards.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
-_SLICES_PER_SHARD = 16
-# A word after a context. ``count`` is that in one block; the other counts are corpus-wide.
-_FOLLOWER = np.dtype(
-    [
-        *((name, np.int64) for name in ("suffix", "suffix_count", "context", "context_count")),
-        *((name, np.int64) for name in ("word", "after_suffix")),
-        ("count", np.int32),
-    ]
-)
+# A key holds a word's number in this many low bits, and a context's number above them.
+_WORD_BITS = 36
+# A context that would fill about a quarter of a shard joins the trunk.
+_PROBES_PER_SHARD = 128
+_TRUNK_PROBES = 32
+# The branches of a large corpus take turns, so that only one turn's tokens lie on disk at a time.
+_TOKENS_PER_TURN = 8_000_000
+_MOST_TURNS = 4
 _SUMS = ("count", "variety", "outcomes", "outcome_count", "listed", "log_ratio", "chance_ratio")
-_SUMMARY = f"context: bigint, suffix: bigint, {', '.join(f'{name}: double' for name in _SUMS)}"
+_SUMMARY = np.dtype([(name, float) for name in _SUMS])
+_SUMMARIES = f"array<struct<context: bigint, {', '.join(f'{name}: double' for name in _SUMS)}>>"
 
 
 @dataclass(frozen=True)
@@ -65,91 +70,135 @@ class TreeSettings:
     pseudo_count: float = 0.1
     block_bytes: int = 8 * 2**20
 
+    def admits(self, word: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """No candidate holds the end token, word 0, so none reaches into the next document."""
+        return (count >= max(self.min_count, 1)) & (word != 0)
+
 
 @dataclass(frozen=True)
 class Growth:
-    """What blocks and shards agree on: which runs are candidates, and where they are counted."""
+    """What blocks and shards agree on: which contexts form the trunk, and where all are counted.
 
-    min_count: int
+    ``trunk`` has the ascending keys of its contexts, each made of the suffix's place in ``trunk``
+    and the oldest word. The root comes first. One-word contexts are tested against the words'
+    shares of all ``tokens`` of the corpus.
+    """
+
+    settings: TreeSettings
     tokens: int
-    training_tokens: int
     shards: int
+    turns: int
+    trunk: np.ndarray
 
-    def admits(self, word: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """No candidate holds the end token, so none reaches from one document into the next."""
-        return (count >= max(self.min_count, 1)) & (word != END_KEY)
+    @property
+    def trunk_suffixes(self) -> np.ndarray:
+        return self.trunk >> _WORD_BITS
 
-    def shard(self, context: np.ndarray, count: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """A rare context has one shard. A frequent one is sliced by follower, and crowds none."""
-        per_slice = max(self.training_tokens // (_SLICES_PER_SHARD * self.shards), 1)
-        shard = ((context >> 32) + word % (count // per_slice + 1)) % self.shards
-        return shard.astype(np.min_scalar_type(self.shards))
+    def shard(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * _SPREAD >> 40) % self.shards).astype(np.min_scalar_type(self.shards))
 
 
-@dataclass(frozen=True)
-class Level:
-    """The ``tokens`` of a block that follow a candidate of one length, with an entry for each.
+class Step(NamedTuple):
+    """``tokens`` after a retained context, how often it was ``seen`` before them, and its sums."""
+
+    tokens: np.ndarray
+    seen: np.ndarray
+    count: np.ndarray
+    variety: np.ndarray
 
-    ``word``, ``context`` and ``suffix`` are hashes. ``after_suffix`` is how often the word follows
-    the suffix in training, or 0 if it is pooled there.
+
+class Paths:
+    """The way of a block's tokens down the trunk and into the branches.
+
+    ``history[k]`` is the word ``k + 1`` places before each token, or 0 if no candidate reaches it.
     """
 
-    growth: Growth
-    tokens: np.ndarray
-    word: np.ndarray
-    context: np.ndarray
-    context_count: np.ndarray
-    suffix: np.ndarray
-    suffix_count: np.ndarray
-    after_suffix: np.ndarray
-
-    @classmethod
-    def root(cls, block: TokenBlock, growth: Growth) -> "Level":
-        word = block.vocabulary[block.codes]
-        none, every = (np.broadcast_to(np.int64(value), len(word)) for value in (0, growth.tokens))
-        return cls(growth, np.arange(len(word)), word, none, every, none, none, none)
+    def __init__(self, block: TokenBlock, vocabulary: np.ndarray, growth: Growth):
+        self.growth, self.training = growth, block.training_tokens()
+        by_code = vocabulary[1:].take(_ranks(vocabulary[0]), axis=1)
+        self.word, self.word_count = by_code.take(block.codes, axis=1)
+        usable = growth.settings.admits(self.word, self.word_count)
+        self.history = np.zeros((growth.settings.max_depth, len(usable)), self.word.dtype)
+        for newer, older in zip([self.word, *self.history], self.history):
+            older[1:] = newer[:-1] * usable[:-1]
 
     @cached_property
-    def followers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct followers by shard: an entry of each, its shard, and that of each entry."""
-        entries, places = _distinct(self.context * _SPREAD + self.word)
-        columns = (self.context, self.context_count, self.word)
-        shards = self.growth.shard(*(column[entries] for column in columns))
+    def on_trunk(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each depth from 1, the tokens whose context lies on the trunk, and its place."""
+        trunk, levels = self.growth.trunk, []
+        tokens, context = np.arange(len(self.word)), np.zeros(len(self.word), int)
+        for older in self.history:
+            keys = _key(context, older[tokens])
+            context = np.searchsorted(trunk, keys)
+            found = np.flatnonzero(trunk.take(context, mode="clip") == keys)
+            found = found[context[found] > 0]
+            tokens, context = tokens[found], context[found]
+            levels.append((tokens, context))
+        return levels
+
+    def trunk_questions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct followers of trunk contexts by shard, their shards, and each token's."""
+        tokens, context = np.hstack([np.zeros((2, 0), int), *self.on_trunk])
+        entries, places = _distinct(_key(context, self.word[tokens]))
+        count = np.bincount(places[self.training[tokens]], minlength=len(entries))
+        at = tokens[entries]
+        shards = self.growth.shard(self.history[:1, at].ravel() * _SPREAD + self.word[at])
         order = np.argsort(shards, kind="stable")
-        ranks = np.empty(len(order), np.int32)
-        ranks[order] = np.arange(len(order))
-        return entries[order], shards[order], ranks[places]
-
-    def questions(self, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct followers with their counts among the ``training`` tokens, and shards."""
-        entries, shards, places = self.followers
-        questions = np.empty(len(entries), _FOLLOWER)
-        for name in _FOLLOWER.names[:-1]:
-            questions[name] = getattr(self, name)[entries]
-        questions["count"] = np.bincount(places[training[self.tokens]], minlength=len(entries))
-        return questions, shards
-
-    def seen(self, totals: np.ndarray) -> np.ndarray:
-        """How often each token follows its context, from the answers to :meth:`questions`."""
-        *_, places = self.followers
-        return totals[places]
-
-    def deeper(self, totals: np.ndarray) -> "Level":
-        """The next level, whose candidates are the frequent followers with their contexts."""
-        seen = self.seen(totals)
-        frequent = self.growth.admits(self.word, seen)
-        last = np.flatnonzero(frequent[:-1] & (np.diff(self.tokens) == 1))
-        after = last + 1
-        return Level(
-            self.growth,
-            self.tokens[after],
-            self.word[after],
-            self.context[last] * _SPREAD + self.word[last],
-            seen[last],
-            self.context[after],
-            self.context_count[after],
-            seen[after] * frequent[after],
-        )
+        questions = np.stack([context[entries], self.word[at], self.word_count[at], count])
+        return questions[:, order], shards[order], _ranks(order)[places]
+
+    def seen_on_trunk(self, totals: np.ndarray) -> list[np.ndarray]:
+        """How often the tokens of :attr:`on_trunk` follow their contexts, from the answers."""
+        *_, places = self.trunk_questions()
+        borders = np.cumsum([len(tokens) for tokens, _ in self.on_trunk], dtype=int)
+        return np.split(totals[0][places], borders)
+
+    @cached_property
+    def exits(self) -> tuple[np.ndarray, ...]:
+        """The tokens that enter a branch, the depth and context they leave, and their shard."""
+        depth, suffix = np.zeros((2, len(self.word)), np.uint32)
+        for tokens, context in self.on_trunk:
+            depth[tokens] += 1
+            suffix[tokens] = context
+        tokens = np.flatnonzero(np.count_nonzero(self.history, axis=0) > depth)
+        depth, suffix = depth[tokens], suffix[tokens]
+        return tokens, depth, suffix, self.growth.shard(_key(suffix, self.history[depth, tokens]))
+
+    def leaving(self, turn: int) -> tuple[np.ndarray, ...]:
+        """The :attr:`exits` of one turn by shard, and by branch within it to compress well."""
+        tokens, depth, suffix, shards = self.exits
+        own = np.flatnonzero(shards % self.growth.turns == turn)
+        branch = _key(suffix[own], self.history[depth[own], tokens[own]])
+        own = own[np.lexsort([(branch * _SPREAD >> 48).astype(np.uint16), shards[own]])]
+        return tuple(column[own] for column in self.exits)
+
+    def branch_questions(self, totals: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+        """What :func:`_grow_branches` needs of each token of one turn, and its shard."""
+        after_suffix = self.word_count.copy()
+        for (tokens, _), seen in zip(self.on_trunk, self.seen_on_trunk(totals)):
+            after_suffix[tokens] = seen
+        tokens, depth, suffix, shards = self.leaving(turn)
+        deepest = len(self.history) - 1
+        older = [
+            self.history[np.minimum(depth + step, deepest), tokens] * (depth + step <= deepest)
+            for step in range(deepest + 1)
+        ]
+        own = [column[tokens] for column in (self.word, self.training, after_suffix)]
+        return np.stack([suffix, *own, *older]), shards
+
+    def steps(
+        self, trunk: np.ndarray, totals: np.ndarray, turns: Sequence[np.ndarray]
+    ) -> Iterator[Step]:
+        """Every token's retained contexts, shortest first. The others have a variety of 0."""
+        for (tokens, context), seen in zip(self.on_trunk, self.seen_on_trunk(totals)):
+            kept = np.flatnonzero(trunk["variety"][context])
+            sums = (trunk[name][context[kept]] for name in ("count", "variety"))
+            yield Step(tokens[kept], seen[kept], *sums)
+        for turn, answers in enumerate(turns):
+            tokens, *_ = self.leaving(turn)
+            for seen, count, variety in zip(answers[::3], answers[1::3], answers[2::3]):
+                kept = np.flatnonzero(variety)
+                yield Step(tokens[kept], seen[kept], count[kept], variety[kept])
 
 
 def score_documents(
@@ -168,36 +217,29 @@ def score_documents(
     """
     corpus = TokenizedCorpus.of(documents, training, settings.block_bytes)
     total = corpus.training_tokens
-    growth = Growth(settings.min_count, corpus.tokens, total, corpus.shards())
-    counts = [_count_level(corpus, [], growth)]
-    while len(counts) <= settings.max_depth and not counts[-1].isEmpty():
-        counts.append(_count_level(corpus, counts, growth))
-    retained = _retained(_tested(counts, settings), len(counts) - 1)
-    varieties = _look_up(corpus, counts[:-1], retained, growth)
+    turns = min(1 + corpus.tokens // _TOKENS_PER_TURN, _MOST_TURNS)
+    growth = Growth(settings, corpus.tokens, corpus.shards(), turns, trunk=np.zeros(1, int))
+    words = _number_words(corpus, growth)
+    growth = replace(growth, trunk=_choose_trunk(corpus, words, growth))
+    counts = [words, _count_trunk(corpus, words, growth)]
+    trunk = _trunk_sums(counts, growth)
+    branches = [_visit_branches(corpus, counts, trunk, growth, turn) for turn in range(turns)]
 
-    vocabulary = _summaries(counts[0]).agg(F.sum("variety")).first()[0] or 0
-    root_mass = total + settings.pseudo_count * (vocabulary + 1)
+    root_mass = total + settings.pseudo_count * (trunk["variety"][0] + 1)
+    trunk["variety"] *= _retained_on_trunk(trunk, branches, growth)
 
     def score(block: TokenBlock, answers: list[np.ndarray]) -> pa.Table:
-        *totals, variety = answers
-        root = Level.root(block, growth)
-        word_totals = root.seen(totals[0])
+        vocabulary, totals, *by_turn = answers
+        paths = Paths(block, vocabulary, growth)
+        word_totals = paths.word_count.astype(np.int64)
         probability = (word_totals + settings.pseudo_count) / root_mass
         base_score = block.per_document(np.log10(probability))
 
-        contexts, states = [], []
-        for level, level_totals in zip(_below(root, totals[:-1]), totals[1:]):
-            contexts.append(level.context)
-            states.append((level.tokens, level.context_count, level.seen(level_totals)))
-        *_, places = _distinct_contexts(contexts, growth.shards)
-        borders = np.cumsum([len(some) for some in contexts], dtype=int)
         depth = np.zeros(len(probability), np.int32)
-        for state, followers in zip(states, np.split(variety[places], borders)):
-            kept = np.flatnonzero(followers)
-            tokens, context_count, seen = (column[kept] for column in state)
-            backed_off = settings.discount * followers[kept] * probability[tokens]
-            discounted = np.maximum(seen - settings.discount, 0)
-            probability[tokens] = (discounted + backed_off) / context_count
+        for tokens, seen, count, variety in paths.steps(trunk, totals, by_turn):
+            backed_off = settings.discount * variety.astype(float) * probability[tokens]
+            discounted = np.maximum(seen.astype(float) - settings.discount, 0)
+            probability[tokens] = (discounted + backed_off) / count
             depth[tokens] += 1
         scores = block.per_document(np.log10(probability))
         return pa.table(
@@ -216,139 +258,244 @@ def score_documents(
 
     return corpus.visit(
         score,
-        [*counts, varieties],
+        [*counts, *branches],
         "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, "
         "train_tokens bigint, base_score double, score double, perplexity double, "
         "mean_depth double",
     )
 
 
-def _count_level(corpus: TokenizedCorpus, above: Sequence[DataFrame], growth: Growth) -> DataFrame:
-    """Count what follows the candidates of the level below those ``above``, for every block.
+def _number_words(corpus: TokenizedCorpus, growth: Growth) -> DataFrame:
+    """Tell each block the corpus-wide number and the training count of each of its codes.
 
-    A shard's first reply also carries the sums of its ``contexts``.
+    Frequent words get low numbers, which compress well. The replies carry the root's sums.
     """
 
-    def ask(block: TokenBlock, totals: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        level = reduce(Level.deeper, totals, Level.root(block, growth))
-        return level.questions(block.training_tokens())
+    def ask(block: TokenBlock, _: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        count = np.bincount(block.codes[block.training_tokens()], minlength=len(block.vocabulary))
+        shards = growth.shard(block.vocabulary)
+        order = np.argsort(shards, kind="stable")
+        return np.stack([block.vocabulary[order], count[order], order]), shards[order]
 
     def reply(requests: pa.Table) -> pa.Table:
-        asked = read_questions(requests, _FOLLOWER)
-        entries, places = _distinct(asked["context"] * _SPREAD + asked["word"])
-        totals = np.bincount(places, asked["count"])
-        sums = _summarize(asked, entries, totals, growth)
-        contexts = pa.ListArray.from_arrays([0] + [len(sums)] * requests.num_rows, sums)
-        return reply_with(requests, totals[places]).append_column("contexts", contexts)
+        hashed, count, code = read_questions(requests).astype(np.int64)
+        entries, places = _distinct(hashed)
+        totals = np.bincount(places, count).astype(np.int64)
+        rank = _ranks(np.argsort(-totals, kind="stable"))
+        word = rank * growth.shards + requests["shard"][0].as_py() + 1
+        word[hashed[entries] == END_KEY] = 0
+        root = np.zeros(len(word), int)
+        sums = _summarize(root, word, totals, root, np.ones(1), growth.settings)
+        answers = np.stack([code, word[places], totals[places]])
+        return _with_contexts(reply_with(requests, answers), _as_structs(sums))
+
+    asked = corpus.requests(ask, []).groupBy("shard")
+    return stage_pass(asked.applyInArrow(reply, f"{REPLY_SCHEMA}, contexts {_SUMMARIES}"))
+
+
+def _choose_trunk(corpus: TokenizedCorpus, words: DataFrame, growth: Growth) -> np.ndarray:
+    """The keys of the contexts that would crowd a shard, found by probing random tokens.
+
+    The choice only balances the shards. All tokens are counted exactly, on or off the trunk.
+    """
+    share = min(_PROBES_PER_SHARD * growth.shards / max(corpus.tokens, 1), 1)
+
+    def probe(block: TokenBlock, answers: list[np.ndarray]) -> pa.Table:
+        probed = np.random.default_rng(block.number).random(len(block.codes)) < share
+        histories = Paths(block, answers[0], growth).history[:, probed].T.tolist()
+        runs = [run[: at + 1] for run in histories for at, word in enumerate(run) if word]
+        return pa.table({"run": pa.array(runs, pa.list_(pa.int64()))})
+
+    hits = corpus.visit(probe, [words], "run array<bigint>").groupBy("run").count()
+    crowded = stage_pass(hits.where(F.col("count") >= _TRUNK_PROBES)).collect()
+    runs = sorted((tuple(row["run"]) for row in crowded), key=lambda run: (len(run), run))
+    places = {run: at for at, run in enumerate([(), *runs])}
+    return np.array([0, *(places[run[:-1]] << _WORD_BITS | run[-1] for run in runs)])
 
-    schema = f"{REPLY_SCHEMA}, contexts array<struct<{_SUMMARY}>>"
-    return stage_pass(corpus.requests(ask, above).groupBy("shard").applyInArrow(reply, schema))
+
+def _count_trunk(corpus: TokenizedCorpus, words: DataFrame, growth: Growth) -> DataFrame:
+    """Tell each block how often its followers of the trunk occur. The replies carry their sums."""
+
+    def occurrences(block: TokenBlock, answers: list[np.ndarray]) -> pa.Table:
+        paths = Paths(block, answers[0], growth)
+        count = np.zeros(len(growth.trunk), int)
+        for tokens, context in paths.on_trunk:
+            count += np.bincount(context[paths.training[tokens]], minlength=len(count))
+        return pa.table({"context": np.flatnonzero(count), "count": count[count > 0]})
+
+    sizes = np.zeros(len(growth.trunk))
+    sizes[0] = growth.tokens
+    by_block = corpus.visit(occurrences, [words], "context bigint, count bigint")
+    for context, size in stage_pass(by_block.groupBy("context").sum("count")).collect():
+        sizes[context] = size
+    shares = sizes / np.maximum(sizes[growth.trunk_suffixes], 1)
+
+    def ask(block: TokenBlock, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return Paths(block, answers[0], growth).trunk_questions()[:2]
+
+    def reply(requests: pa.Table) -> pa.Table:
+        asked = read_questions(requests)
+        entries, places = _distinct(_key(*asked[:2]))
+        totals = np.bincount(places, asked[3]).astype(np.int64)
+        context, word, word_count, _ = asked[:, entries].astype(np.int64)
+        # A follower's shard goes by the last two words, so it also holds that of the suffix.
+        suffix = growth.trunk_suffixes[context]
+        shorter = np.searchsorted(_key(context, word), _key(suffix, word))
+        after_suffix = np.where(suffix > 0, totals[shorter], word_count)
+        sums = _summarize(context, word, totals, after_suffix, shares, growth.settings)
+        return _with_contexts(reply_with(requests, totals[None, places]), _as_structs(sums))
+
+    asked = corpus.requests(ask, [words]).groupBy("shard")
+    return stage_pass(asked.applyInArrow(reply, f"{REPLY_SCHEMA}, contexts {_SUMMARIES}"))
+
+
+def _trunk_sums(counts: Sequence[DataFrame], growth: Growth) -> np.ndarray:
+    """The sums of the trunk's contexts, of which there are a few per shard."""
+    parts = reduce(DataFrame.union, counts).select(F.inline("contexts"))
+    sums = np.zeros(len(growth.trunk), _SUMMARY)
+    for context, *own in parts.groupBy("context").sum(*_SUMS).collect():
+        sums[context] = tuple(own)
+    return sums
+
+
+def _visit_branches(
+    corpus: TokenizedCorpus, counts: list[DataFrame], trunk: np.ndarray, growth: Growth, turn: int
+) -> DataFrame:
+    """Grow one turn's branches. The replies carry the trunk contexts that these need retained."""
+
+    def ask(block: TokenBlock, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        vocabulary, totals = answers
+        return Paths(block, vocabulary, growth).branch_questions(totals, turn)
+
+    def reply(requests: pa.Table) -> pa.Table:
+        answers, needed = _grow_branches(read_questions(requests), trunk, growth)
+        return _with_contexts(reply_with(requests, answers), pa.array(needed))
+
+    asked = corpus.requests(ask, counts).groupBy("shard")
+    return stage_pass(asked.applyInArrow(reply, f"{REPLY_SCHEMA}, contexts array<bigint>"))
+
+
+def _grow_branches(
+    asked: np.ndarray, trunk: np.ndarray, growth: Growth
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count, test and prune whole branches, given all of their tokens.
+
+    Returns three rows per level with the numbers of a :class:`Step`, which are 0 for a token whose
+    context isn't retained, and the trunk contexts that are suffixes of retained ones.
+    """
+    context, word, training, seen, *history = asked
+    tokens, sums, levels = np.arange(len(word), dtype=np.int32), trunk, []
+    settings, sizes = growth.settings, np.append(growth.tokens, trunk["count"][1:])
+    for older in history:
+        keys, context = np.unique(_key(context, older[tokens]), return_inverse=True)
+        count = np.bincount(context, training[tokens])
+        candidate = settings.admits(keys % 2**_WORD_BITS, count)
+        kept = np.flatnonzero(candidate[context])
+        tokens, context = tokens[kept], (candidate.cumsum(dtype=np.int32) - 1)[context[kept]]
+        suffix = keys[candidate] >> _WORD_BITS
+        suffixes, shares, sizes = sums[suffix], count[candidate] / sizes[suffix], count[candidate]
+
+        entries, places = _distinct(_key(context, word[tokens]))
+        totals = np.bincount(places, training[tokens]).astype(np.uint32)
+        followers = context[entries], word[tokens[entries]], totals, seen[kept[entries]]
+        sums = _summarize(*followers, shares, settings)
+        seen = totals[places]
+        levels.append((tokens, context, seen, sums, suffix, _diverges(sums, suffixes, settings)))
+
+    answers, needed = np.zeros((len(levels), 3, len(word)), np.uint32), np.zeros(0, int)
+    for answer in answers[::-1]:
+        tokens, context, seen, sums, suffix, retained = levels.pop()
+        retained[needed] = True
+        kept = np.flatnonzero(retained[context])
+        own = (sums[name][context[kept]] for name in ("count", "variety"))
+        for row, numbers in zip(answer, (seen[kept], *own)):
+            row[tokens[kept]] = numbers
+        needed = np.unique(suffix[retained])
+    return answers.reshape(-1, len(word)), needed
+
+
+def _retained_on_trunk(trunk: np.ndarray, branches: list[DataFrame], growth: Growth) -> np.ndarray:
+    """Whether each trunk context diverges, or is a suffix of a context that does."""
+    suffix = growth.trunk_suffixes
+    is_candidate = growth.settings.admits(growth.trunk, trunk["count"])
+    retained = is_candidate & _diverges(trunk, trunk[suffix], growth.settings)
+    needed = reduce(DataFrame.union, branches).select(F.explode("contexts")).distinct()
+    retained[[context for (context,) in needed.collect()]] = True
+    for _ in range(growth.settings.max_depth):
+        retained[suffix[retained]] = True
+    return retained
 
 
 def _summarize(
-    asked: np.ndarray, entries: np.ndarray, totals: np.ndarray, growth: Growth
-) -> pa.StructArray:
-    """Sums by context over the distinct followers, which are the ``entries`` of ``asked``."""
-    samples, contexts = _distinct(asked["context"][entries])
-    outcome = growth.admits(asked["word"][entries], totals)
-    listed = (asked["after_suffix"][entries] > 0) & (totals > 0)
-    own, at, owners = totals[listed], entries[listed], contexts[listed]
-    expected = asked["after_suffix"][at] / asked["suffix_count"][at] * asked["context_count"][at]
+    context: np.ndarray,
+    word: np.ndarray,
+    totals: np.ndarray,
+    after_suffix: np.ndarray,
+    shares: np.ndarray,
+    settings: TreeSettings,
+) -> np.ndarray:
+    """Sums by context over distinct followers. ``shares`` is each count over its suffix's."""
+    outcome = settings.admits(word, totals)
+    listed = np.flatnonzero(settings.admits(word, after_suffix) & (totals > 0))
+    own, owners = totals[listed], context[listed]
+    expected = after_suffix[listed] * shares[owners]
     terms = {
-        "count": (contexts, totals),
-        "variety": (contexts, totals > 0),
-        "outcomes": (contexts, outcome),
-        "outcome_count": (contexts, totals * outcome),
+        "count": (context, totals),
+        "variety": (context, totals > 0),
+        "outcomes": (context, outcome),
+        "outcome_count": (context, totals * outcome),
         "listed": (owners, own),
         "log_ratio": (owners, own * np.log(own / expected)),
         "chance_ratio": (owners, own * np.log1p(1 / expected)),
     }
-    columns = {name: asked[name][entries[samples]] for name in ("context", "suffix")}
-    columns |= {name: np.bincount(*terms[name], len(samples)).astype(float) for name in _SUMS}
-    return pa.record_batch(columns).to_struct_array()
+    sums = np.zeros(len(shares), _SUMMARY)
+    for name, term in terms.items():
+        sums[name] = np.bincount(*term, len(shares))
+    return sums
 
 
-def _summaries(level: DataFrame) -> DataFrame:
-    return level.select(F.inline("contexts"))
-
-
-def _tested(counts: Sequence[DataFrame], settings: TreeSettings) -> DataFrame:
-    """Every candidate, and whether it ``diverges`` from its suffix.
+def _diverges(sums: np.ndarray, suffixes: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """Whether each context diverges from its suffix, given the sums of both.
 
     By chance, G is about the number of outcomes only if the context is frequent enough to meet
     them all. Held to that, no rare context could pass in a large vocabulary. A token whose outcome
     is expected ``e`` times adds at most ``2 ln(1 + 1/e)`` on average, so the lower level counts.
     """
-    levels = (_summaries(level).withColumn("depth", F.lit(at)) for at, level in enumerate(counts))
-    contexts = (
-        reduce(DataFrame.union, levels)
-        .groupBy("depth", "context", "suffix")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
-    )
-    count = F.col("count")
-    suffixes = contexts.select(
-        (F.col("depth") + 1).alias("depth"),
-        F.col("context").alias("suffix"),
-        F.col("outcomes").alias("suffix_outcomes"),
-        F.try_divide(count - F.col("outcome_count"), count).alias("pooled_share"),
-    )
-    pooled, expected = count - F.col("listed"), count * F.col("pooled_share")
-
-    def with_pooled(name: str, per_token: Column) -> Column:
-        return 2 * (F.col(name) + F.when(pooled > 0, pooled * per_token).otherwise(0))
-
-    statistic = with_pooled("log_ratio", F.ln(pooled / expected))
-    freedom = F.least("suffix_outcomes", with_pooled("chance_ratio", F.log1p(1 / expected)))
-    by_chance = freedom + settings.significance * F.sqrt(2 * freedom)
-    diverges = (statistic >= 2 * count * settings.min_divergence) & (statistic > by_chance)
-    return stage_pass(
-        contexts.join(suffixes, ["depth", "suffix"]).select(
-            "depth", "context", "suffix", "variety", diverges.alias("diverges")
-        )
-    )
+    count = sums["count"]
+    pooled = count - sums["listed"]
 
+    def with_pooled(name: str, per_token: np.ndarray) -> np.ndarray:
+        return 2 * (sums[name] + np.where(pooled > 0, pooled * per_token, 0))
 
-def _retained(tested: DataFrame, deepest: int) -> DataFrame:
-    """The candidates that diverge, and all their suffixes."""
-    levels = [tested.where((F.col("depth") == deepest) & F.col("diverges"))]
-    for depth in range(deepest - 1, 0, -1):
-        needed = levels[-1].select(F.col("suffix").alias("context"), F.lit(True).alias("needed"))
-        level = tested.where(F.col("depth") == depth).join(needed.distinct(), "context", "left")
-        levels.append(level.where("diverges OR needed"))
-    return reduce(DataFrame.union, (level.select("context", "variety") for level in levels))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        expected = count * ((suffixes["count"] - suffixes["outcome_count"]) / suffixes["count"])
+        statistic = with_pooled("log_ratio", np.log(pooled / expected))
+        sparse_bound = with_pooled("chance_ratio", np.log1p(1 / expected))
+    freedom = np.minimum(suffixes["outcomes"], sparse_bound)
+    by_chance = freedom + settings.significance * np.sqrt(2 * freedom)
+    return (statistic >= 2 * count * settings.min_divergence) & (statistic > by_chance)
 
 
-def _look_up(
-    corpus: TokenizedCorpus, counts: Sequence[DataFrame], retained: DataFrame, growth: Growth
-) -> DataFrame:
-    """Tell each block how many distinct tokens follow its candidates; 0 for those not retained."""
-
-    def ask(block: TokenBlock, totals: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        contexts = [level.context for level in _below(Level.root(block, growth), totals)]
-        return _distinct_contexts(contexts, growth.shards)[:2]
+def _with_contexts(replies: pa.Table, contexts: pa.Array) -> pa.Table:
+    """Let a shard's first reply carry what the shard found out about ``contexts`` of the trunk."""
+    lists = pa.ListArray.from_arrays([0] + [len(contexts)] * replies.num_rows, contexts)
+    return replies.append_column("contexts", lists)
 
-    def reply(requests: pa.Table, contexts: pa.Table) -> pa.Table:
-        asked = pa.array(read_questions(requests, np.int64))
-        found = pc.index_in(asked, value_set=contexts["context"].combine_chunks())
-        return reply_with(requests, contexts["variety"].take(found).fill_null(0).to_numpy())
 
-    sharded = retained.withColumn("shard", F.pmod("context", F.lit(growth.shards)))
-    both = corpus.requests(ask, counts).groupBy("shard").cogroup(sharded.groupBy("shard"))
-    return stage_pass(both.applyInArrow(reply, REPLY_SCHEMA))
+def _as_structs(sums: np.ndarray) -> pa.StructArray:
+    counted = np.flatnonzero(sums["count"])
+    columns = {"context": counted} | {name: sums[name][counted] for name in _SUMS}
+    return pa.record_batch(columns).to_struct_array()
 
 
-def _below(level: Level, totals: Sequence[np.ndarray]) -> Iterator[Level]:
-    for level_totals in totals:
-        level = level.deeper(level_totals)
-        yield level
+def _key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return context.astype(np.int64, copy=False) << _WORD_BITS | word
 
 
-def _distinct_contexts(contexts: Sequence[np.ndarray], shards: int) -> tuple[np.ndarray, ...]:
-    """The distinct ``contexts`` of all levels by shard, their shards, and that of each entry."""
-    keys, places = np.unique(np.concatenate([np.zeros(0, int), *contexts]), return_inverse=True)
-    shard = (keys % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    return keys[order], shard[order], np.argsort(order)[places]
+def _ranks(order: np.ndarray) -> np.ndarray:
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return ranks
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.llm import queries
+from hazecast.llm import queries, suffix_tree
 from hazecast.llm.suffix_tree import TreeSettings, score_documents
+from hazecast.llm.token_blocks import TokenizedCorpus
 from tests.llm.corpus import DOCUMENT, supplied, table, with_clashing_columns
 
 
@@ -105,3 +106,27 @@ def test_no_training_rows_and_no_rows(spark):
     untrained = score_documents(table(spark, DOCUMENT, [(1, "a b")]), F.lit(False))
     assert measures(untrained.first()) == (3, 0, 0, 0, 0)
     assert score_documents(table(spark, DOCUMENT, []), F.lit(True)).collect() == []
+
+
+def test_a_deep_tree_sends_each_token_to_one_shard_in_one_of_several_turns(spark, monkeypatch):
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(200)) for _ in range(10)]
+    rows = list(enumerate(texts * 6))
+    settings = TreeSettings(max_depth=6, block_bytes=1000)
+    requests, sizes = TokenizedCorpus.requests, []
+
+    def counted(*arguments):
+        asked = requests(*arguments)
+        sizes.append(asked.agg(F.sum("size")).first()[0] or 0)
+        return asked
+
+    monkeypatch.setattr(TokenizedCorpus, "requests", counted)
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_TURN", 1000)
+    scored = score_documents(table(spark, DOCUMENT, rows), F.lit(True), settings).collect()
+    n_tokens = sum(row.n_tokens for row in scored)
+    _, *after_the_vocabulary = sizes
+    assert sum(after_the_vocabulary) <= n_tokens == 60 * 201
+    assert max(after_the_vocabulary) < n_tokens / 2
+    tree = PlainTree(texts * 6, settings)
+    for row in scored:
+        assert measures(row) == pytest.approx(tree.scores(dict(rows)[row.doc_id]), rel=1e-9)
