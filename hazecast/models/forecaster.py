@@ -1,7 +1,7 @@
 """The random-forest forecaster: feature building and MLlib's forest as one storable model."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions import errors
 from hazecast.functions.numbers import is_finite
+from hazecast.models.grids import Grid
 from hazecast.models.large_forest import DEEPEST, grow_forest
 from hazecast.models.stages import (
     CopyLabel,
@@ -62,7 +63,11 @@ class ForestSettings:
         return FeatureGrid(inputCols=features, points=points)
 
     def fit(
-        self, rows: DataFrame, n_rows: int, identity: Sequence[str]
+        self,
+        rows: DataFrame,
+        n_rows: int,
+        identity: Sequence[str],
+        grids: Mapping[str, Grid] | None = None,
     ) -> RandomForestRegressionModel:
         """Fit on the ``features`` and ``label`` of all ``n_rows`` rows.
 
@@ -72,10 +77,11 @@ class ForestSettings:
 
         It also caches a weight and a node for every row and tree, and crawls once those outgrow
         the memory. Larger tables go to :func:`grow_forest`, which searches the same splits on all
-        rows without a cache, and draws its own bootstrap samples.
+        rows without a cache, and draws its own bootstrap samples. It reads them faster if it is
+        given the ``grids`` of the columns that ``features`` was made from.
         """
         if n_rows > cached_fit_rows(rows.sparkSession) and 0 < self.max_depth <= DEEPEST:
-            return grow_forest(rows, n_rows, identity, self._regressor())
+            return grow_forest(rows, n_rows, identity, self._regressor(), grids)
         fewest = min(_USUAL_TASKS / self.parallel_fits, n_rows / _FEWEST_ROWS_PER_TASK)
         tasks = math.ceil(max(fewest, n_rows / _MOST_ROWS_PER_TASK))
         laid_out = (
@@ -204,7 +210,8 @@ def fit_forecaster(
     ]
     features = Pipeline(stages=stages).fit(rows)
     identity = [*series, "datetime", *row_tie_breaks(rows)]
-    forest = settings.fit(features.transform(rows), features.stages[-1].n_rows, identity)
+    grid = features.stages[-1]
+    forest = settings.fit(features.transform(rows), grid.n_rows, identity, grid.by_column())
     history = LagFeatures(
         inputCols=spec.history, lags=spec.lags, windows=spec.windows, seriesCols=series
     )

@@ -11,8 +11,9 @@ for any chunk size and partitioning.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.models.forest_files import as_mllib_forest
+from hazecast.models.grids import Grid
 from hazecast.models.trees import SIDES, as_matrix, split_gain
 from hazecast.session import materialize, materialize_with, task_rows
 
-# A task holds the counts of a whole level, which double with the depth.
+# A task sends the counts of a whole level, which double with the depth.
 DEEPEST = 11
 
 _MOST_ROWS_PER_TASK = 2_000_000
+_BLOCK_ROWS = 2**16
+_MOST_JOINT_CELLS = 4096
+_ROWS_PER_JOINT_CELL = 16
 _SPLITS_PER_GROUP = 16
 _LABEL_BITS = 20
 _CHUNK = (
@@ -44,19 +49,28 @@ _POISSON_WEIGHTS = np.searchsorted(
 
 
 def grow_forest(
-    rows: DataFrame, n_rows: int, identity: Sequence[str], regressor: RandomForestRegressor
+    rows: DataFrame,
+    n_rows: int,
+    identity: Sequence[str],
+    regressor: RandomForestRegressor,
+    grids: Mapping[str, Grid] | None = None,
 ) -> RandomForestRegressionModel:
-    """Fit the forest that ``regressor`` describes on ``label`` and ``features`` of grid cells."""
+    """Fit the forest that ``regressor`` describes on ``label`` and ``features`` of grid cells.
+
+    Given the ``grids`` of the columns behind ``features``, it finds the cells without the vectors.
+    """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     tasks = cores * math.ceil(n_rows / (cores * _MOST_ROWS_PER_TASK))
+    points = F.array(*grids).cast("array<double>") if grids else vector_to_array("features")
+    pack = partial(_pack, task_rows(spark), list(grids.values()) if grids else [])
     drawn = rows.select(
-        vector_to_array("features", "float32").alias("cells"),
+        points.alias("points"),
         F.col("label").cast("double"),
         F.xxhash64(F.lit(regressor.getSeed()), *identity).alias("draw"),
     )
     chunks, labels = materialize_with(
-        drawn.mapInArrow(partial(_pack, task_rows(spark)), _CHUNK).repartition(tasks),
+        drawn.mapInArrow(pack, _CHUNK).repartition(tasks),
         least=F.min("least"),
         greatest=F.max("greatest"),
         exponent=F.try_divide(F.sum("exponents"), F.sum("nonzero")),
@@ -95,13 +109,17 @@ def bootstrap_weights(draws: np.ndarray, tree: int) -> np.ndarray:
     return _POISSON_WEIGHTS.take((draws * np.uint64(factor) >> 48).view(np.int64))
 
 
-def _pack(chunk_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    chunk_rows: int, grids: Sequence[Grid], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for first in batches:
         gathered = [first]
         while sum(map(len, gathered)) < chunk_rows and (batch := next(batches, None)) is not None:
             gathered.append(batch)
         rows = pa.Table.from_batches(gathered)
-        points = as_matrix(rows["cells"].combine_chunks(), len(rows["cells"][0])).T
+        points = as_matrix(rows["points"].combine_chunks(), len(rows["points"][0])).T
+        if grids:
+            points = np.stack([grid.cells(values) for grid, values in zip(grids, points)])
         cells, labels = points.astype(np.uint16, order="C"), rows["label"].to_numpy()
         if (cells != points).any():
             raise ValueError("the features of a large training set must be the cells of a grid")

@@ -149,7 +149,8 @@ def predict_poor_days(
     rows = split_by_issue(paired).withColumns(calendar_fields())
     train = rows.where(in_split(TRAIN))
     grid = settings.grid(DAYS_AHEAD_FEATURES, _KNOWN_POLLUTION).fit(train)
-    forest = settings.fit(grid.transform(train), grid.n_rows, ["issued_at", *SITE_HOUR])
+    identity = ["issued_at", *SITE_HOUR]
+    forest = settings.fit(grid.transform(train), grid.n_rows, identity, grid.by_column())
     observed, predicted = F.avg("label"), F.avg("prediction")
     return (
         forest.transform(grid.transform(rows))

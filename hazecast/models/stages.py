@@ -129,7 +129,7 @@ class FeatureGridModel(_Stage, Model):
     def _transform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.getInputCols())
         points = [grid.cell(name) for name, grid in self.by_column().items()]
-        # Written out, all the comparisons make one method too long for the JVM to compile, which is
-        # several times slower than evaluating them one by one, as Spark does below a ``transform``.
-        cells = F.transform(F.array(*points), lambda cell: cell)
-        return rows.withColumn("features", array_to_vector(cells))
+        # Fused with their stage, the comparisons make one method too long for the JVM to compile.
+        # Beside a ``transform``, Spark generates a method per feature; below one, it interprets.
+        points[-1] = F.transform(F.array(points[-1]), lambda cell: cell)[0]
+        return rows.withColumn("features", array_to_vector(F.array(*points)))
