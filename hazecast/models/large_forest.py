@@ -137,45 +137,117 @@ def _pack(
         )
 
 
-class _Tally:
-    """One tree's counts at ``depth``, with weights as real and label sums as imaginary parts.
+class _Bundles:
+    """Runs of neighbouring features that are counted as one, in at most ``most`` joint cells.
+
+    A row then takes one addition per bundle and not per feature.
+    """
+
+    def __init__(self, sizes: Sequence[int], most: int):
+        self.shapes: list[list[int]] = []
+        for size in sizes:
+            if not self.shapes or math.prod(self.shapes[-1]) * size > most:
+                self.shapes.append([])
+            self.shapes[-1].append(size)
+        self.borders = np.cumsum([0, *map(math.prod, self.shapes)])
+
+    def joint_cells(self, cells: np.ndarray) -> np.ndarray:
+        """Per bundle and row, its cell among those of all bundles, which lie side by side."""
+        joint = np.zeros((len(self.shapes), cells.shape[1]), np.min_scalar_type(self.borders[-1]))
+        features = iter(cells)
+        for bundle, shape, start in zip(joint, self.shapes, self.borders.tolist()):
+            for size in shape:
+                bundle *= size
+                bundle += next(features)
+            bundle += start
+        return joint
+
+    def by_feature(self, counts: np.ndarray) -> np.ndarray:
+        """Add up each node's counts in the joint cells to those in the features' own cells."""
+        sums = []
+        for shape, joint in zip(self.shapes, np.hsplit(counts, self.borders[1:-1])):
+            for size in shape[:-1]:
+                joint = joint.reshape(len(counts), size, -1)
+                sums.append(joint.sum(axis=2))
+                joint = joint.sum(axis=1)
+            sums.append(joint)
+        return np.hstack(sums)
+
+
+class _Block(NamedTuple):
+    """Rows that are counted together. Weights are the real and labels the imaginary ``amounts``."""
+
+    above: np.ndarray
+    cells: np.ndarray
+    amounts: np.ndarray
+    draws: np.ndarray
+
+
+class _Level:
+    """The ``nodes`` of one tree that are counted at ``depth``, and the ways to them.
 
     The cells of all features lie side by side, and ``borders`` says where each feature's begin.
     """
 
     def __init__(self, tree: int, splits: pa.Table, depth: int, borders: np.ndarray):
-        split = {name: splits[name].to_numpy() for name in splits.column_names}
-        tests = borders[split["feature"]] + split["cell"]
+        inner = splits.filter(splits["right_weight"].to_numpy() > 0)
+        split = {name: inner[name].to_numpy() for name in inner.column_names}
         lighter = 2 * split["node"] + (split["right_weight"] < split["left_weight"])
-        levels = [(split["node"] >> at == 1) & (split["right_weight"] > 0) for at in range(depth)]
-        self.tree = tree
-        self.steps = [(split["node"][level], tests[level]) for level in levels]
-        self.nodes = lighter[levels[-1]] if levels else np.ones(1, int)
-        self.counts = np.zeros((len(self.nodes), borders[-1]), complex)
-        self.starts = np.full(2 << depth, -1)
-        self.starts[self.nodes] = np.arange(len(self.nodes)) * borders[-1]
-
-    def reached(self, above: np.ndarray, n_rows: int) -> np.ndarray:
-        """Each row's node. ``above`` has, for every cell, a bit per row that lies above it."""
+        self.tree, self.depth = tree, depth
+        self.nodes = lighter[lighter >> depth == 1] if depth else np.ones(1, int)
+        self.tests, self.places = np.full((2, 2 << depth), -1)
+        self.tests[split["node"]] = borders[split["feature"]] + split["cell"]
+        self.places[self.nodes] = np.arange(len(self.nodes))
+
+    def reached(self, above: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's node, and the rows in counted ones. Branches without rows are not followed."""
         reached = np.ones(n_rows, np.uint16)
         nodes, members = np.ones(1, int), np.full((1, above.shape[1]), 255, np.uint8)
-        for parents, tests in self.steps:
-            members = members[np.searchsorted(nodes, parents)]
-            right = members & above[tests]
+        for _ in range(self.depth):
+            followed = (self.tests[nodes] >= 0) & (members.max(axis=1) > 0)
+            nodes, members = nodes[followed], members[followed]
+            right = members & above[self.tests[nodes]]
             reached += reached + np.unpackbits(np.bitwise_or.reduce(right), count=n_rows)
-            nodes = (2 * parents[:, None] + [0, 1]).ravel()
-            members = np.hstack([members ^ right, right]).reshape(-1, above.shape[1])
-        return reached
+            nodes = np.concatenate([2 * nodes, 2 * nodes + 1])
+            members = np.concatenate([members ^ right, right])
+        counted = np.bitwise_or.reduce(members[self.places[nodes] >= 0])
+        return reached, np.flatnonzero(np.unpackbits(counted, count=n_rows).view(bool))
 
-    def add(self, cells: np.ndarray, above: np.ndarray, amounts: np.ndarray, draws: np.ndarray):
-        starts = self.starts.take(self.reached(above, len(draws)))
-        rows = np.flatnonzero(starts >= 0)
-        weights = bootstrap_weights(draws.take(rows), self.tree)
-        drawn = np.flatnonzero(weights > 0)
-        rows = rows.take(drawn)
-        starts, amounts = starts.take(rows), amounts.take(rows) * weights.take(drawn)
-        for feature in cells.take(rows, axis=0).T:
-            np.add.at(self.counts.ravel(), starts + feature, amounts)
+    def count(self, blocks: Sequence[_Block], bundles: _Bundles) -> np.ndarray:
+        """The sum of the drawn rows' amounts, per node and cell."""
+        counts = np.zeros((len(self.nodes), bundles.borders[-1]), complex)
+        node_starts = self.places * bundles.borders[-1]
+        for block in blocks:
+            reached, rows = self.reached(block.above, len(block.draws))
+            weights = bootstrap_weights(block.draws.take(rows), self.tree)
+            drawn = np.flatnonzero(weights > 0)
+            rows = rows.take(drawn)
+            starts = node_starts.take(reached.take(rows))
+            amounts = block.amounts.take(rows) * weights.take(drawn)
+            for bundle in block.cells:
+                np.add.at(counts.ravel(), starts + bundle.take(rows), amounts)
+        return bundles.by_feature(counts)
+
+
+def _above(cells: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+    """For every cell of every feature, a bit per row that lies above it."""
+    sized = zip(cells, sizes)
+    return np.stack([np.packbits(own > at) for own, size in sized for at in range(size)])
+
+
+def _unpack(
+    batches: Iterator[pa.RecordBatch], guide: _Level, sizes: Sequence[int]
+) -> list[np.ndarray]:
+    """The cells, labels and draws of a task's rows, if it has any, and their nodes in ``guide``."""
+    chunks = []
+    for batch in batches:
+        for cells, labels, draws in zip(*batch.columns):
+            labels, draws = np.frombuffer(labels.as_py()), np.frombuffer(draws.as_py(), np.uint64)
+            cells = np.frombuffer(cells.as_py(), np.uint16).reshape(-1, len(draws))
+            cells = cells.astype(np.min_scalar_type(max(sizes)))
+            nodes, _ = guide.reached(_above(cells, sizes), len(draws))
+            chunks.append((np.ascontiguousarray(cells.T), labels, draws, nodes))
+    return [np.concatenate(parts) for parts in zip(*chunks)]
 
 
 def _count_level(
@@ -187,20 +259,23 @@ def _count_level(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A task's counts for the roots, or for the lighter child of each split above ``depth``."""
-    tree_of = splits["tree"].to_numpy()
-    tallies = [_Tally(at, splits.filter(tree_of == at), depth, borders) for at in range(trees)]
-    for batch in batches:
-        for cells, labels, draws in zip(*batch.columns):
-            draws = np.frombuffer(draws.as_py(), np.uint64)
-            amounts = 1 + 1j * np.rint(np.frombuffer(labels.as_py()) / step) * step
-            cells = np.frombuffer(cells.as_py(), np.uint16).reshape(-1, len(draws))
-            sized = zip(cells, np.diff(borders))
-            above = np.stack([np.packbits(own > at) for own, size in sized for at in range(size)])
-            cells = (cells.T + borders[:-1]).astype(np.min_scalar_type(borders[-1]), order="C")
-            for tally in tallies:
-                tally.add(cells, above, amounts, draws)
-    for tally in tallies:
-        yield pa.record_batch(_count_columns(tally.tree, tally.nodes, tally.counts))
+    tree_of, sizes = splits["tree"].to_numpy(), np.diff(borders).tolist()
+    levels = [_Level(at, splits.filter(tree_of == at), depth, borders) for at in range(trees)]
+    if not (unpacked := _unpack(batches, levels[0], sizes)):
+        return
+    cells, labels, draws, nodes = unpacked
+    bundles = _Bundles(sizes, min(_MOST_JOINT_CELLS, len(draws) // _ROWS_PER_JOINT_CELL >> depth))
+    # Rows that share a node in one tree are alike, so a block of them reaches few nodes in any.
+    alike = np.argsort(nodes, kind="stable")
+    blocks = []
+    for rows in np.array_split(alike, math.ceil(len(alike) / _BLOCK_ROWS)):
+        own = np.ascontiguousarray(cells.take(rows, axis=0).T)
+        amounts = 1 + 1j * np.rint(labels[rows] / step) * step
+        blocks.append(_Block(_above(own, sizes), bundles.joint_cells(own), amounts, draws[rows]))
+    for level in levels:
+        if len(level.nodes):
+            counts = level.count(blocks, bundles)
+            yield pa.record_batch(_count_columns(level.tree, level.nodes, counts))
 
 
 def _choose_splits(families: pa.Table, borders: np.ndarray, min_leaf_rows: int) -> pa.Table:

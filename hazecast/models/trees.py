@@ -1,5 +1,6 @@
 """Fitted regression trees as NumPy arrays, so that a task can follow the paths of its rows."""
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -8,6 +9,8 @@ import pyarrow as pa
 
 SIDES = ("left_weight", "left_sum", "right_weight", "right_sum")
 
+_PATHS_AT_ONCE = 2**13
+
 
 def split_gain(left_weight, left_sum, right_weight, right_sum):
     """The squared error that a split removes, times its node's weight; for columns or arrays."""
@@ -72,22 +75,27 @@ class Trees(NamedTuple):
 
     def descend(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """The node of each row in each tree, level by level, until all are leaves."""
-        rows = np.arange(len(x))[:, None]
-        node = np.tile(self.roots, (len(x), 1))
-        yield node
-        while (self.left[node] != node).any():
-            goes_left = x[rows, self.feature[node]] <= self.threshold[node]
-            node = np.where(goes_left, self.left[node], self.right[node])
-            yield node
+        points, rows, starts = x.T.ravel(), np.arange(len(x)), self.feature * np.intp(len(x))
+        children = np.column_stack([self.right, self.left]).ravel()
+        # A step takes few enough trees for their nodes and rows to stay in the processor's cache.
+        at_once = 1 + _PATHS_AT_ONCE // (1 + len(x))
+        node, moved = np.repeat(self.roots[:, None], len(x), axis=1), True
+        while moved:
+            yield node.T
+            parents, node, moved = node, np.empty_like(node), False
+            for first in range(0, len(parents), at_once):
+                some = parents[first : first + at_once]
+                goes_left = points.take(starts.take(some) + rows) <= self.threshold.take(some)
+                node[first : first + at_once] = reached = children.take(2 * some + goes_left)
+                moved = moved or (reached != some).any()
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The mean of the trees' outputs for each row."""
-        *_, leaves = self.descend(x)
-        return self.value[leaves].mean(axis=1)
+        return self._mean_value(*deque(self.descend(x), maxlen=1))
 
     def predict_by_depth(self, x: np.ndarray) -> np.ndarray:
         """Column d holds the predictions of the trees cut off at depth d; the last is uncut."""
-        return np.column_stack([self.value[node].mean(axis=1) for node in self.descend(x)])
+        return np.column_stack([self._mean_value(node) for node in self.descend(x)])
 
     def contributions(self, x: np.ndarray) -> np.ndarray:
         """Per row and feature, how far the splits on that feature moved the prediction."""
@@ -100,3 +108,6 @@ class Trees(NamedTuple):
             moved += np.bincount((cells + self.feature[parent]).ravel(), change.ravel(), x.size)
             parent = node
         return moved.reshape(x.shape) / len(self.roots)
+
+    def _mean_value(self, node: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(self.value.take(node.T).T).mean(axis=1)

@@ -8,11 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from hazecast.models import large_forest
 from hazecast.models.forecaster import ForestSettings
 from hazecast.models.inspection import tree_table
 from hazecast.models.large_forest import bootstrap_weights
 from hazecast.models.trees import Trees
-from hazecast.session import CACHED_FIT_ROWS, configured
+from hazecast.session import CACHED_FIT_ROWS, TASK_ROWS, configured
 from tests.helpers import frame, tuples
 from tests.test_trees import fitted_values
 
@@ -77,3 +78,34 @@ def test_trees_draw_poisson_weights_independently():
     weights = np.stack([bootstrap_weights(draws, tree) for tree in range(100)])
     np.testing.assert_allclose(weights.mean(axis=1), 1, atol=0.03)
     np.testing.assert_allclose(np.cov(weights), np.eye(100), atol=0.04)
+
+
+@pytest.mark.parametrize(("most", "additions"), [(0, 5), (12, 3), (4096, 1)])
+def test_bundled_features_take_fewer_additions_for_the_same_counts(most, additions):
+    sizes = [12, 1, 5, 2, 30]
+    cells = np.random.default_rng(4).integers(sizes, size=(500, 5), dtype=np.uint8).T
+    bundles = large_forest._Bundles(sizes, most)
+    joint = bundles.joint_cells(cells)
+    assert len(joint) == additions
+    counts = bundles.by_feature(np.bincount(joint.ravel(), minlength=bundles.borders[-1])[None])
+    assert counts[0].tolist() == [count for own in cells for count in np.bincount(own)]
+
+
+def test_trees_on_several_blocks_of_bundled_rows_equal_an_exhaustive_search(spark):
+    n_rows = 70_000
+    rows = spark.range(n_rows, numPartitions=1).selectExpr(
+        "id",
+        "xxhash64(9, id) AS draw",
+        "array(double(id % 6), double(id % 5)) AS cells",
+        "(id % 6) * sqrt(id % 5 + 1) + sin(id) AS label",
+    )
+    with configured(spark, {TASK_ROWS: str(n_rows)}):
+        forest = SETTINGS.fit(rows.withColumn("features", array_to_vector("cells")), n_rows, ["id"])
+    trees, table = trees_of(spark, forest), rows.toArrow()
+    x, y = np.array(table["cells"].to_pylist()), table["label"].to_numpy()
+    for tree in range(SETTINGS.trees):
+        weights = bootstrap_weights(table["draw"].to_numpy().view(np.uint64), tree)
+        sample = np.repeat(np.arange(n_rows), weights)
+        predicted = trees._replace(roots=trees.roots[[tree]]).predict(x[sample])
+        np.testing.assert_allclose(predicted, fitted_values(x[sample], y[sample], 3, 1), atol=1e-5)
+    assert (trees.predict(x)[:30] == trees.predict(x[:30])).all()
