@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, TimestampType
 
-from hazecast.session import broadcast_bytes, materialize_with, task_rows
+from hazecast.session import SHUFFLE_PARTITIONS, broadcast_bytes, materialize_with, task_rows
 
 # A key that isn't among this many most frequent ones holds under 1/10,000 of the rows, which an
 # ordinary shuffle balances.
 _SALTED_KEYS = 10_000
 _MOST_SALTS = 4096
+_MOST_PIECES = 4096
+_KEY_BUCKETS = 2**14
 # A floating-point sum may differ in its last bits when it is computed again; these types don't.
 _EXACT_TYPES = (IntegralType, StringType, TimestampType)
 
@@ -65,13 +67,23 @@ class Lookup:
         """Join the table to ``rows`` on the keys, of which nulls match, and the SQL in ``when``.
 
         A table within the broadcast limit is broadcast, so ``rows`` is not shuffled at all. A
-        larger one takes a shuffle join in which frequent keys are spread over many tasks.
+        larger one takes a shuffle join in which frequent keys are spread over many tasks. Without
+        such keys, a measured table is hashed in pieces within that limit, and nothing is sorted.
         """
-        if self.size_bytes <= broadcast_bytes(rows.sparkSession):
-            table, keys = F.broadcast(self.table), self.keys
-        else:
-            rows, table = FrequentKeys(rows, self.keys).salt(rows, self.table, "_salt")
-            keys = [*self.keys, "_salt"]
+        spark, table, keys = rows.sparkSession, self.table, self.keys
+        limit = broadcast_bytes(spark)
+        # Spark cuts its own pieces, of any size, for semi and anti joins and for null-safe keys.
+        keeps_pieces = how in ("inner", "left") and not self.has_null_keys
+        if self.size_bytes <= limit:
+            table = F.broadcast(table)
+        elif frequent := FrequentKeys(rows, keys):
+            rows, table = frequent.salt(rows, table, "_salt")
+            keys = [*keys, "_salt"]
+        elif keeps_pieces and self.size_bytes <= _MOST_PIECES * limit:
+            usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+            pieces = max(usual, math.ceil(self.size_bytes / limit))
+            rows = rows.repartition(pieces, *keys)
+            table = table.repartition(pieces, *keys).hint("shuffle_hash")
         return _join(rows, table, keys, how, self.has_null_keys, when).drop("_salt")
 
 
@@ -79,7 +91,13 @@ class FrequentKeys:
     """The keys that have more ``rows`` than one task should get, and the shares that each needs."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        shares = F.least(F.ceil(F.count("*") / task_rows(rows.sparkSession)), F.lit(_MOST_SALTS))
+        self._keys, self._any = keys, False
+        most = task_rows(rows.sparkSession)
+        # No key has more rows than its bucket, and the buckets' counts combine on the map side.
+        buckets = rows.groupBy(F.pmod(F.hash(*keys), _KEY_BUCKETS)).count()
+        if (buckets.agg(F.max("count")).first()[0] or 0) <= most:
+            return
+        shares = F.least(F.ceil(F.count("*") / most), F.lit(_MOST_SALTS))
         frequent = (
             rows.groupBy(*keys)
             .agg(shares.alias("_shares"))
@@ -87,10 +105,12 @@ class FrequentKeys:
             .orderBy(F.desc("_shares"))
             .limit(_SALTED_KEYS)
         )
-        self._keys = keys
         self._shares, found = materialize_with(frequent, keys=F.count("*"))
         self._any = found["keys"] > 0
 
+    def __bool__(self) -> bool:
+        return self._any
+
     def salt(self, split: DataFrame, copied: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """Give two sides of a join the further key ``name``, which leaves their matches the same.
 
