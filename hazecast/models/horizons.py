@@ -19,13 +19,21 @@ def replay_forecasts(
     """
     memory = max(1, forecaster.spec.memory)
     trained_until = table.where(in_split(TRAIN)).agg(F.max(F.unix_micros("datetime"))).first()[0]
-    issues = forecasts.where(
-        F.col("issued_at") > F.timestamp_micros(F.lit(trained_until).cast("bigint"))
-    ).select("location_id", F.col("issued_at").alias("origin"))
+    cut = F.timestamp_micros(F.lit(trained_until).cast("bigint"))
+    issues = forecasts.where(F.col("issued_at") > cut).select(
+        "location_id", F.col("issued_at").alias("origin")
+    )
+
+    # Origins lie after the cut, so of the rows up to it only each site's last few are remembered.
+    levels = table.select(*SITE_HOUR, forecaster.target)
+    age = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("datetime")))
+    aged = levels.where(F.col("datetime") <= cut).withColumn("age", age)
+    remembered = aged.where(F.col("age") <= memory).drop("age")
+    history = remembered.unionByName(levels.where(F.col("datetime") > cut))
 
     # The rows of a site and hour share their level. Folding them lets the calendar bound a window.
     repeats = F.least(F.count("*"), F.lit(memory)).cast("int")
-    hours = table.groupBy("location_id", F.col("datetime").alias("origin")).agg(
+    hours = history.groupBy("location_id", F.col("datetime").alias("origin")).agg(
         F.array_repeat(F.max(forecaster.target), repeats).alias("levels")
     )
     before = Window.partitionBy("location_id").orderBy("origin").rowsBetween(1 - memory, 0)
