@@ -17,7 +17,7 @@ from hazecast.operators.features import FeatureSpec, add_label
 from hazecast.operators.quantiles import overall_quantile
 from hazecast.operators.training_table import TRAIN, TRAIN_SHARE, in_split
 from hazecast.schemas import BY_SITE
-from hazecast.session import stage_with
+from hazecast.session import materialize, stage_with
 
 _BACKTEST = (
     "fold int, train_rows bigint, test_rows bigint, test_start timestamp, baseline_rmse double, "
@@ -149,7 +149,7 @@ def predict_with_bounds(
 
     calibration = forecaster.predict_from_history(examples.between(n_fit, examples.n_train))
     misses = calibration.select((F.abs(F.col("label") - prediction) / yardstick).alias("miss"))
-    margin = yardstick * overall_quantile(misses, "miss", coverage)
+    margin = yardstick * overall_quantile(materialize(misses), "miss", coverage)
     return forecaster.predict_from_history(examples.holdout).withColumns(
         {"lower_bound": prediction - margin, "upper_bound": prediction + margin}
     )

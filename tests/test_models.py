@@ -27,6 +27,7 @@ from tests.helpers import (
     forecast,
     forecasts,
     frame,
+    plan_of,
     report,
     seasonal,
     site_weather,
@@ -187,6 +188,19 @@ def test_bounds_cover_about_nine_in_ten(examples):
     assert 0.8 < rows["label"].between(rows["lower_bound"], rows["upper_bound"]).mean() < 0.98
 
 
+def test_the_calibration_rows_are_predicted_once(examples, forecaster, monkeypatch, capsys):
+    scanned = []
+
+    def quantile(rows, *_):
+        scanned.append(plan_of(rows, capsys))
+        return 1.0
+
+    monkeypatch.setattr(pooled.Examples, "fit", lambda *_: forecaster)
+    monkeypatch.setattr(pooled, "overall_quantile", quantile)
+    assert "UDF" in plan_of(pooled.predict_with_bounds(examples), capsys)
+    assert ["UDF" in plan for plan in scanned] == [False]
+
+
 def test_only_a_better_and_complete_model_becomes_current(spark, examples, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     assert registry.retrain(examples, up_to=20, settings=SMALL_FOREST)
