@@ -14,11 +14,12 @@ from hazecast.models.inspection import broadcast_trees
 from hazecast.models.trees import Trees, as_lists, as_matrix
 from hazecast.operators.air_quality import POOR_DAY_LEVEL, exceeds
 from hazecast.operators.lags import next_row_features
+from hazecast.operators.lookup import Lookup
 from hazecast.operators.ordering import running_total
 from hazecast.operators.training_table import HOLDOUT, TRAIN, TRAIN_SHARE, in_split
 from hazecast.operators.trimming import having
 from hazecast.operators.weather import SITE_HOUR, distinct_forecasts
-from hazecast.schemas import CALENDAR_FIELDS, MEASURES
+from hazecast.schemas import BY_SITE, CALENDAR_FIELDS, MEASURES
 from hazecast.session import materialize, stage_with
 
 HORIZONS = 24
@@ -88,6 +89,12 @@ def _weather_ahead(origins: DataFrame, forecasts: DataFrame, horizons: int) -> D
     """Each origin's next hours, each with the latest forecast that was known at the origin."""
     horizon = F.explode(F.sequence(F.lit(1), F.lit(horizons))).alias("horizon")
     known = F.when(F.col("issued_at") <= F.col("origin"), F.struct("issued_at", *MEASURES))
+    # The archive of forecasts is mostly about other hours, which are dropped before any shuffle.
+    spans = origins.groupBy(*BY_SITE).agg(
+        F.min("origin").alias("_after"), add_hours(F.max("origin"), horizons).alias("_until")
+    )
+    in_span = "datetime > _after AND datetime <= _until"
+    forecasts = Lookup.of(spans, BY_SITE).attach(forecasts, "left_semi", in_span)
     return (
         origins.select("location_id", "origin", horizon)
         .withColumn("datetime", add_hours("origin", F.col("horizon")))

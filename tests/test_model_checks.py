@@ -95,3 +95,18 @@ def test_rounding_does_not_decide_the_cell_of_a_value_halfway_between_two(spark)
     fitted = fit_grids(frame(spark, "reading double", zip(seen)), {"reading": 48}).first()
     grid, halfway = Grid(fitted["edges"], fitted["median"]), seen[:-1] + 0.1
     assert list(grid.cells(halfway - 1e-13)) == list(grid.cells(halfway + 1e-13))
+
+
+def test_forecasts_of_other_hours_are_dropped_before_their_shuffle(spark, monkeypatch):
+    distinct_forecasts, shuffled = outlook.distinct_forecasts, []
+
+    def recorded(rows):
+        shuffled.extend(tuples(rows, "location_id", "datetime"))
+        return distinct_forecasts(rows)
+
+    monkeypatch.setattr(outlook, "distinct_forecasts", recorded)
+    origins = frame(spark, "location_id bigint, origin timestamp", [(1, 10), (2, 20)])
+    known = forecasts(spark, *[forecast(site, 0, hour) for site in (1, 2, 3) for hour in range(22)])
+    ahead = tuples(outlook._weather_ahead(origins, known, 2), "datetime", "issued_at")
+    assert ahead == [(11, 0), (12, 0), (21, 0), (22, None)]
+    assert shuffled == [(1, 11), (1, 12), (2, 21)]
