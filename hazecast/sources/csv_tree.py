@@ -128,13 +128,16 @@ def _records(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
     records = counted.select("*", F.posexplode_outer(kept).alias("line", "fields")).drop("table")
     is_data = F.zeroifnull("line") > 0
     picked = [
-        F.when(is_data, unquote(F.expr(f"get(fields, _places[{at}])"))).alias(name)
+        F.when(is_data, F.expr(f"get(fields, _places[{at}])")).alias(name)
         for at, name in enumerate(columns)
     ]
     summary = ("_blocks", "_status", "_places", "_data_rows")
-    return records.select(
+    quoted = records.select(
         "path", *picked, *[F.when(~is_data, F.col(name)).alias(name) for name in summary]
     )
+    # Unquoting refers to a field many times. Picking it anew each time would make the generated
+    # method too long for the JVM to compile.
+    return quoted.withColumns({name: unquote(F.col(f"`{name}`")) for name in columns})
 
 
 def _once(value: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -119,6 +120,13 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def longest_generated_method(rows: DataFrame, capsys) -> int:
+    """The most bytecode in one method of the plan. The JVM compiles none above 8,000 bytes."""
+    capsys.readouterr()
+    rows.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage handles."""
     tasks = rows.select(F.spark_partition_id().alias("task")).toArrow()["task"]

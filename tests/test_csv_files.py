@@ -7,13 +7,21 @@ import pytest
 from hazecast.jobs.archive import Archive
 from hazecast.jobs.ingest import REJECTED_OUTPUT, SERIES_OUTPUT, ingest_uploads
 from hazecast.session import CSV_BLOCK_BYTES, configured
-from hazecast.sources import storage
+from hazecast.sources import csv_tree, storage
 from hazecast.sources.hourly_csv import read_hourly_csv, read_weather_csv, write_hourly_csv
 from hazecast.sources.listing import list_files
 from hazecast.sources.objects import restore_objects
 from hazecast.sources.reading_files import audit_uploads, open_uploads, typed_readings
 from hazecast.streaming.uploads import UploadStream
-from tests.helpers import frame, plan_of, stopped_at_commit, tuples, upload, write_files
+from tests.helpers import (
+    frame,
+    longest_generated_method,
+    plan_of,
+    stopped_at_commit,
+    tuples,
+    upload,
+    write_files,
+)
 
 HEADER = "sensors_id,datetime,parameter,value"
 ROW = "1,2024-01-01T00:00,pm25,5"
@@ -262,3 +270,17 @@ def test_objects_are_restored_byte_for_byte_and_only_inside_the_folder(spark, tm
     assert (tmp_path / "x y/d").is_dir()
     with pytest.raises(Exception, match="leaves its folder"):
         restore_objects(frame(spark, schema, [("../out", "")]), str(tmp_path / "x y"))
+
+
+def test_uploads_are_parsed_by_code_that_the_jvm_compiles(spark, tmp_path, monkeypatch, capsys):
+    stage_with, sizes = csv_tree.stage_with, []
+
+    def measured(rows, **aggregates):
+        sizes.append(longest_generated_method(rows, capsys))
+        return stage_with(rows, **aggregates)
+
+    monkeypatch.setattr(csv_tree, "stage_with", measured)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        uploads = open_uploads(spark, write_files(tmp_path, {"a.csv": upload((1, 0, 5))}))
+    assert tuples(typed_readings(uploads), "sensors_id", "value") == [(1, 5)]
+    assert 0 < max(sizes) < 8000

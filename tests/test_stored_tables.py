@@ -17,6 +17,7 @@ from tests.helpers import (
     forecast,
     forecasts,
     frame,
+    longest_generated_method,
     plan_of,
     reading,
     readings,
@@ -143,6 +144,16 @@ def test_a_batch_reads_only_the_hours_that_it_reaches(spark, table, capsys):
     assert "GreaterThanOrEqual(datetime" in plan_of(near, capsys)
 
 
+def test_scattered_hours_are_read_by_code_that_the_jvm_compiles(spark, table, capsys):
+    table.append(frame(spark, POINTS, [(hour, 1) for hour in range(400)]))
+    wanted = range(0, 300, 3)
+    _, reach = table.locate(frame(spark, POINTS, [(hour, 1) for hour in wanted]))
+    near = table.read_near(reach)
+    assert set(wanted) <= {hour for (hour,) in tuples(near, "datetime")} <= set(range(298))
+    # The steps that follow the filter share its method, so it must leave them room.
+    assert longest_generated_method(near, capsys) < 8000 / 2
+
+
 def test_a_newer_issue_replaces_whole_rows(spark, tmp_path):
     stored = LatestForecasts(spark, str(tmp_path))
     stored.merge(forecasts(spark, *[forecast(1, 6, 10, temperature=NAN)] * 2))
