@@ -9,7 +9,7 @@ from hazecast.functions.numbers import finite_columns
 from hazecast.operators.lookup import FrequentKeys, Lookup
 from hazecast.operators.trimming import usable_readings
 from hazecast.schemas import MEASURES, PM25
-from hazecast.session import materialize
+from hazecast.session import bounded_tasks, materialize
 from hazecast.sources.stored_table import by_period
 from hazecast.streaming.base import StreamJob
 
@@ -47,10 +47,7 @@ class WeatherJoin(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived, reach = self._waiting.locate(rows)
-        hour = epoch_hour("datetime").alias("hour")
-        site_hours = Lookup.of(arrived.select("location_id", hour).distinct(), _SITE_HOUR)
-        nearby = self._waiting.read_near(reach).select("*", hour)
-        earlier = materialize(site_hours.attach(nearby, "left_semi").drop("hour"))
+        earlier = _narrowed(self._waiting.read_near(reach), arrived)
         known = earlier.unionByName(arrived)
         # Either feed may flood a site's hour, so each side is split where it is the crowded one.
         crowded_readings = FrequentKeys(_readings(known), _SITE_HOUR)
@@ -68,6 +65,19 @@ class WeatherJoin(StreamJob):
         self._waiting.append(arrived, batch)
 
 
+def _narrowed(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
+    """At least those ``waiting`` rows that share a site and hour with an ``arrived`` one.
+
+    A small batch picks them out, which spares the others a shuffle. For a large one, that would
+    cost as much as the joins, which drop the others anyway.
+    """
+    if bounded_tasks(arrived.sparkSession, arrived.count()) > 1:
+        return waiting
+    hour = epoch_hour("datetime").alias("hour")
+    site_hours = Lookup.of(arrived.select("location_id", hour).distinct(), _SITE_HOUR)
+    return materialize(site_hours.attach(waiting.select("*", hour), "left_semi").drop("hour"))
+
+
 def _readings(rows: DataFrame) -> DataFrame:
     return rows.where("is_reading").select(*_READING, epoch_hour("datetime").alias("hour"))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hazecast import schemas
 from hazecast.jobs.cutoffs import FixedCutoffs
 from hazecast.operators.features import FeatureSpec
-from hazecast.session import BATCH_BYTES, configured
+from hazecast.operators.lookup import Lookup
+from hazecast.session import BATCH_BYTES, TASK_ROWS, configured
 from hazecast.streaming.base import await_all, read_feed
 from hazecast.streaming.dedup import DistinctReadings
 from hazecast.streaming.replay import time_slices
@@ -141,6 +142,18 @@ def test_either_side_of_the_join_may_come_first(spark, feed, place, tmp_path, st
     assert pairs == [(1, 8), (1, 8), (3, None), (4, 8), (4, 8)]
 
 
+def test_a_large_batch_is_joined_without_listing_its_hours(spark, place, monkeypatch):
+    monkeypatch.setattr(Lookup, "of", lambda *_: pytest.fail("the batch's hours were listed"))
+    schema = f"is_reading boolean, sensors_id bigint, value double, {schemas.SITE_WEATHER}"
+    job = WeatherJoin(spark, place)
+    for batch in (0, 1):
+        rows = [(True, 1, hour, *report(1, hour + 0.5)) for hour in range(batch, 40, 2)]
+        rows += [(False, None, None, *report(1, at, at)) for at in range(40) if at // 20 == batch]
+        with configured(spark, {TASK_ROWS: "1"}):
+            job.process(frame(spark, schema, rows), batch)
+    assert tuples(job.pairs.read(), "value", "temperature") == [(at, at) for at in range(40)]
+
+
 def test_floods_on_both_sides_give_every_pair_once(spark, cramped, feed, place, tmp_path):
     weather = Feed(spark, tmp_path / "weather", schemas.SITE_WEATHER)
     job = WeatherJoin(spark, place)
