@@ -1,12 +1,15 @@
 """Operators that sort or hash every row get more tasks, not larger ones, from more input."""
 
+from pyspark.sql import functions as F
+
+from hazecast.jobs.archive import Archive
 from hazecast.operators.sensor_health import find_stuck_periods
 from hazecast.operators.validation import feed_quality
 from hazecast.operators.weather import join_latest_weather
 from hazecast.plans.features import multi_pollutant_features
 from hazecast.schemas import MEASURES
 from hazecast.session import TASK_ROWS, configured
-from tests.helpers import tuples
+from tests.helpers import tuples, upload, write_files
 
 ROWS = 4000
 
@@ -53,3 +56,12 @@ def test_the_feed_is_checked_in_bounded_tasks(spark):
 def test_pollutants_are_lagged_in_bounded_tasks(spark, tmp_path):
     feed(spark).write.parquet(str(tmp_path / "readings.parquet"))
     assert_bounded(spark, lambda: multi_pollutant_features(spark, str(tmp_path)))
+
+
+def test_a_month_of_the_archive_is_sorted_in_bounded_tasks(spark, tmp_path):
+    rows = [(sensor, hour, 1) for sensor in range(10) for hour in range(50)] + [(3, 7, 2)] * 500
+    folder = write_files(tmp_path / "uploads", {"a.csv": upload(*rows)})
+    with configured(spark, {TASK_ROWS: "5"}):
+        stored = Archive.build(spark, folder, str(tmp_path / "archive")).readings
+    assert tuples(stored, "sensors_id", "datetime", "value") == sorted(rows)
+    assert max(tuples(stored.groupBy(F.input_file_name()).count(), "count")) <= (150,)
