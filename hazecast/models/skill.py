@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.numbers import is_finite
 from hazecast.operators.air_quality import HIGH_LEVEL, POOR_DAY_LEVEL, exceeds
 from hazecast.schemas import require_columns
+from hazecast.session import materialize
 
 WARNING_LEVELS = (POOR_DAY_LEVEL, 25.0, HIGH_LEVEL)
 
@@ -24,6 +25,8 @@ def warning_skill(
     """
     columns = ["label", *forecasts.values()]
     require_columns(rows, columns)
+    # Spark would push the filters below a model, and run it again for each of their comparisons.
+    rows = materialize(rows.select(*dict.fromkeys(columns)))
     for column in columns:
         rows = rows.where(is_finite(column))
     level = F.col("level")
