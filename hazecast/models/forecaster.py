@@ -13,6 +13,7 @@ from hazecast.functions import errors
 from hazecast.functions.numbers import is_finite
 from hazecast.models.grids import Grid
 from hazecast.models.large_forest import DEEPEST, grow_forest
+from hazecast.models.leaf_masks import add_prediction
 from hazecast.models.stages import (
     CopyLabel,
     CyclicalFeatures,
@@ -167,7 +168,8 @@ class Forecaster:
 
     def predict_from_history(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that have their lag features. Works on streams too."""
-        return self.forest.transform(self.vectorize(rows)).drop("features")
+        scaled = self.scaler.transform(self.cyclical.transform(rows))
+        return add_prediction(scaled, self.grid, self.forest)
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector that the forest sees to rows that have their lag features."""

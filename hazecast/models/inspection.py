@@ -103,9 +103,9 @@ def explain_predictions(
         F.struct(share.alias("share"), F.lit(cause).alias("cause"))
         for cause, share in shares.items()
     ]
+    spikes = forecaster.predict_from_history(rows).where(F.col("prediction") > above)
     return (
-        forecaster.forest.transform(forecaster.vectorize(rows))
-        .where(F.col("prediction") > above)
+        forecaster.grid.transform(spikes)
         .withColumn("moves", moves)
         .select(
             *keep,
