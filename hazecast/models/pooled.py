@@ -14,8 +14,9 @@ from hazecast.functions import errors
 from hazecast.models.forecaster import Forecaster, ForestSettings, fit_forecaster
 from hazecast.models.inspection import predict_by_depth
 from hazecast.operators.features import FeatureSpec, add_label
+from hazecast.operators.pooling import pool_with_history
 from hazecast.operators.quantiles import overall_quantile
-from hazecast.operators.training_table import TRAIN, TRAIN_SHARE, in_split
+from hazecast.operators.training_table import TRAIN, TRAIN_SHARE, in_split, join_weather
 from hazecast.schemas import BY_SITE
 from hazecast.session import materialize, stage_with
 
@@ -52,6 +53,20 @@ class Examples:
         )
         return cls(rows, counts["all"], counts["train"], spec)
 
+    @classmethod
+    def of_sites(
+        cls, rows: DataFrame, spec: FeatureSpec = FeatureSpec(), sized_by: DataFrame | None = None
+    ) -> "Examples":
+        """Build them from joined rows that aren't numbered yet; see :func:`pool_with_history`."""
+        table = add_label(pool_with_history(rows, spec, sized_by))
+        n_rows, n_train = table.agg(F.count("*"), F.count_if(in_split(TRAIN))).first()
+        return cls(table, n_rows, n_train, spec)
+
+    @classmethod
+    def of_series(cls, hourly: DataFrame, weather: DataFrame) -> "Examples":
+        """Build them from the sites' hourly series and their weather."""
+        return cls.of_sites(join_weather(hourly, weather, BY_SITE), sized_by=weather)
+
     @property
     def train(self) -> DataFrame:
         return self.between(0, self.n_train)

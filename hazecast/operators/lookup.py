@@ -47,15 +47,17 @@ class Lookup:
         cls, table: DataFrame, keys: Sequence[str], /, **aggregates: Column
     ) -> tuple["Lookup", dict[str, Any]]:
         """Like :meth:`of`, and evaluate ``aggregates`` over the table in the same job."""
-        lacks_key = " OR ".join(f"`{key}` IS NULL" for key in keys)
         stored, found = materialize_with(
-            table,
-            _size=_total_bytes(table),
-            _null_keys=F.expr(f"count_if({lacks_key})"),
-            **aggregates,
+            table, _size=_total_bytes(table), _null_keys=_null_keys(keys), **aggregates
         )
         return cls(stored, keys, found["_size"], found["_null_keys"] > 0), found
 
+    @classmethod
+    def of_stored(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Measure a table that is already stored, without copying it."""
+        size, null_keys = table.agg(_total_bytes(table), _null_keys(keys)).first()
+        return cls(table, keys, size, null_keys > 0)
+
     def select(self, *columns: Column | str) -> "Lookup":
         """Keep only the keys and ``columns``, which must be no wider than those they replace."""
         return replace(self, table=self.table.select(*self.keys, *columns))
@@ -134,6 +136,10 @@ class FrequentKeys:
         )
 
 
+def _null_keys(keys: Sequence[str]) -> Column:
+    return F.count_if(F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys)))
+
+
 def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the size of ``rows``. Nested values aren't measured, so count as endless."""
     sizes = [f"{16 + 8 * len(rows.columns)}D"]

@@ -67,6 +67,11 @@ def split_short_series(rows: DataFrame, series: Sequence[str]) -> DataFrame:
     return rows.withColumn("position", position).withColumn("split", split)
 
 
+def add_split(numbered: DataFrame, n_rows: int) -> DataFrame:
+    """Add the ``split`` to ``n_rows`` rows that have their ``position`` in one time order."""
+    return numbered.withColumn("split", _split(F.lit(n_rows), TRAIN_SHARE))
+
+
 def _split(length: Column, train_share: float) -> Column:
     return F.when(F.col("position") <= F.floor(length * train_share), TRAIN).otherwise(HOLDOUT)
 

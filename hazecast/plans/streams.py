@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from hazecast import schemas
 from hazecast.jobs.cutoffs import FixedCutoffs
 from hazecast.models.pooled import Examples
-from hazecast.operators.training_table import pooled_training_table
 from hazecast.plans.files import SCAN_READINGS_CSV_SQL
 from hazecast.plans.merges import IS_LATE
 from hazecast.plans.series import (
@@ -19,7 +18,7 @@ from hazecast.plans.series import (
     site_levels,
 )
 from hazecast.plans.weather import MEASURE_LIST, SITE_WEATHER_SQL
-from hazecast.session import materialize, scratch_folder
+from hazecast.session import scratch_folder, stage
 from hazecast.sources.objects import restore_objects
 from hazecast.sources.tables import read_table
 from hazecast.streaming.dedup import DistinctReadings
@@ -167,8 +166,8 @@ FROM grouped GROUP BY sensors_id, spike HAVING count(*) >= 3
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pooled model's prediction for each site and hour, made as its weather arrives."""
-    levels, weather = materialize(site_levels(spark, data_dir)), _weather(spark, data_dir)
-    examples = Examples.of(pooled_training_table(levels, weather.rows, schemas.BY_SITE))
+    levels, weather = stage(site_levels(spark, data_dir)), _weather(spark, data_dir)
+    examples = Examples.of_series(levels, weather.rows)
     model_uri = examples.fit().save(spark, scratch_folder(spark, "model"))
 
     job = LiveScoring(spark, scratch_folder(spark, "live-scoring"), model_uri)

@@ -1,11 +1,18 @@
 """Predict with a stored model as soon as an hour's weather arrives."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import add_hours, calendar_fields, hours_between, on_the_hour
 from hazecast.models.forecaster import Forecaster
+from hazecast.operators.features import FeatureSpec
 from hazecast.operators.lookup import Lookup
+from hazecast.operators.site_rows import SiteRows, site_tasks
 from hazecast.operators.weather import SITE_HOUR
 from hazecast.schemas import BY_SITE
 from hazecast.session import materialize
@@ -38,20 +45,9 @@ class LiveScoring(StreamJob):
         reading from an unset clock, has the same features throughout and takes a single row.
         """
         spec = self.forecaster.spec
-        in_time = Window.partitionBy("location_id").orderBy("datetime")
-        frames = [in_time.rowsBetween(1 - size, 0) for size in spec.windows]
-        values = []
-        for column in spec.history:
-            values += [F.lag(column, lag - 1).over(in_time) for lag in spec.lags]
-            values += [F.avg(column).over(frame) for frame in frames]
-        steps = materialize(
-            hourly.select(
-                "location_id",
-                F.col("datetime").alias("silent_after"),
-                F.lead("datetime").over(in_time).alias("silent_until"),
-                *[value.alias(name) for value, name in zip(values, self._names)],
-            )
-        )
+        tasks = site_tasks(self.spark, hourly.count())
+        by_site = hourly.select(*SITE_HOUR, *spec.history).repartition(tasks, *BY_SITE)
+        steps = materialize(by_site.mapInArrow(partial(_steps, spec), self._silences.read().schema))
         length = hours_between("silent_after", "silent_until")
         is_short = (length <= _LONGEST_LISTED_GAP_HOURS).eqNullSafe(True)
         self._hours.overwrite(
@@ -65,8 +61,21 @@ class LiveScoring(StreamJob):
         reports, reach = self._hours.locate(rows.where(on_the_hour("datetime")))
         renamed = {name: f"silent_{name}" for name in self._names}
         silences = Lookup.of(self._silences.read().withColumnsRenamed(renamed), BY_SITE)
-        joined = Lookup(self._hours.read_near(reach), SITE_HOUR).attach(reports, "left")
+        joined = Lookup.of_stored(self._hours.read_near(reach), SITE_HOUR).attach(reports, "left")
         joined = silences.attach(joined, "left", _IN_SILENCE)
         history = {name: F.coalesce(name, other) for name, other in renamed.items()}
         lagged = joined.withColumns(history | calendar_fields())
         self.predictions.append(self.forecaster.predict_from_history(lagged), batch)
+
+
+def _steps(spec: FeatureSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The time from each value of whole sites to the next one, and the lag features within it."""
+    if rows := SiteRows.of(batches):
+        times = rows.table["datetime"]
+        following = pa.array(np.arange(len(times)) + 1, mask=rows.ahead == 0)
+        step = {
+            "location_id": rows.table["location_id"],
+            "silent_after": times,
+            "silent_until": times.take(following),
+        }
+        yield from pa.table(step | rows.next_history(spec)).to_batches()
