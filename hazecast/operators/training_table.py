@@ -21,12 +21,14 @@ def in_split(split: str) -> Column:
     return F.col("split") == split
 
 
-def join_weather(hourly: DataFrame, weather: DataFrame, series: Sequence[str] = ()) -> DataFrame:
+def join_weather(
+    hourly: DataFrame, weather: DataFrame, series: Sequence[str] = (), repeats: bool = True
+) -> DataFrame:
     """Inner-join on the series and the exact ``datetime``, and add the calendar fields.
 
     Off-hour and null times match nothing, and an hour reported k times gives k rows, which are
     spread over many tasks if k is large. Other columns that both sides have get the suffixes
-    ``_x`` and ``_y``.
+    ``_x`` and ``_y``. If the weather is known to have no ``repeats``, no side is measured first.
     """
     keys = [*series, "datetime"]
     for side in (hourly, weather):
@@ -40,7 +42,8 @@ def join_weather(hourly: DataFrame, weather: DataFrame, series: Sequence[str] =
         .withColumnsRenamed({name: f"{name}_y" for name in clashing})
     )
     columns = dict.fromkeys([*keys, *hourly.columns, *weather.columns])
-    return Lookup.of(hourly, keys).attach(weather).select(*columns).withColumns(calendar_fields())
+    joined = Lookup.of(hourly, keys).attach(weather) if repeats else hourly.join(weather, keys)
+    return joined.select(*columns).withColumns(calendar_fields())
 
 
 def split_chronologically(

@@ -13,6 +13,7 @@ from hazecast.functions.clock import (
     on_the_hour,
 )
 from hazecast.functions.numbers import finite, finite_columns, mean_direction
+from hazecast.operators.lookup import Lookup
 from hazecast.operators.scaling import stack_measures
 from hazecast.operators.trimming import having
 from hazecast.schemas import BY_SITE, LINEAR_MEASURES, MEASURES, TARGET
@@ -21,14 +22,22 @@ from hazecast.session import in_bounded_tasks, materialize
 SITE_HOUR = ["location_id", "datetime"]
 
 
-def hourly_weather(weather: DataFrame) -> DataFrame:
-    """One row per site and hour: the mean of its distinct reports, ``n_reports`` in number."""
+def hourly_weather(weather: DataFrame, site_hours: Lookup | None = None) -> DataFrame:
+    """One row per site and hour: the mean of its distinct reports, ``n_reports`` in number.
+
+    Given distinct ``site_hours``, only these are worked out.
+    """
+    reports = having(weather, "datetime").select(
+        "location_id",
+        floor_hour("datetime").alias("datetime"),
+        F.col("datetime").alias("reported_at"),
+        *MEASURES,
+    )
     return (
-        having(weather, "datetime")
-        .select(*SITE_HOUR, *MEASURES)
+        (site_hours.attach(reports) if site_hours else reports)
         .withColumns(finite_columns(MEASURES))
         .distinct()
-        .groupBy("location_id", floor_hour("datetime").alias("datetime"))
+        .groupBy(*SITE_HOUR)
         .agg(
             F.count("*").alias("n_reports"),
             *[F.avg(measure).alias(measure) for measure in LINEAR_MEASURES],

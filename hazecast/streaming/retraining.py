@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions import errors
@@ -16,10 +16,12 @@ from hazecast.models.registry import ModelRegistry
 from hazecast.operators.features import FeatureSpec
 from hazecast.operators.hourly import add_up_totals, balance_sensors, sensor_hour_totals
 from hazecast.operators.lags import add_hourly_lag_features
+from hazecast.operators.lookup import Lookup
+from hazecast.operators.site_rows import add_history_and_age
 from hazecast.operators.training_table import join_weather, split_chronologically
 from hazecast.operators.weather import SITE_HOUR, hourly_weather
 from hazecast.schemas import BY_SITE, CALENDAR_FIELDS, SITE_WEATHER, TARGET
-from hazecast.session import materialize
+from hazecast.session import materialize, materialize_with
 from hazecast.sources import storage
 from hazecast.sources.stored_table import BATCH, by_period, latest_batch
 from hazecast.streaming.base import END_OF_FEED, StreamJob, latest_arrival
@@ -109,49 +111,67 @@ class RetrainingStream(StreamJob):
         site_hours, reach = self._totals.locate(site_hours)
         if not reach:
             return
-        totals = self._totals.read_near(reach).join(site_hours, list(SITE_HOUR), "left_semi")
-        reports = hourly_weather(self.read_weather().where(reach.condition))
+        touched = Lookup.of_stored(site_hours, SITE_HOUR)
+        levels = balance_sensors(self._totals.read_keys(touched, reach), BY_SITE)
+        reports = hourly_weather(self.read_weather().where(reach.condition), touched)
         recent = self._recent.read()
-        joined = join_weather(balance_sensors(totals, BY_SITE), reports, BY_SITE)
-        changed = materialize(joined.select(*recent.columns))
-        self.examples.merge(changed, batch)
-
-        hours = recent.join(changed, list(SITE_HOUR), "left_anti").unionByName(changed)
-        lagged = materialize(add_hourly_lag_features(hours, _SPEC.history, BY_SITE))
+        joined = join_weather(levels, reports, BY_SITE, repeats=False)
+        changed, counted = materialize_with(joined.select(*recent.columns), rows=F.count("*"))
+        # A site-hour is there only once, so a merge would have nothing to fold.
+        self.examples.append(changed.withColumn(BATCH, F.lit(batch).cast("bigint")), batch)
+
+        ends = recent.groupBy(*BY_SITE).agg(F.max("datetime").alias("known_until"))
+        known = Lookup.of(ends, BY_SITE)
+        revised = known.attach(changed, "left_semi", "datetime <= known_until")
+        hours = recent.join(revised, list(SITE_HOUR), "left_anti").unionByName(changed)
+        lagged = add_history_and_age(hours, counted["rows"] + recent.count(), _SPEC)
+        measured, newest = self._measure(known.attach(lagged, "left"), batch)
         if not self.log.has_batch(batch):
-            known = recent.groupBy("location_id").agg(F.max("datetime").alias("known_until"))
-            fresh = lagged.join(known, "location_id", "left").where(
-                "known_until IS NULL OR datetime > known_until"
-            )
-            measured = self._measure(fresh, batch)
             self.log.append(measured.withColumn("action", self._act(measured, batch)), batch)
+        self._recent.overwrite(newest, batch=batch)
 
-        newest_first = Window.partitionBy("location_id").orderBy(F.desc("datetime"))
-        aged = lagged.withColumn("age", F.row_number().over(newest_first))
-        self._recent.overwrite(aged.where(F.col("age") <= _SPEC.memory), batch=batch)
+    def _measure(self, lagged: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """One row with the errors, on the fresh hours, of the model that served them.
 
-    def _measure(self, fresh: DataFrame, batch: int) -> DataFrame:
-        """One row with the errors, on the ``fresh`` rows, of the model that served them."""
+        The same pass keeps each site's newest hours, which the next batch's lags need.
+        """
         serving = {}
         for entry in self.registry.entries():
             if entry["promoted"] and entry.get("batch") != batch:
                 serving = entry
+        # The model scales the weather in place.
+        rows = lagged.withColumn("raw", F.struct(*self._recent.read().columns))
         if serving:
-            scored = self.registry.load(serving["version"]).predict_from_history(fresh)
+            scored = self.registry.load(serving["version"]).predict_from_history(rows)
         else:
-            scored = fresh.withColumn("prediction", F.lit(None).cast("double"))
-        return materialize(
-            scored.agg(
-                F.lit(batch).cast("bigint").alias("batch"),
-                F.min("datetime").alias("first_hour"),
-                F.max("datetime").alias("last_hour"),
-                F.count("*").alias("n_rows"),
-                F.lit(serving.get("version")).cast("int").alias("model_version"),
-                F.lit(serving.get("rmse")).cast("double").alias("expected_rmse"),
-                errors.rmse(F.col("prediction") - F.col(TARGET)).alias("rmse"),
-                errors.rmse(F.col(f"{TARGET}_lag1") - F.col(TARGET)).alias("persistence_rmse"),
-            )
+            scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+        fresh = F.expr("known_until IS NULL OR datetime > known_until")
+        level = F.when(fresh, F.col(TARGET))
+        newest, found = materialize_with(
+            scored.select(
+                F.when(F.col("age") <= _SPEC.memory, F.col("raw")).alias("raw"),
+                F.when(fresh, F.unix_micros("datetime")).alias("micros"),
+                (F.col("prediction") - level).alias("miss"),
+                (F.col(f"{TARGET}_lag1") - level).alias("persistence_miss"),
+            ),
+            F.col("raw").isNotNull(),
+            first_hour=F.min("micros"),
+            last_hour=F.max("micros"),
+            n_rows=F.count("micros"),
+            rmse=errors.rmse(F.col("miss")),
+            persistence_rmse=errors.rmse(F.col("persistence_miss")),
         )
+        measured = self.spark.range(1, numPartitions=1).select(
+            F.lit(batch).cast("bigint").alias("batch"),
+            F.timestamp_micros(F.lit(found["first_hour"]).cast("bigint")).alias("first_hour"),
+            F.timestamp_micros(F.lit(found["last_hour"]).cast("bigint")).alias("last_hour"),
+            F.lit(found["n_rows"]).cast("bigint").alias("n_rows"),
+            F.lit(serving.get("version")).cast("int").alias("model_version"),
+            F.lit(serving.get("rmse")).cast("double").alias("expected_rmse"),
+            F.lit(found["rmse"]).cast("double").alias("rmse"),
+            F.lit(found["persistence_rmse"]).cast("double").alias("persistence_rmse"),
+        )
+        return measured, newest.select("raw.*")
 
     def _act(self, measured: DataFrame, batch: int) -> Column:
         """Retrain if the errors call for it, unless an earlier attempt at this batch did."""
@@ -179,9 +199,12 @@ class RetrainingStream(StreamJob):
         return F.lit("promoted" if self._retrain(newest, batch) else "rejected")
 
     def _retrain(self, newest_second: int, batch: int) -> bool:
-        rows = add_hourly_lag_features(self.examples.read(), _SPEC.history, BY_SITE)
-        if self.policy.training_days is not None:
+        rows = self.examples.read()
+        if self.policy.training_days is None:
+            examples = Examples.of_sites(rows, _SPEC, sized_by=self.examples.read_unfolded())
+        else:
+            rows = add_hourly_lag_features(rows, _SPEC.history, BY_SITE)
             since = F.timestamp_seconds(F.lit(newest_second - 86_400 * self.policy.training_days))
             rows = rows.where(F.col("datetime") > since)
-        examples = Examples.of(split_chronologically(rows, tie_breaks=BY_SITE), _SPEC)
+            examples = Examples.of(split_chronologically(rows, tie_breaks=BY_SITE), _SPEC)
         return self.registry.retrain(examples, settings=self.policy.forest, batch=batch)
