@@ -102,7 +102,8 @@ def pooled_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_examples(spark: SparkSession, data_dir: str) -> Examples:
-    return Examples.of(pooled_table(spark, data_dir))
+    weather = read_table(spark, data_dir, "site_weather")
+    return Examples.of_series(site_levels(spark, data_dir), weather)
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:

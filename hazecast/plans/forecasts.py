@@ -12,7 +12,7 @@ from hazecast.models.skill import warning_skill
 from hazecast.models.stability import check_stability
 from hazecast.operators.air_quality import cleanest_window
 from hazecast.operators.quantiles import overall_quantile
-from hazecast.operators.training_table import HOLDOUT, TRAIN, in_split, pooled_training_table
+from hazecast.operators.training_table import HOLDOUT, TRAIN, in_split
 from hazecast.plans.features import (
     LAG_ROLLING_FEATURES_SQL,
     lag_rolling_features,
@@ -22,7 +22,7 @@ from hazecast.plans.features import (
 )
 from hazecast.plans.series import SITE_LEVELS_SQL, site_levels
 from hazecast.plans.weather import forecast_training_table
-from hazecast.schemas import BY_SITE, TARGET
+from hazecast.schemas import TARGET
 from hazecast.session import scratch_folder, stage
 from hazecast.sources.tables import read_table
 
@@ -142,7 +142,7 @@ def forecast_horizon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the 24-hour forecast's error grows by the hour, replayed from the holdout's issues."""
     levels = stage(site_levels(spark, data_dir))
     weather = read_table(spark, data_dir, "site_weather")
-    examples = pooled.Examples.of(pooled_training_table(levels, weather, BY_SITE))
+    examples = pooled.Examples.of_series(levels, weather)
     forecaster, forecasts = examples.fit(), read_table(spark, data_dir, "weather_forecasts")
     replayed = horizons.replay_forecasts(forecaster, examples.rows, forecasts)
     return horizons.errors_by_horizon(forecaster, replayed, levels)
