@@ -5,10 +5,11 @@ than one rank. A quarter of them go to the upper tail, which even quantiles woul
 although the pollution spikes lie there.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from hazecast.functions.numbers import double_sql, finite_sql
 from hazecast.operators.scaling import stack_measures
 
 _BINS_PER_FACTOR_OF_E = 512
+_BINS = "measure string, bin int, count bigint, sum double, low double, high double"
+_ROWS_BINNED_AT_ONCE = 200_000
 _TAIL_RATIO = 0.65
 # Measures come in steps, so new values often lie exactly halfway between two training values. An
 # edge sits just past that point, where the rounding in fitted statistics can't change their cell.
@@ -41,7 +44,12 @@ class Grid(NamedTuple):
 
     def cells(self, values: np.ndarray) -> np.ndarray:
         """:meth:`cell` for values inside a task."""
-        return np.searchsorted(self.edges, np.where(np.isfinite(values), values, self.median))
+        values = np.where(np.isfinite(values), values, self.median)
+        # With so few edges, comparing to them all is faster than a search full of branches.
+        cells = np.zeros(values.shape, np.min_scalar_type(len(self.edges)))
+        for edge in self.edges:
+            cells += (values > edge).view(np.uint8)
+        return cells.astype(np.intp)
 
 
 def fit_grids(rows: DataFrame, sizes: Mapping[str, int], series: Sequence[str] = ()) -> DataFrame:
@@ -51,15 +59,14 @@ def fit_grids(rows: DataFrame, sizes: Mapping[str, int], series: Sequence[str] =
     counts in fine logarithmic bins, which combine on the map side whatever the partitioning.
     """
     keys = [*series, "measure"]
-    fine_bin = F.expr(f"rint(asinh(value) * {_BINS_PER_FACTOR_OF_E})").cast("int")
     bins = (
-        stack_measures(rows, list(sizes), series)
-        .groupBy(*keys, fine_bin.alias("bin"))
+        _partial_bins(rows, list(sizes), series)
+        .groupBy(*keys, "bin")
         .agg(
-            F.count("*").alias("count"),
-            F.sum("value").alias("sum"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
+            F.sum("count").alias("count"),
+            F.sum("sum").alias("sum"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
         )
     )
     ascending = Window.partitionBy(*keys).orderBy("bin")
@@ -87,6 +94,50 @@ def fit_grids(rows: DataFrame, sizes: Mapping[str, int], series: Sequence[str] =
     )
 
 
+def in_chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
+    """Gather a task's batches into tables of about ``chunk_rows`` rows."""
+    for first in batches:
+        gathered = [first]
+        while sum(map(len, gathered)) < chunk_rows and (batch := next(batches, None)) is not None:
+            gathered.append(batch)
+        yield pa.Table.from_batches(gathered)
+
+
+def _partial_bins(rows: DataFrame, measures: Sequence[str], series: Sequence[str]) -> DataFrame:
+    """Rows that add up to the fine bins. A single series is counted by column, not by value."""
+    if not series:
+        columns = rows.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in measures])
+        return columns.mapInArrow(_count_bins, _BINS)
+    fine_bin = F.expr(f"rint(asinh(value) * {_BINS_PER_FACTOR_OF_E})").cast("int")
+    alone = dict.fromkeys(["sum", "low", "high"], F.col("value")) | {"count": F.lit(1)}
+    return stack_measures(rows, measures, series).withColumns({"bin": fine_bin} | alone)
+
+
+def _count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in in_chunks(batches, _ROWS_BINNED_AT_ONCE):
+        for measure in rows.column_names:
+            values = rows[measure].to_numpy()
+            if not len(values := values[np.isfinite(values)]):
+                continue
+            bins = np.rint(np.arcsinh(values) * _BINS_PER_FACTOR_OF_E).astype(np.intp)
+            bins -= (first := bins.min())
+            counts = np.bincount(bins)
+            low, high = np.full(len(counts), np.inf), np.full(len(counts), -np.inf)
+            np.minimum.at(low, bins, values)
+            np.maximum.at(high, bins, values)
+            filled = np.flatnonzero(counts)
+            yield pa.record_batch(
+                {
+                    "measure": pa.repeat(measure, len(filled)),
+                    "bin": (first + filled).astype(np.int32),
+                    "count": counts[filled],
+                    "sum": np.bincount(bins, values)[filled],
+                    "low": low[filled],
+                    "high": high[filled],
+                }
+            )
+
+
 def _cell_at(share: str, size: int) -> str:
     """SQL for the cell at a quantile. The last of the even cells is cut ever more narrowly."""
     narrow = size // 4

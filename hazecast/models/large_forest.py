@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.models.forest_files import as_mllib_forest
-from hazecast.models.grids import Grid
+from hazecast.models.grids import Grid, in_chunks
 from hazecast.models.trees import SIDES, as_matrix, split_gain
-from hazecast.session import materialize, materialize_with, task_rows
+from hazecast.session import NARROW_ROWS, configured, materialize, materialize_with, task_rows
 
 # A task sends the counts of a whole level, which double with the depth.
 DEEPEST = 11
@@ -62,19 +62,20 @@ def grow_forest(
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     tasks = cores * math.ceil(n_rows / (cores * _MOST_ROWS_PER_TASK))
-    points = F.array(*grids).cast("array<double>") if grids else vector_to_array("features")
+    columns = [F.col(name).cast("double").alias(f"_{at}") for at, name in enumerate(grids or ())]
     pack = partial(_pack, task_rows(spark), list(grids.values()) if grids else [])
     drawn = rows.select(
-        points.alias("points"),
+        *(columns or [vector_to_array("features").alias("points")]),
         F.col("label").cast("double"),
         F.xxhash64(F.lit(regressor.getSeed()), *identity).alias("draw"),
     )
-    chunks, labels = materialize_with(
-        drawn.mapInArrow(pack, _CHUNK).repartition(tasks),
-        least=F.min("least"),
-        greatest=F.max("greatest"),
-        exponent=F.try_divide(F.sum("exponents"), F.sum("nonzero")),
-    )
+    with configured(spark, NARROW_ROWS):
+        chunks, labels = materialize_with(
+            drawn.mapInArrow(pack, _CHUNK).repartition(tasks),
+            least=F.min("least"),
+            greatest=F.max("greatest"),
+            exponent=F.try_divide(F.sum("exponents"), F.sum("nonzero")),
+        )
     widest = chunks.select(F.posexplode("sizes")).groupBy("pos").max("col").collect()
     borders = np.cumsum([0, *(size for _, size in sorted(widest))])
     step = 2.0 ** (round(labels["exponent"] or 0) - _LABEL_BITS)
@@ -112,14 +113,11 @@ def bootstrap_weights(draws: np.ndarray, tree: int) -> np.ndarray:
 def _pack(
     chunk_rows: int, grids: Sequence[Grid], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for first in batches:
-        gathered = [first]
-        while sum(map(len, gathered)) < chunk_rows and (batch := next(batches, None)) is not None:
-            gathered.append(batch)
-        rows = pa.Table.from_batches(gathered)
-        points = as_matrix(rows["points"].combine_chunks(), len(rows["points"][0])).T
+    for rows in in_chunks(batches, chunk_rows):
         if grids:
-            points = np.stack([grid.cells(values) for grid, values in zip(grids, points)])
+            points = np.stack([grid.cells(x.to_numpy()) for grid, x in zip(grids, rows.columns)])
+        else:
+            points = as_matrix(rows["points"].combine_chunks(), len(rows["points"][0])).T
         cells, labels = points.astype(np.uint16, order="C"), rows["label"].to_numpy()
         if (cells != points).any():
             raise ValueError("the features of a large training set must be the cells of a grid")

@@ -18,7 +18,7 @@ from hazecast.operators.pooling import pool_with_history
 from hazecast.operators.quantiles import overall_quantile
 from hazecast.operators.training_table import TRAIN, TRAIN_SHARE, in_split, join_weather
 from hazecast.schemas import BY_SITE
-from hazecast.session import materialize, stage_with
+from hazecast.session import NARROW_ROWS, configured, materialize, stage_with
 
 _BACKTEST = (
     "fold int, train_rows bigint, test_rows bigint, test_start timestamp, baseline_rmse double, "
@@ -172,6 +172,7 @@ def predict_with_bounds(
 
 def side_by_side(spark: SparkSession, work: Callable, items: Iterable, threads: int = 4) -> list:
     """Submit the Spark jobs of several independent fits at once, as MLlib's tuners do."""
-    with ThreadPoolExecutor(threads) as pool:
+    # Each fit applies and restores this setting, which overlapping fits would do out of turn.
+    with configured(spark, NARROW_ROWS), ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -13,6 +13,7 @@ from hazecast.operators.features import add_cyclical_features, add_label, row_ti
 from hazecast.operators.lags import LAGS, WINDOWS, add_lag_features
 from hazecast.operators.scaling import fit_statistics, standardize, statistics_by_measure
 from hazecast.schemas import require_columns
+from hazecast.session import NARROW_ROWS, configured
 
 
 def _param(name: str, doc: str, converter=None) -> Param:
@@ -97,7 +98,9 @@ class FeatureGrid(_Stage, Estimator):
         columns = self.getInputCols()
         require_columns(rows, [*columns, "label"])
         sizes = dict(zip(columns, self.getOrDefault(self.points), strict=True))
-        summaries = {row["measure"]: row for row in fit_grids(rows, sizes | {"label": 1}).collect()}
+        with configured(rows.sparkSession, NARROW_ROWS):
+            fitted = fit_grids(rows, sizes | {"label": 1}).collect()
+        summaries = {row["measure"]: row for row in fitted}
         if "label" not in summaries:
             raise ValueError("the training set is empty")
         grids = {name: Grid(row["edges"], row["median"]) for name, row in summaries.items()}

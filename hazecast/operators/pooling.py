@@ -18,7 +18,14 @@ from hazecast.operators.ordering import running_total
 from hazecast.operators.site_rows import SiteRows, lagged_schema, places_in_runs, site_tasks
 from hazecast.operators.training_table import add_split, measures_in, split_chronologically
 from hazecast.schemas import BY_SITE, require_columns, require_time_column
-from hazecast.session import broadcast_bytes, materialize_with, stage, task_rows
+from hazecast.session import (
+    NARROW_ROWS,
+    broadcast_bytes,
+    configured,
+    materialize_with,
+    stage,
+    task_rows,
+)
 
 
 def pool_with_history(
@@ -47,7 +54,8 @@ def pool_with_history(
     )
     ranged = Lookup.of(ranges, BY_SITE).attach(rows).repartitionById(tasks, "_sites")
     lag_and_rank = partial(_lag_and_rank, spec, measures_in(rows))
-    lagged = stage(ranged.mapInArrow(lag_and_rank, lagged_schema(ranged, spec, "_rank")))
+    with configured(spark, NARROW_ROWS):
+        lagged = stage(ranged.mapInArrow(lag_and_rank, lagged_schema(ranged, spec, "_rank")))
     return _numbered(lagged).select(*rows.columns, "position", "split", *spec.history_names)
 
 
