@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import add_hours, calendar_fields, utc_date
 from hazecast.models.forecaster import Forecaster, ForestSettings
 from hazecast.models.inspection import broadcast_trees
+from hazecast.models.leaf_masks import add_prediction
 from hazecast.models.trees import Trees, as_lists, as_matrix
 from hazecast.operators.air_quality import POOR_DAY_LEVEL, exceeds
 from hazecast.operators.lags import next_row_features
@@ -160,7 +161,7 @@ def predict_poor_days(
     forest = settings.fit(grid.transform(train), grid.n_rows, identity, grid.by_column())
     observed, predicted = F.avg("label"), F.avg("prediction")
     return (
-        forest.transform(grid.transform(rows))
+        add_prediction(rows, grid, forest)
         .groupBy("location_id", "issued_at", utc_date("datetime").alias("day"), "split")
         .agg(
             F.count("*").alias("n_hours"),

@@ -13,11 +13,12 @@ from hazecast.functions.clock import (
     on_the_hour,
 )
 from hazecast.functions.numbers import finite, finite_columns, mean_direction
+from hazecast.operators.known_levels import known_at_issues
 from hazecast.operators.lookup import Lookup
 from hazecast.operators.scaling import stack_measures
 from hazecast.operators.trimming import having
 from hazecast.schemas import BY_SITE, LINEAR_MEASURES, MEASURES, TARGET
-from hazecast.session import in_bounded_tasks, materialize
+from hazecast.session import in_bounded_tasks, stage
 
 SITE_HOUR = ["location_id", "datetime"]
 
@@ -133,26 +134,12 @@ def pair_forecasts_with_outcomes(forecasts: DataFrame, hourly: DataFrame) -> Dat
     Known are the hours that had ended by then: the latest, however old, and the mean of those that
     began in the last 24 hours.
     """
+    n_forecasts = forecasts.count()
     forecasts = distinct_forecasts(forecasts).withColumn("issue_hour", epoch_hour("issued_at"))
     issues = forecasts.select("location_id", "issue_hour").distinct()
-    hourly = materialize(hourly.select(*SITE_HOUR, TARGET))
-    hours = hourly.withColumn("issue_hour", epoch_hour("datetime"))
-
-    timeline = Window.partitionBy("location_id").orderBy("issue_hour")
-    ended = timeline.rangeBetween(Window.unboundedPreceding, -1)
-    known = (
-        hours.unionByName(issues, allowMissingColumns=True)
-        .withColumns(
-            {
-                "last_hour": F.max("datetime").over(ended),
-                "last_pm25": F.last(TARGET, ignorenulls=True).over(ended),
-                "mean_of_24": F.avg(TARGET).over(timeline.rangeBetween(-24, -1)),
-                "mean_of_23": F.avg(TARGET).over(timeline.rangeBetween(-23, -1)),
-            }
-        )
-        .where(F.col("datetime").isNull())
-        .drop("datetime", TARGET)
-    )
+    hourly = stage(hourly.select(*SITE_HOUR, TARGET))
+    known = known_at_issues(issues, hourly, n_forecasts + hourly.count())
+
     # For an issue within an hour, the 24th hour back began more than 24 hours earlier.
     past_day = F.when(on_the_hour("issued_at"), F.col("mean_of_24")).otherwise(F.col("mean_of_23"))
     return (
